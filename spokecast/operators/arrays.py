@@ -31,6 +31,11 @@ def predict_present(
     return pa.array(predictions, mask=missing)
 
 
+def gather(values: np.ndarray, positions: np.ndarray) -> np.ndarray:
+    """``values.ravel()[positions]`` for positions known to be valid, which is twice as fast."""
+    return values.take(positions, mode="wrap")
+
+
 def positions_by_label(labels: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     """Each distinct integer label with the positions that hold it."""
     order = np.argsort(labels, kind="stable")

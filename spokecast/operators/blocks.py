@@ -8,10 +8,6 @@ from pyspark.sql.types import DataType, StructField, StructType
 
 from spokecast.operators.skew import HotKeys, task_count
 
-# A block must be long enough to be worth its copy of the model, and short enough for one task.
-MIN_BLOCK_ROWS = 20_000
-MAX_BLOCK_ROWS = 250_000
-
 
 def heavy_groups(frame: DataFrame, keys: Sequence[str]) -> GroupedData:
     """Group a frame whose groups are few and slow, so that they seldom share a task."""
@@ -32,8 +28,7 @@ def score_in_blocks(
     The model is neither collected nor broadcast. The rows of each key are cut into blocks, and
     each block meets a copy of that key's part of the model in ``predict(block, part)``.
     """
-    per_task = rows.count() // task_count(rows.sparkSession)
-    blocks = HotKeys(rows, keys, min(max(per_task, MIN_BLOCK_ROWS), MAX_BLOCK_ROWS))
+    blocks = HotKeys(rows, keys)
     dealt = blocks.deal(rows)
     schema = StructType([*dealt.drop("_x", "salt").schema, StructField("_score", result_type)])
 

@@ -27,6 +27,7 @@ from spokecast.operators.regressor import (
     Predictor,
     Regressor,
 )
+from spokecast.operators.skew import spread
 from spokecast.operators.solvers import LinearFit, coefficient_tests, elastic_nets, least_squares
 from spokecast.operators.stage import Setting
 from spokecast.sources.tables import small_table
@@ -95,6 +96,7 @@ class LinearFamily(Regressor):
     """A family whose fit is a function of the training rows' moments."""
 
     log_link = False
+    rereads = False
 
     @abstractmethod
     def solve(self, moments: Moments, grid: Grid) -> list[LinearFit]:
@@ -132,7 +134,8 @@ class LinearFamily(Regressor):
         return [self._model(frame, moments, fit) for fit in self.solve(moments, grid)]
 
     def held_out(self, rows: DataFrame, grid: Grid, holdouts: Sequence[int]) -> DataFrame:
-        scored = predict_by_fold(rows, self._fits(rows, grid, holdouts), self.log_link)
+        fits = self._fits(rows, grid, holdouts)
+        scored = predict_by_fold(spread(rows, "row_id") if len(grid) > 1 else rows, fits, self.log_link)
         return scored.select(*HELD_OUT_COLUMNS, "x")
 
     def with_held_out(

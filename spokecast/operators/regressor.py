@@ -13,7 +13,9 @@ from spokecast.functions.columns import all_finite, column, vector
 from spokecast.functions.folds import Folds
 from spokecast.operators.frames import require_columns
 from spokecast.operators.recipe import CARRIED, predictor_fields
+from spokecast.operators.skew import is_underspread, spread
 from spokecast.operators.stage import Setting, Stage
+from spokecast.sources.tables import materialize
 
 Grid = Sequence[Mapping[str, Any]]
 
@@ -40,10 +42,15 @@ def design_rows(
     )
 
 
+def for_many_passes(rows: DataFrame) -> DataFrame:
+    """Store a small scan once in a layout that occupies all cores; leave a large one in place."""
+    return materialize(spread(rows, "x"), "rows") if is_underspread(rows) else rows
+
+
 def training_copies(rows: DataFrame, holdouts: Sequence[int]) -> DataFrame:
     """Each row once for every model it trains, which is named by the fold it holds out."""
     copies = rows.withColumn("holdout", F.explode(F.lit(list(holdouts))))
-    return copies.where(F.col("holdout") != F.col("fold")).drop("fold")
+    return copies.where(F.col("holdout") != F.col("fold"))
 
 
 class Predictor(Stage):
@@ -73,6 +80,10 @@ class Regressor(Predictor, Estimator):
 
     # The settings that a grid may vary.
     tunable: tuple[str, ...] = ()
+    # Candidates that differ in one of these settings share no work, so a search can stop there.
+    unshared: tuple[str, ...] = ()
+    # Whether a fit reads its rows many times.
+    rereads = True
 
     @abstractmethod
     def fit_each(self, frame: DataFrame, grid: Grid) -> list[Model]:
@@ -112,7 +123,8 @@ class Regressor(Predictor, Estimator):
             require_columns(frame, [self["id_column"]])
         carried = [row_id.alias("row_id")] if self["id_column"] in frame.columns else []
         fold = (folds.of(row_id) if folds else F.lit(0)).alias("fold")
-        return design_rows(frame, self.feature_names(frame), self["outcome"], *carried, fold)
+        rows = design_rows(frame, self.feature_names(frame), self["outcome"], *carried, fold)
+        return for_many_passes(rows) if self.rereads else rows
 
     def candidates(self, grid: Grid) -> list[Self]:
         """This regressor under each setting of a grid, refusing settings it would not apply."""

@@ -2,13 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokecast.sources.tables import materialize
-
 BROADCAST_BYTES = 32 * 2**20
-ROWS_PER_SALT = 500_000
+SMALL_SCAN_BYTES_PER_CORE = 32 * 2**20
+ROWS_PER_SALT = 250_000
+MIN_ROWS_PER_SALT = 12_500
 
 # Keys outside the largest this many each hold under a hundred-thousandth of the rows.
 MAX_HOT_KEYS = 100_000
@@ -20,24 +20,43 @@ def task_count(spark: SparkSession) -> int:
     return max(configured, spark.sparkContext.defaultParallelism)
 
 
-def spread(scan: DataFrame, *keys: str) -> DataFrame:
-    """Deal a scan out to all cores if it is too small to occupy them; otherwise leave it be."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, *keys) if scan.rdd.getNumPartitions() <= cores else scan
+def is_underspread(frame: DataFrame) -> bool:
+    """Whether a frame reads so few small files that most cores would stand idle."""
+    cores = frame.sparkSession.sparkContext.defaultParallelism
+    sources = frame._jdf.queryExecution().analyzed().collectLeaves()
+    size = sum(int(str(sources.apply(i).computeStats().sizeInBytes())) for i in range(sources.size()))
+    return size <= cores * SMALL_SCAN_BYTES_PER_CORE and len(frame.inputFiles()) < cores
+
+
+def spread(frame: DataFrame, *keys: str) -> DataFrame:
+    """Deal a small scan out to all cores. A large one is left as it is, without a shuffle."""
+    cores = frame.sparkSession.sparkContext.defaultParallelism
+    return frame.repartition(cores, *keys) if is_underspread(frame) else frame
 
 
 class HotKeys:
     """The keys of a frame that hold too many rows for one task, each split into salted parts.
 
-    Grouping by the keys and ``salt`` gives groups of about ``rows_per_salt`` rows at most. All
-    other keys keep the single salt 0, so small groups stay together.
+    Grouping by the keys and ``salt`` gives groups of about ``rows_per_salt`` rows at most, or of
+    as few as ``min_rows_per_salt`` if cores would otherwise be idle. All other keys keep the
+    single salt 0, so small groups stay together.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str], rows_per_salt: int = ROWS_PER_SALT):
-        self._key = F.struct(*keys)
-        sizes = rows.groupBy(*keys).agg(F.ceil(F.count("*") / rows_per_salt).alias("_salts"))
-        hottest = sizes.where("_salts > 1").orderBy(F.desc("_salts")).limit(MAX_HOT_KEYS)
-        self._hot = materialize(hottest.select(self._key.alias("_hot_key"), "_salts"), "hot-keys")
+    def __init__(
+        self,
+        rows: DataFrame,
+        keys: Sequence[str],
+        rows_per_salt: int = ROWS_PER_SALT,
+        min_rows_per_salt: int = MIN_ROWS_PER_SALT,
+    ):
+        spark, self._key = rows.sparkSession, F.struct(*keys)
+        sizes = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
+        sizes = sizes.select(self._key.alias("_hot_key"), "_rows")
+        largest = sizes.orderBy(F.desc("_rows")).limit(MAX_HOT_KEYS).toArrow()
+        counts = largest["_rows"].to_numpy()
+        limit = min(rows_per_salt, max(min_rows_per_salt, int(counts.sum()) // task_count(spark) + 1))
+        hot = spark.createDataFrame(largest.slice(0, int((counts > limit).sum())), sizes.schema)
+        self._hot = hot.select("_hot_key", F.ceil(F.col("_rows") / limit).alias("_salts"))
 
     def deal(self, rows: DataFrame) -> DataFrame:
         """Give each row one of its key's salts, by a hash of the whole row, id included."""
@@ -49,7 +68,7 @@ class HotKeys:
         salts = F.sequence(F.lit(0).cast("long"), F.coalesce("_salts", F.lit(1)) - 1)
         return self._with_salt(table, F.explode(salts))
 
-    def _with_salt(self, frame: DataFrame, salt) -> DataFrame:
+    def _with_salt(self, frame: DataFrame, salt: Column) -> DataFrame:
         matched = frame.join(F.broadcast(self._hot), self._key == F.col("_hot_key"), "left")
         return matched.withColumn("salt", salt).drop("_hot_key", "_salts")
 

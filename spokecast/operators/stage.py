@@ -1,5 +1,7 @@
 """The base of this package's ``pyspark.ml`` stages: keyword settings, saving and loading."""
 
+import json
+import time
 from typing import Any, Self
 
 from pyspark.ml import Model
@@ -11,6 +13,7 @@ from pyspark.ml.util import (
     DefaultParamsWriter,
 )
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from spokecast.sources.storage import children
 
@@ -26,6 +29,23 @@ class Setting(Param):
         self.name = name
 
 
+class _SettingsWriter(DefaultParamsWriter):
+    """Writes Spark ML's metadata file in one task, instead of one Python task per core."""
+
+    def saveImpl(self, path: str) -> None:
+        stage, spark = self.instance, self.sparkSession
+        metadata = {
+            "class": f"{type(stage).__module__}.{type(stage).__name__}",
+            "timestamp": int(time.time() * 1000),
+            "sparkVersion": spark.version,
+            "uid": stage.uid,
+            "paramMap": stage.settings,
+            "defaultParamMap": {},
+        }
+        line = spark.range(1, numPartitions=1).select(F.lit(json.dumps(metadata)))
+        line.write.text(f"{path}/metadata")
+
+
 class Stage(Params, DefaultParamsReadable, DefaultParamsWritable):
     """Settings are passed as keywords, read as ``stage["name"]`` and saved as JSON."""
 
@@ -37,6 +57,14 @@ class Stage(Params, DefaultParamsReadable, DefaultParamsWritable):
     def __getitem__(self, name: str) -> Any:
         return self.getOrDefault(name)
 
+    @property
+    def settings(self) -> dict[str, Any]:
+        """Every setting's value by its name."""
+        return {setting.name: self[setting.name] for setting in self.params}
+
+    def write(self) -> DefaultParamsWriter:
+        return _SettingsWriter(self)
+
     def with_settings(self, **settings: Any) -> Self:
         """A copy with some settings changed."""
         return self.copy()._set(**self._known(settings))
@@ -48,7 +76,7 @@ class Stage(Params, DefaultParamsReadable, DefaultParamsWritable):
         return settings
 
 
-class _TableWriter(DefaultParamsWriter):
+class _TableWriter(_SettingsWriter):
     def saveImpl(self, path: str) -> None:
         super().saveImpl(path)
         for name, table in self.instance.tables.items():

@@ -9,13 +9,15 @@ from typing import NamedTuple
 
 import numpy as np
 
-from spokecast.operators.arrays import scramble
+from spokecast.operators.arrays import gather, positions_by_label, scramble
 
 LEAF = -1
 NODE = np.dtype([("feature", "i2"), ("threshold", "f8"), ("n", "i8"), ("mean", "f8"), ("sse", "f8")])
 
 # Gains within this factor are tied, so that rounding never decides between two splits.
 TIE = 1 + 1e-9
+FEATURE_DRAWS = 1024
+ROWS_PER_SEARCH = 2**15
 
 
 class Limits(NamedTuple):
@@ -26,40 +28,71 @@ class Limits(NamedTuple):
     min_leaf: int
 
 
-def _running_totals(keys: np.ndarray, mass: np.ndarray, key_count: int):
-    """The distinct keys in order, and the total mass up to and including each."""
-    if key_count <= 3 * len(keys):
+class _Level(NamedTuple):
+    """The sampled rows of all nodes at one depth, grouped by node.
+
+    ``mass`` holds each row's weight as its real part, and its weighted deviation from the node's
+    mean as its imaginary part. Deviations cancel within a node, so one running sum serves all.
+    """
+
+    row: np.ndarray
+    mass: np.ndarray
+    starts: np.ndarray
+    sizes: np.ndarray
+    n: np.ndarray
+
+
+def _parts(sizes: np.ndarray) -> Iterator[slice]:
+    """Runs of nodes whose rows fit in the processor's cache together."""
+    ends, start = sizes.cumsum(), 0
+    while start < len(sizes):
+        stop = int(ends.searchsorted(ends[start] + ROWS_PER_SEARCH))
+        yield slice(start, stop)
+        start = stop
+
+
+def _running_totals(keys: np.ndarray, key_count: int, at: np.ndarray, mass: np.ndarray):
+    """The distinct keys in order, and the total of ``mass[at]`` up to and including each."""
+    if key_count <= 4 * len(keys):
         totals = np.zeros(key_count, complex)
-        np.add.at(totals, keys, mass)
-        distinct = np.flatnonzero(totals.real > 0)
-        return distinct, np.cumsum(totals[distinct])
+        np.add.at(totals, keys, gather(mass, at))
+        (distinct,) = (totals.real > 0).nonzero()
+        return distinct, gather(totals, distinct).cumsum()
     # Sorting keys with their position in the low bits is several times faster than argsort.
-    bits = len(keys).bit_length()
-    packed = np.sort(keys << bits | np.arange(len(keys)))
+    bits = len(mass).bit_length()
+    packed = keys << bits | at
+    packed.sort()
     keys = packed >> bits
-    last = np.flatnonzero(np.append(keys[1:] != keys[:-1], True))
-    return keys[last], np.cumsum(mass[packed & (1 << bits) - 1])[last]
+    (last,) = np.append(keys[1:] != keys[:-1], True).nonzero()
+    return gather(keys, last), gather(gather(mass, packed & (1 << bits) - 1).cumsum(), last)
 
 
-def _best_cuts(node, rank, mass, n, rank_count: int, min_leaf: int):
-    """For one feature: the nodes it can split, their gain, and the ranks on both sides of the cut.
+def _best_cuts(level: _Level, ranks, bits: int, nodes, features, min_leaf: int):
+    """For each (node, feature) pair: its best gain, and the ranks on either side of that cut.
 
-    ``mass`` holds each row's weight as its real part, and its weighted deviation from the node's
-    mean as its imaginary part. Deviations cancel within a node, so one running sum serves all.
+    The gain is negative if no cut leaves ``min_leaf`` rows on both sides.
     """
-    bits = (rank_count - 1).bit_length()
-    cells, running = _running_totals(node << bits | rank, mass, len(n) << bits)
-    owner = cells >> bits
-    right = np.cumsum(n)[owner] - running.real
-    left = n[owner] - right
-    cuts = np.flatnonzero(np.minimum(left, right) >= min_leaf)
-    owner, gain = owner[cuts], running.imag[cuts] ** 2 / (left * right)[cuts]
-    top = np.zeros(len(n))
-    np.maximum.at(top, owner, gain)
-    tied = np.flatnonzero(gain >= (top / TIE)[owner])
-    first = tied[np.diff(owner[tied], prepend=-1) > 0]
-    below, above = cells[cuts[first]], cells[cuts[first] + 1]
-    return owner[first], gain[first], below & (1 << bits) - 1, above & (1 << bits) - 1
+    sizes, n = level.sizes[nodes], level.n[nodes]
+    pair = np.arange(len(nodes)).repeat(sizes)
+    at = np.arange(len(pair))
+    at += gather(level.starts[nodes] - sizes.cumsum() + sizes, pair)
+    places = gather(level.row, at)
+    places += gather(features * ranks.shape[1], pair)
+    pair <<= bits
+    pair |= gather(ranks, places)
+    cells, running = _running_totals(pair, len(nodes) << bits, at, level.mass)
+
+    pair = cells >> bits
+    right = gather(n.cumsum(), pair) - running.real
+    left = gather(n, pair) - right
+    is_allowed = np.minimum(left, right) >= min_leaf
+    gain = running.imag**2 / np.maximum(left * right, 1) * is_allowed - ~is_allowed
+    best = np.full(len(nodes), -1.0)
+    np.maximum.at(best, pair, gain)
+    (tied,) = (gain >= gather(best / TIE, pair)).nonzero()
+    first = np.full(len(nodes), len(cells) - 1)
+    np.minimum.at(first, pair[tied], tied)
+    return best, cells[first] & (1 << bits) - 1, cells.take(first + 1, mode="clip") & (1 << bits) - 1
 
 
 def grow(
@@ -77,9 +110,16 @@ def grow(
     same tree.
     """
     width, rng = x.shape[1], np.random.default_rng(seed)
-    values, ranks = zip(*(np.unique(feature, return_inverse=True) for feature in x.T))
-    order = rng.permutation(width) if mtry else range(width)
-    draws = rng.random((width, 1024 if mtry else 1)).argsort(axis=0) < (mtry or width)
+    # Ties go to the earlier feature, so each batch of random trees has an order of its own.
+    order = rng.permutation(width) if mtry else np.arange(width)
+    draws = rng.random((FEATURE_DRAWS, width)).argsort(axis=1) < (mtry or width)
+    values, ranks = np.zeros(x.T.shape), np.zeros(x.T.shape, int)
+    for j in range(width):
+        distinct, ranks[j] = np.unique(x[:, order[j]], return_inverse=True)
+        values[j, : len(distinct)] = distinct
+    # Features with about as many values are searched together.
+    bits = np.array([int(top).bit_length() for top in ranks.max(axis=1)])
+    batches = [features for _, features in positions_by_label(np.digitize(bits, [2, 8]))]
 
     node, row = np.nonzero(weights)
     weight = weights[node, row].astype(float)
@@ -87,44 +127,44 @@ def grow(
     may_split = np.ones((width, len(weights)), bool)
     levels = []
     while len(paths):
-        n, outcome = np.bincount(node, weight), y[row]
-        level = np.zeros(len(n), NODE)
-        level["n"], level["mean"] = n, np.bincount(node, weight * outcome) / n
-        deviation = outcome - level["mean"][node]
-        mass = weight.astype(complex)
+        sizes, outcome = np.bincount(node), y[row]
+        starts = sizes.cumsum() - sizes
+        n = np.add.reduceat(weight, starts)
+        mean = np.add.reduceat(weight * outcome, starts) / n
+        deviation, mass = outcome - mean[node], weight.astype(complex)
         mass.imag = weight * deviation
-        level["sse"] = np.bincount(node, mass.imag * deviation)
-
-        is_mixed = level["sse"] > 1e-20 * n * level["mean"] ** 2
-        is_open = is_mixed & (n >= limits.min_split) & (len(levels) < limits.max_depth)
-        tried = draws.take((paths % draws.shape[1]).astype(int), axis=1) & may_split & is_open
-        feature, threshold, best = np.full(len(n), LEAF), np.zeros(len(n)), 1e-12 * level["sse"] / n
-        for j in order:
-            nodes = np.flatnonzero(tried[j])
-            if not len(nodes):
-                continue
-            at = np.flatnonzero(tried[j][node])
-            slot = (np.cumsum(tried[j]) - 1)[node[at]]
-            found, gain, below, above = _best_cuts(
-                slot, ranks[j][row[at]], mass[at], n[nodes], len(values[j]), limits.min_leaf
-            )
-            may_split[j, nodes] = False
-            may_split[j, nodes[found]] = True
-            wins = np.flatnonzero(gain > best[nodes[found]] * TIE)
-            won, low, high = nodes[found[wins]], values[j][below[wins]], values[j][above[wins]]
-            best[won], feature[won] = gain[wins], j
-            threshold[won] = np.where((low + high) / 2 < high, (low + high) / 2, low)
-        level["feature"], level["threshold"] = feature, threshold
-        levels.append(level)
-
-        splits = feature != LEAF
-        at = np.flatnonzero(splits[node])
-        node, row, weight = node[at], row[at], weight[at]
-        goes_right = x.ravel()[row * width + feature[node]] > threshold[node]
-        node = (2 * np.cumsum(splits) - 2)[node] + goes_right
+        sse = np.add.reduceat(mass.imag * deviation, starts)
+        level = _Level(row, mass, starts, sizes, n)
+
+        is_open = (sse > 1e-20 * n * mean**2) & (n >= limits.min_split)
+        tried = draws.take((paths % FEATURE_DRAWS).astype(int), axis=0).T & may_split & is_open
+        gains, below, above = (np.zeros(tried.size, kind) for kind in (float, int, int))
+        for batch in batches if len(levels) < limits.max_depth else ():
+            chosen, nodes = np.divmod(np.flatnonzero(tried[batch]), len(n))
+            for part in _parts(sizes[nodes]):
+                features = batch[chosen[part]]
+                pairs = features * len(n) + nodes[part]
+                gains[pairs], below[pairs], above[pairs] = _best_cuts(
+                    level, ranks, int(bits[batch].max()), nodes[part], features, limits.min_leaf
+                )
+        best = gains.reshape(tried.shape).max(axis=0)
+        feature = (gains.reshape(tried.shape) >= best / TIE).argmax(axis=0)
+        splits, winners = best > 1e-12 * sse / n, feature * len(n) + np.arange(len(n))
+        cut = below[winners]
+        low, high = values[feature, cut], values[feature, above[winners]]
+        threshold = np.where((low + high) / 2 < high, (low + high) / 2, low)
+        levels.append((np.where(splits, order[feature], LEAF), threshold, n, mean, sse))
+
+        (at,) = splits[node].nonzero()
+        node = node[at]
+        goes_right = gather(ranks, gather(feature * len(y), node) + row[at]) > gather(cut, node)
+        regrouped = np.sort((2 * splits.cumsum() - 2)[node] + goes_right << 32 | at)
+        node, at = regrouped >> 32, regrouped & 2**32 - 1
+        row, weight = row[at], weight[at]
         paths = scramble((paths[splits, None] + np.arange(2, dtype=np.uint64)).ravel())
-        may_split = np.repeat(may_split.compress(splits, axis=1), 2, axis=1)
-    return np.concatenate(levels)
+        may_split &= gains.reshape(tried.shape) >= 0
+        may_split = may_split.compress(splits, axis=1).repeat(2, axis=1)
+    return np.asarray(np.rec.fromarrays(map(np.concatenate, zip(*levels)), dtype=NODE))
 
 
 class Trees:
@@ -138,41 +178,49 @@ class Trees:
         self.left = np.where(self.is_split, children, np.arange(len(nodes)))
         self._feature = np.where(self.is_split, nodes["feature"], 0).astype(int)
         self._threshold = np.where(self.is_split, nodes["threshold"], np.inf)
+        self._mean_depth = int(nodes["n"][self.is_split].sum() / nodes["n"][:roots].sum())
 
-    def splits_by_level(self) -> Iterator[np.ndarray]:
-        """The positions of the splits at each depth, from the roots down."""
-        start, stop = 0, self.roots
-        while len(splits := start + np.flatnonzero(self.is_split[start:stop])):
-            yield splits
-            start, stop = stop, stop + 2 * len(splits)
+    def levels(self) -> Iterator[tuple[np.ndarray, slice]]:
+        """From the roots down, the positions of each depth's splits and of their children."""
+        level = slice(0, self.roots)
+        while len(splits := level.start + np.flatnonzero(self.is_split[level])):
+            level = slice(level.stop, level.stop + 2 * len(splits))
+            yield splits, level
 
     def node_ids(self, root_id: int = 1) -> np.ndarray:
         """The ids of one tree's nodes, where node k has the children 2k and 2k + 1."""
         ids = np.full(len(self.nodes), root_id)
-        for splits in self.splits_by_level():
-            ids[self.left[splits]], ids[self.left[splits] + 1] = 2 * ids[splits], 2 * ids[splits] + 1
+        for splits, children in self.levels():
+            ids[children] = (2 * ids[splits, None] + [0, 1]).ravel()
         return ids
 
-    def cut_back(self, stops: np.ndarray) -> np.ndarray:
-        """For each node and each column of ``stops``: its highest ancestor that stops, or itself."""
-        stand_in = np.repeat(np.arange(len(stops), dtype=np.int32)[:, None], stops.shape[1], axis=1)
-        for splits in self.splits_by_level():
-            above = stand_in[splits]
-            stopped = stops[splits] | (above != splits[:, None])
-            for child in (self.left[splits], self.left[splits] + 1):
-                stand_in[child] = np.where(stopped, above, child[:, None])
-        return stand_in
+    def cut_back(self, values: np.ndarray, stops: np.ndarray) -> np.ndarray:
+        """For each row of ``stops`` and each node: the value of its highest ancestor that stops.
+
+        A node without such an ancestor keeps its own value.
+        """
+        result, stops = np.tile(values, (len(stops), 1)), stops.copy()
+        for splits, children in self.levels():
+            parents = splits.repeat(2)
+            inherits = stops.take(parents, axis=1)
+            np.copyto(result[:, children], result.take(parents, axis=1), where=inherits)
+            stops[:, children] |= inherits
+        return result
 
     def leaves(self, x: np.ndarray) -> np.ndarray:
         """The leaf that each row reaches in each tree, as a (trees, rows) array."""
         cells = x.ravel()
         at = np.repeat(np.arange(self.roots), len(x))
         starts = np.tile(np.arange(0, x.size, x.shape[1]), self.roots)
-        reached, slots = np.empty_like(at), np.arange(len(at))
+        reached, slots, steps = np.empty_like(at), np.arange(len(at)), self._mean_depth
         while len(at):
-            for _ in range(5):
-                at = self.left[at] + (cells[starts + self._feature[at]] > self._threshold[at])
+            for _ in range(steps):
+                places = gather(self._feature, at)
+                places += starts
+                goes_right = gather(cells, places) > gather(self._threshold, at)
+                at = gather(self.left, at)
+                at += goes_right
             reached[slots] = at
-            moving = np.flatnonzero(self.is_split[at])
-            at, starts, slots = at[moving], starts[moving], slots[moving]
+            (moving,) = gather(self.is_split, at).nonzero()
+            at, starts, slots, steps = at[moving], starts[moving], slots[moving], 4
         return reached.reshape(self.roots, len(x))

@@ -16,6 +16,7 @@ from spokecast.operators.arrays import from_matrix, positions_by_label, predict_
 from spokecast.operators.blocks import heavy_groups
 from spokecast.operators.frames import collect_bounded
 from spokecast.operators.regressor import NO_FOLD, Grid, NoTrainingRows, Predictor, Regressor
+from spokecast.operators.skew import lookup
 from spokecast.operators.stage import Setting, TableModel
 from spokecast.operators.subtrees import LEAF, NODE, Limits, Trees, grow
 from spokecast.operators.trunk import NODE_COLUMNS, grow_trunk
@@ -41,17 +42,17 @@ def min_leaf(min_n: int) -> int:
 
 
 def prune(tree: Trees, prunings: Sequence[Pruning]) -> np.ndarray:
-    """For each node and pruning, whether the cheapest subtree there is the bare node.
+    """For each pruning and node, whether the cheapest subtree there is the bare node.
 
     The cost is ``sse + cost_complexity * root sse * leaves``, and ties go to fewer leaves.
     """
-    depths, complexities, _ = np.array(prunings).T
-    cost = tree.nodes["sse"][:, None] + complexities * tree.nodes["sse"][0]
+    depths, complexities, _ = np.array(prunings).T[:, :, None]
+    cost = tree.nodes["sse"] + complexities * tree.nodes["sse"][0]
     stops = np.ones(cost.shape, bool)
-    for depth, splits in reversed(list(enumerate(tree.splits_by_level()))):
-        below = cost[tree.left[splits]] + cost[tree.left[splits] + 1]
-        stops[splits] = (cost[splits] <= below) | (depth >= depths)
-        cost[splits] = np.where(stops[splits], cost[splits], below)
+    for depth, (splits, children) in reversed(list(enumerate(tree.levels()))):
+        below = cost[:, children].reshape(len(cost), -1, 2).sum(axis=2)
+        stops[:, splits] = (cost[:, splits] <= below) | (depth >= depths)
+        cost[:, splits] = np.where(stops[:, splits], cost[:, splits], below)
     return stops
 
 
@@ -96,6 +97,7 @@ class RegressionTree(Regressor):
     region_rows = Setting("the most rows that one task finishes in memory", 50_000)
 
     tunable = Pruning._fields
+    unshared = ("min_n",)
 
     def check_settings(self) -> None:
         self._require_range("tree_depth", 0, 60)
@@ -127,17 +129,16 @@ class RegressionTree(Regressor):
             for min_n, candidates in by_size.items():
                 if (fold, min_n) not in prepared:
                     tree = Trees(shared.value[fold][min_n])
-                    stand_ins = tree.cut_back(prune(tree, [prunings[c] for c in candidates]))
-                    prepared[fold, min_n] = tree, stand_ins
+                    stops = prune(tree, [prunings[c] for c in candidates])
+                    prepared[fold, min_n] = tree, tree.cut_back(tree.nodes["mean"], stops).T.copy()
                 yield candidates, *prepared[fold, min_n]
 
         @F.arrow_udf("array<double>")
         def predict(folds: pa.Array, vectors: pa.Array) -> pa.Array:
             x, predictions = to_matrix(vectors), np.empty((len(vectors), len(prunings)))
             for fold, at in positions_by_label(folds.to_numpy()):
-                for candidates, tree, stand_ins in pruned_trees(fold):
-                    leaves = stand_ins[tree.leaves(x[at])[0]]
-                    predictions[np.ix_(at, candidates)] = tree.nodes["mean"][leaves]
+                for candidates, tree, means in pruned_trees(fold):
+                    predictions[np.ix_(at, candidates)] = means[tree.leaves(x[at])[0]]
             return from_matrix(predictions)
 
         return rows.where(F.col("fold").isin(*grown)).withColumn(name, predict("fold", "x"))
@@ -169,7 +170,8 @@ class RegressionTree(Regressor):
                 tables.append(pa.table(columns))
             return pa.concat_tables(tables)
 
-        regions = heavy_groups(trunk.region_rows(rows), ["holdout", "node"])
+        keys = ["holdout", "node"]
+        regions = heavy_groups(lookup(trunk.training_rows(rows), trunk.regions, keys, "semi"), keys)
         lower = regions.applyInArrow(finish, f"{NODE_COLUMNS}, min_n int")
         upper = trunk.nodes.withColumn("min_n", F.explode(F.lit(sizes))).select(lower.columns)
         table = collect_bounded(lower.union(upper), MAX_NODES, "tree nodes; lower tree_depth")
@@ -181,10 +183,10 @@ class RegressionTree(Regressor):
 
     def _model(self, frame: DataFrame, tree: Trees, pruning: Pruning) -> RegressionTreeModel:
         settings = self._model_settings(frame)
-        stops = prune(tree, [pruning])
-        kept = tree.cut_back(stops)[:, 0] == np.arange(len(stops))
+        ids, stops = tree.node_ids(), prune(tree, [pruning])
+        kept = tree.cut_back(ids, stops)[0] == ids
         rows = []
-        for node_id, is_leaf, node in zip(tree.node_ids()[kept], stops[kept, 0], tree.nodes[kept]):
+        for node_id, is_leaf, node in zip(ids[kept], stops[0, kept], tree.nodes[kept]):
             feature, threshold, *statistics = node.tolist()
             rule = (None, None) if is_leaf else (settings["predictors"][feature], threshold)
             rows.append((node_id, *rule, *statistics))

@@ -37,10 +37,9 @@ class Trunk:
     levels: int
     regions: DataFrame
 
-    def region_rows(self, rows: DataFrame) -> DataFrame:
-        """Each model's training rows, with the ``node`` and ``size`` of their region."""
-        routed = route(training_copies(rows, self.holdouts), self.nodes, self.levels)
-        return lookup(routed, self.regions, NODE, "inner")
+    def training_rows(self, rows: DataFrame) -> DataFrame:
+        """Each model's training rows, with the ``node`` at which they leave its trunk."""
+        return route(training_copies(rows, self.holdouts), self.nodes, self.levels)
 
 
 def _descend(rows: DataFrame, level: DataFrame, features: str) -> DataFrame:

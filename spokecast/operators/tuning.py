@@ -5,6 +5,7 @@ import itertools
 import json
 import logging
 import uuid
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
@@ -165,45 +166,44 @@ class Search:
         return F.broadcast(grid.withColumns(whole)).join(frame, "candidate")
 
 
-def _fold_scores(regressor: Regressor, rows: DataFrame, grid: Grid, folds: Sequence[int]) -> list:
-    predictions = regressor.held_out(rows, grid, folds)
+def _fold_scores(regressor: Regressor, rows: DataFrame, grid: Grid, folds: Folds) -> list:
+    predictions = regressor.held_out(rows, grid, range(folds.count))
     return predictions.groupBy("candidate", "fold").agg(*accuracy()).collect()
 
 
 def _resumed_scores(
     regressor: Regressor, rows: DataFrame, grid: Grid, folds: Folds, store: str
 ) -> list:
-    """Score fold by fold, keeping each result, and skip what an earlier run has kept.
+    """Score the candidates batch by batch, keeping each result, and skip what is already kept.
 
     Results are filed under the training rows, the folds and the fixed settings, so a search
     never resumes from scores that answer another question.
     """
     spark = rows.sparkSession
-    fixed = {setting.name: regressor[setting.name] for setting in regressor.params}
-    question = json.dumps([type(regressor).__name__, fixed, repr(folds), fingerprint(rows)])
-    folder = f"{store}/{hashlib.sha256(question.encode()).hexdigest()[:16]}"
+    question = [type(regressor).__name__, regressor.settings, repr(folds), fingerprint(rows)]
+    folder = f"{store}/{hashlib.sha256(json.dumps(question).encode()).hexdigest()[:16]}"
     names = [json.dumps(dict(settings), sort_keys=True) for settings in grid]
     columns = f"settings string, {FOLD_SCORE}"
 
-    def kept() -> dict[tuple[str, int], tuple]:
+    def kept() -> list:
         parts = [f"{folder}/{name}" for name in children(spark, folder)]
         parts = [part for part in parts if is_complete(spark, part)]
-        stored = spark.read.schema(columns).parquet(*parts).collect() if parts else []
-        return {(name, fold): (fold, *score) for name, fold, *score in stored}
+        return spark.read.schema(columns).parquet(*parts).collect() if parts else []
 
-    finished = kept()
+    def score(batch: list[int]) -> None:
+        scores = _fold_scores(regressor, rows, [grid[at] for at in batch], folds)
+        named = small_table(spark, [(names[batch[at]], *rest) for at, *rest in scores], columns)
+        named.coalesce(1).write.parquet(f"{folder}/scores-{uuid.uuid4().hex}")
 
-    def score_fold(fold: int) -> None:
-        pending = [at for at, name in enumerate(names) if (name, fold) not in finished]
-        if pending:
-            scores = _fold_scores(regressor, rows, [grid[at] for at in pending], [fold])
-            named = small_table(spark, [(names[pending[at]], *s) for at, *s in scores], columns)
-            named.coalesce(1).write.parquet(f"{folder}/fold-{fold}-{uuid.uuid4().hex}")
-
-    concurrently(spark, score_fold, range(folds.count), threads=3)
-    finished = kept()
-    wanted = itertools.product(enumerate(names), range(folds.count))
-    return [(at, *finished[name, fold]) for (at, name), fold in wanted if (name, fold) in finished]
+    finished, batches = {row["settings"] for row in kept()}, defaultdict(list)
+    for at, settings in enumerate(grid):
+        if names[at] not in finished:
+            batches[tuple(settings.get(name) for name in regressor.unshared)].append(at)
+    concurrently(spark, score, batches.values(), threads=3)
+    by_fold = defaultdict(dict)
+    for name, fold, *metrics in kept():
+        by_fold[name][fold] = metrics
+    return [(at, fold, *m) for at, name in enumerate(names) for fold, m in by_fold[name].items()]
 
 
 def grid_search(
@@ -219,7 +219,7 @@ def grid_search(
     """
     rows = regressor.design(frame, folds)
     if store is None:
-        scores = _fold_scores(regressor, rows, grid, range(folds.count))
+        scores = _fold_scores(regressor, rows, grid, folds)
     else:
         scores = _resumed_scores(regressor, rows, grid, folds, store)
     if not scores:

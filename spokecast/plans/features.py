@@ -1,8 +1,9 @@
 """The feature recipes and factor codings, as tables to inspect or to feed other tools."""
 
-from pyspark.ml import PipelineModel
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
+from spokecast.operators import recipe
 from spokecast.operators.levels import add_indicators, distinct_levels, level_table
 from spokecast.operators.skew import lookup
 from spokecast.plans import rentals
@@ -11,7 +12,7 @@ from spokecast.sources.storage import scratch_folder
 from spokecast.sources.tables import materialize, read_table, small_table
 
 
-def fit_encoded_recipe(spark: SparkSession, data_dir: str) -> PipelineModel:
+def _fit_encoded_recipe(spark: SparkSession, data_dir: str) -> PipelineModel:
     """The encoded recipe, learned from the observed rows with a positive count."""
     return rentals.encoded_recipe().fit(rentals.with_outcome(rentals.observed(spark, data_dir)))
 
@@ -27,7 +28,7 @@ def encoded_recipe_fit(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """The mean and deviation that standardise each feature. The recipe is saved as ``recipe``."""
-    fitted = fit_encoded_recipe(spark, data_dir)
+    fitted = _fit_encoded_recipe(spark, data_dir)
     fitted.write().overwrite().save(f"{output_dir or scratch_folder(spark, 'features')}/recipe")
     statistics = fitted.stages[-1]["statistics"]
     rows = [(feature, *values) for feature, values in statistics.items()]
@@ -36,10 +37,24 @@ def encoded_recipe_fit(
 
 def encoded_recipe_apply(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scoring rows' twelve features, standardised with the training statistics."""
-    encoded = fit_encoded_recipe(spark, data_dir).transform(rentals.outlooks(spark, data_dir))
+    encoded = _fit_encoded_recipe(spark, data_dir).transform(rentals.outlooks(spark, data_dir))
     return encoded.select("row_id", *FEATURES)
 
 
+def learned_recipe_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a recipe learns when the codes are not declared: their levels, then all z-scores.
+
+    It shows the undocumented codes that such a recipe would turn into features.
+    """
+    steps = [
+        recipe.AssignRoles(predictors=[*CODES, *READINGS]),
+        recipe.InferFactors(columns=CODES),
+        recipe.DummyEncode(),
+        recipe.Normalize(),
+    ]
+    return recipe.learned_state(spark, Pipeline(stages=steps).fit(rentals.observed(spark, data_dir)))
+
+
 def factor_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ordered levels of the codes, of the station ids and of two station attributes."""
     of_rentals = distinct_levels(rentals.observed(spark, data_dir), [*CODES, "station_id"])

@@ -10,7 +10,7 @@ from spokecast.operators.linear import ElasticNet, LeastSquares, LinearFamily
 from spokecast.operators.poisson import PoissonRegression
 from spokecast.operators.skew import lookup
 from spokecast.operators.stacking import held_out_by_name
-from spokecast.operators.tuning import grid_search
+from spokecast.operators.tuning import Search, grid_search
 from spokecast.plans import rentals
 from spokecast.plans.methods import FOLDS, NET_FOLDS, NET_LEVELS, linear_candidates, net_grid
 from spokecast.sources.storage import scratch_folder
@@ -58,13 +58,23 @@ def cross_validate_least_squares(spark: SparkSession, data_dir: str) -> DataFram
     return search.scores.drop("candidate")
 
 
+def _net_search(spark: SparkSession, data_dir: str) -> Search:
+    rows = rentals.training_rows(spark, data_dir)
+    return grid_search(ElasticNet(), rows, NET_FOLDS, net_grid(NET_LEVELS))
+
+
 def elastic_net_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The held-out error of all 100 elastic nets on each of 20 folds, from two passes."""
-    rows = rentals.training_rows(spark, data_dir)
-    scores = grid_search(ElasticNet(), rows, NET_FOLDS, net_grid(NET_LEVELS)).scores
+    scores = _net_search(spark, data_dir).scores
     return scores.select(*net_levels(NET_LEVELS), "*").drop("candidate")
 
 
+def elastic_net_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each of those nets' mean metrics with standard errors, to see which differences are real."""
+    summary = _net_search(spark, data_dir).summary()
+    return summary.select(*net_levels(NET_LEVELS), "*").drop("candidate")
+
+
 def linear_out_of_fold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every training row's held-out prediction by least squares and by 25 elastic nets."""
     return held_out_by_name(rentals.training_rows(spark, data_dir), linear_candidates(), FOLDS)

@@ -10,7 +10,6 @@ from pyspark.sql import types as T
 from spokecast.functions.columns import clamp_min, strict_log, timestamp_text
 from spokecast.operators import recipe
 from spokecast.operators.frames import number_rows
-from spokecast.operators.skew import spread
 from spokecast.sources.csv_files import read_csv
 from spokecast.sources.tables import materialize, read_table, write_table
 
@@ -123,9 +122,19 @@ def outlooks(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "rentals_test")
 
 
+def heldout_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The held-out predictions of the log count that a tuning run made elsewhere has logged."""
+    return read_table(spark, data_dir, "heldout_log")
+
+
+def candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The model families and settings of that run."""
+    return read_table(spark, data_dir, "candidates")
+
+
 def training_rows(spark: SparkSession, data_dir: str, log_scale: bool = True) -> DataFrame:
     """The observed rows with their features and outcome."""
-    return with_features(with_outcome(spread(observed(spark, data_dir), "row_id"), log_scale))
+    return with_features(with_outcome(observed(spark, data_dir), log_scale))
 
 
 def scoring_rows(spark: SparkSession, data_dir: str) -> DataFrame:

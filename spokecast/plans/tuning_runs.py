@@ -11,22 +11,13 @@ from spokecast.operators.linear import ElasticNet
 from spokecast.operators.prediction_log import error_correlations, scored_entries
 from spokecast.operators.tuning import select_best, summarise_scores
 from spokecast.plans import rentals
+from spokecast.plans.rentals import candidates, heldout_log
 from spokecast.sources.storage import scratch_folder
-from spokecast.sources.tables import read_table, write_table
+from spokecast.sources.tables import write_table
 
 log = logging.getLogger(__name__)
 
 
-def heldout_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The run's held-out predictions of the log count."""
-    return read_table(spark, data_dir, "heldout_log")
-
-
-def candidates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The run's model families and settings."""
-    return read_table(spark, data_dir, "candidates")
-
-
 def _summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return summarise_scores(fold_metrics(spark, data_dir), "candidate_id")
 

@@ -38,5 +38,6 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], columns: str) ->
     """A model-sized table, such as coefficients, with ``columns`` given as DDL."""
     schema = StructType.fromDDL(columns)
     arrow_schema = to_arrow_schema(schema)
-    table = pa.Table.from_batches(arrow_batches(rows, arrow_schema), arrow_schema)
+    batches = list(arrow_batches(rows, arrow_schema))
+    table = pa.Table.from_batches(batches) if batches else arrow_schema.empty_table()
     return spark.createDataFrame(table, schema)

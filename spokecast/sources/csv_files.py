@@ -2,24 +2,36 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from spokecast.functions.columns import quoted
+from spokecast.functions.columns import column
 
 MISSING = "NA"
 DIALECT = {"header": True, "encoding": "UTF-8", "quote": '"', "escape": '"', "nullValue": MISSING}
 
 
-def read_header(spark: SparkSession, path: str, delimiter: str = ",") -> list[str]:
-    """The column names of a CSV file or of a folder of them."""
-    return spark.read.options(**DIALECT).csv(path, sep=delimiter).columns
+def _without_zone(field: T.StructField) -> T.StructField:
+    is_time = isinstance(field.dataType, T.TimestampType)
+    return T.StructField(field.name, T.TimestampNTZType()) if is_time else field
+
+
+def _is_real(field: T.StructField) -> bool:
+    return isinstance(field.dataType, (T.FloatType, T.DoubleType))
+
+
+def _real_from_text(field: T.StructField) -> Column:
+    """A cast knows ``Inf``, ``inf`` and ``Infinity`` alike, where the CSV parser takes only one."""
+    text = column(field.name)
+    failure = F.raise_error(F.concat(F.lit(f"{field.name} is not a number: "), text))
+    return F.coalesce(text.try_cast(field.dataType), F.when(text.isNotNull(), failure))
 
 
 def read_csv(
     spark: SparkSession,
     path: str,
-    schema: StructType | None = None,
+    schema: T.StructType | None = None,
     optional: Sequence[str] = (),
     delimiter: str = ",",
     multiline: bool = False,
@@ -28,7 +40,7 @@ def read_csv(
 
     With a ``schema``, columns are found by name and others are ignored. An absent column fails
     the read unless it is ``optional``, and so does a value that does not fit its type. Without a
-    schema, types are inferred from all rows, which costs one more pass.
+    schema, types are inferred from all rows in one more pass, and times are wall-clock times.
 
     ``multiline`` allows line breaks inside quoted text, but one task then reads each whole file.
     """
@@ -39,17 +51,21 @@ def read_csv(
         # Left to detect the line ending, the parser also rewrites it inside quoted text.
         reader = reader.options(multiLine=True, lineSep="\n")
     if schema is None:
-        return reader.csv(path, inferSchema=True)
+        inferred = reader.csv(path, inferSchema=True).schema
+        return reader.csv(path, schema=T.StructType([_without_zone(field) for field in inferred]))
 
-    header = read_header(spark, path, delimiter)
+    header = reader.csv(path).columns
     absent = [name for name in schema.names if name not in header and name not in optional]
     if absent:
         raise ValueError(f"{path} lacks the columns {absent}")
-    in_file_order = [
-        schema[name] if name in schema.names else StructField(name, StringType()) for name in header
+    parsed = {field.name: field.dataType for field in schema if not _is_real(field)}
+    in_file_order = [T.StructField(name, parsed.get(name, T.StringType())) for name in header]
+    wanted = [
+        _real_from_text(field).alias(field.name) if _is_real(field) else column(field.name)
+        for field in schema
+        if field.name in header
     ]
-    wanted = [quoted(name) for name in schema.names if name in header]
-    return reader.csv(path, schema=StructType(in_file_order)).select(wanted)
+    return reader.csv(path, schema=T.StructType(in_file_order)).select(wanted)
 
 
 def write_csv(
@@ -60,7 +76,7 @@ def write_csv(
     The files of a sorted frame, taken in name order, hold its rows in order.
     """
     times = [name for name, kind in frame.dtypes if kind == "timestamp_ntz"]
-    frame = frame.withColumns({name: frame[quoted(name)].cast("string") for name in times})
+    frame = frame.withColumns({name: column(name).cast("string") for name in times})
     frame.write.options(
         **DIALECT,
         sep=delimiter,

@@ -2,6 +2,7 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -49,6 +50,11 @@ class StreamingJob(ABC):
     def __init__(self, spark: SparkSession, output_dir: str):
         self.spark, self.output_dir = spark, output_dir
 
+    @classmethod
+    def from_history(cls, observed: DataFrame, output_dir: str) -> Self:
+        """The job, set up with whatever it needs from the rentals observed so far."""
+        return cls(observed.sparkSession, output_dir)
+
     @abstractmethod
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         """The job's work and its sink."""

@@ -1,5 +1,7 @@
 """Running statistics: Spark keeps the aggregates as state, and changed rows are upserted."""
 
+from typing import Self
+
 from pyspark.ml import Transformer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +15,7 @@ from spokecast.operators.regressor import design_rows
 from spokecast.plans import rentals
 from spokecast.sources.keyed_table import KeyedTable
 from spokecast.streaming.job import StreamingJob, upsert_into
-from spokecast.streaming.scoring import freeze_log_model
+from spokecast.streaming.scoring import ScoringJob, frozen_log_model
 
 ERROR_COLUMNS = "n long, rmse double, mae double"
 PROFILE_COLUMNS = (
@@ -27,31 +29,31 @@ def _errors() -> list:
     return [F.count("*").alias("n"), rmse(*pair).alias("rmse"), mae(*pair).alias("mae")]
 
 
-class ErrorMonitor(StreamingJob):
+class ErrorMonitor(ScoringJob):
     """A frozen model's error per city and day after ``last_fitted_year``, in ``daily_errors``."""
 
     def __init__(
         self, spark: SparkSession, output_dir: str, model: Transformer, last_fitted_year: int
     ):
-        super().__init__(spark, output_dir)
-        self.model, self.last_fitted_year = model, last_fitted_year
+        super().__init__(spark, output_dir, model)
+        self.last_fitted_year = last_fitted_year
         schema = StructType.fromDDL(f"city_id long, day date, {ERROR_COLUMNS}, bias double")
         path = f"{output_dir}/daily_errors"
         self.table = KeyedTable(spark, path, schema, ["city_id", "day"], ["n"], F.year("day"))
 
     @classmethod
-    def of_first_year(cls, observed: DataFrame, output_dir: str) -> "ErrorMonitor":
+    def from_history(cls, observed: DataFrame, output_dir: str) -> Self:
         """Monitor the log-linear model of the earliest year that has training rows."""
         training = rentals.with_features(rentals.with_outcome(observed))
         usable = design_rows(training, rentals.FEATURES, "y", "datetime")
         year = usable.agg(F.year(F.min("datetime"))).first()[0]
-        model = freeze_log_model(observed.where(F.year("datetime") == year))
+        model = frozen_log_model(observed.where(F.year("datetime") == year), output_dir)
         return cls(observed.sparkSession, output_dir, model, year)
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         later = rentals.with_outcome(stream.where(F.year("datetime") > self.last_fitted_year))
         daily = (
-            self.model.transform(later)
+            self.score(later)
             .where("prediction IS NOT NULL")
             .groupBy("city_id", F.col("datetime").cast("date").alias("day"))
             .agg(*_errors(), F.avg(F.col("prediction") - F.col("y")).alias("bias"))
@@ -100,6 +102,11 @@ class CandidateLeaderboard(StreamingJob):
         schema = StructType.fromDDL(f"candidate_id long, {ERROR_COLUMNS}")
         self.table = KeyedTable(spark, f"{output_dir}/leaderboard", schema, ["candidate_id"], ["n"])
 
+    @classmethod
+    def from_history(cls, observed: DataFrame, output_dir: str) -> Self:
+        outcomes = rentals.with_outcome(observed).select("row_id", "y")
+        return cls(observed.sparkSession, output_dir, outcomes)
+
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         pairs = scored_entries(stream, self.outcomes)
         return upsert_into(self.table, pairs.groupBy("candidate_id").agg(*_errors()))

@@ -1,15 +1,18 @@
 """Scoring weather outlooks as they arrive, with a frozen model of the log count."""
 
+import uuid
+from typing import Self
+
 from pyspark.ml import Transformer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from spokecast.operators.linear import LeastSquares
-from spokecast.operators.recipe import workflow
+from spokecast.operators.linear import LeastSquares, LinearModel
 from spokecast.plans import rentals
 from spokecast.plans.history import HAS_KEY, station_hour_table
+from spokecast.sources import storage
 from spokecast.streaming.job import StreamingJob, upsert_into
 
 LATEST_COLUMNS = (
@@ -17,27 +20,54 @@ LATEST_COLUMNS = (
 )
 
 
-def freeze_log_model(observed: DataFrame) -> Transformer:
-    """Least squares on the log counts of these rows, as a model that scores raw rows."""
-    return workflow(rentals.base_steps(), LeastSquares()).fit(rentals.with_outcome(observed))
+def frozen_log_model(observed: DataFrame, folder: str) -> LinearModel:
+    """Least squares on the log counts of these rows.
 
+    It is fitted only once. From then on the copy in ``<folder>/frozen_model`` is used, so a job
+    that restarts after the history has grown still scores as it did before.
+    """
+    spark, path = observed.sparkSession, f"{folder}/frozen_model"
+    if storage.exists(spark, path):
+        return LinearModel.load(path)
+    model = LeastSquares().fit(rentals.with_features(rentals.with_outcome(observed)))
+    draft = f"{path}-draft-{uuid.uuid4().hex}"
+    model.save(draft)
+    storage.publish(spark, draft, path)
+    return model
 
-class ForecastScoring(StreamingJob):
-    """Append every outlook's forecast to the table ``forecasts``, exactly once."""
+
+class ScoringJob(StreamingJob):
+    """A job that scores its stream with a model of the log count."""
 
     def __init__(self, spark: SparkSession, output_dir: str, model: Transformer):
         super().__init__(spark, output_dir)
-        self.model, self.path = model, f"{output_dir}/forecasts"
+        self.model = model
+
+    @classmethod
+    def from_history(cls, observed: DataFrame, output_dir: str) -> Self:
+        return cls(observed.sparkSession, output_dir, frozen_log_model(observed, output_dir))
+
+    def score(self, stream: DataFrame) -> DataFrame:
+        """Raw rows with their features and ``prediction``."""
+        return self.model.transform(rentals.with_features(stream))
+
+
+class ForecastScoring(ScoringJob):
+    """Append every outlook's forecast to the table ``forecasts``, exactly once."""
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        forecasts = rentals.forecast_table(self.model.transform(stream), log_scale=True)
-        return forecasts.writeStream.format("parquet").option("path", self.path)
+        forecasts = rentals.forecast_table(self.score(stream), log_scale=True)
+        return forecasts.writeStream.format("parquet").option("path", self._path)
 
     def result(self) -> DataFrame:
-        return self.spark.read.parquet(self.path)
+        return self.spark.read.parquet(self._path)
 
+    @property
+    def _path(self) -> str:
+        return f"{self.output_dir}/forecasts"
 
-class LatestForecast(StreamingJob):
+
+class LatestForecast(ScoringJob):
     """Keep the forecast of each station-hour's newest outlook in the table ``latest``.
 
     The table itself is the state, so an old outlook that arrives last still loses. A newest outlook
@@ -45,12 +75,12 @@ class LatestForecast(StreamingJob):
     """
 
     def __init__(self, spark: SparkSession, output_dir: str, model: Transformer):
-        super().__init__(spark, output_dir)
+        super().__init__(spark, output_dir, model)
         schema = StructType.fromDDL(LATEST_COLUMNS)
-        self.model, self.table = model, station_hour_table(spark, f"{output_dir}/latest", schema)
+        self.table = station_hour_table(spark, f"{output_dir}/latest", schema)
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        scored = self.model.transform(stream.where(HAS_KEY)).withColumn("count", F.exp("prediction"))
+        scored = self.score(stream.where(HAS_KEY)).withColumn("count", F.exp("prediction"))
         return upsert_into(self.table, scored.select(self.table.schema.names))
 
     def result(self) -> DataFrame:

@@ -1,5 +1,7 @@
 import os
 
+import numpy as np
+import pandas as pd
 import pytest
 
 from spokecast.session import local_session
@@ -28,3 +30,38 @@ def odd(plain, tmp_path_factory) -> Tables:
     folder = tmp_path_factory.mktemp("odd")
     write_odd_tables(plain, folder)
     return Tables(str(folder))
+
+
+@pytest.fixture
+def setting(spark):
+    """Change session settings for one test."""
+    before = {}
+
+    def change(name: str, value: str) -> None:
+        before.setdefault(name, spark.conf.get(name))
+        spark.conf.set(name, value)
+
+    yield change
+    for name, value in before.items():
+        spark.conf.set(name, value)
+
+
+@pytest.fixture(scope="session")
+def steps() -> pd.DataFrame:
+    """Rows whose outcome is a step, an interaction and noise of deviation 0.3."""
+    rng = np.random.default_rng(3)
+    a, b, c = rng.normal(size=1200).round(2), rng.integers(0, 12, 1200), rng.integers(0, 2, 1200)
+    y = 2.0 * (a > 0.3) + 3.0 * ((b > 5) == c) + rng.normal(0, 0.3, 1200)
+    return pd.DataFrame({"row_id": range(1200), "a": a, "b": b, "c": c, "y": y})
+
+
+@pytest.fixture(scope="session")
+def stored(spark, tmp_path_factory):
+    """Turn a pandas table into a frame over a Parquet file."""
+
+    def store(rows: pd.DataFrame):
+        path = str(tmp_path_factory.mktemp("rows") / "rows.parquet")
+        rows.to_parquet(path, index=False, coerce_timestamps="us")
+        return spark.read.parquet(path)
+
+    return store

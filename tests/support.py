@@ -1,10 +1,13 @@
 """Loading test tables and comparing results."""
 
+import contextlib
 import functools
 import glob
+import io
 import math
 
 import duckdb
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -86,3 +89,15 @@ def read_csv_folder(folder) -> pd.DataFrame:
     """The rows of a folder's CSV files, taken in name order."""
     parts = [pd.read_csv(path) for path in sorted(glob.glob(f"{folder}/*.csv"))]
     return pd.concat(parts, ignore_index=True)
+
+
+def plan_of(frame: DataFrame) -> str:
+    """The physical plan as ``explain`` prints it."""
+    with contextlib.redirect_stdout(io.StringIO()) as printed:
+        frame.explain("formatted")
+    return printed.getvalue()
+
+
+def in_row_order(frame: DataFrame, name: str = "prediction") -> np.ndarray:
+    """One column by ascending ``row_id``."""
+    return frame.select("row_id", name).toPandas().sort_values("row_id")[name].to_numpy()

@@ -6,7 +6,7 @@ free. Scoring is a SQL expression.
 """
 
 from abc import abstractmethod
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -20,12 +20,12 @@ from spokecast.operators.frames import require_columns
 from spokecast.operators.moments import Moments, all_but, by_fold, collect_moments
 from spokecast.operators.recipe import term_name
 from spokecast.operators.regressor import (
-    HELD_OUT_COLUMNS,
     NO_FOLD,
     Grid,
     NoTrainingRows,
     Predictor,
     Regressor,
+    one_row_per_candidate,
 )
 from spokecast.operators.skew import spread
 from spokecast.operators.solvers import LinearFit, coefficient_tests, elastic_nets, least_squares
@@ -41,21 +41,40 @@ def linear_predictor(width: int) -> Column:
     return F.expr("intercept + " + " + ".join(f"slopes[{j}] * x[{j}]" for j in range(width)))
 
 
-def predict_by_fold(
-    rows: DataFrame, fits: dict[int, list[LinearFit]], log_link: bool = False
-) -> DataFrame:
-    """Add ``candidate`` and ``prediction``: one row for each of the fits of the row's fold."""
-    entries = [
-        (fold, candidate, fit.intercept, fit.slopes)
-        for fold, candidates in fits.items()
-        for candidate, fit in enumerate(candidates)
-    ]
-    table = small_table(rows.sparkSession, entries, f"fold int, candidate int, {FIT_COLUMNS}")
+def predict_by_fold(rows: DataFrame, fits: dict[int, LinearFit], log_link: bool = False) -> DataFrame:
+    """The design rows whose fold has a fit, with its ``prediction``."""
+    entries = [(fold, fit.intercept, fit.slopes) for fold, fit in fits.items()]
+    one_per_fold = small_table(rows.sparkSession, entries, f"fold int, {FIT_COLUMNS}")
     linear = linear_predictor(len(entries[0][-1]) if entries else 1)
-    scored = rows.join(F.broadcast(table), "fold")
-    return scored.withColumn("prediction", F.exp(linear) if log_link else linear).drop(
-        "intercept", "slopes"
-    )
+    prediction = (F.exp(linear) if log_link else linear).alias("prediction")
+    return rows.join(F.broadcast(one_per_fold), "fold").select(*rows.columns, prediction)
+
+
+def _matrix_predictor(fits: Sequence[LinearFit], log_link: bool) -> Callable:
+    """A function from a matrix of features to one column of predictions per fit."""
+    slopes, intercepts = np.column_stack([f.slopes for f in fits]), [f.intercept for f in fits]
+    return lambda x: np.exp(x @ slopes + intercepts) if log_link else x @ slopes + intercepts
+
+
+def _absolute_errors(rows: DataFrame, fits: dict[int, list[LinearFit]]) -> dict[tuple, float]:
+    """The summed absolute error by (fold, candidate)."""
+    predictors = {fold: _matrix_predictor(own, log_link=False) for fold, own in fits.items()}
+
+    def summarise(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = {}
+        for batch in batches:
+            x, y = to_matrix(batch["x"]), batch["y"].to_numpy()
+            for fold, at in positions_by_label(batch["fold"].to_numpy()):
+                if fold in predictors:
+                    errors = np.abs(predictors[fold](x[at]) - y[at, None])
+                    totals[fold] = totals.get(fold, 0) + errors.sum(axis=0)
+        if totals:
+            yield pa.record_batch({"fold": list(totals), "totals": list(totals.values())})
+
+    partials = rows.mapInArrow(summarise, "fold long, totals array<double>")
+    each = partials.select("fold", F.posexplode("totals").alias("candidate", "total"))
+    sums = each.groupBy("fold", "candidate").sum("total").collect()
+    return {(fold, candidate): total for fold, candidate, total in sums}
 
 
 def _balanced_sum(terms: Sequence[str]) -> str:
@@ -134,30 +153,47 @@ class LinearFamily(Regressor):
         return [self._model(frame, moments, fit) for fit in self.solve(moments, grid)]
 
     def held_out(self, rows: DataFrame, grid: Grid, holdouts: Sequence[int]) -> DataFrame:
-        fits = self._fits(rows, grid, holdouts)
-        scored = predict_by_fold(spread(rows, "row_id") if len(grid) > 1 else rows, fits, self.log_link)
-        return scored.select(*HELD_OUT_COLUMNS, "x")
+        """A single candidate is scored in SQL, and its rows keep all their columns."""
+        if len(grid) > 1:
+            return one_row_per_candidate(self.with_held_out(rows, grid, holdouts, "all"), "all")
+        fits = {fold: fit for fold, (fit,) in self._fits(rows, grid, holdouts).items()}
+        return predict_by_fold(rows, fits, self.log_link).withColumn("candidate", F.lit(0))
 
     def with_held_out(
         self, rows: DataFrame, grid: Grid, holdouts: Sequence[int], name: str
     ) -> DataFrame:
-        coefficients = {
-            fold: np.column_stack([np.append(fit.slopes, fit.intercept) for fit in fits])
-            for fold, fits in self._fits(rows, grid, holdouts).items()
-        }
-        width, log_link = len(grid), self.log_link
+        fits, width = self._fits(rows, grid, holdouts), len(grid)
+        predictors = {fold: _matrix_predictor(own, self.log_link) for fold, own in fits.items()}
 
         @F.arrow_udf("array<double>")
         def predict(folds: pa.Array, vectors: pa.Array) -> pa.Array:
-            features, linear = to_matrix(vectors), np.empty((len(vectors), width))
+            x, predictions = to_matrix(vectors), np.empty((len(vectors), width))
             for fold, at in positions_by_label(folds.to_numpy()):
-                linear[at] = features[at] @ coefficients[fold][:-1] + coefficients[fold][-1]
-            return from_matrix(np.exp(linear) if log_link else linear)
+                predictions[at] = predictors[fold](x[at])
+            return from_matrix(predictions)
 
-        return rows.where(F.col("fold").isin(*coefficients)).withColumn(name, predict("fold", "x"))
+        return rows.where(F.col("fold").isin(*fits)).withColumn(name, predict("fold", "x"))
 
 
-class LeastSquares(LinearFamily):
+class SquaredErrorFamily(LinearFamily):
+    """A family whose held-out RMSE and R-squared follow from the fold's own moments."""
+
+    def fold_scores(self, rows: DataFrame, grid: Grid, holdouts: Sequence[int]) -> list[tuple]:
+        """Only the absolute errors need a second pass, which is one matrix product per batch."""
+        self.candidates(grid)
+        rows = spread(rows, "row_id").select("fold", "y", "x")
+        per_fold = collect_moments(rows, by_fold)
+        scorable = [fold for fold in holdouts if fold in per_fold and len(per_fold) > 1]
+        fits = {fold: self.solve(all_but(per_fold, fold), grid) for fold in scorable}
+        totals = _absolute_errors(rows, fits)
+        return [
+            (at, fold, int(held.n), fit.mse(held) ** 0.5, totals[fold, at] / held.n, fit.rsq(held))
+            for fold, held in per_fold.items()
+            for at, fit in enumerate(fits.get(fold, []))
+        ]
+
+
+class LeastSquares(SquaredErrorFamily):
     """Least squares with an intercept. Features that depend on earlier ones are dropped."""
 
     def solve(self, moments: Moments, grid: Grid) -> list[LinearFit]:
@@ -167,7 +203,7 @@ class LeastSquares(LinearFamily):
         return coefficient_tests(moments)
 
 
-class ElasticNet(LinearFamily):
+class ElasticNet(SquaredErrorFamily):
     """Penalised least squares on standardised features; see ``elastic_nets`` for the objective."""
 
     penalty = Setting("the strength of the penalty", 0.0)

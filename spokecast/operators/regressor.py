@@ -11,9 +11,10 @@ from pyspark.sql.types import NumericType
 
 from spokecast.functions.columns import all_finite, column, vector
 from spokecast.functions.folds import Folds
+from spokecast.functions.statistics import accuracy
 from spokecast.operators.frames import require_columns
 from spokecast.operators.recipe import CARRIED, predictor_fields
-from spokecast.operators.skew import is_underspread, spread
+from spokecast.operators.skew import spread
 from spokecast.operators.stage import Setting, Stage
 from spokecast.sources.tables import materialize
 
@@ -43,8 +44,8 @@ def design_rows(
 
 
 def for_many_passes(rows: DataFrame) -> DataFrame:
-    """Store a small scan once in a layout that occupies all cores; leave a large one in place."""
-    return materialize(spread(rows, "x"), "rows") if is_underspread(rows) else rows
+    """Store design rows, so that their features and folds are computed only once."""
+    return materialize(spread(rows, "x"), "rows")
 
 
 def training_copies(rows: DataFrame, holdouts: Sequence[int]) -> DataFrame:
@@ -53,6 +54,12 @@ def training_copies(rows: DataFrame, holdouts: Sequence[int]) -> DataFrame:
     return copies.where(F.col("holdout") != F.col("fold"))
 
 
+def one_row_per_candidate(wide: DataFrame, name: str) -> DataFrame:
+    """``HELD_OUT_COLUMNS`` from design rows that have all their predictions in one array."""
+    each = F.posexplode_outer(name).alias("candidate", "prediction")
+    return wide.select("row_id", "fold", "y", each)
+
+
 class Predictor(Stage):
     """The columns that a fitted model reads and writes."""
 
@@ -104,6 +111,11 @@ class Regressor(Predictor, Estimator):
         wide = self.held_out(rows, grid, holdouts).groupBy("row_id")
         return rows.join(wide.agg(pairs["prediction"].alias(name)), "row_id")
 
+    def fold_scores(self, rows: DataFrame, grid: Grid, holdouts: Sequence[int]) -> list[tuple]:
+        """(candidate, fold, n, rmse, mae, rsq) of the held-out predictions."""
+        predictions = self.held_out(rows, grid, holdouts)
+        return predictions.groupBy("candidate", "fold").agg(*accuracy()).collect()
+
     def feature_names(self, frame: DataFrame) -> list[str]:
         """The predictors, as given or else by their roles in this frame."""
         names = self["predictors"]

@@ -37,6 +37,12 @@ class LinearFit:
         variance = max(residual @ moments.scatter @ residual / moments.n, 0.0)
         return float(variance + (residual @ moments.mean - self.intercept) ** 2)
 
+    def rsq(self, moments: Moments) -> float | None:
+        """The squared correlation of outcome and prediction, or None if either is constant."""
+        spread = self.slopes @ moments.scatter[:-1, :-1] @ self.slopes * moments.scatter[-1, -1]
+        covariance = self.slopes @ moments.scatter[:-1, -1]
+        return min(float(covariance**2 / spread), 1.0) if spread > 0 else None
+
 
 def independent_features(moments: Moments) -> list[int]:
     """The features that are no linear combination of the intercept and earlier features."""

@@ -15,7 +15,14 @@ from pyspark.sql import functions as F
 from spokecast.operators.arrays import from_matrix, positions_by_label, predict_present, to_matrix
 from spokecast.operators.blocks import heavy_groups
 from spokecast.operators.frames import collect_bounded
-from spokecast.operators.regressor import NO_FOLD, Grid, NoTrainingRows, Predictor, Regressor
+from spokecast.operators.regressor import (
+    NO_FOLD,
+    Grid,
+    NoTrainingRows,
+    Predictor,
+    Regressor,
+    one_row_per_candidate,
+)
 from spokecast.operators.skew import lookup
 from spokecast.operators.stage import Setting, TableModel
 from spokecast.operators.subtrees import LEAF, NODE, Limits, Trees, grow
@@ -94,7 +101,7 @@ class RegressionTree(Regressor):
     tree_depth = Setting("the most splits from root to leaf", 30)
     cost_complexity = Setting("the price of a leaf, as a share of the root's squared error", 0.01)
     min_n = Setting("the smallest node that may be split", 20)
-    region_rows = Setting("the most rows that one task finishes in memory", 50_000)
+    region_rows = Setting("the most rows that one task finishes in memory", 100_000)
 
     tunable = Pruning._fields
     unshared = ("min_n",)
@@ -112,9 +119,7 @@ class RegressionTree(Regressor):
         return [self._model(frame, Trees(grown[NO_FOLD][p.min_n]), p) for p in prunings]
 
     def held_out(self, rows: DataFrame, grid: Grid, holdouts: Sequence[int]) -> DataFrame:
-        each = F.posexplode_outer("predictions").alias("candidate", "prediction")
-        wide = self.with_held_out(rows, grid, holdouts, "predictions")
-        return wide.select("row_id", "fold", "y", each)
+        return one_row_per_candidate(self.with_held_out(rows, grid, holdouts, "all"), "all")
 
     def with_held_out(
         self, rows: DataFrame, grid: Grid, holdouts: Sequence[int], name: str

@@ -11,9 +11,11 @@ The root is node 1, and node k sends rows with feature <= threshold to 2k and ot
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
+from spokecast.operators.extents import Extent, training_extents
 from spokecast.operators.frames import union_all
 from spokecast.operators.regressor import training_copies
 from spokecast.operators.skew import lookup
@@ -21,6 +23,7 @@ from spokecast.sources.tables import materialize, small_table
 
 NODE = ["holdout", "node"]
 NODE_COLUMNS = "holdout int, node long, feature int, threshold double, n long, mean double, sse double"
+SCALE_COLUMNS = "holdout int, y_centre double, centres array<double>, spreads array<double>"
 CELLS_PER_SIDE = 128
 
 
@@ -61,22 +64,11 @@ def route(rows: DataFrame, nodes: DataFrame, levels: int, features: str = "x") -
     return rows
 
 
-def _feature_scales(copies: DataFrame, width: int) -> DataFrame:
-    """Per model, the outcome's mean and each feature's median and quartile range (else range)."""
-    names = [f"q{j}" for j in range(width)]
-    quantiles = [
-        F.expr(f"percentile_approx(x[{j}], array(0, 0.25, 0.5, 0.75, 1), 100)").alias(name)
-        for j, name in enumerate(names)
-    ]
-    ranges = [f"coalesce(nullif({q}[3] - {q}[1], 0), nullif({q}[4] - {q}[0], 0), 1)" for q in names]
-    summary = copies.groupBy("holdout").agg(F.avg("y").alias("y_centre"), *quantiles)
-    scales = summary.selectExpr(
-        "holdout",
-        "y_centre",
-        f"array({', '.join(f'{q}[2]' for q in names)}) AS centres",
-        f"array({', '.join(ranges)}) AS spreads",
-    )
-    return materialize(scales, "scales")
+def _scales(holdout: int, extent: Extent) -> tuple:
+    """A row of ``SCALE_COLUMNS``. A feature that is mostly one value is scaled by its range."""
+    spans = extent.quartile_range, extent.high - extent.low
+    spreads = np.select([span > 0 for span in spans], spans, default=1.0)
+    return holdout, extent.median[-1], extent.median[:-1], spreads[:-1]
 
 
 def _histograms(copies: DataFrame, one_per_model: DataFrame) -> DataFrame:
@@ -157,15 +149,14 @@ def grow_trunk(
     here and is never sent to a task.
     """
     spark = rows.sparkSession
-    folds = rows.groupBy("fold").agg(F.count("*"), F.max(F.size("x"))).collect()
-    sizes = {holdout: sum(n for fold, n, _ in folds if fold != holdout) for holdout in holdouts}
-    roots = [(holdout, 1, size) for holdout, size in sizes.items() if 0 < size <= region_rows]
-    large = [holdout for holdout, size in sizes.items() if size > region_rows]
+    extents = training_extents(rows, holdouts)
+    large = [holdout for holdout, extent in extents.items() if extent.rows > region_rows]
+    roots = [(holdout, 1, extent.rows) for holdout, extent in extents.items() if holdout not in large]
 
     levels = []
     if large:
         copies = training_copies(rows.select("fold", "y", "x"), large)
-        scales = _feature_scales(copies, width=folds[0][2])
+        scales = small_table(spark, [_scales(fold, extents[fold]) for fold in large], SCALE_COLUMNS)
         copies = copies.withColumn("node", F.lit(1).cast("long"))
         larger_child = F.greatest(F.col("n_left"), F.col("n") - F.col("n_left"))
         for depth in range(max_depth + 1):
@@ -181,4 +172,4 @@ def grow_trunk(
     nodes = union_all(levels or [small_table(spark, [], f"{NODE_COLUMNS}, n_left long, depth int")])
     small_roots = small_table(spark, roots, "holdout int, node long, size long")
     regions = small_roots.unionByName(_small_children(nodes, region_rows))
-    return Trunk([holdout for holdout in holdouts if sizes[holdout]], nodes, len(levels), regions)
+    return Trunk(list(extents), nodes, len(levels), regions)

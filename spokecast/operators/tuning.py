@@ -166,11 +166,6 @@ class Search:
         return F.broadcast(grid.withColumns(whole)).join(frame, "candidate")
 
 
-def _fold_scores(regressor: Regressor, rows: DataFrame, grid: Grid, folds: Folds) -> list:
-    predictions = regressor.held_out(rows, grid, range(folds.count))
-    return predictions.groupBy("candidate", "fold").agg(*accuracy()).collect()
-
-
 def _resumed_scores(
     regressor: Regressor, rows: DataFrame, grid: Grid, folds: Folds, store: str
 ) -> list:
@@ -191,7 +186,7 @@ def _resumed_scores(
         return spark.read.schema(columns).parquet(*parts).collect() if parts else []
 
     def score(batch: list[int]) -> None:
-        scores = _fold_scores(regressor, rows, [grid[at] for at in batch], folds)
+        scores = regressor.fold_scores(rows, [grid[at] for at in batch], range(folds.count))
         named = small_table(spark, [(names[batch[at]], *rest) for at, *rest in scores], columns)
         named.coalesce(1).write.parquet(f"{folder}/scores-{uuid.uuid4().hex}")
 
@@ -219,7 +214,7 @@ def grid_search(
     """
     rows = regressor.design(frame, folds)
     if store is None:
-        scores = _fold_scores(regressor, rows, grid, folds)
+        scores = regressor.fold_scores(rows, grid, range(folds.count))
     else:
         scores = _resumed_scores(regressor, rows, grid, folds, store)
     if not scores:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from spokecast.functions.columns import clamp_min, strict_log, timestamp_text
+from spokecast.functions.columns import clamp_min, timestamp_text
 from spokecast.operators import recipe
 from spokecast.operators.frames import number_rows
 from spokecast.sources.csv_files import read_csv
@@ -80,16 +80,17 @@ def with_features(rows: DataFrame) -> DataFrame:
     """Raw rows with the twelve ``FEATURES`` as their predictors, not standardised.
 
     That saves a pass and changes no forecast: the elastic net standardises for itself, and the
-    other models don't depend on a feature's scale.
+    other models don't depend on a feature's scale. All of them treat NaN as missing.
     """
-    return PipelineModel([*base_steps(), recipe.DummyEncode()]).transform(rows)
+    steps = [step for step in base_steps() if not isinstance(step, recipe.BlankNonFinite)]
+    return PipelineModel([*steps, recipe.DummyEncode()]).transform(rows)
 
 
 def with_outcome(rows: DataFrame, log_scale: bool = True) -> DataFrame:
     """The rows that can be learned from, with ``y``: the count, or its natural logarithm."""
     count = F.col("count")
-    usable, y = (count > 0, strict_log(count)) if log_scale else (count >= 0, count.cast("double"))
-    return rows.where(usable).select("*", F.when(usable, y).alias("y", metadata=recipe.CARRIED))
+    usable, y = (count > 0, F.log(count)) if log_scale else (count >= 0, count.cast("double"))
+    return rows.where(usable).select("*", y.alias("y", metadata=recipe.CARRIED))
 
 
 def report_unloggable(rows: DataFrame, path: str) -> DataFrame:

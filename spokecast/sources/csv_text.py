@@ -63,14 +63,13 @@ def parse_lines(lines: DataFrame, schema: StructType, width: Column) -> DataFram
     doubles and wall-clock times. ``reason`` is null for a valid line, ``field_count`` for a wrong
     width, or ``bad_value``, in which case ``bad_column`` names the leftmost ill-formed field.
     """
-    texts = [f"_text_{position}" for position in range(len(schema))]
-    typed = (
-        lines.withColumn("_fields", F.split("line", ","))
-        .withColumns({text: _field_text(F.get("_fields", i)) for i, text in enumerate(texts)})
-        .withColumns({f.name: _typed(F.col(text), f.dataType) for f, text in zip(schema, texts)})
+    fields = F.transform(F.split("line", ","), _field_text)
+    texts = [F.get("_fields", position) for position in range(len(schema))]
+    typed = lines.withColumn("_fields", F.transform(fields, _unless_missing)).withColumns(
+        {field.name: _typed(text, field.dataType) for field, text in zip(schema, texts)}
     )
     spoiled = [
-        F.when(_unless_missing(F.col(text)).isNotNull() & column(name).isNull(), name)
+        F.when(text.isNotNull() & column(name).isNull(), name)
         for name, text in zip(schema.names, texts)
     ]
     right_width = F.size("_fields") == width
@@ -78,7 +77,7 @@ def parse_lines(lines: DataFrame, schema: StructType, width: Column) -> DataFram
     return (
         typed.withColumn("bad_column", F.when(right_width, F.coalesce(*spoiled)))
         .withColumn("reason", reason)
-        .drop("_fields", *texts)
+        .drop("_fields")
     )
 
 

@@ -4,18 +4,30 @@ from collections.abc import Callable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructField, StructType
 
+from spokecast.functions.columns import column
+from spokecast.operators.frames import require_columns
+from spokecast.operators.regressor import NO_FOLD, Predictor
 from spokecast.operators.skew import HotKeys, task_count
+from spokecast.operators.stage import TableModel
+
+MIN_PARTITIONS = 256
 
 
 def heavy_groups(frame: DataFrame, keys: Sequence[str]) -> GroupedData:
     """Group a frame whose groups are few and slow, so that they seldom share a task."""
-    spark = frame.sparkSession
-    partitions = max(task_count(spark), 8 * spark.sparkContext.defaultParallelism)
+    partitions = max(task_count(frame.sparkSession), MIN_PARTITIONS)
     return frame.repartition(partitions, *keys).groupBy(*keys)
 
 
+def rows_to_score(rows: DataFrame, holdouts: Sequence[int]) -> DataFrame:
+    """The design rows of these folds, as ``score_in_blocks`` takes them."""
+    held = rows.where(F.col("fold").isin(*holdouts))
+    return held.selectExpr("row_id", "y", "fold AS holdout", "x AS _x")
+
+
 def score_in_blocks(
     rows: DataFrame,
     model: DataFrame,
@@ -25,8 +37,8 @@ def score_in_blocks(
 ) -> DataFrame:
     """Replace the feature vector ``_x`` by ``_score``, using the model rows of the same keys.
 
-    The model is neither collected nor broadcast. The rows of each key are cut into blocks, and
-    each block meets a copy of that key's part of the model in ``predict(block, part)``.
+    The model is neither collected nor broadcast. The rows of each key are cut into blocks by
+    ``row_id``. Each meets a copy of that key's part of the model in ``predict(block, part)``.
     """
     blocks = HotKeys(rows, keys)
     dealt = blocks.deal(rows)
@@ -40,3 +52,19 @@ def score_in_blocks(
     salted_keys = [*keys, "salt"]
     copies = heavy_groups(blocks.replicate(model), salted_keys)
     return heavy_groups(dealt, salted_keys).cogroup(copies).applyInArrow(score, schema)
+
+
+class BlockModel(Predictor, TableModel):
+    """A model that scores by ``score_in_blocks``, carrying each input row along as one struct."""
+
+    def _packed(self, frame: DataFrame) -> DataFrame:
+        require_columns(frame, [self["id_column"]])
+        return frame.select(
+            F.struct("*").alias("row"),
+            column(self["id_column"]).alias("row_id"),
+            F.lit(NO_FOLD).alias("holdout"),
+            self._features(frame).alias("_x"),
+        )
+
+    def _unpacked(self, scored: DataFrame) -> DataFrame:
+        return scored.select("row.*", self._named(F.col("_score")))

@@ -1,0 +1,77 @@
+"""Dealing a forest's rows and trees out to tasks. The trees that one task grows are a *grove*.
+
+Picture a region's rows around a circle, fold after fold, in random order within each fold. A model
+cuts its training rows into equal *arcs*, starting where its held-out fold ends, and gives each arc
+an equal share of its groves. The models of different folds have most arcs in common. Their groves
+there get the same id, so they are grown once, and still never see a row that they will predict.
+"""
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from spokecast.operators.skew import lookup
+from spokecast.operators.trunk import NODE, Trunk
+
+MAX_GROVES = 32
+
+
+def power_of_two_up_to(limit: int) -> int:
+    """The largest power of two that does not exceed a positive ``limit``."""
+    return 2 ** (limit.bit_length() - 1)
+
+
+@dataclass(frozen=True)
+class GroveLayout:
+    """The groves of a forest. ``folds`` is 1 for a model that holds nothing out."""
+
+    trees: int
+    bag_rows: int
+    folds: int
+    seed: int
+
+    @property
+    def groves(self) -> int:
+        """The number of groves in each region."""
+        return min(MAX_GROVES, power_of_two_up_to(self.trees))
+
+    def plan(self, trunk: Trunk) -> DataFrame:
+        """For each region: its ``grove`` ids, each with its ``trees`` and ``arc`` of ``arcs``."""
+        groves, trees = self.groves, self.trees
+        # A region below a split belongs to one model; an unsplit table is common to all.
+        region = "if(node = 1, -1, holdout), node"
+        start = f"pmod(arc * {self._training_folds} + (holdout + 1) * arcs, {self.folds} * arcs)"
+        within_arc = f"number % ({groves} DIV arcs)"
+        share = f"(number + 1) * {trees} DIV {groves} - number * {trees} DIV {groves}"
+        identity = f"xxhash64({self.seed}, {region}, arcs, {start}, {within_arc}, trees)"
+        return (
+            self._with_arcs(trunk.regions)
+            .withColumn("number", F.expr(f"explode(sequence(0, {groves - 1}))"))
+            .withColumn("arc", F.expr(f"number * arcs DIV {groves}"))
+            .withColumn("trees", F.expr(f"int({share})"))
+            .withColumn("grove", F.expr(identity))
+            .drop("number")
+        )
+
+    def deal(self, rows: DataFrame, trunk: Trunk, plan: DataFrame) -> DataFrame:
+        """Each distinct grove's design rows, with a random ``draw`` that orders them."""
+        first_user = F.row_number().over(Window.partitionBy("grove").orderBy("holdout")) == 1
+        distinct = plan.withColumn("is_first", first_user).where("is_first").drop("arcs")
+        folds_ahead = f"pmod(fold - holdout - 1, {self.folds})"
+        place = f"{folds_ahead} * {self.groves} + pmod(draw, {self.groves})"
+        placed = (
+            lookup(trunk.training_rows(rows), self._with_arcs(trunk.regions), NODE, "inner")
+            .withColumn("draw", F.xxhash64("row_id", F.lit(self.seed)))
+            .withColumn("arc", F.expr(f"({place}) * arcs DIV {self._training_folds * self.groves}"))
+        )
+        dealt = lookup(placed, distinct, [*NODE, "arc"], "inner")
+        return dealt.select("grove", "trees", "arcs", "draw", "y", "x")
+
+    @property
+    def _training_folds(self) -> int:
+        return max(self.folds - 1, 1)
+
+    def _with_arcs(self, regions: DataFrame) -> DataFrame:
+        doublings = f"ceil(log2(ceil(size / {self.bag_rows})))"
+        return regions.selectExpr(*NODE, f"least(int(pow(2, {doublings})), {self.groves}) AS arcs")

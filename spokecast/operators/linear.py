@@ -14,11 +14,10 @@ from pyspark.ml import Model
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokecast.functions.columns import all_finite, quoted
+from spokecast.functions.columns import quoted
 from spokecast.operators.arrays import from_matrix, positions_by_label, to_matrix
-from spokecast.operators.frames import require_columns
 from spokecast.operators.moments import Moments, all_but, by_fold, collect_moments
-from spokecast.operators.recipe import term_name
+from spokecast.operators.recipe import has_all, term_name
 from spokecast.operators.regressor import (
     NO_FOLD,
     Grid,
@@ -41,7 +40,9 @@ def linear_predictor(width: int) -> Column:
     return F.expr("intercept + " + " + ".join(f"slopes[{j}] * x[{j}]" for j in range(width)))
 
 
-def predict_by_fold(rows: DataFrame, fits: dict[int, LinearFit], log_link: bool = False) -> DataFrame:
+def predict_by_fold(
+    rows: DataFrame, fits: dict[int, LinearFit], log_link: bool = False
+) -> DataFrame:
     """The design rows whose fold has a fit, with its ``prediction``."""
     entries = [(fold, fit.intercept, fit.slopes) for fold, fit in fits.items()]
     one_per_fold = small_table(rows.sparkSession, entries, f"fold int, {FIT_COLUMNS}")
@@ -97,12 +98,16 @@ class LinearModel(Predictor, Model):
 
     def _transform(self, frame: DataFrame) -> DataFrame:
         names = self["predictors"]
-        require_columns(frame, names)
         terms = [f"{slope!r}D * {quoted(name)}" for slope, name in zip(self["slopes"], names)]
         linear = F.expr(_balanced_sum([f"{self['intercept']!r}D", *terms]))
-        prediction = F.when(all_finite(names), F.exp(linear) if self["log_link"] else linear)
+        prediction = F.when(has_all(frame, names), F.exp(linear) if self["log_link"] else linear)
         return frame.select("*", self._named(prediction))
 
+    def standardised_slopes(self) -> dict[str, float]:
+        """The change in the linear term per training deviation of each predictor."""
+        scaled = np.multiply(self["slopes"], self["deviations"])
+        return dict(zip(self["predictors"], scaled.tolist()))
+
     def coefficient_table(self, spark: SparkSession) -> DataFrame:
         """Estimate, standard error, statistic and p-value per term, the intercept first.
 

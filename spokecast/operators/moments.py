@@ -74,7 +74,8 @@ class Moments:
         """The inverse of ``pack``."""
         numbers = np.frombuffer(packed)
         width = int(numbers[0])
-        return cls(float(numbers[1]), numbers[2 : 2 + width], numbers[2 + width :].reshape(width, -1))
+        mean, scatter = np.split(numbers[2:], [width])
+        return cls(float(numbers[1]), mean, scatter.reshape(width, width))
 
 
 Labelled = Iterable[tuple[int, Moments]]
@@ -148,7 +149,8 @@ def collect_moments(rows: DataFrame, summarise: Summarise = whole_batch) -> dict
     At most ``MERGE_TASKS`` matrices per label are fetched, however many partitions there are.
     """
     partials = _reduce_within_partitions(rows, [], summarise, _packed, PARTIAL)
-    dealt = partials.repartition("label", F.pmod(F.hash("moments"), F.lit(MERGE_TASKS)))
+    salted = partials.withColumn("salt", F.spark_partition_id() % MERGE_TASKS)
+    dealt = salted.repartition("label", "salt")
     merged = _reduce_within_partitions(dealt, [], _unpacked, _packed, PARTIAL)
     return _totals(merged.toArrow().to_batches(), _unpacked)
 

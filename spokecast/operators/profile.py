@@ -86,7 +86,8 @@ def estimate_levels(
         .groupBy("column_name")
         .agg(F.count("value"), F.approx_count_distinct("value", error))
     )
-    return dict.fromkeys(names, (0, 0)) | {name: (n, levels) for name, n, levels in tallies.collect()}
+    found = {name: (n, levels) for name, n, levels in tallies.collect()}
+    return dict.fromkeys(names, (0, 0)) | found
 
 
 def _may_have_few(estimates: dict[str, tuple[int, int]], max_levels: int) -> list[str]:
@@ -106,7 +107,9 @@ def level_estimates(frame: DataFrame, limits: Sequence[int], error: float = 0.01
     levels = level_counts(frame.withColumns(zeros), few)
     exact = dict(levels.groupBy("column_name").agg(F.count("level")).collect())
     rows = [(name, n, exact.get(name, about)) for name, (n, about) in estimates.items()]
-    table = small_table(frame.sparkSession, rows, "column_name string, n_values long, n_levels long")
+    table = small_table(
+        frame.sparkSession, rows, "column_name string, n_values long, n_levels long"
+    )
     return table.withColumns({f"at_most_{limit}": F.col("n_levels") <= limit for limit in limits})
 
 

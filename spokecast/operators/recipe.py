@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from spokecast.functions.columns import column, finite, present, quoted
+from spokecast.functions.columns import all_finite, column, finite, present, quoted
 from spokecast.functions.factors import as_factor, collapse_level, label_factor, levels_of
 from spokecast.functions.statistics import sample_sd
 from spokecast.operators.frames import drop_columns, rename_columns, require_columns
@@ -35,6 +35,17 @@ def term_name(field: T.StructField) -> str:
     return field.metadata.get("term", field.name)
 
 
+def has_all(frame: DataFrame, names: Sequence[str]) -> Column:
+    """Whether a row has a finite number in each of these columns.
+
+    A factor's indicators are missing together, so only one of them is tested. Testing them all
+    would copy the factor's expression into the filter once per level.
+    """
+    require_columns(frame, names)
+    schema = frame.schema
+    return all_finite(list({schema[n].metadata.get("factor", n): n for n in names}.values()))
+
+
 def _replace(frame: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     """Swap columns in place for expressions that are already named."""
     require_columns(frame, columns)
@@ -188,7 +199,7 @@ class DummyEncode(Stage, Transformer):
                     unique += "_"
                 taken.add(unique.lower())
                 indicator = (column(name) == level).cast("double")
-                target.append(indicator.alias(unique, metadata={"term": term}))
+                target.append(indicator.alias(unique, metadata={"term": term, "factor": name}))
         return frame.select(*kept, *appended)
 
 
@@ -237,4 +248,6 @@ def learned_state(spark: SparkSession, recipe: PipelineModel) -> DataFrame:
         if isinstance(step, (KnownFactors, Normalizer))
         for entry in step.learned()
     ]
-    return small_table(spark, rows, "step string, column_name string, statistic string, value double")
+    return small_table(
+        spark, rows, "step string, column_name string, statistic string, value double"
+    )

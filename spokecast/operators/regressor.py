@@ -9,11 +9,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from spokecast.functions.columns import all_finite, column, vector
+from spokecast.functions.columns import column, vector
 from spokecast.functions.folds import Folds
 from spokecast.functions.statistics import accuracy
 from spokecast.operators.frames import require_columns
-from spokecast.operators.recipe import CARRIED, predictor_fields
+from spokecast.operators.recipe import CARRIED, has_all, predictor_fields
 from spokecast.operators.skew import spread
 from spokecast.operators.stage import Setting, Stage
 from spokecast.sources.tables import materialize
@@ -37,8 +37,7 @@ def design_rows(
     frame: DataFrame, features: Sequence[str], outcome: str, *carried: str | Column
 ) -> DataFrame:
     """The complete rows, as the ``carried`` columns, the outcome ``y`` and the features ``x``."""
-    require_columns(frame, [*features, outcome])
-    return frame.where(all_finite([*features, outcome])).select(
+    return frame.where(has_all(frame, [*features, outcome])).select(
         *carried, column(outcome).cast("double").alias("y"), vector(features).alias("x")
     )
 
@@ -69,8 +68,7 @@ class Predictor(Stage):
 
     def _features(self, frame: DataFrame) -> Column:
         """The feature vector, or null if any feature is missing."""
-        require_columns(frame, self["predictors"])
-        return F.when(all_finite(self["predictors"]), vector(self["predictors"]))
+        return F.when(has_all(frame, self["predictors"]), vector(self["predictors"]))
 
     def _named(self, prediction: Column) -> Column:
         return prediction.alias(self["prediction"], metadata=CARRIED)
@@ -98,7 +96,7 @@ class Regressor(Predictor, Estimator):
 
     @abstractmethod
     def held_out(self, rows: DataFrame, grid: Grid, holdouts: Sequence[int]) -> DataFrame:
-        """Predict the ``design`` rows of each listed fold from the other folds alone.
+        """Predict each fold of the ``design`` rows from the others; ``holdouts`` lists them all.
 
         Returns ``HELD_OUT_COLUMNS``, where ``candidate`` is a position in the grid.
         """

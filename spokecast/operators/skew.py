@@ -1,5 +1,6 @@
 """Keeping tasks evenly loaded when inputs are small or keys are hot."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,7 +25,8 @@ def is_underspread(frame: DataFrame) -> bool:
     """Whether a frame reads so few small files that most cores would stand idle."""
     cores = frame.sparkSession.sparkContext.defaultParallelism
     sources = frame._jdf.queryExecution().analyzed().collectLeaves()
-    size = sum(int(str(sources.apply(i).computeStats().sizeInBytes())) for i in range(sources.size()))
+    estimates = (sources.apply(at).computeStats().sizeInBytes() for at in range(sources.size()))
+    size = sum(int(str(estimate)) for estimate in estimates)
     return size <= cores * SMALL_SCAN_BYTES_PER_CORE and len(frame.inputFiles()) < cores
 
 
@@ -38,30 +40,24 @@ class HotKeys:
     """The keys of a frame that hold too many rows for one task, each split into salted parts.
 
     Grouping by the keys and ``salt`` gives groups of about ``rows_per_salt`` rows at most, or of
-    as few as ``min_rows_per_salt`` if cores would otherwise be idle. All other keys keep the
+    as few as ``MIN_ROWS_PER_SALT`` if cores would otherwise be idle. All other keys keep the
     single salt 0, so small groups stay together.
     """
 
-    def __init__(
-        self,
-        rows: DataFrame,
-        keys: Sequence[str],
-        rows_per_salt: int = ROWS_PER_SALT,
-        min_rows_per_salt: int = MIN_ROWS_PER_SALT,
-    ):
+    def __init__(self, rows: DataFrame, keys: Sequence[str], rows_per_salt: int = ROWS_PER_SALT):
         spark, self._key = rows.sparkSession, F.struct(*keys)
         sizes = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
-        sizes = sizes.select(self._key.alias("_hot_key"), "_rows")
+        floor = min(rows_per_salt, MIN_ROWS_PER_SALT)
+        sizes = sizes.where(f"_rows > {floor}").select(self._key.alias("_hot_key"), "_rows")
         largest = sizes.orderBy(F.desc("_rows")).limit(MAX_HOT_KEYS).toArrow()
-        counts = largest["_rows"].to_numpy()
-        limit = min(rows_per_salt, max(min_rows_per_salt, int(counts.sum()) // task_count(spark) + 1))
-        hot = spark.createDataFrame(largest.slice(0, int((counts > limit).sum())), sizes.schema)
-        self._hot = hot.select("_hot_key", F.ceil(F.col("_rows") / limit).alias("_salts"))
+        even_share = math.ceil(largest["_rows"].to_numpy().sum() / task_count(spark))
+        salts = f"ceil(_rows / {min(rows_per_salt, max(floor, even_share))}) AS _salts"
+        self._hot = spark.createDataFrame(largest, sizes.schema).selectExpr("_hot_key", salts)
 
     def deal(self, rows: DataFrame) -> DataFrame:
-        """Give each row one of its key's salts, by a hash of the whole row, id included."""
-        salt = F.pmod(F.xxhash64(rows["*"]), F.coalesce("_salts", F.lit(1)))
-        return self._with_salt(rows, salt)
+        """Give each row one of its key's salts, hashed from its ``row_id`` or else its values."""
+        identity = rows["row_id" if "row_id" in rows.columns else "*"]
+        return self._with_salt(rows, F.pmod(F.xxhash64(identity), F.coalesce("_salts", F.lit(1))))
 
     def replicate(self, table: DataFrame) -> DataFrame:
         """Repeat each row once for every salt of its key."""
@@ -73,6 +69,25 @@ class HotKeys:
         return matched.withColumn("salt", salt).drop("_hot_key", "_salts")
 
 
+def gather_small_groups(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Bring each small group into one partition, while hot groups stay spread out.
+
+    Worth its shuffle when there are so many groups that a partition holds only a few rows of
+    each, and their partial aggregates would be larger than the rows themselves.
+    """
+    salted = HotKeys(rows, keys).deal(rows)
+    return salted.repartition(task_count(rows.sparkSession), *keys, "salt").drop("salt")
+
+
+def _measured_bytes(table: DataFrame) -> int:
+    return table.selectExpr("sum(octet_length(to_json(struct(*))))").first()[0] or 0
+
+
+def as_build_side(table: DataFrame) -> DataFrame:
+    """The smaller side of a join without hot keys: broadcast if it measures small, else sorted."""
+    return F.broadcast(table) if _measured_bytes(table) <= BROADCAST_BYTES else table.hint("merge")
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,
@@ -86,8 +101,7 @@ def lookup(
     The table is measured first. A small one is broadcast; a large one is joined by a shuffle in
     which the hot keys of ``rows`` are salted.
     """
-    size = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    if size <= broadcast_bytes:
+    if _measured_bytes(table) <= broadcast_bytes:
         return rows.join(F.broadcast(table), list(keys), how)
     hot = HotKeys(rows, keys, rows_per_salt)
     return hot.deal(rows).join(hot.replicate(table), [*keys, "salt"], how).drop("salt")

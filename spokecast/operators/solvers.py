@@ -11,7 +11,9 @@ import numpy as np
 
 from spokecast.operators.moments import Moments
 
-# The share of a column's variance below which what is left of it counts as rounding error.
+# A feature is dependent if earlier ones leave less than this share of its variance unexplained.
+DEPENDENT_SHARE = 1e-10
+# A share of variance that is rounding error: a fit with no more left over is perfect.
 NEGLIGIBLE_SHARE = 1e-12
 
 
@@ -49,7 +51,7 @@ def independent_features(moments: Moments) -> list[int]:
     unexplained = np.nan_to_num(moments.correlation()[:-1, :-1])
     kept = []
     for j in range(len(unexplained)):
-        if unexplained[j, j] > NEGLIGIBLE_SHARE:
+        if unexplained[j, j] > DEPENDENT_SHARE:
             kept.append(j)
             unexplained -= np.outer(unexplained[j], unexplained[j]) / unexplained[j, j]
     return kept
@@ -102,7 +104,8 @@ def coefficient_tests(moments: Moments, dispersion: float | None = None) -> list
     for term, estimate, error in zip([0] + [j + 1 for j in kept], estimates, errors):
         tests[term] = (estimate, None, None, None)
         if error > 0:
-            tests[term] = (estimate, error, estimate / error, _two_sided_p(estimate / error, freedom))
+            statistic = estimate / error
+            tests[term] = (estimate, error, statistic, _two_sided_p(statistic, freedom))
     return tests
 
 

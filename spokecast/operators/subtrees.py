@@ -12,7 +12,9 @@ import numpy as np
 from spokecast.operators.arrays import gather, positions_by_label, scramble
 
 LEAF = -1
-NODE = np.dtype([("feature", "i2"), ("threshold", "f8"), ("n", "i8"), ("mean", "f8"), ("sse", "f8")])
+NODE = np.dtype(
+    [("feature", "i2"), ("threshold", "f8"), ("n", "i8"), ("mean", "f8"), ("sse", "f8")]
+)
 
 # Gains within this factor are tied, so that rounding never decides between two splits.
 TIE = 1 + 1e-9
@@ -28,18 +30,60 @@ class Limits(NamedTuple):
     min_leaf: int
 
 
-class _Level(NamedTuple):
-    """The sampled rows of all nodes at one depth, grouped by node.
+class _Features:
+    """Each feature's distinct values and each row's rank among them, in the given ``order``."""
+
+    def __init__(self, x: np.ndarray, order: np.ndarray):
+        self.values, self.ranks = np.zeros(x.T.shape), np.zeros(x.T.shape, int)
+        for j, column in enumerate(order):
+            distinct, self.ranks[j] = np.unique(x[:, column], return_inverse=True)
+            self.values[j, : len(distinct)] = distinct
+        self.bits = np.array([int(top).bit_length() for top in self.ranks.max(axis=1)])
+        # Features with about as many values are searched together.
+        self.batches = [batch for _, batch in positions_by_label(np.digitize(self.bits, [2, 8]))]
+
+    def thresholds(self, feature: np.ndarray, below: np.ndarray, above: np.ndarray) -> np.ndarray:
+        """The values halfway between pairs of ranks."""
+        low, high = self.values[feature, below], self.values[feature, above]
+        return np.where((low + high) / 2 < high, (low + high) / 2, low)
+
+
+class _Level:
+    """The sampled rows of all nodes at one depth, grouped by node, and those nodes' statistics.
 
     ``mass`` holds each row's weight as its real part, and its weighted deviation from the node's
     mean as its imaginary part. Deviations cancel within a node, so one running sum serves all.
     """
 
-    row: np.ndarray
-    mass: np.ndarray
-    starts: np.ndarray
-    sizes: np.ndarray
-    n: np.ndarray
+    def __init__(self, node: np.ndarray, row: np.ndarray, weight: np.ndarray, y: np.ndarray):
+        self.node, self.row, self.weight = node, row, weight
+        self.sizes = np.bincount(node)
+        self.starts = self.sizes.cumsum() - self.sizes
+        outcome = gather(y, row)
+        self.n = np.add.reduceat(weight, self.starts)
+        self.mean = np.add.reduceat(weight * outcome, self.starts) / self.n
+        deviation, self.mass = outcome - gather(self.mean, node), weight.astype(complex)
+        self.mass.imag = weight * deviation
+        self.sse = np.add.reduceat(self.mass.imag * deviation, self.starts)
+
+    def children(self, features: _Features, splits, feature, cut) -> tuple[np.ndarray, ...]:
+        """The ``node``, ``row`` and ``weight`` of the next level."""
+        (at,) = gather(splits, self.node).nonzero()
+        node = gather(self.node, at)
+        places = gather(feature * features.ranks.shape[1], node) + gather(self.row, at)
+        goes_right = gather(features.ranks, places) > gather(cut, node)
+        child, at = _sort_with(
+            gather(2 * splits.cumsum() - 2, node) + goes_right, at, len(self.row)
+        )
+        return child, gather(self.row, at), gather(self.weight, at)
+
+
+def _sort_with(keys: np.ndarray, positions: np.ndarray, limit: int) -> tuple[np.ndarray, ...]:
+    """Sort keys together with positions below ``limit``, several times faster than argsort."""
+    bits = limit.bit_length()
+    packed = (keys << bits) | positions
+    packed.sort()
+    return packed >> bits, packed & (2**bits - 1)
 
 
 def _parts(sizes: np.ndarray) -> Iterator[slice]:
@@ -58,13 +102,9 @@ def _running_totals(keys: np.ndarray, key_count: int, at: np.ndarray, mass: np.n
         np.add.at(totals, keys, gather(mass, at))
         (distinct,) = (totals.real > 0).nonzero()
         return distinct, gather(totals, distinct).cumsum()
-    # Sorting keys with their position in the low bits is several times faster than argsort.
-    bits = len(mass).bit_length()
-    packed = keys << bits | at
-    packed.sort()
-    keys = packed >> bits
+    keys, at = _sort_with(keys, at, len(mass))
     (last,) = np.append(keys[1:] != keys[:-1], True).nonzero()
-    return gather(keys, last), gather(gather(mass, packed & (1 << bits) - 1).cumsum(), last)
+    return gather(keys, last), gather(gather(mass, at).cumsum(), last)
 
 
 def _best_cuts(level: _Level, ranks, bits: int, nodes, features, min_leaf: int):
@@ -92,7 +132,21 @@ def _best_cuts(level: _Level, ranks, bits: int, nodes, features, min_leaf: int):
     (tied,) = (gain >= gather(best / TIE, pair)).nonzero()
     first = np.full(len(nodes), len(cells) - 1)
     np.minimum.at(first, pair[tied], tied)
-    return best, cells[first] & (1 << bits) - 1, cells.take(first + 1, mode="clip") & (1 << bits) - 1
+    return best, cells[first] % 2**bits, cells.take(first + 1, mode="clip") % 2**bits
+
+
+def _search(level: _Level, features: _Features, tried: np.ndarray, min_leaf: int):
+    """``_best_cuts`` as (features, nodes) arrays, which are 0 where nothing is ``tried``."""
+    gains, below, above = (np.zeros(tried.size, kind) for kind in (float, int, int))
+    for batch in features.batches:
+        chosen, nodes = np.divmod(np.flatnonzero(tried[batch]), len(level.n))
+        chosen, bits = batch[chosen], int(features.bits[batch].max())
+        for part in _parts(level.sizes[nodes]):
+            pairs = chosen[part] * len(level.n) + nodes[part]
+            gains[pairs], below[pairs], above[pairs] = _best_cuts(
+                level, features.ranks, bits, nodes[part], chosen[part], min_leaf
+            )
+    return [result.reshape(tried.shape) for result in (gains, below, above)]
 
 
 def grow(
@@ -112,58 +166,29 @@ def grow(
     width, rng = x.shape[1], np.random.default_rng(seed)
     # Ties go to the earlier feature, so each batch of random trees has an order of its own.
     order = rng.permutation(width) if mtry else np.arange(width)
+    features = _Features(x, order)
     draws = rng.random((FEATURE_DRAWS, width)).argsort(axis=1) < (mtry or width)
-    values, ranks = np.zeros(x.T.shape), np.zeros(x.T.shape, int)
-    for j in range(width):
-        distinct, ranks[j] = np.unique(x[:, order[j]], return_inverse=True)
-        values[j, : len(distinct)] = distinct
-    # Features with about as many values are searched together.
-    bits = np.array([int(top).bit_length() for top in ranks.max(axis=1)])
-    batches = [features for _, features in positions_by_label(np.digitize(bits, [2, 8]))]
-
-    node, row = np.nonzero(weights)
-    weight = weights[node, row].astype(float)
     paths = rng.integers(2**63, size=len(weights), dtype=np.uint64)
     may_split = np.ones((width, len(weights)), bool)
+    sample = *np.nonzero(weights), weights[weights > 0].astype(float)
+
     levels = []
     while len(paths):
-        sizes, outcome = np.bincount(node), y[row]
-        starts = sizes.cumsum() - sizes
-        n = np.add.reduceat(weight, starts)
-        mean = np.add.reduceat(weight * outcome, starts) / n
-        deviation, mass = outcome - mean[node], weight.astype(complex)
-        mass.imag = weight * deviation
-        sse = np.add.reduceat(mass.imag * deviation, starts)
-        level = _Level(row, mass, starts, sizes, n)
-
-        is_open = (sse > 1e-20 * n * mean**2) & (n >= limits.min_split)
-        tried = draws.take((paths % FEATURE_DRAWS).astype(int), axis=0).T & may_split & is_open
-        gains, below, above = (np.zeros(tried.size, kind) for kind in (float, int, int))
-        for batch in batches if len(levels) < limits.max_depth else ():
-            chosen, nodes = np.divmod(np.flatnonzero(tried[batch]), len(n))
-            for part in _parts(sizes[nodes]):
-                features = batch[chosen[part]]
-                pairs = features * len(n) + nodes[part]
-                gains[pairs], below[pairs], above[pairs] = _best_cuts(
-                    level, ranks, int(bits[batch].max()), nodes[part], features, limits.min_leaf
-                )
-        best = gains.reshape(tried.shape).max(axis=0)
-        feature = (gains.reshape(tried.shape) >= best / TIE).argmax(axis=0)
-        splits, winners = best > 1e-12 * sse / n, feature * len(n) + np.arange(len(n))
-        cut = below[winners]
-        low, high = values[feature, cut], values[feature, above[winners]]
-        threshold = np.where((low + high) / 2 < high, (low + high) / 2, low)
-        levels.append((np.where(splits, order[feature], LEAF), threshold, n, mean, sse))
-
-        (at,) = splits[node].nonzero()
-        node = node[at]
-        goes_right = gather(ranks, gather(feature * len(y), node) + row[at]) > gather(cut, node)
-        regrouped = np.sort((2 * splits.cumsum() - 2)[node] + goes_right << 32 | at)
-        node, at = regrouped >> 32, regrouped & 2**32 - 1
-        row, weight = row[at], weight[at]
+        level = _Level(*sample, y)
+        is_mixed = level.sse > 1e-20 * level.n * level.mean**2
+        is_open = is_mixed & (level.n >= limits.min_split) & (len(levels) < limits.max_depth)
+        drawn = draws.take((paths % FEATURE_DRAWS).astype(int), axis=0).T
+        gains, below, above = _search(level, features, drawn & may_split & is_open, limits.min_leaf)
+
+        best = gains.max(axis=0)
+        splits, feature = best > 1e-12 * level.sse / level.n, (gains >= best / TIE).argmax(axis=0)
+        cut, after_cut = (ranks[feature, np.arange(len(best))] for ranks in (below, above))
+        rule = np.where(splits, order[feature], LEAF), features.thresholds(feature, cut, after_cut)
+        levels.append((*rule, level.n, level.mean, level.sse))
+
+        sample = level.children(features, splits, feature, cut)
         paths = scramble((paths[splits, None] + np.arange(2, dtype=np.uint64)).ravel())
-        may_split &= gains.reshape(tried.shape) >= 0
-        may_split = may_split.compress(splits, axis=1).repeat(2, axis=1)
+        may_split = (may_split & (gains >= 0)).compress(splits, axis=1).repeat(2, axis=1)
     return np.asarray(np.rec.fromarrays(map(np.concatenate, zip(*levels)), dtype=NODE))
 
 

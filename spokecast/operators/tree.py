@@ -26,7 +26,7 @@ from spokecast.operators.regressor import (
 from spokecast.operators.skew import lookup
 from spokecast.operators.stage import Setting, TableModel
 from spokecast.operators.subtrees import LEAF, NODE, Limits, Trees, grow
-from spokecast.operators.trunk import NODE_COLUMNS, grow_trunk
+from spokecast.operators.trunk import MAX_LEVELS, NODE_COLUMNS, grow_trunk
 from spokecast.sources.tables import small_table
 
 # A tree of depth d has fewer than 2^(d+1) nodes, so 60 trees of depth 15 always stay below this.
@@ -44,7 +44,7 @@ class Pruning(NamedTuple):
 
 
 def min_leaf(min_n: int) -> int:
-    """The fewest rows that a split may leave in a child: a third of the smallest splittable node."""
+    """The fewest rows that a child may have: a third of the smallest splittable node."""
     return max(1, round(min_n / 3))
 
 
@@ -107,7 +107,7 @@ class RegressionTree(Regressor):
     unshared = ("min_n",)
 
     def check_settings(self) -> None:
-        self._require_range("tree_depth", 0, 60)
+        self._require_range("tree_depth", 0, MAX_LEVELS)
         self._require_range("cost_complexity", 0)
         self._require_range("min_n", 1, self["region_rows"])
 
@@ -157,7 +157,6 @@ class RegressionTree(Regressor):
         """The unpruned nodes by held-out fold and ``min_n``. A fold's trees share their trunk."""
         sizes = sorted({pruning.min_n for pruning in prunings})
         depth = max(pruning.tree_depth for pruning in prunings)
-        rows = rows.select("fold", "y", "x")
         trunk = grow_trunk(rows, holdouts, self["region_rows"], depth, min_leaf(sizes[-1]))
 
         def finish(key: tuple[pa.Scalar, ...], region: pa.Table) -> pa.Table:
@@ -176,7 +175,8 @@ class RegressionTree(Regressor):
             return pa.concat_tables(tables)
 
         keys = ["holdout", "node"]
-        regions = heavy_groups(lookup(trunk.training_rows(rows), trunk.regions, keys, "semi"), keys)
+        routed = trunk.training_rows(rows).select(*keys, "y", "x")
+        regions = heavy_groups(lookup(routed, trunk.regions, keys, "semi"), keys)
         lower = regions.applyInArrow(finish, f"{NODE_COLUMNS}, min_n int")
         upper = trunk.nodes.withColumn("min_n", F.explode(F.lit(sizes))).select(lower.columns)
         table = collect_bounded(lower.union(upper), MAX_NODES, "tree nodes; lower tree_depth")

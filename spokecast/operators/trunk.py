@@ -12,19 +12,26 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame, Observation, Window
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from spokecast.operators.extents import Extent, training_extents
 from spokecast.operators.frames import union_all
 from spokecast.operators.regressor import training_copies
-from spokecast.operators.skew import lookup
+from spokecast.operators.skew import gather_small_groups, lookup
 from spokecast.sources.tables import materialize, small_table
 
 NODE = ["holdout", "node"]
-NODE_COLUMNS = "holdout int, node long, feature int, threshold double, n long, mean double, sse double"
+NODE_COLUMNS = (
+    "holdout int, node long, feature int, threshold double, n long, mean double, sse double"
+)
 SCALE_COLUMNS = "holdout int, y_centre double, centres array<double>, spreads array<double>"
 CELLS_PER_SIDE = 128
+LEVELS_PER_REGROUPING = 6
+
+# Joins on one long are much faster than on two columns. This fits 1,000 folds and 50 levels.
+NODE_KEY = "node * 1024 + holdout"
+MAX_FOLDS, MAX_LEVELS = 1000, 50
 
 
 @dataclass(frozen=True)
@@ -45,22 +52,22 @@ class Trunk:
         return route(training_copies(rows, self.holdouts), self.nodes, self.levels)
 
 
-def _descend(rows: DataFrame, level: DataFrame, features: str) -> DataFrame:
+def _descend(rows: DataFrame, level: DataFrame, features: str, how: str) -> DataFrame:
     """Move the rows that stand at one of these splits to its child, and note the child's size."""
-    split = F.struct("feature", "threshold", "n_left", "n").alias("_split")
-    joined = lookup(rows, level.where("feature IS NOT NULL").select(*NODE, split), NODE)
-    right = F.get(features, F.col("_split.feature")) > F.col("_split.threshold")
-    n, n_left = F.col("_split.n"), F.col("_split.n_left")
-    child = F.coalesce(2 * F.col("node") + right.cast("long"), F.col("node"))
-    size = F.when(right, n - n_left).otherwise(n_left)
-    return joined.withColumns({"node": child, "_size": size}).drop("_split")
+    splits = level.where("feature IS NOT NULL").selectExpr(
+        f"{NODE_KEY} AS _key", "feature AS _j", "threshold AS _cut", "n_left AS _left", "n AS _n"
+    )
+    joined = lookup(rows.withColumn("_key", F.expr(NODE_KEY)), splits, ["_key"], how)
+    child = F.expr(f"coalesce(2 * node + int(get({features}, _j) > _cut), node)")
+    size = F.expr("if(node % 2 = 0, _left, _n - _left)")
+    return joined.withColumn("node", child).withColumn("_size", size).drop(*splits.columns)
 
 
 def route(rows: DataFrame, nodes: DataFrame, levels: int, features: str = "x") -> DataFrame:
     """Add the ``node`` at which each row leaves the trunk of its ``holdout``."""
     rows = rows.withColumn("node", F.lit(1).cast("long"))
     for depth in range(levels):
-        rows = _descend(rows, nodes.where(F.col("depth") == depth), features).drop("_size")
+        rows = _descend(rows, nodes.where(f"depth = {depth}"), features, "left").drop("_size")
     return rows
 
 
@@ -76,59 +83,61 @@ def _histograms(copies: DataFrame, one_per_model: DataFrame) -> DataFrame:
 
     Cells are narrow near the median and widen outwards, so outliers cannot flatten them.
     """
-    values = copies.join(F.broadcast(one_per_model), "holdout").select(
-        "*", F.posexplode("x").alias("feature", "value")
-    )
-    offset = F.col("value") - F.get("centres", "feature")
-    cell = F.floor(CELLS_PER_SIDE * offset / (F.get("spreads", "feature") + F.abs(offset)))
-    y = F.col("y") - F.col("y_centre")
-    return values.groupBy(*NODE, "feature", cell.alias("cell")).agg(
-        F.count("*").alias("rows"),
-        F.sum(y).alias("total"),
-        F.sum(y * y).alias("squares"),
-        F.min("value").alias("lowest"),
-        F.max("value").alias("highest"),
-        F.max("y_centre").alias("y_centre"),
+    return (
+        copies.join(F.broadcast(one_per_model), "holdout")
+        .selectExpr("*", "y - y_centre AS centred", "posexplode_outer(x) AS (feature, value)")
+        .withColumn("offset", F.expr("value - get(centres, feature)"))
+        .withColumn("squashed", F.expr("offset / (get(spreads, feature) + abs(offset))"))
+        .groupBy(*NODE, "feature", F.floor(CELLS_PER_SIDE * F.col("squashed")).alias("cell"))
+        .agg(
+            F.expr("count(*) AS rows"),
+            F.expr("sum(centred) AS total"),
+            F.expr("sum(centred * centred) AS squares"),
+            F.expr("min(value) AS lowest"),
+            F.expr("max(value) AS highest"),
+        )
+        .join(F.broadcast(one_per_model.select("holdout", "y_centre")), "holdout")
     )
 
 
 def _best_splits(histograms: DataFrame, min_leaf: float, preferred_leaf: int) -> DataFrame:
     """Each node's statistics and the cut between two cells that saves the most squared error."""
-    feature = Window.partitionBy(*NODE, "feature")
-    so_far = feature.orderBy("cell")
-    cuts = histograms.repartition(*NODE).withColumns(
-        {
-            "n": F.sum("rows").over(feature),
-            "sum": F.sum("total").over(feature),
-            "sum_squares": F.sum("squares").over(feature),
-            "n_left": F.sum("rows").over(so_far),
-            "sum_left": F.sum("total").over(so_far),
-            "next_lowest": F.lead("lowest").over(so_far),
-        }
+    whole = "(PARTITION BY holdout, node, feature)"
+    so_far = "(PARTITION BY holdout, node, feature ORDER BY cell)"
+    cuts = histograms.repartition(*NODE).selectExpr(
+        "*",
+        f"sum(rows) OVER {whole} AS n",
+        f"sum(total) OVER {whole} AS sum",
+        f"sum(squares) OVER {whole} AS sum_squares",
+        f"sum(rows) OVER {so_far} AS n_left",
+        f"sum(total) OVER {so_far} AS sum_left",
+        f"lead(lowest) OVER {so_far} AS next",
     )
-    n, n_left, mean = F.col("n"), F.col("n_left"), F.col("sum") / F.col("n")
-    gain = F.pow(F.col("sum_left") - n_left * mean, 2) * n / n_left / (n - n_left)
-    midpoint = (F.col("highest") + F.col("next_lowest")) / 2
-    threshold = F.when(midpoint < F.col("next_lowest"), midpoint).otherwise(F.col("highest"))
-    smaller_side = F.least(n_left, n - n_left)
     # Gains are compared in single precision, so the order of summation does not break ties.
-    ranked = F.struct(
-        (smaller_side >= preferred_leaf).alias("is_balanced"),
-        gain.cast("float").alias("gain"),
-        (-F.col("feature")).alias("earlier_feature"),
-        "feature",
-        threshold.alias("threshold"),
-        "n_left",
-    )
+    ranked = F.expr(f"""struct(
+        least(n_left, n - n_left) >= {preferred_leaf} AS is_balanced,
+        float(pow(sum_left - n_left * sum / n, 2) * n / n_left / (n - n_left)) AS gain,
+        -feature AS earliness,
+        feature,
+        if((highest + next) / 2 < next, (highest + next) / 2, highest) AS threshold,
+        n_left)""")
     nodes = cuts.groupBy(*NODE).agg(
-        F.max(F.when(smaller_side >= min_leaf, ranked)).alias("best"),
-        F.max("n").alias("n"),
-        F.max(F.col("y_centre") + mean).alias("mean"),
-        F.greatest(F.max(F.col("sum_squares") - F.col("sum") * mean), F.lit(0.0)).alias("sse"),
+        F.max(F.when(F.expr("least(n_left, n - n_left)") >= min_leaf, ranked)).alias("best"),
+        F.expr("max(n) AS n"),
+        F.expr("max(y_centre + sum / n) AS mean"),
+        F.expr("greatest(max(sum_squares - sum * sum / n), 0) AS sse"),
     )
     return nodes.select(*NODE, "best.feature", "best.threshold", "n", "mean", "sse", "best.n_left")
 
 
+def _regroup(copies: DataFrame) -> DataFrame:
+    """Store the rows that are still in the trunk by node.
+
+    A partition then meets few nodes again, so its histograms stay much smaller than its rows.
+    """
+    return materialize(gather_small_groups(copies, NODE), "branches")
+
+
 def _small_children(nodes: DataFrame, region_rows: int) -> DataFrame:
     children = "stack(2, 2 * node, n_left, 2 * node + 1, n - n_left) AS (node, size)"
     return nodes.selectExpr("holdout", children).where(F.col("size") <= region_rows)
@@ -148,14 +157,16 @@ def grow_trunk(
     allows it. A large node that cannot split, such as a mass of identical rows, becomes a leaf
     here and is never sent to a task.
     """
+    if max(holdouts) >= MAX_FOLDS or max_depth > MAX_LEVELS:
+        raise ValueError(f"trees allow at most {MAX_FOLDS} folds and {MAX_LEVELS} levels")
     spark = rows.sparkSession
     extents = training_extents(rows, holdouts)
     large = [holdout for holdout, extent in extents.items() if extent.rows > region_rows]
-    roots = [(holdout, 1, extent.rows) for holdout, extent in extents.items() if holdout not in large]
+    roots = [(fold, 1, extent.rows) for fold, extent in extents.items() if fold not in large]
 
     levels = []
     if large:
-        copies = training_copies(rows.select("fold", "y", "x"), large)
+        copies = training_copies(rows, large)
         scales = small_table(spark, [_scales(fold, extents[fold]) for fold in large], SCALE_COLUMNS)
         copies = copies.withColumn("node", F.lit(1).cast("long"))
         larger_child = F.greatest(F.col("n_left"), F.col("n") - F.col("n_left"))
@@ -167,7 +178,9 @@ def grow_trunk(
             levels.append(level.withColumn("depth", F.lit(depth)))
             if (progress.get["size"] or 0) <= region_rows:
                 break
-            copies = _descend(copies, level, "x").where(F.col("_size") > region_rows)
+            copies = _descend(copies, level, "x", "inner").where(F.col("_size") > region_rows)
+            if len(levels) % LEVELS_PER_REGROUPING == 0:
+                copies = _regroup(copies.drop("fold", "_size"))
 
     nodes = union_all(levels or [small_table(spark, [], f"{NODE_COLUMNS}, n_left long, depth int")])
     small_roots = small_table(spark, roots, "holdout int, node long, size long")

@@ -23,7 +23,7 @@ from spokecast.functions.statistics import LARGER_IS_BETTER, METRICS, accuracy,
 from spokecast.operators.frames import fingerprint, union_all
 from spokecast.operators.regressor import Grid, NoTrainingRows, Regressor
 from spokecast.sources.storage import children, is_complete
-from spokecast.sources.tables import small_table
+from spokecast.sources.tables import materialize, small_table
 
 log = logging.getLogger(__name__)
 
@@ -66,7 +66,9 @@ def concurrently(spark: SparkSession, work: Callable, items: Iterable, threads:
 def empty_folds(frame: DataFrame, fold_counts: dict[str, int]) -> dict[str, list[int]]:
     """For each fold column that leaves some of its folds without rows, those folds."""
     used = frame.agg(*[F.collect_set(name).alias(name) for name in fold_counts]).first()
-    gaps = {name: sorted(set(range(count)) - set(used[name])) for name, count in fold_counts.items()}
+    gaps = {
+        name: sorted(set(range(count)) - set(used[name])) for name, count in fold_counts.items()
+    }
     return {name: folds for name, folds in gaps.items() if folds}
 
 
@@ -94,7 +96,8 @@ def cross_validate(
 
     def predict(number: int) -> DataFrame:
         scored = estimator.fit(frame.where(fold != number)).transform(frame.where(fold == number))
-        return scored.select(F.lit(number).alias("fold"), column(outcome).alias("y"), "prediction")
+        pair = column(outcome).alias("y"), "prediction"
+        return materialize(scored.select(F.lit(number).alias("fold"), *pair), "held-out")
 
     used = sorted(row[0] for row in frame.select(fold).distinct().collect())
     pairs = union_all(concurrently(frame.sparkSession, predict, used, threads))

@@ -135,7 +135,8 @@ def approx_quantile_edges(spark: SparkSession, data_dir: str) -> DataFrame:
 def city_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much clean history each city has, including the cities that have none."""
     rows = rentals.observed(spark, data_dir)
-    missing, paired = profile.missing_cells(rows, TRAINING_FILE.names), all_finite(["temp", "count"])
+    missing = profile.missing_cells(rows, TRAINING_FILE.names)
+    paired = all_finite(["temp", "count"])
     temp, count = (F.when(paired, F.col(name)) for name in ("temp", "count"))
     tallies = {
         "n_rows": F.count("*"),

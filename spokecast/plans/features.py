@@ -9,7 +9,7 @@ from spokecast.operators.skew import lookup
 from spokecast.plans import rentals
 from spokecast.plans.rentals import CODES, FEATURES, READINGS
 from spokecast.sources.storage import scratch_folder
-from spokecast.sources.tables import materialize, read_table, small_table
+from spokecast.sources.tables import materialize, read_table, save_model, small_table
 
 
 def _fit_encoded_recipe(spark: SparkSession, data_dir: str) -> PipelineModel:
@@ -19,8 +19,10 @@ def _fit_encoded_recipe(spark: SparkSession, data_dir: str) -> PipelineModel:
 
 def base_recipe_apply(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training and scoring rows with labelled factors and the hour; no row is dropped."""
-    rows = rentals.both_sources(rentals.observed(spark, data_dir), rentals.outlooks(spark, data_dir))
-    prepared = PipelineModel(rentals.base_steps()).transform(rows)
+    rows = rentals.both_sources(
+        rentals.observed(spark, data_dir), rentals.outlooks(spark, data_dir)
+    )
+    prepared = PipelineModel([*rentals.base_steps(), recipe.BlankNonFinite()]).transform(rows)
     return prepared.select("source", "row_id", *CODES, *READINGS, "hour", "count")
 
 
@@ -29,7 +31,7 @@ def encoded_recipe_fit(
 ) -> DataFrame:
     """The mean and deviation that standardise each feature. The recipe is saved as ``recipe``."""
     fitted = _fit_encoded_recipe(spark, data_dir)
-    fitted.write().overwrite().save(f"{output_dir or scratch_folder(spark, 'features')}/recipe")
+    save_model(spark, fitted, f"{output_dir or scratch_folder(spark, 'features')}/recipe")
     statistics = fitted.stages[-1]["statistics"]
     rows = [(feature, *values) for feature, values in statistics.items()]
     return small_table(spark, rows, "feature string, n long, mean double, sd double")
@@ -52,7 +54,9 @@ def learned_recipe_state(spark: SparkSession, data_dir: str) -> DataFrame:
         recipe.DummyEncode(),
         recipe.Normalize(),
     ]
-    return recipe.learned_state(spark, Pipeline(stages=steps).fit(rentals.observed(spark, data_dir)))
+    return recipe.learned_state(
+        spark, Pipeline(stages=steps).fit(rentals.observed(spark, data_dir))
+    )
 
 
 def factor_levels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,6 +73,8 @@ def dummy_encode_learned_levels(spark: SparkSession, data_dir: str) -> DataFrame
     learned = distinct_levels(places.join(areas, "station_id", "left"), ["city_id", "area_kind"])
     levels = materialize(level_table(learned), "levels")
     rows = rentals.outlooks(spark, data_dir).select("row_id", "city_id", "station_id")
-    rows = add_indicators(lookup(rows, areas, ["station_id"]), levels, "area_kind", "area_indicators")
+    rows = add_indicators(
+        lookup(rows, areas, ["station_id"]), levels, "area_kind", "area_indicators"
+    )
     rows = add_indicators(rows, levels, "city_id", "city_indicators")
     return rows.select("row_id", "city_indicators", "area_indicators")

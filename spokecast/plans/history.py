@@ -37,6 +37,8 @@ def merge_deliveries(spark: SparkSession, deliveries_dir: str, output_dir: str)
     rows = spark.read.schema(named).parquet(deliveries_dir).where(F.col("delivery").isin(pending))
     quarantine = rows.where(f"NOT ({HAS_KEY})").write.option("partitionOverwriteMode", "dynamic")
     quarantine.parquet(f"{output_dir}/quarantine", mode="overwrite", partitionBy="delivery")
+    keyed = rows.where(HAS_KEY)
+    months = dict(keyed.groupBy("delivery").agg(F.collect_set(history.bucket)).collect())
     for name in pending:
-        history.upsert(rows.where(F.col("delivery") == name).where(HAS_KEY), name)
+        history.upsert(keyed.where(F.col("delivery") == name), name, months.get(name, []))
     return history.read()

@@ -5,7 +5,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokecast.functions.columns import all_finite
+from spokecast.functions.columns import all_finite, strict_log
 from spokecast.operators.frames import drop_columns, keep_columns, rename_columns
 from spokecast.operators.recipe import BlankNonFinite
 from spokecast.operators.tuning import empty_folds
@@ -74,8 +74,9 @@ def log_training_set(
     rows = drop_columns(rentals.observed(spark, data_dir), rentals.LEAKS)
     rows = keep_columns(rows, ["row_id", *rentals.MODEL_INPUT.names])
     rentals.report_unloggable(rows, f"{output_dir}/unloggable_rows")
-    logged = BlankNonFinite().transform(rentals.with_outcome(rows))
-    return rename_columns(logged.drop("count"), {"y": "log_count"})
+    positive = BlankNonFinite().transform(rows.where("count > 0"))
+    logged = positive.withColumn("count", strict_log(F.col("count")))
+    return rename_columns(logged, {"count": "log_count"})
 
 
 def kfold_assign(spark: SparkSession, data_dir: str) -> DataFrame:

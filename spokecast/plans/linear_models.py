@@ -14,7 +14,7 @@ from spokecast.operators.tuning import Search, grid_search
 from spokecast.plans import rentals
 from spokecast.plans.methods import FOLDS, NET_FOLDS, NET_LEVELS, linear_candidates, net_grid
 from spokecast.sources.storage import scratch_folder
-from spokecast.sources.tables import read_table, small_table
+from spokecast.sources.tables import read_table, save_model, small_table
 
 
 def net_levels(levels: int) -> list[Column]:
@@ -44,9 +44,9 @@ def elastic_net_path(spark: SparkSession, data_dir: str) -> DataFrame:
     grid = net_grid(NET_LEVELS)
     models = ElasticNet().fit_each(rentals.training_rows(spark, data_dir), grid)
     rows = [
-        (*divmod(at, NET_LEVELS), net["penalty"], net["mixture"], feature, slope * deviation)
+        (*divmod(at, NET_LEVELS), net["penalty"], net["mixture"], feature, estimate)
         for at, (net, model) in enumerate(zip(grid, models))
-        for feature, slope, deviation in zip(model["predictors"], model["slopes"], model["deviations"])
+        for feature, estimate in model.standardised_slopes().items()
     ]
     levels = "penalty_level int, mixture_level int, penalty double, mixture double"
     return small_table(spark, rows, f"{levels}, feature string, estimate double")
@@ -92,7 +92,7 @@ def saved_workflow_scoring(
     """Save a fitted ``workflow``, then score all raw rows on the log scale with the saved copy."""
     path = f"{output_dir or scratch_folder(spark, 'model')}/workflow"
     observed = rentals.observed(spark, data_dir)
-    fit_log_workflow(observed).write().overwrite().save(path)
+    save_model(spark, fit_log_workflow(observed), path)
     rows = rentals.both_sources(observed.drop(*rentals.COUNTS), rentals.outlooks(spark, data_dir))
     return PipelineModel.load(path).transform(rows).select("source", "row_id", "prediction")
 
@@ -107,7 +107,9 @@ def forecast_with_station_factors(spark: SparkSession, data_dir: str) -> DataFra
 
     predictors = [*rentals.FEATURES, "docks", "area_kind", "climate"]
     training = widen(rentals.training_rows(spark, data_dir)).select(*predictors, "y")
-    scored = fit_on_all_columns(training, "y").transform(widen(rentals.scoring_rows(spark, data_dir)))
+    scored = fit_on_all_columns(training, "y").transform(
+        widen(rentals.scoring_rows(spark, data_dir))
+    )
     return rentals.forecast_table(scored, log_scale=True)
 
 

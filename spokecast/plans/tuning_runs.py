@@ -90,7 +90,9 @@ def bind_predictions(
     how many of either are left over.
     """
     output_dir = output_dir or scratch_folder(spark, "bound")
-    rows = rentals.observed(spark, data_dir).select("row_id", "datetime", F.lit(True).alias("found"))
+    rows = rentals.observed(spark, data_dir).select(
+        "row_id", "datetime", F.lit(True).alias("found")
+    )
     entries = heldout_log(spark, data_dir).dropDuplicates(["candidate_id", "row_id"])
     bound = entries.join(rows, "row_id", "left").select(
         "candidate_id",

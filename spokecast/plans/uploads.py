@@ -61,7 +61,9 @@ def csv_rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def csv_infer_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """The names and guessed types of each upload's columns, showing which would load wrongly."""
     files = read_table(spark, data_dir, "uploads").select("file_id", "body")
-    return csv_text.infer_columns(csv_text.headed_lines(spread(files, "file_id"), "body"), ["file_id"])
+    header = csv_text.header_fields(files, ["file_id"], "body")
+    lines = spread(csv_text.data_lines(files, "body"), "file_id", "line_no")
+    return csv_text.infer_columns(header, lines, ["file_id"])
 
 
 def forecast_from_uploads(
@@ -69,7 +71,7 @@ def forecast_from_uploads(
 ) -> DataFrame:
     """Fit least squares on the valid training lines, and forecast every valid scoring line.
 
-    Each scoring file gets a CSV in line order, under ``forecasts/file_id=<id>``.
+    Each scoring file with such lines gets a CSV in line order, under ``forecasts/file_id=<id>``.
     """
     output_dir = output_dir or scratch_folder(spark, "uploads")
     rows = rentals.with_features(_load(spark, data_dir, output_dir))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from spokecast.functions.columns import column
+from spokecast.sources.storage import require_replaceable
 
 MISSING = "NA"
 DIALECT = {"header": True, "encoding": "UTF-8", "quote": '"', "escape": '"', "nullValue": MISSING}
@@ -75,6 +76,7 @@ def write_csv(
 
     The files of a sorted frame, taken in name order, hold its rows in order.
     """
+    require_replaceable(frame.sparkSession, path)
     times = [name for name, kind in frame.dtypes if kind == "timestamp_ntz"]
     frame = frame.withColumns({name: column(name).cast("string") for name in times})
     frame.write.options(

@@ -20,7 +20,7 @@ DECIMAL = r"^-?[0-9]+(\.[0-9]+)?\z"
 TIME = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-5][0-9]\z"
 
 LINE_ENDING = r"\r?\n"
-BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
+FIRST_LINE = r"(?s)^\uFEFF?(.*?)(?:\r?\n|\z)"
 
 
 def _field_text(raw: Column) -> Column:
@@ -81,51 +81,45 @@ def parse_lines(lines: DataFrame, schema: StructType, width: Column) -> DataFram
     )
 
 
-def headed_lines(files: DataFrame, text: str) -> DataFrame:
-    """Like ``data_lines``, but with the header as line 1 and its number of fields as ``width``.
-
-    A leading byte-order mark is dropped, and a file whose first line is empty gives nothing.
-    """
-    body = F.regexp_replace(column(text), f"^{BYTE_ORDER_MARK}", "")
-    header = F.get("_lines", 0)
-    return (
-        files.withColumn("_lines", F.split(body, LINE_ENDING))
-        .drop(text)
-        .withColumn("width", F.when(header != "", F.size(F.split(header, ","))))
-        .select("*", F.posexplode("_lines").alias("line_no", "line"))
-        .drop("_lines")
-        .where("line <> '' AND width IS NOT NULL")
-        .withColumn("line_no", F.col("line_no") + 1)
+def _fields(frame: DataFrame, keys: Sequence[str], line: Column) -> DataFrame:
+    """One row per field of each line: its ``text``, its ``position`` and the line's ``width``."""
+    split = frame.select(*keys, F.split(line, ",").alias("fields"))
+    each = F.posexplode_outer("fields").alias("offset", "raw")
+    return split.select(*keys, F.size("fields").alias("width"), each).select(
+        *keys,
+        "width",
+        (F.col("offset") + 1).alias("position"),
+        _unless_missing(_field_text(F.col("raw"))).alias("text"),
     )
 
 
-def infer_columns(lines: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Name and guess the type of every column of every file, from all its ``headed_lines``.
+def header_fields(files: DataFrame, keys: Sequence[str], text: str) -> DataFrame:
+    """The fields of each file's first line, after any byte-order mark; none if it is empty."""
+    header = F.regexp_extract(column(text), FIRST_LINE, 1)
+    return _fields(files.where(header != ""), keys, header)
+
+
+def infer_columns(header: DataFrame, lines: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Guess the type of each of the ``header_fields`` from all the ``data_lines`` of its file.
 
     Lines of another width than the header are ignored. ``guessed_type`` is ``empty``, ``number``,
-    ``timestamp`` or ``text``; ``n_values`` and ``n_missing`` count the data lines.
+    ``timestamp`` or ``text``; ``n_values`` and ``n_missing`` count the lines.
     """
-    fields = (
-        lines.withColumn("fields", F.split("line", ","))
-        .where(F.size("fields") == F.col("width"))
-        .select(*keys, "line_no", F.posexplode("fields").alias("offset", "raw"))
-        .withColumn("text", _unless_missing(_field_text(F.col("raw"))))
-    )
-    text, is_data = F.col("text"), F.col("line_no") > 1
-    tallies = fields.groupBy(*keys, "offset").agg(
-        F.max(F.when(~is_data, text)).alias("column_name"),
-        F.count_if(is_data & text.isNotNull()).alias("n_values"),
-        F.count_if(is_data & text.isNull()).alias("n_missing"),
-        F.count_if(is_data & text.rlike(DECIMAL)).alias("numbers"),
-        F.count(F.when(is_data, _typed(text, TimestampNTZType()))).alias("times"),
-    )
+    text, place = F.col("text"), [*keys, "width", "position"]
+    counts = {
+        "n_values": F.count(text),
+        "n_missing": F.count_if(text.isNull()),
+        "numbers": F.count_if(text.rlike(DECIMAL)),
+        "times": F.count(_typed(text, TimestampNTZType())),
+    }
+    tallies = _fields(lines, keys, F.col("line")).groupBy(place)
+    tallies = tallies.agg(*[count.alias(name) for name, count in counts.items()])
     guess = (
         F.when(F.col("n_values") == 0, "empty")
         .when(F.col("n_values") == F.col("numbers"), "number")
         .when(F.col("n_values") == F.col("times"), "timestamp")
         .otherwise("text")
     )
-    position = (F.col("offset") + 1).alias("position")
-    return tallies.select(
-        *keys, position, "column_name", guess.alias("guessed_type"), "n_values", "n_missing"
-    )
+    columns = header.join(tallies, place, "left").fillna(0, list(counts))
+    named = text.alias("column_name"), guess.alias("guessed_type")
+    return columns.select(*keys, "position", *named, "n_values", "n_missing")

@@ -1,7 +1,7 @@
 """Upserts into plain Parquet, safe against a stop at any moment."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,6 +33,7 @@ class KeyedTable:
     keys: Sequence[str]
     recency: Sequence[str]
     bucket: Column | None = None
+    _complete: dict[str, list[str]] = field(default_factory=dict, init=False, repr=False)
 
     def read(self) -> DataFrame:
         """The current rows."""
@@ -42,14 +43,19 @@ class KeyedTable:
         """The names of the batches merged so far."""
         return {self._batch_of(version) for version in self._versions()}
 
-    def upsert(self, rows: DataFrame, batch: str) -> None:
-        """Merge rows with non-null keys, unless a batch of this name was merged before."""
+    def upsert(self, rows: DataFrame, batch: str, buckets: Sequence[int] | None = None) -> None:
+        """Merge rows with non-null keys, unless a batch of this name was merged before.
+
+        A caller that knows all the ``buckets`` of the rows saves the pass that finds them.
+        """
         versions = self._versions()
         if batch in map(self._batch_of, versions):
             return
         current = self._current(versions)
         if self.bucket is not None and current:
-            touched = {f"bucket={row[0]}" for row in rows.select(self.bucket).distinct().collect()}
+            if buckets is None:
+                buckets = [row[0] for row in rows.select(self.bucket).distinct().collect()]
+            touched = {f"bucket={bucket}" for bucket in buckets}
             current = {bucket: folder for bucket, folder in current.items() if bucket in touched}
         both = self._read(list(current.values())).unionByName(rows.select(self.schema.names))
         merged = latest_per_key(both, self.keys, self.recency)
@@ -73,12 +79,11 @@ class KeyedTable:
 
     def _versions(self) -> dict[str, list[str]]:
         """The buckets that each complete upsert wrote, oldest first."""
-        listings = {name: children(self.spark, f"{self.path}/{name}") for name in self._attempts()}
-        return {
-            version: [name for name in names if name.startswith("bucket=")]
-            for version, names in listings.items()
-            if "_SUCCESS" in names
-        }
+        for version in set(self._attempts()) - set(self._complete):
+            names = children(self.spark, f"{self.path}/{version}")
+            if "_SUCCESS" in names:
+                self._complete[version] = [name for name in names if name.startswith("bucket=")]
+        return dict(sorted(self._complete.items()))
 
     def _current(self, versions: dict[str, list[str]]) -> dict[str, str]:
         return {b: f"{self.path}/{v}/{b}" for v, buckets in versions.items() for b in buckets}

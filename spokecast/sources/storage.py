@@ -31,6 +31,15 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in files.listStatus(location))
 
 
+def require_replaceable(spark: SparkSession, folder: str) -> None:
+    """Fail unless a path is free or holds the output, whole or partial, of a Spark write."""
+    marks = ("_SUCCESS", "_temporary", "metadata/_SUCCESS", "metadata/_temporary")
+    if not exists(spark, folder) or any(exists(spark, f"{folder}/{mark}") for mark in marks):
+        return
+    if children(spark, folder):
+        raise FileExistsError(f"{folder} holds something other than earlier output")
+
+
 def publish(spark: SparkSession, draft: str, target: str) -> None:
     """Give a finished folder its final name, which must be free."""
     files, source = _locate(spark, draft)

@@ -1,14 +1,15 @@
-"""Parquet tables, and small tables built from Python values."""
+"""Parquet tables, saved models, and small tables built from Python values."""
 
 import itertools
 from collections.abc import Iterable, Iterator, Sequence
 
 import pyarrow as pa
+from pyspark.ml.util import MLWritable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from spokecast.sources.storage import scratch_folder
+from spokecast.sources.storage import require_replaceable, scratch_folder
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -17,11 +18,18 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def write_table(frame: DataFrame, path: str) -> DataFrame:
-    """Store a frame as the Parquet table at ``path`` and return the stored copy."""
+    """Store a frame as the Parquet table at ``path``, in place of an earlier one, and return it."""
+    require_replaceable(frame.sparkSession, path)
     frame.write.parquet(path, mode="overwrite")
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+def save_model(spark: SparkSession, model: MLWritable, path: str) -> None:
+    """Save a fitted model or recipe in place of an earlier one."""
+    require_replaceable(spark, path)
+    model.write().overwrite().save(path)
+
+
 def materialize(frame: DataFrame, label: str) -> DataFrame:
     """Compute a frame once and cut its lineage; the copy outlives the loss of any executor."""
     return write_table(frame, scratch_folder(frame.sparkSession, label))
@@ -30,7 +38,8 @@ def materialize(frame: DataFrame, label: str) -> DataFrame:
 def arrow_batches(rows: Iterable[Sequence], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
     """Rows of Python values as Arrow batches. NaN becomes null."""
     for chunk in itertools.batched(rows, 4096):
-        arrays = [pa.array(c, field.type, from_pandas=True) for c, field in zip(zip(*chunk), schema)]
+        columns = zip(zip(*chunk), schema.types)
+        arrays = [pa.array(values, kind, from_pandas=True) for values, kind in columns]
         yield pa.record_batch(arrays, schema=schema)
 
 

@@ -15,6 +15,7 @@ from spokecast.plans.history import HAS_KEY, station_hour_table
 from spokecast.sources import storage
 from spokecast.streaming.job import StreamingJob, upsert_into
 
+FORECAST_COLUMNS = "row_id long, datetime string, count double"
 LATEST_COLUMNS = (
     "station_id long, datetime timestamp_ntz, row_id long, count double, received_at timestamp_ntz"
 )
@@ -60,7 +61,7 @@ class ForecastScoring(ScoringJob):
         return forecasts.writeStream.format("parquet").option("path", self._path)
 
     def result(self) -> DataFrame:
-        return self.spark.read.parquet(self._path)
+        return self.spark.read.schema(FORECAST_COLUMNS).parquet(self._path)
 
     @property
     def _path(self) -> str:

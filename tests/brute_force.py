@@ -167,7 +167,9 @@ def forecast(train: pd.DataFrame, test: pd.DataFrame, method: str) -> pd.DataFra
 
 def assert_follows_daily_pattern(forecasts: pd.DataFrame, tables: Tables) -> None:
     """What any of the tree-based forecasts must satisfy."""
-    test = with_features(tables["rentals_test"]).merge(forecasts[["row_id", "count"]], validate="1:1")
+    test = with_features(tables["rentals_test"]).merge(
+        forecasts[["row_id", "count"]], validate="1:1"
+    )
     assert len(test) == len(forecasts) == len(tables["rentals_test"])
     assert test["count"].isna().equals(test[FEATURES].isna().any(axis=1))
     assert (test.groupby(FEATURES)["count"].nunique() == 1).all()
@@ -214,7 +216,9 @@ def parse_uploads(tables: Tables) -> tuple[list[dict], list[dict]]:
             elif bad:
                 rejected.append(place | {"line": line, "reason": "bad_value", "bad_column": bad[0]})
             else:
-                valid.append(place | {"file_kind": upload["file_kind"]} | dict.fromkeys(FIELDS) | given)
+                valid.append(
+                    place | {"file_kind": upload["file_kind"]} | dict.fromkeys(FIELDS) | given
+                )
     return valid, rejected
 
 

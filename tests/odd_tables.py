@@ -26,7 +26,7 @@ ODD_LINES = [
     GOOD.replace("02:00:00", "23:59:60"),
     GOOD.replace(" 02", "T02"),
     *(GOOD.replace("9.5", text) for text in ["1e3", ".5", "5.", "+5", "NaN", "9" * 400, "na", '"']),
-    *(GOOD.replace(",2,", f",{text},") for text in ["2147483647", "2147483648", "2.0", "٢", '" 2"']),
+    *(GOOD.replace(",2,", f",{code},") for code in [2**31 - 1, 2**31, "2.0", "٢", '" 2"']),
 ]
 ODD_TEXTS = [
     "Park",

@@ -43,7 +43,7 @@ def test_every_method_forecasts_and_exports_in_row_order(finished, odd, method):
     else:
         brute.assert_follows_daily_pattern(own, odd)
     written = read_csv_folder(folder / method / "forecast")
-    pd.testing.assert_frame_equal(written, own[["datetime", "count"]].reset_index(drop=True))
+    assert_same_rows(written.assign(row_id=own["row_id"].to_numpy())[own.columns], own)
 
 
 def test_methods_deliver_their_reports(finished, odd):
@@ -71,11 +71,15 @@ def test_a_stopped_run_resumes_without_touching_finished_forecasts(
         raise OSError("executor lost")
 
     def run():
-        return forecasts.run_all_forecasts(spark, *inputs, str(tmp_path), ["least_squares", "ridge"])
+        return forecasts.run_all_forecasts(
+            spark, *inputs, str(tmp_path), ["least_squares", "ridge"]
+        )
 
     export = forecasts.write_csv
     with monkeypatch.context() as patch, pytest.raises(OSError):
-        patch.setattr(forecasts, "write_csv", lambda *a: (stop if "/ridge/" in a[1] else export)(*a))
+        patch.setattr(
+            forecasts, "write_csv", lambda *a: (stop if "/ridge/" in a[1] else export)(*a)
+        )
         run()
     assert (tmp_path / "least_squares").exists() and not (tmp_path / "ridge").exists()
 
@@ -112,7 +116,9 @@ def test_the_exploration_job_delivers_the_single_reports(spark, odd, inputs, tmp
         return single(spark, odd.path).collect()
 
     (intro,) = (row for row in rows(exploration.table_profile) if row[0] == "rentals_train")
-    totals = {"rows": intro.n_rows} | {name: intro[name] for name in ("missing_cells", "complete_rows")}
+    totals = {"rows": intro.n_rows} | {
+        name: intro[name] for name in ("missing_cells", "complete_rows")
+    }
     levels = [row for row in rows(exploration.category_frequencies) if row[0] in brute.CODES]
     expected = [
         *(("intro", name, "all", value) for name, value in totals.items()),

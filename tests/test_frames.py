@@ -14,7 +14,9 @@ def skewed(spark):
     return spark.range(3000).selectExpr("id", "CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id END AS key")
 
 
-@pytest.mark.parametrize("operation", [frames.keep_columns, frames.drop_columns, frames.rename_columns])
+@pytest.mark.parametrize(
+    "operation", [frames.keep_columns, frames.drop_columns, frames.rename_columns]
+)
 def test_a_misspelt_column_fails(skewed, operation):
     with pytest.raises(ValueError, match="kye"):
         operation(skewed, {"kye": "k"})

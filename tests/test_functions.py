@@ -16,7 +16,8 @@ from tests.support import values
 def apply(spark):
     def evaluate(expression, inputs, kind="double"):
         frame = small_table(spark, [(str(value),) for value in inputs], "v string")
-        return [row[0] for row in frame.selectExpr(f"try_cast(v AS {kind}) v").select(expression).collect()]
+        typed = frame.selectExpr(f"try_cast(v AS {kind}) AS v")
+        return [row[0] for row in typed.select(expression).collect()]
 
     return evaluate
 

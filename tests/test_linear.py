@@ -15,6 +15,7 @@ from spokecast.operators.linear import ElasticNet, LeastSquares
 from spokecast.operators.moments import Moments, collect_moments
 from spokecast.operators.poisson import ConvergenceWarning, PoissonRegression
 from spokecast.operators.regressor import NoTrainingRows, design_rows
+from spokecast.operators.skew import gather_small_groups
 from spokecast.operators.solvers import coefficient_tests, elastic_nets
 from tests import brute_force as brute
 from tests.support import values
@@ -45,7 +46,8 @@ def test_elastic_nets_are_optimal_even_on_dependent_features(seed):
     y = x @ rng.normal(size=8) + rng.normal(size=len(x))
     nets = list(zip(10 ** rng.uniform(-6, 1, 6), rng.choice([0, 0.3, 1], 6)))
     z = (x - x.mean(axis=0)) / x.std(axis=0)
-    for (penalty, mixture), fit in zip(nets, elastic_nets(Moments.of(np.column_stack([x, y])), nets)):
+    fits = elastic_nets(Moments.of(np.column_stack([x, y])), nets)
+    for (penalty, mixture), fit in zip(nets, fits):
         b = fit.slopes * x.std(axis=0)
         pull = z.T @ (y - fit.predict(x)) / len(y) - penalty * (1 - mixture) * b / y.std()
         assert np.abs(pull).max() <= penalty * mixture + 1e-7
@@ -53,7 +55,9 @@ def test_elastic_nets_are_optimal_even_on_dependent_features(seed):
 
 
 def test_textbook_coefficient_table():
-    intercept, slope = coefficient_tests(Moments.of(np.array([[1.0, 2, 3, 4, 5], [2, 4, 5, 4, 5]]).T))
+    intercept, slope = coefficient_tests(
+        Moments.of(np.array([[1.0, 2, 3, 4, 5], [2, 4, 5, 4, 5]]).T)
+    )
     assert intercept == pytest.approx((2.2, 0.938083, 2.345208, 0.100743), abs=1e-6)
     assert slope == pytest.approx((0.6, 0.282843, 2.121320, 0.124027), abs=1e-6)
 
@@ -74,11 +78,13 @@ def test_large_offsets_survive_many_partitions(spark):
 def test_agrees_with_mllib(spark, steps, stored):
     rows = stored(steps.head(40))
     vectors = VectorAssembler(inputCols=["a", "b", "c"], outputCol="features").transform(rows)
-    *slopes, intercept = LinearRegression(labelCol="y", solver="normal").fit(vectors).summary.pValues
+    summary = LinearRegression(labelCol="y", solver="normal").fit(vectors).summary
+    *slopes, intercept = summary.pValues
     table = LeastSquares().fit(rows).coefficient_table(spark).toPandas()
     assert table["p_value"].tolist() == pytest.approx([intercept, *slopes])
 
-    theirs = LinearRegression(labelCol="y", regParam=0.2, elasticNetParam=0.4, tol=1e-14).fit(vectors)
+    net = LinearRegression(labelCol="y", regParam=0.2, elasticNetParam=0.4, tol=1e-14)
+    theirs = net.fit(vectors)
     ours = ElasticNet(penalty=0.2, mixture=0.4).fit(rows)
     assert ours["slopes"] == pytest.approx(list(theirs.coefficients), abs=1e-6)
 
@@ -103,7 +109,9 @@ def test_poisson_on_one_factor_predicts_the_group_means(stored):
     rows = stored(pd.DataFrame({"is_b": [0, 0, 1, 1], "y": [1, 3, 4, 8]}))
     model = PoissonRegression().fit(rows)
     assert model["converged"]
-    assert [row.prediction for row in model.transform(rows).collect()] == pytest.approx([2, 2, 6, 6])
+    assert [row.prediction for row in model.transform(rows).collect()] == pytest.approx(
+        [2, 2, 6, 6]
+    )
 
 
 def test_poisson_reports_a_level_with_only_zero_counts(stored):
@@ -116,10 +124,15 @@ def test_groups_may_span_batches_and_have_null_keys(steps, stored, setting):
     setting("spark.sql.execution.arrow.maxRecordsPerBatch", "50")
     named = steps.assign(key=np.where(steps.index % 3, (steps.index % 7).astype(str), None))
     rows = design_rows(stored(named), ["a", "b"], "y", "row_id", "key")
-    table = grouped.least_squares_by_group(grouped.gather_small_groups(rows, "key"), "key", "ab", 1)
+    table = grouped.least_squares_by_group(gather_small_groups(rows, ["key"]), "key", "ab", 1)
     slopes = dict(values(table.where("term = 'a'").select("key", "estimate")))
     expected = {
         key or None: brute.least_squares(own[["a", "b"]].to_numpy(), own["y"].to_numpy())[1]
         for key, own in named.fillna({"key": ""}).groupby("key")
     }
     assert slopes == pytest.approx(expected)
+
+
+def test_without_a_large_enough_group_there_are_no_poisson_models(steps, stored):
+    rows = design_rows(stored(steps), ["a"], "b", "c")
+    assert grouped.poisson_by_group(rows, "c", width=1, min_rows=len(steps)).isEmpty()

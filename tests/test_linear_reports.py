@@ -146,11 +146,14 @@ def test_least_squares_by_city(spark, odd, counts):
 
 
 def test_elastic_net_tuned_by_city(spark, odd, logs):
-    winners = {w.city_id: w for w in local_models.elastic_net_tuned_by_city(spark, odd.path).collect()}
+    winners = {
+        w.city_id: w for w in local_models.elastic_net_tuned_by_city(spark, odd.path).collect()
+    }
     cities = {city: rows for city, rows in logs.groupby("city_id") if len(rows) >= 100}
     assert winners.keys() == cities.keys()
     for city, rows in cities.items():
-        means = brute.net_scores(rows, 5, 5).groupby(["penalty_level", "mixture_level"])["rmse"].mean()
+        scores = brute.net_scores(rows, levels=5, folds=5)
+        means = scores.groupby(["penalty_level", "mixture_level"])["rmse"].mean()
         _, n, penalty_level, mixture_level, mean_rmse = winners[city]
         assert n == len(rows)
         assert mean_rmse == pytest.approx(means.min())
@@ -169,11 +172,13 @@ def test_forecast_poisson_by_city(spark, odd, logs, outlooks):
 
 def test_forecast_ridge_by_station(spark, odd, logs, outlooks):
     ridge, x = brute.net(0.1, 0.0), outlooks[FEATURES].to_numpy(float)
-    count, model = np.exp(brute.predict(ridge(*brute.xy(logs)), x)), np.full(len(x), "pooled", object)
+    count = np.exp(brute.predict(ridge(*brute.xy(logs)), x))
+    model = np.full(len(x), "pooled", object)
     for station, rows in logs.groupby("station_id"):
         if len(rows) >= 30:
             own = (outlooks["station_id"] == station).to_numpy()
-            count[own], model[own] = np.exp(brute.predict(ridge(*brute.xy(rows)), x[own])), "station"
+            count[own] = np.exp(brute.predict(ridge(*brute.xy(rows)), x[own]))
+            model[own] = "station"
     expected = outlooks[["row_id"]].assign(model=model, count=count)
     assert_same_rows(local_models.forecast_ridge_by_station(spark, odd.path), expected)
 

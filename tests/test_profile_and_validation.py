@@ -42,7 +42,8 @@ def test_level_limits_are_exact_and_count_null_only_for_charts(spark):
 
 
 def test_level_estimates_stay_within_five_percent(spark, odd):
-    table, estimates = odd["rentals_train"], exploration.approx_level_counts(spark, odd.path).collect()
+    table = odd["rentals_train"]
+    estimates = exploration.approx_level_counts(spark, odd.path).collect()
     assert [row.column_name for row in estimates] == list(table.columns)
     for name, n_values, n_levels, *flags in estimates:
         column = finite_values(table[name])
@@ -52,7 +53,8 @@ def test_level_estimates_stay_within_five_percent(spark, odd):
 
 
 def test_quantile_edges_stay_within_their_rank_error(spark, odd):
-    table, edges = odd["rentals_train"], exploration.approx_quantile_edges(spark, odd.path).collect()
+    table = odd["rentals_train"]
+    edges = exploration.approx_quantile_edges(spark, odd.path).collect()
     assert len(edges) == 7 * 29
     for name, edge, n, value in edges:
         column = finite_values(table[name])

@@ -38,13 +38,16 @@ def test_dummies_drop_the_first_declared_level(column_of):
 
 def test_levels_that_differ_in_case_stay_apart(column_of):
     rows = column_of("string", "A", "B", "b")
-    encoded = Pipeline(stages=[recipe.InferFactors(), recipe.DummyEncode()]).fit(rows).transform(rows)
+    encoded = Pipeline(stages=[recipe.InferFactors(), recipe.DummyEncode()]).fit(rows).transform(
+        rows
+    )
     assert [recipe.term_name(field) for field in encoded.schema] == ["v_B", "v_b"]
     assert values(encoded.select(encoded.columns)) == [(0, 0), (1, 0), (0, 1)]
 
 
 @pytest.mark.parametrize(
-    ("seen", "new", "score"), [((1, 2, 3), 5, 3.0), ((7, 7, 7), 9, 2.0), ((7,), 9, 2.0), ((None,), 9, None)]
+    ("seen", "new", "score"),
+    [((1, 2, 3), 5, 3.0), ((7, 7, 7), 9, 2.0), ((7,), 9, 2.0), ((None,), 9, None)],
 )
 def test_new_rows_are_scaled_by_the_training_statistics(column_of, seen, new, score):
     fitted = recipe.Normalize().fit(column_of("double", *seen))
@@ -53,7 +56,9 @@ def test_new_rows_are_scaled_by_the_training_statistics(column_of, seen, new, sc
 
 def test_derived_columns_see_earlier_ones_and_keep_their_roles(spark):
     rows = recipe.AssignRoles(predictors=["v"]).transform(spark.range(1).selectExpr("id", "3 AS v"))
-    derived = recipe.Derive(expressions={"v": "v + 1", "w": "v * 2", "id": "id - 1"}).transform(rows)
+    derived = recipe.Derive(expressions={"v": "v + 1", "w": "v * 2", "id": "id - 1"}).transform(
+        rows
+    )
     assert values(derived) == [(-1, 4, 8)]
     assert [field.name for field in recipe.predictor_fields(derived)] == ["v", "w"]
 
@@ -81,10 +86,14 @@ def test_a_saved_recipe_encodes_like_the_fresh_one(spark, odd, tmp_path):
 
 
 def test_learned_state_lists_levels_and_statistics(spark, odd):
-    state = {row[1:3]: row.value for row in features.learned_recipe_state(spark, odd.path).collect()}
+    state = {
+        row[1:3]: row.value for row in features.learned_recipe_state(spark, odd.path).collect()
+    }
     weather = odd["rentals_train"]["weather"].dropna()
     codes = sorted(set(weather))
-    assert [state["weather", f"level {code:.0f}"] for code in codes] == list(range(1, len(codes) + 1))
+    assert [state["weather", f"level {code:.0f}"] for code in codes] == list(
+        range(1, len(codes) + 1)
+    )
     learned = [state["weather_4", statistic] for statistic in ("n", "mean", "sd")]
     assert learned == pytest.approx((weather == 4).agg(["size", "mean", "std"]).tolist())
 

@@ -48,6 +48,15 @@ def test_every_usual_spelling_of_infinity_is_read_but_no_other_word(spark, tmp_p
         read_csv(spark, str(path), schema).collect()
 
 
+def test_output_replaces_earlier_output_but_nothing_else(spark, tmp_path):
+    for rows in (5, 2):
+        write_csv(spark.range(rows), f"{tmp_path}/out")
+    assert read_csv(spark, f"{tmp_path}/out").count() == 2
+    with pytest.raises(FileExistsError):
+        write_csv(spark.range(1), str(tmp_path))
+    assert (tmp_path / "out").exists()
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     named = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "/shared"})

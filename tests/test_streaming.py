@@ -74,7 +74,9 @@ def test_a_frozen_model_outlives_changes_to_the_history(spark, odd, tmp_path):
 
 def test_refit_least_squares(run_with_a_stop, odd):
     x, y = brute.xy(brute.training(odd["rentals_train"]))
-    expected = pd.DataFrame({"term": brute.TERMS, "estimate": brute.least_squares(x, y), "n": len(y)})
+    expected = pd.DataFrame(
+        {"term": brute.TERMS, "estimate": brute.least_squares(x, y), "n": len(y)}
+    )
     assert_same_rows(run_with_a_stop("refit_least_squares"), expected)
 
 
@@ -82,7 +84,9 @@ def test_error_monitor(run_with_a_stop, odd):
     rows = brute.training(odd["rentals_train"])
     is_first = rows["datetime"].dt.year == rows["datetime"].dt.year.min()
     fit, later = brute.least_squares(*brute.xy(rows[is_first])), rows[~is_first]
-    later = later.assign(day=later["datetime"].dt.date, prediction=brute.predict(fit, brute.xy(later)[0]))
+    later = later.assign(
+        day=later["datetime"].dt.date, prediction=brute.predict(fit, brute.xy(later)[0])
+    )
     assert_same_rows(run_with_a_stop("error_monitor"), errors(later, ["city_id", "day"]))
 
 

@@ -53,7 +53,7 @@ def test_complexity_is_a_share_of_the_root_error(stored):
     assert [tree.nodes.where("feature IS NULL").count() for tree in trees] == [3, 2, 1]
 
 
-@pytest.mark.parametrize(("region_rows", "depth"), [(5000, 6), (300, 6), (50, 2)])
+@pytest.mark.parametrize(("region_rows", "depth"), [(5000, 6), (100, 9), (50, 2)])
 def test_the_tree_is_the_same_however_much_of_it_is_trunk(steps, stored, region_rows, depth):
     rows = steps.assign(a=(steps["a"] * 4).round())
     tree = RegressionTree(tree_depth=depth, cost_complexity=1e-4, min_n=12, region_rows=region_rows)
@@ -73,7 +73,10 @@ def test_a_mass_of_identical_rows_never_reaches_a_task(stored):
 @pytest.mark.parametrize(
     ("regressor", "grid"),
     [
-        (RegressionTree(), regular_grid(tree_depth=[2, 7], cost_complexity=[0, 0.01], min_n=[2, 30])),
+        (
+            RegressionTree(),
+            regular_grid(tree_depth=[2, 7], cost_complexity=[0, 0.01], min_n=[2, 30]),
+        ),
         (RandomForest(trees=6), regular_grid(mtry=[1, 2], min_n=[2, 40])),
     ],
 )

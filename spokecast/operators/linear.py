@@ -160,7 +160,8 @@ class LinearFamily(Regressor):
     def held_out(self, rows: DataFrame, grid: Grid, holdouts: Sequence[int]) -> DataFrame:
         """A single candidate is scored in SQL, and its rows keep all their columns."""
         if len(grid) > 1:
-            return one_row_per_candidate(self.with_held_out(rows, grid, holdouts, "all"), "all")
+            wide = self.with_held_out(spread(rows, "row_id"), grid, holdouts, "all")
+            return one_row_per_candidate(wide, "all")
         fits = {fold: fit for fold, (fit,) in self._fits(rows, grid, holdouts).items()}
         return predict_by_fold(rows, fits, self.log_link).withColumn("candidate", F.lit(0))
 

@@ -91,7 +91,7 @@ def data_stack(
     families = _by_regressor(candidates)
     if len({(r["outcome"], *r.feature_names(frame)) for r in families}) != 1:
         raise ValueError("a stack needs candidates that share their outcome and predictors")
-    rows = next(iter(families)).design(frame, folds)
+    rows = max(families, key=lambda regressor: regressor.rereads).design(frame, folds)
     parts = [f"part_{number}" for number in range(len(families))]
     for part, (regressor, members) in zip(parts, families.items()):
         grid = [member.settings for member in members]

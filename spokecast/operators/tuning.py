@@ -1,5 +1,6 @@
 """Cross-validation, grid search and the choice of a winner."""
 
+import functools
 import hashlib
 import itertools
 import json
@@ -146,11 +147,9 @@ class Search:
 
     def best_candidate(self, metric: str = "rmse") -> int:
         """The position of the candidate with the best mean."""
-        winners = select_best(summarise_scores(self.scores, "candidate"), "candidate")
-        winner = winners.where(F.col("metric") == metric).first()
-        if winner is None:
+        if metric not in self._winners:
             raise ValueError(f"no candidate has a value for {metric!r}")
-        return winner["candidate"]
+        return self._winners[metric]
 
     def best(self, metric: str = "rmse") -> dict[str, Any]:
         """The settings with the best mean."""
@@ -162,6 +161,11 @@ class Search:
         is_best = F.col("candidate") == self.best_candidate(metric)
         return self._with_settings(means).withColumn("is_best", is_best)
 
+    @functools.cached_property
+    def _winners(self) -> dict[str, int]:
+        winners = select_best(summarise_scores(self.scores, "candidate"), "candidate")
+        return dict(winners.select("metric", "candidate").collect())
+
     def _with_settings(self, frame: DataFrame) -> DataFrame:
         rows = [{"candidate": at, **settings} for at, settings in enumerate(self.grid)]
         grid = frame.sparkSession.createDataFrame(pa.Table.from_pylist(rows))

@@ -65,6 +65,11 @@ def month_number(value: Column) -> Column:
     return F.year(value) * 100 + F.month(value)
 
 
+def day_number(value: Column) -> Column:
+    """The calendar day of a date or time as the integer ``yyyyMMdd``."""
+    return month_number(value) * 100 + F.dayofmonth(value)
+
+
 def equal_width_bin(value: Column, low: Column, high: Column, bins: int) -> Column:
     """The bin, from 1, of a value in ``[low, high]``. The last bin includes the maximum."""
     position = F.floor(bins * (value - low) / (high - low)) + 1

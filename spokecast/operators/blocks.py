@@ -10,15 +10,17 @@ from pyspark.sql.types import DataType, StructField, StructType
 from spokecast.functions.columns import column
 from spokecast.operators.frames import require_columns
 from spokecast.operators.regressor import NO_FOLD, Predictor
-from spokecast.operators.skew import HotKeys, task_count
+from spokecast.operators.skew import HotKeys
 from spokecast.operators.stage import TableModel
 
-MIN_PARTITIONS = 256
+MIN_PARTITIONS = 128
 
 
 def heavy_groups(frame: DataFrame, keys: Sequence[str]) -> GroupedData:
     """Group a frame whose groups are few and slow, so that they seldom share a task."""
-    partitions = max(task_count(frame.sparkSession), MIN_PARTITIONS)
+    spark = frame.sparkSession
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    partitions = max(configured, spark.sparkContext.defaultParallelism, MIN_PARTITIONS)
     return frame.repartition(partitions, *keys).groupBy(*keys)
 
 

@@ -55,7 +55,9 @@ def collect_bounded(frame: DataFrame, max_rows: int, what: str) -> pa.Table:
 
 def fingerprint(frame: DataFrame) -> str:
     """A short text that changes with a frame's content but not with its order or layout."""
-    hashed = F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(20, 0)")
+    # A hash skips nulls, so their places are hashed as well.
+    cells = ", ".join(f"{name}, {name} IS NULL" for name in map(quoted, frame.columns))
+    hashed = F.expr(f"xxhash64({cells})").cast("decimal(20, 0)")
     rows, total = frame.agg(F.count("*"), F.sum(hashed)).first()
     return f"{rows}x{int(total or 0) % 2**64:016x}"
 

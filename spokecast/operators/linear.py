@@ -24,6 +24,7 @@ from spokecast.operators.regressor import (
     NoTrainingRows,
     Predictor,
     Regressor,
+    Scorer,
     one_row_per_candidate,
 )
 from spokecast.operators.skew import spread
@@ -184,19 +185,23 @@ class LinearFamily(Regressor):
 class SquaredErrorFamily(LinearFamily):
     """A family whose held-out RMSE and R-squared follow from the fold's own moments."""
 
-    def fold_scores(self, rows: DataFrame, grid: Grid, holdouts: Sequence[int]) -> list[tuple]:
+    def scorer(self, rows: DataFrame, holdouts: Sequence[int]) -> Scorer:
         """Only the absolute errors need a second pass, which is one matrix product per batch."""
-        self.candidates(grid)
         rows = spread(rows, "row_id").select("fold", "y", "x")
         per_fold = collect_moments(rows, by_fold)
-        scorable = [fold for fold in holdouts if fold in per_fold and len(per_fold) > 1]
-        fits = {fold: self.solve(all_but(per_fold, fold), grid) for fold in scorable}
-        totals = _absolute_errors(rows, fits)
-        return [
-            (at, fold, int(held.n), fit.mse(held) ** 0.5, totals[fold, at] / held.n, fit.rsq(held))
-            for fold, held in per_fold.items()
-            for at, fit in enumerate(fits.get(fold, []))
-        ]
+        held = {fold: per_fold[fold] for fold in holdouts if fold in per_fold and len(per_fold) > 1}
+
+        def score(grid: Grid) -> list[tuple]:
+            self.candidates(grid)
+            fits = {fold: self.solve(all_but(per_fold, fold), grid) for fold in held}
+            totals = _absolute_errors(rows, fits)
+            return [
+                (at, fold, int(own.n), fit.mse(own) ** 0.5, totals[fold, at] / own.n, fit.rsq(own))
+                for fold, own in held.items()
+                for at, fit in enumerate(fits[fold])
+            ]
+
+        return score
 
 
 class LeastSquares(SquaredErrorFamily):

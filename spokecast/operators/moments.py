@@ -18,7 +18,6 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructField, StructType
 
 from spokecast.operators.arrays import positions_by_label, sorted_groups, to_matrix
-from spokecast.operators.skew import task_count
 from spokecast.sources.tables import arrow_batches
 
 PARTIAL = "label int, moments binary"
@@ -168,5 +167,5 @@ def solve_by_group(
     out behind the group's keys. No task ever holds a group's rows.
     """
     partials = _reduce_within_partitions(rows, keys, summarise, _packed, PARTIAL)
-    gathered = partials.repartition(task_count(rows.sparkSession), *keys)
+    gathered = partials.repartition(*keys)
     return _reduce_within_partitions(gathered, keys, _unpacked, solve, columns)

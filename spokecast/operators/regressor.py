@@ -1,7 +1,7 @@
 """What all model families share: which rows and columns they learn from, and how they resample."""
 
 from abc import abstractmethod
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import Any, Self
 
 from pyspark.ml import Estimator, Model
@@ -20,6 +20,9 @@ from spokecast.sources.tables import materialize
 
 Grid = Sequence[Mapping[str, Any]]
 
+# Gives a grid's held-out (candidate, fold, n, rmse, mae, rsq).
+Scorer = Callable[[Grid], list[tuple]]
+
 # Holding out this fold holds out nothing: the model is fitted on all rows.
 NO_FOLD = -1
 
@@ -44,7 +47,8 @@ def design_rows(
 
 def for_many_passes(rows: DataFrame) -> DataFrame:
     """Store design rows, so that their features and folds are computed only once."""
-    return materialize(spread(rows, "x"), "rows")
+    dealt = spread(rows, "row_id") if "row_id" in rows.columns else spread(rows)
+    return materialize(dealt, "rows")
 
 
 def training_copies(rows: DataFrame, holdouts: Sequence[int]) -> DataFrame:
@@ -59,6 +63,11 @@ def one_row_per_candidate(wide: DataFrame, name: str) -> DataFrame:
     return wide.select("row_id", "fold", "y", each)
 
 
+def fold_scores(held_out: DataFrame) -> list[tuple]:
+    """What a ``Scorer`` returns, from a table of ``HELD_OUT_COLUMNS``."""
+    return held_out.groupBy("candidate", "fold").agg(*accuracy()).collect()
+
+
 class Predictor(Stage):
     """The columns that a fitted model reads and writes."""
 
@@ -109,10 +118,9 @@ class Regressor(Predictor, Estimator):
         wide = self.held_out(rows, grid, holdouts).groupBy("row_id")
         return rows.join(wide.agg(pairs["prediction"].alias(name)), "row_id")
 
-    def fold_scores(self, rows: DataFrame, grid: Grid, holdouts: Sequence[int]) -> list[tuple]:
-        """(candidate, fold, n, rmse, mae, rsq) of the held-out predictions."""
-        predictions = self.held_out(rows, grid, holdouts)
-        return predictions.groupBy("candidate", "fold").agg(*accuracy()).collect()
+    def scorer(self, rows: DataFrame, holdouts: Sequence[int]) -> Scorer:
+        """Do the work that no setting affects, and return a function that scores grids."""
+        return lambda grid: fold_scores(self.held_out(rows, grid, holdouts))
 
     def feature_names(self, frame: DataFrame) -> list[str]:
         """The predictors, as given or else by their roles in this frame."""

@@ -3,7 +3,7 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BROADCAST_BYTES = 32 * 2**20
@@ -15,13 +15,7 @@ MIN_ROWS_PER_SALT = 12_500
 MAX_HOT_KEYS = 100_000
 
 
-def task_count(spark: SparkSession) -> int:
-    """How many partitions to ask for when work per byte is high and must not be coalesced."""
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(configured, spark.sparkContext.defaultParallelism)
-
-
-def is_underspread(frame: DataFrame) -> bool:
+def _is_underspread(frame: DataFrame) -> bool:
     """Whether a frame reads so few small files that most cores would stand idle."""
     cores = frame.sparkSession.sparkContext.defaultParallelism
     sources = frame._jdf.queryExecution().analyzed().collectLeaves()
@@ -33,7 +27,7 @@ def is_underspread(frame: DataFrame) -> bool:
 def spread(frame: DataFrame, *keys: str) -> DataFrame:
     """Deal a small scan out to all cores. A large one is left as it is, without a shuffle."""
     cores = frame.sparkSession.sparkContext.defaultParallelism
-    return frame.repartition(cores, *keys) if is_underspread(frame) else frame
+    return frame.repartition(cores, *keys) if _is_underspread(frame) else frame
 
 
 class HotKeys:
@@ -50,7 +44,8 @@ class HotKeys:
         floor = min(rows_per_salt, MIN_ROWS_PER_SALT)
         sizes = sizes.where(f"_rows > {floor}").select(self._key.alias("_hot_key"), "_rows")
         largest = sizes.orderBy(F.desc("_rows")).limit(MAX_HOT_KEYS).toArrow()
-        even_share = math.ceil(largest["_rows"].to_numpy().sum() / task_count(spark))
+        cores = spark.sparkContext.defaultParallelism
+        even_share = math.ceil(largest["_rows"].to_numpy().sum() / cores)
         salts = f"ceil(_rows / {min(rows_per_salt, max(floor, even_share))}) AS _salts"
         self._hot = spark.createDataFrame(largest, sizes.schema).selectExpr("_hot_key", salts)
 
@@ -76,7 +71,7 @@ def gather_small_groups(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     each, and their partial aggregates would be larger than the rows themselves.
     """
     salted = HotKeys(rows, keys).deal(rows)
-    return salted.repartition(task_count(rows.sparkSession), *keys, "salt").drop("salt")
+    return salted.repartition(*keys, "salt").drop("salt")
 
 
 def _measured_bytes(table: DataFrame) -> int:

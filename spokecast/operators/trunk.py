@@ -113,16 +113,19 @@ def _best_splits(histograms: DataFrame, min_leaf: float, preferred_leaf: int) ->
         f"sum(total) OVER {so_far} AS sum_left",
         f"lead(lowest) OVER {so_far} AS next",
     )
+    gain = "pow(sum_left - n_left * sum / n, 2) * n / n_left / nullif(n - n_left, 0)"
+    helps = F.expr(f"{gain} > 1e-12 * sum_squares")
+    is_allowed = helps & (F.expr("least(n_left, n - n_left)") >= min_leaf)
     # Gains are compared in single precision, so the order of summation does not break ties.
     ranked = F.expr(f"""struct(
         least(n_left, n - n_left) >= {preferred_leaf} AS is_balanced,
-        float(pow(sum_left - n_left * sum / n, 2) * n / n_left / (n - n_left)) AS gain,
+        float({gain}) AS gain,
         -feature AS earliness,
         feature,
         if((highest + next) / 2 < next, (highest + next) / 2, highest) AS threshold,
         n_left)""")
     nodes = cuts.groupBy(*NODE).agg(
-        F.max(F.when(F.expr("least(n_left, n - n_left)") >= min_leaf, ranked)).alias("best"),
+        F.max(F.when(is_allowed, ranked)).alias("best"),
         F.expr("max(n) AS n"),
         F.expr("max(y_centre + sum / n) AS mean"),
         F.expr("greatest(max(sum_squares - sum * sum / n), 0) AS sse"),

@@ -22,7 +22,7 @@ from spokecast.functions.columns import all_finite, column
 from spokecast.functions.folds import Folds
 from spokecast.functions.statistics import LARGER_IS_BETTER, METRICS, accuracy, sample_sd
 from spokecast.operators.frames import fingerprint, union_all
-from spokecast.operators.regressor import Grid, NoTrainingRows, Regressor
+from spokecast.operators.regressor import Grid, NoTrainingRows, Regressor, Scorer
 from spokecast.sources.storage import children, is_complete
 from spokecast.sources.tables import materialize, small_table
 
@@ -33,6 +33,9 @@ FOLD_SCORE = "fold int, n long, rmse double, mae double, rsq double"
 # Mean scores this close to the best are tied, and the first candidate among them wins.
 TIE = 1e-9
 
+# Enough to keep the cluster busy between stages, while a stop loses only these.
+CONCURRENT_BATCHES = 3
+
 
 def evenly_spaced(low: float, high: float, levels: int) -> list[float]:
     """``levels`` values from ``low`` to ``high``."""
@@ -192,8 +195,8 @@ def _resumed_scores(
         parts = [part for part in parts if is_complete(spark, part)]
         return spark.read.schema(columns).parquet(*parts).collect() if parts else []
 
-    def score(batch: list[int]) -> None:
-        scores = regressor.fold_scores(rows, [grid[at] for at in batch], range(folds.count))
+    def score(scorer: Scorer, batch: list[int]) -> None:
+        scores = scorer([grid[at] for at in batch])
         named = small_table(spark, [(names[batch[at]], *rest) for at, *rest in scores], columns)
         named.coalesce(1).write.parquet(f"{folder}/scores-{uuid.uuid4().hex}")
 
@@ -201,7 +204,9 @@ def _resumed_scores(
     for at, settings in enumerate(grid):
         if names[at] not in finished:
             batches[tuple(settings.get(name) for name in regressor.unshared)].append(at)
-    concurrently(spark, score, batches.values(), threads=3)
+    if batches:
+        score_batch = functools.partial(score, regressor.scorer(rows, range(folds.count)))
+        concurrently(spark, score_batch, batches.values(), CONCURRENT_BATCHES)
     by_fold = defaultdict(dict)
     for name, fold, *metrics in kept():
         by_fold[name][fold] = metrics
@@ -221,7 +226,7 @@ def grid_search(
     """
     rows = regressor.design(frame, folds)
     if store is None:
-        scores = regressor.fold_scores(rows, grid, range(folds.count))
+        scores = regressor.scorer(rows, range(folds.count))(grid)
     else:
         scores = _resumed_scores(regressor, rows, grid, folds, store)
     if not scores:

@@ -1,6 +1,8 @@
 """Keeping the training table current as late, repeated and corrected station-hours arrive."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -12,10 +14,15 @@ STATION_HOUR = ["station_id", "datetime"]
 HAS_KEY = "station_id IS NOT NULL AND datetime IS NOT NULL"
 
 
-def station_hour_table(spark: SparkSession, path: str, schema: StructType) -> KeyedTable:
-    """A table of each station-hour's last received row, ties going to the higher ``row_id``."""
-    month = month_number(F.col("datetime"))
-    return KeyedTable(spark, path, schema, STATION_HOUR, ["received_at", "row_id"], month)
+def station_hour_table(
+    spark: SparkSession, path: str, schema: StructType, period: Callable[[Column], Column]
+) -> KeyedTable:
+    """A table of each station-hour's last received row, ties going to the higher ``row_id``.
+
+    An upsert rewrites each ``period`` that it touches, so a period should be about one batch long.
+    """
+    bucket = period(F.col("datetime"))
+    return KeyedTable(spark, path, schema, STATION_HOUR, ["received_at", "row_id"], bucket)
 
 
 def merge_deliveries(spark: SparkSession, deliveries_dir: str, output_dir: str) -> DataFrame:
@@ -29,7 +36,7 @@ def merge_deliveries(spark: SparkSession, deliveries_dir: str, output_dir: str)
     if not folders:
         raise FileNotFoundError(f"{deliveries_dir} holds no delivery=<name> folders")
     schema = spark.read.parquet(f"{deliveries_dir}/{folders[0]}").schema
-    history = station_hour_table(spark, f"{output_dir}/history", schema)
+    history = station_hour_table(spark, f"{output_dir}/history", schema, month_number)
     merged = history.batches()
     pending = [name for folder in folders if (name := folder.partition("=")[2]) not in merged]
 

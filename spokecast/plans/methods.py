@@ -73,11 +73,14 @@ Fit = Callable[[DataFrame, str | None], Fitted]
 
 @dataclass(frozen=True)
 class Method:
-    """How to fit one kind of forecast, and whether it models the logarithm of the count."""
+    """How to fit one kind of forecast, and whether it models the logarithm of the count.
+
+    A method that ``reads_once`` can be fitted straight from CSV, without a parsed copy.
+    """
 
     fit: Fit
     log_scale: bool = True
-    single_pass: bool = False
+    reads_once: bool = False
 
 
 def _linear(family: type[LinearFamily], **settings: float) -> Fit:
@@ -121,9 +124,9 @@ def _bart(rows: DataFrame, store: str | None) -> Fitted:
 
 
 METHODS = {
-    "least_squares": Method(_linear(LeastSquares), log_scale=False, single_pass=True),
-    "poisson": Method(_linear(PoissonRegression), log_scale=False),
-    "ridge": Method(_linear(ElasticNet, penalty=RIDGE_PENALTY, mixture=0.0), single_pass=True),
+    "least_squares": Method(_linear(LeastSquares), log_scale=False, reads_once=True),
+    "poisson": Method(_linear(PoissonRegression), log_scale=False, reads_once=True),
+    "ridge": Method(_linear(ElasticNet, penalty=RIDGE_PENALTY, mixture=0.0), reads_once=True),
     "elastic_net_tuned": Method(_tuned(ElasticNet(), net_grid(NET_LEVELS), NET_FOLDS)),
     "tree_tuned": Method(_tuned(RegressionTree(), TREE_GRID, FOLDS)),
     "forest_tuned": Method(

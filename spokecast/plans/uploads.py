@@ -4,58 +4,61 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokecast.operators.linear import LeastSquares
-from spokecast.operators.skew import spread, task_count
+from spokecast.operators.skew import spread
 from spokecast.plans import rentals
 from spokecast.plans.rentals import SCORING_FILE, TRAINING_FILE
 from spokecast.sources import csv_text
 from spokecast.sources.csv_files import write_csv
 from spokecast.sources.storage import scratch_folder
-from spokecast.sources.tables import materialize, read_table, write_table
+from spokecast.sources.tables import read_table, write_table
 
+VALID_LINE = ["file_id", "file_kind", "line_no", *TRAINING_FILE.names]
 REJECTION = ["file_id", "line_no", "line", "reason", "bad_column"]
 
 
 def check_lines(uploads: DataFrame) -> DataFrame:
     """Every data line of the uploads, parsed by the schema of its file's kind.
 
-    A valid line has its typed fields; any other has a ``reason`` and keeps its raw ``line``.
+    A valid line has its typed fields; any other has a ``reason``.
     """
     lines = csv_text.data_lines(uploads.select("file_id", "file_kind", "body"), "body")
     width = F.when(F.col("file_kind") == "train", len(TRAINING_FILE)).otherwise(len(SCORING_FILE))
-    parsed = csv_text.parse_lines(spread(lines, "file_id", "line_no"), TRAINING_FILE, width)
-    return parsed.withColumn("line", F.when(F.col("reason").isNotNull(), F.col("line")))
-
-
-def valid_lines(checked: DataFrame) -> DataFrame:
-    """The typed rows among ``check_lines``."""
-    valid = checked.where("reason IS NULL")
-    return valid.select("file_id", "file_kind", "line_no", *TRAINING_FILE.names)
+    return csv_text.parse_lines(spread(lines, "file_id", "line_no"), TRAINING_FILE, width)
 
 
 def rejected_lines(checked: DataFrame) -> DataFrame:
     """The unreadable lines among ``check_lines``."""
-    return checked.where("reason IS NOT NULL").select(REJECTION)
+    # As a filter, this condition would be pushed below the parsing and repeat it many times over.
+    rejection = F.when(F.col("reason").isNotNull(), F.array(F.struct(*REJECTION)))
+    return checked.select(F.inline(rejection))
 
 
-def _checked_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
-    return materialize(check_lines(read_table(spark, data_dir, "uploads")), "lines")
+def load_uploads(
+    uploads: DataFrame, rows_path: str, quarantine_path: str
+) -> tuple[DataFrame, DataFrame]:
+    """Parse uploads once, and store and return their valid lines and their rejected ones."""
+    checked = check_lines(uploads).persist()
+    valid = checked.where("reason IS NULL").select(*VALID_LINE)
+    try:
+        quarantine = write_table(rejected_lines(checked), quarantine_path)
+        return write_table(valid, rows_path), quarantine
+    finally:
+        checked.unpersist()
 
 
 def _load(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
-    checked = _checked_uploads(spark, data_dir)
-    write_table(rejected_lines(checked), f"{output_dir}/quarantine")
-    return valid_lines(checked)
+    uploads = read_table(spark, data_dir, "uploads")
+    return load_uploads(uploads, f"{output_dir}/rows", f"{output_dir}/quarantine")[0]
 
 
 def csv_load_typed(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load all uploads into one typed table, ``rows``, and set the rest aside in ``quarantine``."""
-    output_dir = output_dir or scratch_folder(spark, "uploads")
-    return write_table(_load(spark, data_dir, output_dir), f"{output_dir}/rows").drop("line_no")
+    return _load(spark, data_dir, output_dir or scratch_folder(spark, "uploads")).drop("line_no")
 
 
 def csv_rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every unreadable line of the uploads, with its position and cause."""
-    return rejected_lines(_checked_uploads(spark, data_dir))
+    return rejected_lines(check_lines(read_table(spark, data_dir, "uploads")))
 
 
 def csv_infer_schema(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,7 +82,7 @@ def forecast_from_uploads(
     model = LeastSquares().fit(rentals.with_outcome(rows.where(is_training), log_scale=False))
     scored = model.transform(rows.where(~is_training))
     forecast = rentals.forecast_table(scored, log_scale=False, keys=("file_id", "line_no"))
-    by_file = forecast.repartition(task_count(spark), "file_id")
+    by_file = forecast.repartition(spark.sparkContext.defaultParallelism, "file_id")
     in_order = by_file.sortWithinPartitions("file_id", "line_no").drop("line_no")
     write_csv(in_order, f"{output_dir}/forecasts", partition_by=["file_id"])
     return forecast

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from spokecast.plans.uploads import check_lines, rejected_lines, valid_lines
+from spokecast.plans.uploads import load_uploads
 from spokecast.sources.tables import write_table
 from spokecast.streaming.job import StreamingJob
 
@@ -23,18 +23,12 @@ class UploadIngest(StreamingJob):
         return self.spark.read.parquet(f"{self.output_dir}/ledger").drop("batch")
 
     def _load(self, uploads: DataFrame, batch_id: int) -> None:
-        checked = check_lines(uploads).persist()
-        tallies = checked.groupBy("file_id").agg(
-            F.count_if(F.col("reason").isNull()).alias("loaded_lines"),
-            F.count("reason").alias("rejected_lines"),
-        )
-        tables = {
-            "rows": valid_lines(checked),
-            "quarantine": rejected_lines(checked),
-            "ledger": uploads.select("file_id").join(tallies, "file_id", "left").fillna(0),
-        }
-        try:
-            for name, table in tables.items():
-                write_table(table, f"{self.output_dir}/{name}/batch={batch_id}")
-        finally:
-            checked.unpersist()
+        def partition(table: str) -> str:
+            return f"{self.output_dir}/{table}/batch={batch_id}"
+
+        stored = load_uploads(uploads, partition("rows"), partition("quarantine"))
+        ledger = uploads.select("file_id")
+        for name, lines in zip(["loaded_lines", "rejected_lines"], stored):
+            tallies = lines.groupBy("file_id").agg(F.count("*").alias(name))
+            ledger = ledger.join(tallies, "file_id", "left")
+        write_table(ledger.fillna(0), partition("ledger"))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
+from spokecast.functions.columns import day_number
 from spokecast.operators.linear import LeastSquares, LinearModel
 from spokecast.plans import rentals
 from spokecast.plans.history import HAS_KEY, station_hour_table
@@ -78,7 +79,7 @@ class LatestForecast(ScoringJob):
     def __init__(self, spark: SparkSession, output_dir: str, model: Transformer):
         super().__init__(spark, output_dir, model)
         schema = StructType.fromDDL(LATEST_COLUMNS)
-        self.table = station_hour_table(spark, f"{output_dir}/latest", schema)
+        self.table = station_hour_table(spark, f"{output_dir}/latest", schema, day_number)
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         scored = self.score(stream.where(HAS_KEY)).withColumn("count", F.exp("prediction"))

@@ -10,12 +10,14 @@ from pyspark.sql import functions as F
 
 
 class Extent(NamedTuple):
-    """A training set's size, and one number per feature in each array, the outcome's last.
+    """A training set's size, its outcome's squared error, and where its columns' values lie.
 
-    The extremes are exact. The median and the range between the quartiles are rough.
+    Each array has one number per feature, and the outcome's last. The extremes are exact. The
+    median and the range between the quartiles are rough.
     """
 
     rows: int
+    sse: float
     low: np.ndarray
     high: np.ndarray
     median: np.ndarray
@@ -28,6 +30,11 @@ def _five_numbers(cells: pd.DataFrame) -> np.ndarray:
     return np.interp(np.linspace(0, ranks[-1], 5), ranks, cells[["low", "high"]].to_numpy().ravel())
 
 
+def _squared_error(cells: pd.DataFrame) -> float:
+    overall = np.average(cells["mean"], weights=cells["n"])
+    return float(cells["n"] @ (cells["variance"] + (cells["mean"] - overall) ** 2))
+
+
 def training_extents(rows: DataFrame, holdouts: Sequence[int]) -> dict[int, Extent]:
     """The extent of the ``design`` rows outside each held-out fold, where there are any.
 
@@ -39,16 +46,25 @@ def training_extents(rows: DataFrame, holdouts: Sequence[int]) -> dict[int, Exte
         .withColumn("sign", F.expr("int(signum(value))"))
         .withColumn("scale", F.expr("coalesce(floor(4 * log2(abs(value))), 0)"))
         .groupBy("fold", "position", "sign", "scale")
-        .agg(F.count("*").alias("n"), F.min("value").alias("low"), F.max("value").alias("high"))
+        .agg(
+            F.count("*").alias("n"),
+            F.min("value").alias("low"),
+            F.max("value").alias("high"),
+            F.avg("value").alias("mean"),
+            F.var_pop("value").alias("variance"),
+        )
         .toArrow()
         .to_pandas()
     )
     extents = {}
     for holdout in holdouts:
-        others = per_fold[per_fold["fold"] != holdout].groupby(["position", "sign", "scale"])
-        cells = others.agg({"n": "sum", "low": "min", "high": "max"})
-        if len(cells):
-            summaries = [_five_numbers(column) for _, column in cells.groupby("position")]
-            low, first, median, third, high = np.transpose(summaries)
-            extents[holdout] = Extent(int(cells["n"][0].sum()), low, high, median, third - first)
+        others = per_fold[per_fold["fold"] != holdout]
+        if others.empty:
+            continue
+        merges = {"n": "sum", "low": "min", "high": "max"}
+        columns = others.groupby(["position", "sign", "scale"]).agg(merges).groupby("position")
+        low, first, median, third, high = np.transpose([_five_numbers(c) for _, c in columns])
+        outcome = others[others["position"] == len(low) - 1]
+        size, sse = int(outcome["n"].sum()), _squared_error(outcome)
+        extents[holdout] = Extent(size, sse, low, high, median, third - first)
     return extents

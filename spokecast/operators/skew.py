@@ -11,8 +11,8 @@ SMALL_SCAN_BYTES_PER_CORE = 32 * 2**20
 ROWS_PER_SALT = 250_000
 MIN_ROWS_PER_SALT = 12_500
 
-# Keys outside the largest this many each hold under a hundred-thousandth of the rows.
-MAX_HOT_KEYS = 100_000
+# Keys outside the largest this many each hold under a millionth of the rows.
+MAX_HOT_KEYS = 1_000_000
 
 
 def _is_underspread(frame: DataFrame) -> bool:

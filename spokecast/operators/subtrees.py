@@ -23,11 +23,12 @@ ROWS_PER_SEARCH = 2**15
 
 
 class Limits(NamedTuple):
-    """Where growth stops."""
+    """Where growth stops. Only a node with a squared error above ``min_sse`` is split."""
 
     max_depth: int
     min_split: int
     min_leaf: int
+    min_sse: float = 0.0
 
 
 class _Features:
@@ -175,7 +176,7 @@ def grow(
     levels = []
     while len(paths):
         level = _Level(*sample, y)
-        is_mixed = level.sse > 1e-20 * level.n * level.mean**2
+        is_mixed = level.sse > limits.min_sse + 1e-20 * level.n * level.mean**2
         is_open = is_mixed & (level.n >= limits.min_split) & (len(levels) < limits.max_depth)
         drawn = draws.take((paths % FEATURE_DRAWS).astype(int), axis=0).T
         gains, below, above = _search(level, features, drawn & may_split & is_open, limits.min_leaf)

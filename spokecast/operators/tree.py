@@ -26,7 +26,7 @@ from spokecast.operators.regressor import (
 from spokecast.operators.skew import lookup
 from spokecast.operators.stage import Setting, TableModel
 from spokecast.operators.subtrees import LEAF, NODE, Limits, Trees, grow
-from spokecast.operators.trunk import MAX_LEVELS, NODE_COLUMNS, grow_trunk
+from spokecast.operators.trunk import MAX_LEVELS, NODE_COLUMNS, TrunkLimits, grow_trunk
 from spokecast.sources.tables import small_table
 
 # A tree of depth d has fewer than 2^(d+1) nodes, so 60 trees of depth 15 always stay below this.
@@ -63,6 +63,20 @@ def prune(tree: Trees, prunings: Sequence[Pruning]) -> np.ndarray:
     return stops
 
 
+def _subtree(region: pa.Table, max_depth: int, min_n: int, min_sse: dict[int, float]) -> pa.Table:
+    """The nodes grown from one region's rows, with their ids in the whole tree."""
+    holdout, root = region["holdout"][0].as_py(), region["node"][0].as_py()
+    limits = Limits(max_depth - root.bit_length() + 1, min_n, min_leaf(min_n), min_sse[holdout])
+    y = region["y"].to_numpy()
+    nodes = grow(to_matrix(region["x"]), y, np.ones((1, len(y)), int), limits)
+    columns = {name: nodes[name] for name in NODE.names}
+    columns["feature"] = nodes["feature"].astype(np.int32)
+    columns["node"] = Trees(nodes).node_ids(root)
+    columns["holdout"] = np.full(len(nodes), holdout, np.int32)
+    columns["min_n"] = np.full(len(nodes), min_n, np.int32)
+    return pa.table(columns)
+
+
 def _as_nodes(table: pa.Table) -> np.ndarray:
     """One tree's rows as breadth-first nodes, which is the order of their ids."""
     table, nodes = table.sort_by("node"), np.zeros(table.num_rows, NODE)
@@ -157,22 +171,14 @@ class RegressionTree(Regressor):
         """The unpruned nodes by held-out fold and ``min_n``. A fold's trees share their trunk."""
         sizes = sorted({pruning.min_n for pruning in prunings})
         depth = max(pruning.tree_depth for pruning in prunings)
-        trunk = grow_trunk(rows, holdouts, self["region_rows"], depth, min_leaf(sizes[-1]))
-
-        def finish(key: tuple[pa.Scalar, ...], region: pa.Table) -> pa.Table:
-            holdout, root = (part.as_py() for part in key)
-            x, y = to_matrix(region["x"]), region["y"].to_numpy()
-            tables = []
-            for min_n in sizes:
-                limits = Limits(depth - root.bit_length() + 1, min_n, min_leaf(min_n))
-                nodes = grow(x, y, np.ones((1, len(y)), int), limits)
-                columns = {name: nodes[name] for name in NODE.names}
-                columns["feature"] = nodes["feature"].astype(np.int32)
-                columns["node"] = Trees(nodes).node_ids(root)
-                columns["holdout"] = np.full(len(nodes), holdout, np.int32)
-                columns["min_n"] = np.full(len(nodes), min_n, np.int32)
-                tables.append(pa.table(columns))
-            return pa.concat_tables(tables)
+        # No subtree saves more than its root's error, so a node below a leaf's price stays a leaf.
+        price = min(pruning.cost_complexity for pruning in prunings)
+        limits = TrunkLimits(self["region_rows"], depth, price, min_leaf(sizes[-1]))
+        trunk = grow_trunk(rows, holdouts, limits)
+        min_sse = trunk.min_sse
+
+        def finish(region: pa.Table) -> pa.Table:
+            return pa.concat_tables(_subtree(region, depth, min_n, min_sse) for min_n in sizes)
 
         keys = ["holdout", "node"]
         routed = trunk.training_rows(rows).select(*keys, "y", "x")

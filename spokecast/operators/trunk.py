@@ -8,7 +8,7 @@ two-phase scheme of PLANET (Panda et al., 2009).
 The root is node 1, and node k sends rows with feature <= threshold to 2k and others to 2k + 1.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -25,7 +25,9 @@ NODE = ["holdout", "node"]
 NODE_COLUMNS = (
     "holdout int, node long, feature int, threshold double, n long, mean double, sse double"
 )
-SCALE_COLUMNS = "holdout int, y_centre double, centres array<double>, spreads array<double>"
+SCALE_COLUMNS = (
+    "holdout int, min_sse double, y_centre double, centres array<double>, spreads array<double>"
+)
 CELLS_PER_SIDE = 128
 LEVELS_PER_REGROUPING = 6
 
@@ -34,19 +36,40 @@ NODE_KEY = "node * 1024 + holdout"
 MAX_FOLDS, MAX_LEVELS = 1000, 50
 
 
+@dataclass(frozen=True)
+class TrunkLimits:
+    """Which nodes the trunk splits, and how.
+
+    It splits those with more than ``region_rows`` rows and more than ``min_sse_share`` of the
+    root's squared error. Children keep at least ``min_leaf`` rows, and at least ``preferred_leaf``
+    where some split allows it.
+    """
+
+    region_rows: int
+    max_depth: int
+    min_sse_share: float = 0.0
+    min_leaf: int = 1
+    preferred_leaf: int = 1
+
+
 @dataclass(frozen=True)
 class Trunk:
     """``nodes`` were too large for a task; those without a ``feature`` are leaves.
 
-    ``regions`` lists the ``holdout``, ``node`` and ``size`` of the branches below them, and
-    ``holdouts`` the folds whose model has any rows to learn from.
+    ``regions`` lists the ``holdout``, ``node`` and ``size`` of the branches below them.
+    ``min_sse`` is, for each model, the squared error that a node must exceed to be split.
     """
 
-    holdouts: list[int]
+    min_sse: dict[int, float]
     nodes: DataFrame
     levels: int
     regions: DataFrame
 
+    @property
+    def holdouts(self) -> list[int]:
+        """The folds whose model has any rows to learn from."""
+        return list(self.min_sse)
+
     def training_rows(self, rows: DataFrame) -> DataFrame:
         """Each model's training rows, with the ``node`` at which they leave its trunk."""
         return route(training_copies(rows, self.holdouts), self.nodes, self.levels)
@@ -71,11 +94,11 @@ def route(rows: DataFrame, nodes: DataFrame, levels: int, features: str = "x") -
     return rows
 
 
-def _scales(holdout: int, extent: Extent) -> tuple:
+def _scales(holdout: int, extent: Extent, min_sse: float) -> tuple:
     """A row of ``SCALE_COLUMNS``. A feature that is mostly one value is scaled by its range."""
     spans = extent.quartile_range, extent.high - extent.low
     spreads = np.select([span > 0 for span in spans], spans, default=1.0)
-    return holdout, extent.median[-1], extent.median[:-1], spreads[:-1]
+    return holdout, min_sse, extent.median[-1], extent.median[:-1], spreads[:-1]
 
 
 def _histograms(copies: DataFrame, one_per_model: DataFrame) -> DataFrame:
@@ -96,7 +119,7 @@ def _histograms(copies: DataFrame, one_per_model: DataFrame) -> DataFrame:
             F.expr("min(value) AS lowest"),
             F.expr("max(value) AS highest"),
         )
-        .join(F.broadcast(one_per_model.select("holdout", "y_centre")), "holdout")
+        .join(F.broadcast(one_per_model.select("holdout", "min_sse", "y_centre")), "holdout")
     )
 
 
@@ -114,7 +137,7 @@ def _best_splits(histograms: DataFrame, min_leaf: float, preferred_leaf: int) ->
         f"lead(lowest) OVER {so_far} AS next",
     )
     gain = "pow(sum_left - n_left * sum / n, 2) * n / n_left / nullif(n - n_left, 0)"
-    helps = F.expr(f"{gain} > 1e-12 * sum_squares")
+    helps = F.expr(f"{gain} > 1e-12 * sum_squares AND sum_squares - sum * sum / n > min_sse")
     is_allowed = helps & (F.expr("least(n_left, n - n_left)") >= min_leaf)
     # Gains are compared in single precision, so the order of summation does not break ties.
     ranked = F.expr(f"""struct(
@@ -146,46 +169,43 @@ def _small_children(nodes: DataFrame, region_rows: int) -> DataFrame:
     return nodes.selectExpr("holdout", children).where(F.col("size") <= region_rows)
 
 
-def grow_trunk(
-    rows: DataFrame,
-    holdouts: Sequence[int],
-    region_rows: int,
-    max_depth: int,
-    min_leaf: int = 1,
-    preferred_leaf: int = 1,
-) -> Trunk:
-    """Split every node of more than ``region_rows`` rows, in the tree of each held-out fold.
+def _split_levels(copies: DataFrame, scales: DataFrame, limits: TrunkLimits) -> Iterator[DataFrame]:
+    """The stored nodes of each depth, for as long as some child is too large for a task."""
+    copies = copies.withColumn("node", F.lit(1).cast("long"))
+    for depth in range(limits.max_depth + 1):
+        min_leaf = limits.min_leaf if depth < limits.max_depth else float("inf")
+        level = _best_splits(_histograms(copies, scales), min_leaf, limits.preferred_leaf)
+        progress, largest_child = Observation(), F.expr("max(greatest(n_left, n - n_left)) AS size")
+        level = materialize(level.observe(progress, largest_child), "level")
+        yield level.withColumn("depth", F.lit(depth))
+        if (progress.get["size"] or 0) <= limits.region_rows:
+            return
+        copies = _descend(copies, level, "x", "inner").where(F.col("_size") > limits.region_rows)
+        if (depth + 1) % LEVELS_PER_REGROUPING == 0:
+            copies = _regroup(copies.drop("fold", "_size"))
+
 
-    Children keep at least ``min_leaf`` rows, and at least ``preferred_leaf`` where some split
-    allows it. A large node that cannot split, such as a mass of identical rows, becomes a leaf
-    here and is never sent to a task.
+def grow_trunk(rows: DataFrame, holdouts: Sequence[int], limits: TrunkLimits) -> Trunk:
+    """Split every node that is too large for a task, in the tree of each held-out fold.
+
+    A large node that cannot split, such as a mass of identical rows, becomes a leaf here and is
+    never sent to a task.
     """
-    if max(holdouts) >= MAX_FOLDS or max_depth > MAX_LEVELS:
+    if max(holdouts) >= MAX_FOLDS or limits.max_depth > MAX_LEVELS:
         raise ValueError(f"trees allow at most {MAX_FOLDS} folds and {MAX_LEVELS} levels")
     spark = rows.sparkSession
     extents = training_extents(rows, holdouts)
-    large = [holdout for holdout, extent in extents.items() if extent.rows > region_rows]
-    roots = [(fold, 1, extent.rows) for fold, extent in extents.items() if fold not in large]
+    min_sse = {fold: limits.min_sse_share * extent.sse for fold, extent in extents.items()}
+    large = [fold for fold, extent in extents.items() if extent.rows > limits.region_rows]
 
     levels = []
     if large:
+        scales = [_scales(fold, extents[fold], min_sse[fold]) for fold in large]
         copies = training_copies(rows, large)
-        scales = small_table(spark, [_scales(fold, extents[fold]) for fold in large], SCALE_COLUMNS)
-        copies = copies.withColumn("node", F.lit(1).cast("long"))
-        larger_child = F.greatest(F.col("n_left"), F.col("n") - F.col("n_left"))
-        for depth in range(max_depth + 1):
-            floor = min_leaf if depth < max_depth else float("inf")
-            level = _best_splits(_histograms(copies, scales), floor, preferred_leaf)
-            progress = Observation()
-            level = materialize(level.observe(progress, F.max(larger_child).alias("size")), "level")
-            levels.append(level.withColumn("depth", F.lit(depth)))
-            if (progress.get["size"] or 0) <= region_rows:
-                break
-            copies = _descend(copies, level, "x", "inner").where(F.col("_size") > region_rows)
-            if len(levels) % LEVELS_PER_REGROUPING == 0:
-                copies = _regroup(copies.drop("fold", "_size"))
-
+        levels = list(_split_levels(copies, small_table(spark, scales, SCALE_COLUMNS), limits))
     nodes = union_all(levels or [small_table(spark, [], f"{NODE_COLUMNS}, n_left long, depth int")])
+
+    roots = [(fold, 1, extent.rows) for fold, extent in extents.items() if fold not in large]
     small_roots = small_table(spark, roots, "holdout int, node long, size long")
-    regions = small_roots.unionByName(_small_children(nodes, region_rows))
-    return Trunk(list(extents), nodes, len(levels), regions)
+    regions = small_roots.unionByName(_small_children(nodes, limits.region_rows))
+    return Trunk(min_sse, nodes, len(levels), regions)

@@ -54,9 +54,8 @@ def learned_recipe_state(spark: SparkSession, data_dir: str) -> DataFrame:
         recipe.DummyEncode(),
         recipe.Normalize(),
     ]
-    return recipe.learned_state(
-        spark, Pipeline(stages=steps).fit(rentals.observed(spark, data_dir))
-    )
+    fitted = Pipeline(stages=steps).fit(rentals.observed(spark, data_dir))
+    return recipe.learned_state(spark, fitted)
 
 
 def factor_levels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,8 +72,7 @@ def dummy_encode_learned_levels(spark: SparkSession, data_dir: str) -> DataFrame
     learned = distinct_levels(places.join(areas, "station_id", "left"), ["city_id", "area_kind"])
     levels = materialize(level_table(learned), "levels")
     rows = rentals.outlooks(spark, data_dir).select("row_id", "city_id", "station_id")
-    rows = add_indicators(
-        lookup(rows, areas, ["station_id"]), levels, "area_kind", "area_indicators"
-    )
+    rows = lookup(rows, areas, ["station_id"])
+    rows = add_indicators(rows, levels, "area_kind", "area_indicators")
     rows = add_indicators(rows, levels, "city_id", "city_indicators")
     return rows.select("row_id", "city_indicators", "area_indicators")

@@ -107,9 +107,8 @@ def forecast_with_station_factors(spark: SparkSession, data_dir: str) -> DataFra
 
     predictors = [*rentals.FEATURES, "docks", "area_kind", "climate"]
     training = widen(rentals.training_rows(spark, data_dir)).select(*predictors, "y")
-    scored = fit_on_all_columns(training, "y").transform(
-        widen(rentals.scoring_rows(spark, data_dir))
-    )
+    model = fit_on_all_columns(training, "y")
+    scored = model.transform(widen(rentals.scoring_rows(spark, data_dir)))
     return rentals.forecast_table(scored, log_scale=True)
 
 

@@ -36,7 +36,7 @@ def require_replaceable(spark: SparkSession, folder: str) -> None:
     marks = ("_SUCCESS", "_temporary", "metadata/_SUCCESS", "metadata/_temporary")
     if not exists(spark, folder) or any(exists(spark, f"{folder}/{mark}") for mark in marks):
         return
-    if children(spark, folder):
+    if not all(name.startswith("part-") for name in children(spark, folder)):
         raise FileExistsError(f"{folder} holds something other than earlier output")
 
 

@@ -11,7 +11,7 @@ from spokecast.operators.forest import STORED_NODE, RandomForest
 from spokecast.operators.regressor import NO_FOLD
 from spokecast.operators.subtrees import LEAF, Limits, Trees, grow
 from spokecast.operators.tree import RegressionTree
-from spokecast.operators.trunk import grow_trunk
+from spokecast.operators.trunk import TrunkLimits, grow_trunk
 from spokecast.operators.tuning import held_out_predictions, regular_grid
 from tests import brute_force as brute
 from tests.support import assert_same_rows, in_row_order
@@ -60,10 +60,17 @@ def test_the_tree_is_the_same_however_much_of_it_is_trunk(steps, stored, region_
     assert_same_rows(tree.fit(stored(rows)).nodes, expected_nodes(rows, depth, 1e-4, 12))
 
 
+def test_growth_stops_where_pruning_would_undo_it(steps, stored):
+    rows = steps.assign(a=(steps["a"] * 4).round())
+    tree = RegressionTree(tree_depth=30, cost_complexity=0.02, min_n=12, region_rows=100)
+    assert_same_rows(tree.fit(stored(rows)).nodes, expected_nodes(rows, 30, 0.02, 12))
+
+
 def test_a_mass_of_identical_rows_never_reaches_a_task(stored):
     rows = pd.DataFrame({"row_id": range(900), "x": [*range(300), *[500] * 600]})
     frame = stored(rows.assign(y=(rows["x"] == 500) * 9 + rows["row_id"] % 2))
-    trunk = grow_trunk(RegressionTree().design(frame), [NO_FOLD], region_rows=400, max_depth=9)
+    limits = TrunkLimits(region_rows=400, max_depth=9)
+    trunk = grow_trunk(RegressionTree().design(frame), [NO_FOLD], limits)
     assert [row["size"] for row in trunk.regions.collect()] == [300]
     assert [row["n"] for row in trunk.nodes.where("feature IS NULL").collect()] == [600]
     forest = RandomForest(trees=4, bag_rows=200, max_bags=2).fit(frame)

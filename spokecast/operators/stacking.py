@@ -18,12 +18,13 @@ from pyspark.sql import functions as F
 from spokecast.functions.columns import quoted
 from spokecast.functions.folds import Folds
 from spokecast.operators.arrays import scramble
+from spokecast.operators.concurrency import concurrently
 from spokecast.operators.frames import union_all
 from spokecast.operators.linear import LinearModel
 from spokecast.operators.moments import Labelled, Moments, collect_moments, outcome_last
 from spokecast.operators.regressor import NoTrainingRows, Regressor
 from spokecast.operators.solvers import LinearFit, elastic_nets
-from spokecast.operators.tuning import concurrently, held_out_predictions
+from spokecast.operators.tuning import held_out_predictions
 from spokecast.sources.tables import materialize
 
 BLEND_PENALTIES = (1e-6, 1e-5, 1e-4, 1e-3, 1e-2, 1e-1)

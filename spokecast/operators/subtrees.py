@@ -67,7 +67,9 @@ class _Level:
         self.mass.imag = weight * deviation
         self.sse = np.add.reduceat(self.mass.imag * deviation, self.starts)
 
-    def children(self, features: _Features, splits, feature, cut) -> tuple[np.ndarray, ...]:
+    def children(
+        self, features: _Features, splits: np.ndarray, feature: np.ndarray, cut: np.ndarray
+    ) -> tuple[np.ndarray, ...]:
         """The ``node``, ``row`` and ``weight`` of the next level."""
         (at,) = gather(splits, self.node).nonzero()
         node = gather(self.node, at)
@@ -96,7 +98,9 @@ def _parts(sizes: np.ndarray) -> Iterator[slice]:
         start = stop
 
 
-def _running_totals(keys: np.ndarray, key_count: int, at: np.ndarray, mass: np.ndarray):
+def _running_totals(
+    keys: np.ndarray, key_count: int, at: np.ndarray, mass: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
     """The distinct keys in order, and the total of ``mass[at]`` up to and including each."""
     if key_count <= 4 * len(keys):
         totals = np.zeros(key_count, complex)
@@ -108,7 +112,14 @@ def _running_totals(keys: np.ndarray, key_count: int, at: np.ndarray, mass: np.n
     return gather(keys, last), gather(gather(mass, at).cumsum(), last)
 
 
-def _best_cuts(level: _Level, ranks, bits: int, nodes, features, min_leaf: int):
+def _best_cuts(
+    level: _Level,
+    ranks: np.ndarray,
+    bits: int,
+    nodes: np.ndarray,
+    features: np.ndarray,
+    min_leaf: int,
+) -> tuple[np.ndarray, ...]:
     """For each (node, feature) pair: its best gain, and the ranks on either side of that cut.
 
     The gain is negative if no cut leaves ``min_leaf`` rows on both sides.
@@ -136,7 +147,9 @@ def _best_cuts(level: _Level, ranks, bits: int, nodes, features, min_leaf: int):
     return best, cells[first] % 2**bits, cells.take(first + 1, mode="clip") % 2**bits
 
 
-def _search(level: _Level, features: _Features, tried: np.ndarray, min_leaf: int):
+def _search(
+    level: _Level, features: _Features, tried: np.ndarray, min_leaf: int
+) -> list[np.ndarray]:
     """``_best_cuts`` as (features, nodes) arrays, which are 0 where nothing is ``tried``."""
     gains, below, above = (np.zeros(tried.size, kind) for kind in (float, int, int))
     for batch in features.batches:

@@ -7,20 +7,19 @@ import json
 import logging
 import uuid
 from collections import defaultdict
-from collections.abc import Callable, Iterable, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Any
 
 import pyarrow as pa
-from pyspark import inheritable_thread_target
 from pyspark.ml import Estimator
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokecast.functions.columns import all_finite, column
 from spokecast.functions.folds import Folds
 from spokecast.functions.statistics import LARGER_IS_BETTER, METRICS, accuracy, sample_sd
+from spokecast.operators.concurrency import concurrently
 from spokecast.operators.frames import fingerprint, union_all
 from spokecast.operators.regressor import Grid, NoTrainingRows, Regressor, Scorer
 from spokecast.sources.storage import children, is_complete
@@ -57,16 +56,6 @@ def regular_grid(**values: Sequence[Any]) -> list[dict[str, Any]]:
     return [dict(zip(values, combination)) for combination in itertools.product(*values.values())]
 
 
-def concurrently(spark: SparkSession, work: Callable, items: Iterable, threads: int) -> list:
-    """Map ``work`` over items so that their Spark jobs overlap, keeping the caller's job group."""
-    with ThreadPoolExecutor(threads) as pool:
-        runs = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
-        try:
-            return [run.result() for run in runs]
-        finally:
-            pool.shutdown(cancel_futures=True)
-
-
 def empty_folds(frame: DataFrame, fold_counts: dict[str, int]) -> dict[str, list[int]]:
     """For each fold column that leaves some of its folds without rows, those folds."""
     used = frame.agg(*[F.collect_set(name).alias(name) for name in fold_counts]).first()

@@ -7,8 +7,8 @@ from spokecast.functions.columns import all_finite
 from spokecast.functions.folds import seeded_digest
 from spokecast.functions.statistics import correlation
 from spokecast.operators import profile
+from spokecast.operators.concurrency import concurrently
 from spokecast.operators.frames import drop_columns, keep_columns, union_all
-from spokecast.operators.tuning import concurrently
 from spokecast.plans import rentals
 from spokecast.plans.rentals import CODES, CONTINUOUS, SCORING_FILE, TRAINING_FILE
 from spokecast.sources.csv_files import MISSING, read_csv

@@ -18,14 +18,14 @@ def _without_zone(field: T.StructField) -> T.StructField:
     return T.StructField(field.name, T.TimestampNTZType()) if is_time else field
 
 
-def _is_real(field: T.StructField) -> bool:
-    return isinstance(field.dataType, (T.FloatType, T.DoubleType))
+def _is_cast(field: T.StructField) -> bool:
+    """A cast knows ``Inf`` and ``inf``, and times with or without ``Z``; the parser only one."""
+    return isinstance(field.dataType, (T.FloatType, T.DoubleType, T.TimestampNTZType))
 
 
-def _real_from_text(field: T.StructField) -> Column:
-    """A cast knows ``Inf``, ``inf`` and ``Infinity`` alike, where the CSV parser takes only one."""
-    text = column(field.name)
-    failure = F.raise_error(F.concat(F.lit(f"{field.name} is not a number: "), text))
+def _cast_from_text(field: T.StructField) -> Column:
+    text, complaint = column(field.name), f"{field.name} is no {field.dataType.simpleString()}: "
+    failure = F.raise_error(F.concat(F.lit(complaint), text))
     return F.coalesce(text.try_cast(field.dataType), F.when(text.isNotNull(), failure))
 
 
@@ -59,10 +59,10 @@ def read_csv(
     absent = [name for name in schema.names if name not in header and name not in optional]
     if absent:
         raise ValueError(f"{path} lacks the columns {absent}")
-    parsed = {field.name: field.dataType for field in schema if not _is_real(field)}
+    parsed = {field.name: field.dataType for field in schema if not _is_cast(field)}
     in_file_order = [T.StructField(name, parsed.get(name, T.StringType())) for name in header]
     wanted = [
-        _real_from_text(field).alias(field.name) if _is_real(field) else column(field.name)
+        _cast_from_text(field).alias(field.name) if _is_cast(field) else column(field.name)
         for field in schema
         if field.name in header
     ]

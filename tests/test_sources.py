@@ -44,10 +44,16 @@ def test_every_usual_spelling_of_infinity_is_read_but_no_other_word(spark, tmp_p
     path.write_text("v\nInf\ninf\nInfinity\n")
     assert values(read_csv(spark, str(path), schema)) == [(float("inf"),)] * 3
     path.write_text("v\nwarm\n")
-    with pytest.raises(PySparkException, match="v is not a number: warm"):
+    with pytest.raises(PySparkException, match="v is no double: warm"):
         read_csv(spark, str(path), schema).collect()
 
 
+def test_times_are_read_as_written_with_or_without_a_zone(spark, tmp_path):
+    (tmp_path / "in.csv").write_text("at\n2024-03-10 02:00:00\n2024-03-10T02:00:00Z\n")
+    rows = read_csv(spark, f"{tmp_path}/in.csv", StructType.fromDDL("at timestamp_ntz"))
+    assert values(rows) == [(datetime(2024, 3, 10, 2),)] * 2
+
+
 def test_output_replaces_earlier_output_but_nothing_else(spark, tmp_path):
     for rows in (5, 2):
         write_csv(spark.range(rows), f"{tmp_path}/out")

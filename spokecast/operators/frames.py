@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokecast.functions.columns import quoted
+from spokecast.operators.skew import lookup
 from spokecast.sources.tables import materialize, small_table
 
 
@@ -93,3 +94,22 @@ def number_rows(frame: DataFrame, order: Sequence[str], name: str) -> DataFrame:
         .withColumn(name, F.col("_earlier") + place)
         .drop("_range", "_earlier")
     )
+
+
+def number_file_rows(scan: DataFrame, name: str) -> DataFrame:
+    """Add each row's position, from 1, in a scan's files taken by name. No row is shuffled.
+
+    One task reads each block of a file in order, so only the blocks' sizes have to be added up.
+    """
+    block = F.struct("_metadata.file_path", "_metadata.file_block_start")
+    placed = scan.withColumns({"_block": block, "_line": F.monotonically_increasing_id()})
+    placed = materialize(placed, "lines")
+    blocks = sorted(placed.groupBy("_block").agg(F.min("_line"), F.count("*")).collect())
+    starts = itertools.accumulate((size for _, _, size in blocks), initial=1)
+    shifts = small_table(
+        scan.sparkSession,
+        [(tuple(key), start - first) for (key, first, _), start in zip(blocks, starts)],
+        "_block struct<file_path string, file_block_start long>, _shift long",
+    )
+    numbered = lookup(placed, shifts, ["_block"]).withColumn(name, F.expr("_line + _shift"))
+    return numbered.drop("_block", "_line", "_shift")

@@ -151,9 +151,9 @@ class LinearFamily(Regressor):
             tests=[[term, *test] for term, test in zip(terms, self._tests(moments, fit))],
         )
 
-    def fit_each(self, frame: DataFrame, grid: Grid) -> list[LinearModel]:
+    def fit_design(self, frame: DataFrame, rows: DataFrame, grid: Grid) -> list[LinearModel]:
         self.candidates(grid)
-        moments = self._training_moments(self.design(frame), [NO_FOLD]).get(NO_FOLD)
+        moments = self._training_moments(rows, [NO_FOLD]).get(NO_FOLD)
         if moments is None:
             raise NoTrainingRows
         return [self._model(frame, moments, fit) for fit in self.solve(moments, grid)]

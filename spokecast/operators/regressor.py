@@ -100,8 +100,15 @@ class Regressor(Predictor, Estimator):
     rereads = True
 
     @abstractmethod
+    def fit_design(self, frame: DataFrame, rows: DataFrame, grid: Grid) -> list[Model]:
+        """One model per candidate from all the ``design`` rows of a frame, whatever their folds.
+
+        Only the frame's schema is used.
+        """
+
     def fit_each(self, frame: DataFrame, grid: Grid) -> list[Model]:
         """One model per candidate, each fitted on all rows."""
+        return self.fit_design(frame, self.design(frame), grid)
 
     @abstractmethod
     def held_out(self, rows: DataFrame, grid: Grid, holdouts: Sequence[int]) -> DataFrame:

@@ -81,18 +81,25 @@ def prediction_digest(prediction: Column) -> Column:
     return F.array(*[F.bit_xor(F.xxhash64(F.lit(salt), "row_id", prediction)) for salt in (1, 2)])
 
 
+def shared_design(
+    frame: DataFrame, candidates: Sequence[Candidate], folds: Folds | None = None
+) -> DataFrame:
+    """One set of design rows for candidates that have the same predictors and outcome."""
+    regressors = _by_regressor(candidates)
+    if len({(r["outcome"], *r.feature_names(frame)) for r in regressors}) != 1:
+        raise ValueError("a stack needs candidates that share their outcome and predictors")
+    return max(regressors, key=lambda regressor: regressor.rereads).design(frame, folds)
+
+
 def data_stack(
-    frame: DataFrame, candidates: Sequence[Candidate], folds: Folds
+    rows: DataFrame, candidates: Sequence[Candidate], folds: Folds
 ) -> tuple[DataFrame, list[Candidate]]:
-    """The data stack of candidates on shared folds, and those left when duplicates are dropped.
+    """The data stack of a ``shared_design``, and the candidates left once duplicates are dropped.
 
-    All candidates must use the same predictors and outcome. Linear and tree candidates add their
-    predictions to each row in place, so nothing has to be pivoted or joined.
+    Linear and tree candidates add their predictions to each row in place, so nothing has to be
+    pivoted or joined.
     """
     families = _by_regressor(candidates)
-    if len({(r["outcome"], *r.feature_names(frame)) for r in families}) != 1:
-        raise ValueError("a stack needs candidates that share their outcome and predictors")
-    rows = max(families, key=lambda regressor: regressor.rereads).design(frame, folds)
     parts = [f"part_{number}" for number in range(len(families))]
     for part, (regressor, members) in zip(parts, families.items()):
         grid = [member.settings for member in members]
@@ -176,16 +183,20 @@ def blended(fit: LinearFit) -> Column:
 
 
 def fit_members(
-    frame: DataFrame, members: Sequence[Candidate], weights: Sequence[float], intercept: float
+    frame: DataFrame,
+    rows: DataFrame,
+    members: Sequence[Candidate],
+    weights: Sequence[float],
+    intercept: float,
 ) -> PipelineModel:
-    """Refit a blend's members on all rows.
+    """Refit a blend's members on all the ``shared_design`` rows of a frame.
 
     The model adds each member's prediction under its name, and their blend as ``prediction``.
     """
 
     def refit(family: tuple[Regressor, list[Candidate]]) -> list:
         regressor, chosen = family
-        models = regressor.fit_each(frame, [member.settings for member in chosen])
+        models = regressor.fit_design(frame, rows, [member.settings for member in chosen])
         return [model.with_settings(prediction=m.name) for model, m in zip(models, chosen)]
 
     fitted = concurrently(frame.sparkSession, refit, _by_regressor(members).items(), threads=4)
@@ -207,10 +218,11 @@ class Stack:
 
 def fit_stack(frame: DataFrame, candidates: Sequence[Candidate], folds: Folds) -> Stack:
     """Cross-validate the candidates, choose a blend by bootstrap and refit its members."""
-    table, distinct = data_stack(frame, candidates, folds)
+    rows = shared_design(frame, candidates, folds)
+    table, distinct = data_stack(rows, candidates, folds)
     blend = best_blend(fit_blends(table))
     # A blend of nothing keeps one member at weight 0, so incomplete rows still score null.
     used = np.flatnonzero(blend.fit.slopes).tolist() or [0]
     members, weights = [distinct[position] for position in used], blend.fit.slopes[used].tolist()
-    model = fit_members(frame, members, weights, blend.fit.intercept)
+    model = fit_members(frame, rows, members, weights, blend.fit.intercept)
     return Stack(named_columns(table, [c.name for c in distinct]), blend, members, weights, model)

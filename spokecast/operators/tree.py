@@ -125,9 +125,11 @@ class RegressionTree(Regressor):
         self._require_range("cost_complexity", 0)
         self._require_range("min_n", 1, self["region_rows"])
 
-    def fit_each(self, frame: DataFrame, grid: Grid) -> list[RegressionTreeModel]:
+    def fit_design(
+        self, frame: DataFrame, rows: DataFrame, grid: Grid
+    ) -> list[RegressionTreeModel]:
         prunings = self._prunings(grid)
-        grown = self._grow(self.design(frame), prunings, [NO_FOLD])
+        grown = self._grow(rows, prunings, [NO_FOLD])
         if not grown:
             raise NoTrainingRows
         return [self._model(frame, Trees(grown[NO_FOLD][p.min_n]), p) for p in prunings]

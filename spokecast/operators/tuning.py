@@ -7,12 +7,12 @@ import json
 import logging
 import uuid
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import Any
 
 import pyarrow as pa
-from pyspark.ml import Estimator
+from pyspark.ml import Estimator, Model
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -132,6 +132,7 @@ class Search:
 
     grid: Grid
     scores: DataFrame
+    _fit: Callable[[Grid], list[Model]]
 
     def summary(self) -> DataFrame:
         """Each candidate's settings, with every metric's mean and standard error over folds."""
@@ -147,6 +148,10 @@ class Search:
         """The settings with the best mean."""
         return dict(self.grid[self.best_candidate(metric)])
 
+    def refit_best(self, metric: str = "rmse") -> Model:
+        """The best candidate fitted on all rows, from the features that the search prepared."""
+        return self._fit([self.best(metric)])[0]
+
     def leaderboard(self, metric: str = "rmse") -> DataFrame:
         """One row per candidate: its settings, its mean metrics and ``is_best``."""
         means = self.scores.groupBy("candidate").agg(*[F.avg(m).alias(m) for m in METRICS])
@@ -223,4 +228,5 @@ def grid_search(
     unused = sorted(set(range(folds.count)) - {score[1] for score in scores})
     if unused:
         log.warning("folds %s of %d have no rows and were not scored", unused, folds.count)
-    return Search(grid, small_table(frame.sparkSession, scores, f"candidate int, {FOLD_SCORE}"))
+    table = small_table(frame.sparkSession, scores, f"candidate int, {FOLD_SCORE}")
+    return Search(grid, table, functools.partial(regressor.fit_design, frame, rows))

@@ -75,12 +75,12 @@ Fit = Callable[[DataFrame, str | None], Fitted]
 class Method:
     """How to fit one kind of forecast, and whether it models the logarithm of the count.
 
-    A method that ``reads_once`` can be fitted straight from CSV, without a parsed copy.
+    A method that ``rereads`` its input should be given a parsed copy of a CSV file.
     """
 
     fit: Fit
     log_scale: bool = True
-    reads_once: bool = False
+    rereads: bool = False
 
 
 def _linear(family: type[LinearFamily], **settings: float) -> Fit:
@@ -102,7 +102,7 @@ def _tuned(regressor: Regressor, grid: Grid, folds: Folds, resumable: bool = Fal
                 tables["tuning_curve"] = curve.select("mixture", "penalty", "mean", "std_err")
             return tables
 
-        return Fitted(regressor.with_settings(**search.best()).fit(rows), reports)
+        return Fitted(search.refit_best(), reports)
 
     return fit
 
@@ -124,14 +124,16 @@ def _bart(rows: DataFrame, store: str | None) -> Fitted:
 
 
 METHODS = {
-    "least_squares": Method(_linear(LeastSquares), log_scale=False, reads_once=True),
-    "poisson": Method(_linear(PoissonRegression), log_scale=False, reads_once=True),
-    "ridge": Method(_linear(ElasticNet, penalty=RIDGE_PENALTY, mixture=0.0), reads_once=True),
-    "elastic_net_tuned": Method(_tuned(ElasticNet(), net_grid(NET_LEVELS), NET_FOLDS)),
+    "least_squares": Method(_linear(LeastSquares), log_scale=False),
+    "poisson": Method(_linear(PoissonRegression), log_scale=False),
+    "ridge": Method(_linear(ElasticNet, penalty=RIDGE_PENALTY, mixture=0.0)),
+    "elastic_net_tuned": Method(
+        _tuned(ElasticNet(), net_grid(NET_LEVELS), NET_FOLDS), rereads=True
+    ),
     "tree_tuned": Method(_tuned(RegressionTree(), TREE_GRID, FOLDS)),
     "forest_tuned": Method(
         _tuned(RandomForest(trees=FOREST_TREES), FOREST_GRID, FOLDS, resumable=True)
     ),
     "stacked": Method(_stacked),
-    "bart": Method(_bart),
+    "bart": Method(_bart, rereads=True),
 }

@@ -9,9 +9,9 @@ from pyspark.sql import types as T
 
 from spokecast.functions.columns import clamp_min, timestamp_text
 from spokecast.operators import recipe
-from spokecast.operators.frames import number_rows
+from spokecast.operators.frames import number_file_rows
 from spokecast.sources.csv_files import read_csv
-from spokecast.sources.tables import materialize, read_table, write_table
+from spokecast.sources.tables import read_table, write_table
 
 log = logging.getLogger(__name__)
 
@@ -48,15 +48,7 @@ ROW_ID = T.StructField("row_id", T.LongType())
 def read_rental_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """``row_id`` and the columns of ``schema``. Files without ids are numbered in line order."""
     rows = read_csv(spark, path, T.StructType([ROW_ID, *schema]), optional=["row_id"])
-    if "row_id" in rows.columns:
-        return rows
-    place = {
-        "file": F.col("_metadata.file_path"),
-        "block": F.col("_metadata.file_block_start"),
-        "line": F.monotonically_increasing_id(),
-    }
-    numbered = number_rows(rows.withColumns(place), list(place), "row_id")
-    return materialize(numbered.select("row_id", *schema.names), "numbered")
+    return rows if "row_id" in rows.columns else number_file_rows(rows, "row_id")
 
 
 def base_steps() -> list[Transformer]:

@@ -1,11 +1,12 @@
-"""Every report that has a SQL statement of its result agrees with it."""
+"""Every report that has a SQL statement of its result agrees with it, by a plan that scales."""
 
+import re
 from importlib import resources
 
 import pytest
 
 from spokecast.plans.catalog import REPORTS
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, plan_of
 
 STATEMENTS = {
     path.name.removesuffix(".sql"): path.read_text()
@@ -15,4 +16,6 @@ STATEMENTS = {
 
 @pytest.mark.parametrize("name", sorted(STATEMENTS))
 def test_report_equals_its_sql(spark, odd, name):
-    assert_same_rows(REPORTS[name](spark, odd.path), odd.sql(STATEMENTS[name]))
+    report = REPORTS[name](spark, odd.path)
+    assert_same_rows(report, odd.sql(STATEMENTS[name]))
+    assert not re.search("Cartesian|NestedLoop|BatchEvalPython", plan_of(report))

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 
+from spokecast.functions.columns import quoted
 from spokecast.operators import recipe
 from spokecast.operators.frames import drop_columns
 from spokecast.operators.linear import LeastSquares
@@ -17,12 +18,14 @@ def fit_on_all_columns(
 ) -> PipelineModel:
     """Fit a model, by default least squares, on the complete rows, leaving out only the ``ids``.
 
-    Features follow the column order. A number is used as it is, a time gives its hour, and text
-    gives an indicator for each of its levels in those rows but the first.
+    Features follow the column order. A number is used as it is, a date counts days, a time gives
+    its hour, and text or a boolean gives an indicator per level in those rows but the first.
     """
     predictors = drop_columns(frame, [outcome, *ids]).columns
+    dates = [name for name, kind in frame.dtypes if kind == "date" and name in predictors]
     steps = [
         recipe.AssignRoles(predictors=predictors),
+        recipe.Derive(expressions={name: f"unix_date({quoted(name)})" for name in dates}),
         recipe.ExtractHour(in_place=True),
         recipe.InferFactors(),
         recipe.DummyEncode(in_place=True),

@@ -25,12 +25,26 @@ def station_hour_table(
     return KeyedTable(spark, path, schema, STATION_HOUR, ["received_at", "row_id"], bucket)
 
 
+def _merge(history: KeyedTable, deliveries_dir: str, names: list[str], quarantine: str) -> None:
+    spark, paths = history.spark, [f"{deliveries_dir}/delivery={name}" for name in names]
+    named = StructType(list(history.schema)).add("delivery", "string")
+    rows = spark.read.schema(named).option("basePath", deliveries_dir).parquet(*paths)
+    keyless = rows.where(f"NOT ({HAS_KEY})").write.option("partitionOverwriteMode", "dynamic")
+    keyless.parquet(quarantine, mode="overwrite", partitionBy="delivery")
+
+    by_delivery = rows.where(HAS_KEY).groupBy("delivery")
+    months = dict(by_delivery.agg(F.collect_set(history.bucket)).collect())
+    for name, path in zip(names, paths):
+        delivery = spark.read.schema(history.schema).parquet(path).where(HAS_KEY)
+        history.upsert(delivery, name, months.get(name))
+
+
 def merge_deliveries(spark: SparkSession, deliveries_dir: str, output_dir: str) -> DataFrame:
     """Upsert each new ``<deliveries_dir>/delivery=<name>`` into ``<output_dir>/history``.
 
-    The order of deliveries does not matter, nor does merging one twice, and a run that was stopped
-    goes on with the first delivery that it did not finish. Rows without a station or a time go to
-    ``<output_dir>/quarantine``. Returns the current history.
+    A delivery must be complete when its folder appears. Their order does not matter, nor does
+    merging one twice, and a run that was stopped goes on with the first one it did not finish.
+    Rows without a station or a time go to ``<output_dir>/quarantine``. Returns the history.
     """
     folders = [name for name in children(spark, deliveries_dir) if name.startswith("delivery=")]
     if not folders:
@@ -38,14 +52,6 @@ def merge_deliveries(spark: SparkSession, deliveries_dir: str, output_dir: str)
     schema = spark.read.parquet(f"{deliveries_dir}/{folders[0]}").schema
     history = station_hour_table(spark, f"{output_dir}/history", schema, month_number)
     merged = history.batches()
-    pending = [name for folder in folders if (name := folder.partition("=")[2]) not in merged]
-
-    named = StructType(list(schema)).add("delivery", "string")
-    rows = spark.read.schema(named).parquet(deliveries_dir).where(F.col("delivery").isin(pending))
-    quarantine = rows.where(f"NOT ({HAS_KEY})").write.option("partitionOverwriteMode", "dynamic")
-    quarantine.parquet(f"{output_dir}/quarantine", mode="overwrite", partitionBy="delivery")
-    keyed = rows.where(HAS_KEY)
-    months = dict(keyed.groupBy("delivery").agg(F.collect_set(history.bucket)).collect())
-    for name in pending:
-        history.upsert(keyed.where(F.col("delivery") == name), name, months.get(name, []))
+    if pending := [name for folder in folders if (name := folder.partition("=")[2]) not in merged]:
+        _merge(history, deliveries_dir, pending, f"{output_dir}/quarantine")
     return history.read()

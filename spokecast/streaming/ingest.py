@@ -5,9 +5,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from spokecast.plans.uploads import load_uploads
-from spokecast.sources.tables import write_table
+from spokecast.sources.storage import exists
+from spokecast.sources.tables import small_table, write_table
 from spokecast.streaming.job import StreamingJob
 
+LEDGER_COLUMNS = "file_id long, loaded_lines long, rejected_lines long"
+
 
 class UploadIngest(StreamingJob):
     """Append valid lines to ``rows``, the others to ``quarantine`` and their tally to ``ledger``.
@@ -20,7 +23,10 @@ class UploadIngest(StreamingJob):
 
     def result(self) -> DataFrame:
         """The loaded and rejected lines of every file."""
-        return self.spark.read.parquet(f"{self.output_dir}/ledger").drop("batch")
+        path = f"{self.output_dir}/ledger"
+        if not exists(self.spark, path):
+            return small_table(self.spark, [], LEDGER_COLUMNS)
+        return self.spark.read.schema(LEDGER_COLUMNS).parquet(path).drop("batch")
 
     def _load(self, uploads: DataFrame, batch_id: int) -> None:
         def partition(table: str) -> str:

@@ -5,6 +5,7 @@ from pyspark.ml import Pipeline, PipelineModel
 
 from spokecast.functions.factors import levels_of
 from spokecast.operators import recipe
+from spokecast.operators.formula import fit_on_all_columns
 from spokecast.operators.linear import LeastSquares
 from spokecast.plans import features, rentals
 from spokecast.sources.tables import small_table
@@ -103,3 +104,16 @@ def test_linear_scoring_is_one_pruned_scan_without_python(spark, odd):
     model = recipe.workflow(rentals.encoded_recipe().getStages(), LeastSquares()).fit(observed)
     plan = plan_of(rentals.forecast_table(model.transform(rentals.outlooks(spark, odd.path)), True))
     assert not any(word in plan for word in ("Exchange", "Python", "received_at"))
+
+
+def test_any_table_is_regressed_by_its_column_types(spark):
+    rows = spark.range(40).selectExpr(
+        "id",
+        "date_add(DATE '2024-01-01', int(id)) AS day",
+        "id % 2 = 1 AS `is odd`",
+        "CAST(id % 7 AS decimal(4, 1)) AS size",
+        "2 * id + 5 * (id % 2) - id % 7 AS price",
+    )
+    table = fit_on_all_columns(rows, "price", ids=["id"]).stages[-1].coefficient_table(spark)
+    slopes = dict(values(table.select("term", "estimate"))[1:])
+    assert slopes == pytest.approx({"day": 2, "is odd_true": 5, "size": -1})

@@ -96,7 +96,7 @@ def test_history_is_the_same_whatever_the_deliveries(spark, odd, tmp_path):
         (tmp_path / f"in/delivery={name}").mkdir(parents=True)
         pq.write_table(part, tmp_path / f"in/delivery={name}/rows.parquet")
 
-    deliver("2024-02", rows[1000:])
+    deliver("2024-02-01 10%3A00", rows[1000:])
     merge_deliveries(spark, f"{tmp_path}/in", f"{tmp_path}/out")
     deliver("007", rows[:1000])
     deliver("again", rows[1000:])

@@ -109,3 +109,10 @@ def test_candidate_metrics(run_with_a_stop, odd):
     pairs = pairs.assign(y=np.log(pairs["count"]))[np.isfinite(pairs["prediction"])]
     expected = errors(pairs, ["candidate_id"]).drop(columns="bias")
     assert_same_rows(run_with_a_stop("candidate_metrics"), expected)
+
+
+@pytest.mark.parametrize("name", ["upload_ingest", "forecast_scoring", "column_profile"])
+def test_the_result_is_empty_until_something_arrives(spark, odd, tmp_path, name):
+    (tmp_path / "in").mkdir()
+    args = cli.parser().parse_args(["stream", name, odd.path, f"{tmp_path}/in", f"{tmp_path}/out"])
+    assert args.run(spark, args).isEmpty()

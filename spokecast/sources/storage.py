@@ -1,8 +1,10 @@
 """Paths on the cluster's file system, and the shared folder for intermediate tables."""
 
+import contextlib
 import functools
 import tempfile
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
@@ -72,3 +74,15 @@ def _scratch_root(spark: SparkSession, shared: str) -> str:
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new path in this application's own part of the shared folder, which ends with it."""
     return f"{_scratch_root(spark, shared_folder(spark))}/{label}-{uuid.uuid4().hex}"
+
+
+@contextlib.contextmanager
+def working_folder(spark: SparkSession, label: str) -> Iterator[str]:
+    """A new scratch folder that is removed again when the block ends."""
+    folder = scratch_folder(spark, label)
+    files, location = _locate(spark, folder)
+    files.mkdirs(location)
+    try:
+        yield folder
+    finally:
+        files.delete(location, True)

@@ -1,7 +1,8 @@
 """Parquet tables, saved models, and small tables built from Python values."""
 
+import contextlib
 import itertools
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.ml.util import MLWritable
@@ -9,7 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from spokecast.sources.storage import require_replaceable, scratch_folder
+from spokecast.sources.storage import require_replaceable, scratch_folder, working_folder
+
+Store = Callable[[DataFrame], DataFrame]
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -35,6 +38,14 @@ def materialize(frame: DataFrame, label: str) -> DataFrame:
     return write_table(frame, scratch_folder(frame.sparkSession, label))
 
 
+@contextlib.contextmanager
+def working_tables(spark: SparkSession, label: str) -> Iterator[Store]:
+    """A function like ``materialize`` whose tables take up room only until the block ends."""
+    numbers = itertools.count()
+    with working_folder(spark, label) as folder:
+        yield lambda frame: write_table(frame, f"{folder}/{next(numbers)}")
+
+
 def arrow_batches(rows: Iterable[Sequence], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
     """Rows of Python values as Arrow batches. NaN becomes null."""
     for chunk in itertools.batched(rows, 4096):

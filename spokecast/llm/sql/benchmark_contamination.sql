@@ -10,13 +10,13 @@ WITH texts AS (
 ), windows AS (
     SELECT id AS item_id, least(len(words), 10) AS width, unnest(list_transform(
         range(1, greatest(len(words) - 9, 1) + 1),
-        i -> array_to_string(words[i:i + 9], ' '))) AS phrase
+        lambda i: array_to_string(words[i:i + 9], ' '))) AS phrase
     FROM split WHERE is_item AND len(words) > 0
 ), phrases AS (
     SELECT id AS doc_id, width, unnest(range(1, len(words) - width + 2)) AS place,
         unnest(list_transform(
             range(1, len(words) - width + 2),
-            i -> array_to_string(words[i:i + width - 1], ' '))) AS phrase
+            lambda i: array_to_string(words[i:i + width - 1], ' '))) AS phrase
     FROM split JOIN (SELECT DISTINCT width FROM windows) ON width <= len(words)
     WHERE NOT is_item
 ), hit_words AS (

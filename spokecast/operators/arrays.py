@@ -1,12 +1,16 @@
 """Conversions between Arrow batches and NumPy, for code that runs inside tasks."""
 
 import itertools
+import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+# P(a row is drawn at most k times) in a bootstrap of many rows, which is Poisson with mean 1.
+DRAWN_AT_MOST = np.cumsum([math.exp(-1) / math.factorial(k) for k in range(16)])
+
 
 def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """Equally long arrays as the rows of a matrix. Null arrays are skipped; null cells are NaN."""
@@ -52,6 +56,11 @@ def scramble(seeds: np.ndarray) -> np.ndarray:
     return state ^ (state >> np.uint64(31))
 
 
+def times_drawn(hashes: np.ndarray) -> np.ndarray:
+    """How often a bootstrap draws each row, from a uniform unsigned 64-bit hash of the row."""
+    return np.searchsorted(DRAWN_AT_MOST, hashes / 2.0**64)
+
+
 def _key_runs(batch: pa.RecordBatch, keys: Sequence[str]) -> Iterator[tuple[tuple, pa.RecordBatch]]:
     changes = np.zeros(batch.num_rows - 1, dtype=bool)
     for key in keys:

@@ -1,5 +1,6 @@
 """Running NumPy on groups of bounded size, and scoring rows with a model kept as a table."""
 
+from abc import abstractmethod
 from collections.abc import Callable, Sequence
 
 import pyarrow as pa
@@ -7,11 +8,10 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructField, StructType
 
-from spokecast.functions.columns import column
-from spokecast.operators.frames import require_columns
-from spokecast.operators.regressor import NO_FOLD, Predictor
-from spokecast.operators.skew import HotKeys
+from spokecast.operators.regressor import Predictor
+from spokecast.operators.skew import HotKeys, lookup
 from spokecast.operators.stage import TableModel
+from spokecast.sources.tables import materialize, working_tables
 
 MIN_PARTITIONS = 128
 
@@ -24,12 +24,6 @@ def heavy_groups(frame: DataFrame, keys: Sequence[str]) -> GroupedData:
     return frame.repartition(partitions, *keys).groupBy(*keys)
 
 
-def rows_to_score(rows: DataFrame, holdouts: Sequence[int]) -> DataFrame:
-    """The design rows of these folds, as ``score_in_blocks`` takes them."""
-    held = rows.where(F.col("fold").isin(*holdouts))
-    return held.selectExpr("row_id", "y", "fold AS holdout", "x AS _x")
-
-
 def score_in_blocks(
     rows: DataFrame,
     model: DataFrame,
@@ -37,19 +31,19 @@ def score_in_blocks(
     predict: Callable[[pa.Table, pa.Table], pa.Array],
     result_type: DataType,
 ) -> DataFrame:
-    """Replace the feature vector ``_x`` by ``_score``, using the model rows of the same keys.
+    """Add a ``_score`` to each row, using the model rows of the same keys.
 
-    The model is neither collected nor broadcast. The rows of each key are cut into blocks by
-    ``row_id``. Each meets a copy of that key's part of the model in ``predict(block, part)``.
+    The model is neither collected nor broadcast. The rows of each key are cut into blocks, and
+    each block meets a copy of that key's part of the model in ``predict(block, part)``.
     """
     blocks = HotKeys(rows, keys)
     dealt = blocks.deal(rows)
-    schema = StructType([*dealt.drop("_x", "salt").schema, StructField("_score", result_type)])
+    schema = StructType([*dealt.drop("salt").schema, StructField("_score", result_type)])
 
     def score(block: pa.Table, part: pa.Table) -> pa.Table:
         if not block.num_rows:
             return pa.table({})
-        return block.drop_columns(["_x", "salt"]).append_column("_score", predict(block, part))
+        return block.drop_columns("salt").append_column("_score", predict(block, part))
 
     salted_keys = [*keys, "salt"]
     copies = heavy_groups(blocks.replicate(model), salted_keys)
@@ -57,16 +51,17 @@ def score_in_blocks(
 
 
 class BlockModel(Predictor, TableModel):
-    """A model that scores by ``score_in_blocks``, carrying each input row along as one struct."""
-
-    def _packed(self, frame: DataFrame) -> DataFrame:
-        require_columns(frame, [self["id_column"]])
-        return frame.select(
-            F.struct("*").alias("row"),
-            column(self["id_column"]).alias("row_id"),
-            F.lit(NO_FOLD).alias("holdout"),
-            self._features(frame).alias("_x"),
-        )
-
-    def _unpacked(self, scored: DataFrame) -> DataFrame:
-        return scored.select("row.*", self._named(F.col("_score")))
+    """A model too large for a task. It scores each distinct feature vector once."""
+
+    @abstractmethod
+    def _predict(self, vectors: DataFrame) -> DataFrame:
+        """The complete, distinct vectors ``x`` with their prediction."""
+
+    def _transform(self, frame: DataFrame) -> DataFrame:
+        return self._with_scores(frame, self._predict)
+
+    def _with_scores(self, frame: DataFrame, score: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        rows = frame.select(F.struct("*").alias("_row"), self._features(frame).alias("x"))
+        with working_tables(frame.sparkSession, "vectors") as store:
+            scores = materialize(score(store(rows.select("x").distinct()).dropna()), "scores")
+        return lookup(rows, scores, ["x"]).select("_row.*", *scores.drop("x").columns)

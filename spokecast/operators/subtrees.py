@@ -4,7 +4,7 @@ Several trees are handled at once, level by level, so that the work is a few lon
 Nodes are stored breadth first: the roots, then the two children of each split in turn.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -30,14 +30,42 @@ class Limits(NamedTuple):
     min_leaf: int
     min_sse: float = 0.0
 
+    def below(self, depth: int) -> "Limits":
+        """The limits of a branch that starts at this depth."""
+        return self._replace(max_depth=self.max_depth - int(depth))
 
-class _Features:
-    """Each feature's distinct values and each row's rank among them, in the given ``order``."""
+    def allow(self, n: np.ndarray, mean: np.ndarray, sse: np.ndarray) -> np.ndarray:
+        """Whether roots with these statistics may be split."""
+        is_mixed = sse > self.min_sse + 1e-20 * n * mean**2
+        return is_mixed & (n >= self.min_split) & (self.max_depth > 0)
 
-    def __init__(self, x: np.ndarray, order: np.ndarray):
+
+def least_gain(n: np.ndarray, sse: np.ndarray) -> np.ndarray:
+    """The gain per row up to which a split is mere rounding."""
+    return 1e-12 * sse / n
+
+
+def feature_ranks(paths: np.ndarray, width: int, mtry: int | None) -> np.ndarray:
+    """For each node, every feature's rank in a tie, or ``width`` if the node does not try it."""
+    if mtry is None:
+        return np.broadcast_to(np.arange(width), (len(paths), width))
+    return _feature_draws(width, mtry).take((paths % FEATURE_DRAWS).astype(int), axis=0)
+
+
+def _feature_draws(width: int, mtry: int) -> np.ndarray:
+    """Random orders in all their rotations, so that every feature is equally likely at each rank."""
+    orders = np.random.default_rng(0).random((FEATURE_DRAWS // width + 1, width)).argsort(axis=1)
+    ranks = ((orders[:, None] + np.arange(width)[:, None]) % width).reshape(-1, width)
+    return np.where(ranks < mtry, ranks, width).astype(np.int16)
+
+
+class Features:
+    """Each feature's distinct values and each row's rank among them."""
+
+    def __init__(self, x: np.ndarray):
         self.values, self.ranks = np.zeros(x.T.shape), np.zeros(x.T.shape, int)
-        for j, column in enumerate(order):
-            distinct, self.ranks[j] = np.unique(x[:, column], return_inverse=True)
+        for j, column in enumerate(x.T):
+            distinct, self.ranks[j] = np.unique(column, return_inverse=True)
             self.values[j, : len(distinct)] = distinct
         self.bits = np.array([int(top).bit_length() for top in self.ranks.max(axis=1)])
         # Features with about as many values are searched together.
@@ -68,7 +96,7 @@ class _Level:
         self.sse = np.add.reduceat(self.mass.imag * deviation, self.starts)
 
     def children(
-        self, features: _Features, splits: np.ndarray, feature: np.ndarray, cut: np.ndarray
+        self, features: Features, splits: np.ndarray, feature: np.ndarray, cut: np.ndarray
     ) -> tuple[np.ndarray, ...]:
         """The ``node``, ``row`` and ``weight`` of the next level."""
         (at,) = gather(splits, self.node).nonzero()
@@ -148,7 +176,7 @@ def _best_cuts(
 
 
 def _search(
-    level: _Level, features: _Features, tried: np.ndarray, min_leaf: int
+    level: _Level, features: Features, tried: np.ndarray, min_leaf: int
 ) -> list[np.ndarray]:
     """``_best_cuts`` as (features, nodes) arrays, which are 0 where nothing is ``tried``."""
     gains, below, above = (np.zeros(tried.size, kind) for kind in (float, int, int))
@@ -164,40 +192,36 @@ def _search(
 
 
 def grow(
-    x: np.ndarray,
+    features: Features,
     y: np.ndarray,
     weights: np.ndarray,
     limits: Limits,
     mtry: int | None = None,
-    seed: int = 0,
+    paths: np.ndarray | None = None,
 ) -> np.ndarray:
     """Grow one squared-error tree per row of integer ``weights``, trying every threshold.
 
     With ``mtry``, a node tries that many random features and stays a leaf if none splits it. The
-    draw depends only on the seed and the node's path, so stricter limits give the top of the
-    same tree.
+    draw depends only on the node's path, a hash that starts from ``paths`` at the roots, so
+    stricter limits give the top of the same tree.
     """
-    width, rng = x.shape[1], np.random.default_rng(seed)
-    # Ties go to the earlier feature, so each batch of random trees has an order of its own.
-    order = rng.permutation(width) if mtry else np.arange(width)
-    features = _Features(x, order)
-    draws = rng.random((FEATURE_DRAWS, width)).argsort(axis=1) < (mtry or width)
-    paths = rng.integers(2**63, size=len(weights), dtype=np.uint64)
+    width = len(features.ranks)
+    paths = np.zeros(len(weights), np.uint64) if paths is None else paths
     may_split = np.ones((width, len(weights)), bool)
     sample = *np.nonzero(weights), weights[weights > 0].astype(float)
 
     levels = []
     while len(paths):
-        level = _Level(*sample, y)
-        is_mixed = level.sse > limits.min_sse + 1e-20 * level.n * level.mean**2
-        is_open = is_mixed & (level.n >= limits.min_split) & (len(levels) < limits.max_depth)
-        drawn = draws.take((paths % FEATURE_DRAWS).astype(int), axis=0).T
-        gains, below, above = _search(level, features, drawn & may_split & is_open, limits.min_leaf)
+        level, ranks = _Level(*sample, y), feature_ranks(paths, width, mtry).T
+        is_open = limits.below(len(levels)).allow(level.n, level.mean, level.sse)
+        tried = may_split & is_open & (ranks < width)
+        gains, below, above = _search(level, features, tried, limits.min_leaf)
 
         best = gains.max(axis=0)
-        splits, feature = best > 1e-12 * level.sse / level.n, (gains >= best / TIE).argmax(axis=0)
-        cut, after_cut = (ranks[feature, np.arange(len(best))] for ranks in (below, above))
-        rule = np.where(splits, order[feature], LEAF), features.thresholds(feature, cut, after_cut)
+        splits = best > least_gain(level.n, level.sse)
+        feature = np.where(gains >= best / TIE, ranks, width).argmin(axis=0)
+        cut, after_cut = (sides[feature, np.arange(len(best))] for sides in (below, above))
+        rule = np.where(splits, feature, LEAF), features.thresholds(feature, cut, after_cut)
         levels.append((*rule, level.n, level.mean, level.sse))
 
         sample = level.children(features, splits, feature, cut)
@@ -226,9 +250,10 @@ class Trees:
             level = slice(level.stop, level.stop + 2 * len(splits))
             yield splits, level
 
-    def node_ids(self, root_id: int = 1) -> np.ndarray:
-        """The ids of one tree's nodes, where node k has the children 2k and 2k + 1."""
-        ids = np.full(len(self.nodes), root_id)
+    def node_ids(self, root_ids: np.ndarray | int = 1) -> np.ndarray:
+        """Each node's id in its tree, where node k has the children 2k and 2k + 1."""
+        ids = np.zeros(len(self.nodes), int)
+        ids[: self.roots] = root_ids
         for splits, children in self.levels():
             ids[children] = (2 * ids[splits, None] + [0, 1]).ravel()
         return ids
@@ -246,11 +271,11 @@ class Trees:
             stops[:, children] |= inherits
         return result
 
-    def leaves(self, x: np.ndarray) -> np.ndarray:
-        """The leaf that each row reaches in each tree, as a (trees, rows) array."""
+    def leaves(self, x: np.ndarray, roots: Sequence[int] = (0,)) -> np.ndarray:
+        """The leaf that each row reaches in each of these trees, as a (trees, rows) array."""
         cells = x.ravel()
-        at = np.repeat(np.arange(self.roots), len(x))
-        starts = np.tile(np.arange(0, x.size, x.shape[1]), self.roots)
+        at = np.repeat(roots, len(x))
+        starts = np.tile(np.arange(0, x.size, x.shape[1]), len(roots))
         reached, slots, steps = np.empty_like(at), np.arange(len(at)), self._mean_depth
         while len(at):
             for _ in range(steps):
@@ -262,4 +287,4 @@ class Trees:
             reached[slots] = at
             (moving,) = gather(self.is_split, at).nonzero()
             at, starts, slots, steps = at[moving], starts[moving], slots[moving], 4
-        return reached.reshape(self.roots, len(x))
+        return reached.reshape(len(roots), len(x))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from spokecast.operators.arrays import from_matrix, positions_by_label, predict_present, to_matrix
 from spokecast.operators.blocks import heavy_groups
+from spokecast.operators.extents import training_extents
 from spokecast.operators.frames import collect_bounded
 from spokecast.operators.regressor import (
     NO_FOLD,
@@ -23,15 +24,16 @@ from spokecast.operators.regressor import (
     Regressor,
     one_row_per_candidate,
 )
-from spokecast.operators.skew import lookup
 from spokecast.operators.stage import Setting, TableModel
-from spokecast.operators.subtrees import LEAF, NODE, Limits, Trees, grow
-from spokecast.operators.trunk import MAX_LEVELS, NODE_COLUMNS, TrunkLimits, grow_trunk
+from spokecast.operators.subtrees import LEAF, NODE, Limits, Trees
+from spokecast.operators.trunk import NO_REGION, Grower, grow_trunk, trains_on
 from spokecast.sources.tables import small_table
 
 # A tree of depth d has fewer than 2^(d+1) nodes, so 60 trees of depth 15 always stay below this.
 MAX_NODES = 4_000_000
+MAX_LEVELS = 60
 
+NODE_COLUMNS = "grower long, node long, feature short, threshold double, n long, mean double, sse double"
 MODEL_COLUMNS = "node_id long, feature string, threshold double, n long, mean double, sse double"
 
 
@@ -63,18 +65,9 @@ def prune(tree: Trees, prunings: Sequence[Pruning]) -> np.ndarray:
     return stops
 
 
-def _subtree(region: pa.Table, max_depth: int, min_n: int, min_sse: dict[int, float]) -> pa.Table:
-    """The nodes grown from one region's rows, with their ids in the whole tree."""
-    holdout, root = region["holdout"][0].as_py(), region["node"][0].as_py()
-    limits = Limits(max_depth - root.bit_length() + 1, min_n, min_leaf(min_n), min_sse[holdout])
-    y = region["y"].to_numpy()
-    nodes = grow(to_matrix(region["x"]), y, np.ones((1, len(y)), int), limits)
-    columns = {name: nodes[name] for name in NODE.names}
-    columns["feature"] = nodes["feature"].astype(np.int32)
-    columns["node"] = Trees(nodes).node_ids(root)
-    columns["holdout"] = np.full(len(nodes), holdout, np.int32)
-    columns["min_n"] = np.full(len(nodes), min_n, np.int32)
-    return pa.table(columns)
+def _node_table(nodes: np.ndarray, growers: np.ndarray, ids: np.ndarray) -> pa.Table:
+    columns = {"grower": growers.astype(int), "node": ids}
+    return pa.table(columns | {name: nodes[name] for name in NODE.names})
 
 
 def _as_nodes(table: pa.Table) -> np.ndarray:
@@ -110,12 +103,12 @@ class RegressionTreeModel(Predictor, TableModel):
 
 
 class RegressionTree(Regressor):
-    """A squared-error tree. Nodes above ``region_rows`` split on histograms, the rest exactly."""
+    """A squared-error tree. Every node tries every threshold, however many rows it has."""
 
     tree_depth = Setting("the most splits from root to leaf", 30)
     cost_complexity = Setting("the price of a leaf, as a share of the root's squared error", 0.01)
     min_n = Setting("the smallest node that may be split", 20)
-    region_rows = Setting("the most rows that one task finishes in memory", 100_000)
+    region_rows = Setting("the most rows that a task holds; it changes only the plan", 100_000)
 
     tunable = Pruning._fields
     unshared = ("min_n",)
@@ -170,28 +163,39 @@ class RegressionTree(Regressor):
     def _grow(
         self, rows: DataFrame, prunings: Sequence[Pruning], holdouts: Sequence[int]
     ) -> dict[int, dict[int, np.ndarray]]:
-        """The unpruned nodes by held-out fold and ``min_n``. A fold's trees share their trunk."""
+        """The unpruned nodes of the tree of each held-out fold and ``min_n``."""
         sizes = sorted({pruning.min_n for pruning in prunings})
         depth = max(pruning.tree_depth for pruning in prunings)
         # No subtree saves more than its root's error, so a node below a leaf's price stays a leaf.
         price = min(pruning.cost_complexity for pruning in prunings)
-        limits = TrunkLimits(self["region_rows"], depth, price, min_leaf(sizes[-1]))
-        trunk = grow_trunk(rows, holdouts, limits)
-        min_sse = trunk.min_sse
+        rows, extents = rows.select("fold", "y", "x"), training_extents(rows, holdouts)
+        growers = [
+            Grower(fold, Limits(depth, min_n, min_leaf(min_n), price * extent.sse))
+            for fold, extent in extents.items()
+            for min_n in sizes
+        ]
+        if not growers:
+            return {}
+        trunk = grow_trunk(rows, growers, extents, self["region_rows"])
+        shared = rows.sparkSession.sparkContext.broadcast((trunk, trunk.trees.node_ids()))
 
         def finish(region: pa.Table) -> pa.Table:
-            return pa.concat_tables(_subtree(region, depth, min_n, min_sse) for min_n in sizes)
-
-        keys = ["holdout", "node"]
-        routed = trunk.training_rows(rows).select(*keys, "y", "x")
-        regions = heavy_groups(lookup(routed, trunk.regions, keys, "semi"), keys)
-        lower = regions.applyInArrow(finish, f"{NODE_COLUMNS}, min_n int")
-        upper = trunk.nodes.withColumn("min_n", F.explode(F.lit(sizes))).select(lower.columns)
-        table = collect_bounded(lower.union(upper), MAX_NODES, "tree nodes; lower tree_depth")
-        grown: dict[int, dict[int, np.ndarray]] = {}
-        for holdout, of_fold in positions_by_label(table["holdout"].to_numpy()):
-            by_size = positions_by_label(table["min_n"].to_numpy()[of_fold])
-            grown[holdout] = {min_n: _as_nodes(table.take(of_fold[at])) for min_n, at in by_size}
+            (top, ids), parts = shared.value, []
+            for roots, trees in top.finish(region):
+                owners = np.resize(top.nodes["grower"][roots], len(trees.nodes))
+                owners = trees.cut_back(owners, np.ones((1, len(owners)), bool))[0]
+                parts.append(_node_table(trees.nodes, owners, trees.node_ids(ids[roots])))
+            return pa.concat_tables(parts)
+
+        regions = heavy_groups(trunk.deal(rows, trains_on), ["region"])
+        lower = regions.applyInArrow(finish, NODE_COLUMNS)
+        lower = collect_bounded(lower, MAX_NODES, "tree nodes; lower tree_depth")
+        upper = _node_table(trunk.nodes, trunk.nodes["grower"], trunk.trees.node_ids())
+        table = pa.concat_tables([lower, upper.filter(trunk.nodes["region"] == NO_REGION)])
+        grown: dict[int, dict[int, np.ndarray]] = {fold: {} for fold in extents}
+        for number, at in positions_by_label(table["grower"].to_numpy()):
+            holdout, limits, *_ = growers[number]
+            grown[holdout][limits.min_split] = _as_nodes(table.take(at))
         return grown
 
     def _model(self, frame: DataFrame, tree: Trees, pruning: Pruning) -> RegressionTreeModel:

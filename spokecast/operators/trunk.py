@@ -1,211 +1,204 @@
-"""The top of a regression tree, grown by aggregation until every branch fits in one task.
+"""The tops of regression trees, grown by aggregation until every branch fits in one task.
 
-Each level is one pass: rows are reduced to a histogram per node and feature, and a window over
-those histograms finds every node's best split. The trees of all folds share that pass. A branch
-that has become small enough is a *region*, which ``subtrees`` finishes in memory. This is the
-two-phase scheme of PLANET (Panda et al., 2009).
-
-The root is node 1, and node k sends rows with feature <= threshold to 2k and others to 2k + 1.
+All trees advance level by level in the same passes. Rows find their nodes through one table of
+splits and are reduced to histograms before anything is shuffled; ``cuts`` finds the exact best split
+from those. A branch that has become small enough is a *region*, which ``subtrees`` finishes in
+memory by the same rule. This is the two-phase scheme of PLANET (Panda et al., 2009), and where one
+phase ends has no effect on the tree.
 """
 
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+import itertools
+import math
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame, Observation
-from pyspark.sql import functions as F
-
-from spokecast.operators.extents import Extent, training_extents
-from spokecast.operators.frames import union_all
-from spokecast.operators.regressor import training_copies
-from spokecast.operators.skew import gather_small_groups, lookup
-from spokecast.sources.tables import materialize, small_table
-
-NODE = ["holdout", "node"]
-NODE_COLUMNS = (
-    "holdout int, node long, feature int, threshold double, n long, mean double, sse double"
-)
-SCALE_COLUMNS = (
-    "holdout int, min_sse double, y_centre double, centres array<double>, spreads array<double>"
-)
-CELLS_PER_SIDE = 128
-LEVELS_PER_REGROUPING = 6
+import pyarrow as pa
+from pyspark.sql import DataFrame
 
-# Joins on one long are much faster than on two columns. This fits 1,000 folds and 50 levels.
-NODE_KEY = "node * 1024 + holdout"
-MAX_FOLDS, MAX_LEVELS = 1000, 50
+from spokecast.operators.arrays import positions_by_label, scramble, times_drawn, to_matrix
+from spokecast.operators.cuts import CELL_COLUMNS, STRETCH, best_cuts, histogram, stretches_of
+from spokecast.operators.extents import Extent
+from spokecast.operators.subtrees import LEAF, NODE, Features, Limits, Trees, feature_ranks, grow
 
+# Trunks travel to every task, so their size is bounded. A job fails beyond it and cuts nothing.
+MAX_TRUNK_NODES = 4_000_000
+STRETCHES_PER_PASS = 1_000_000
 
-@dataclass(frozen=True)
-class TrunkLimits:
-    """Which nodes the trunk splits, and how.
-
-    It splits those with more than ``region_rows`` rows and more than ``min_sse_share`` of the
-    root's squared error. Children keep at least ``min_leaf`` rows, and at least ``preferred_leaf``
-    where some split allows it.
-    """
-
-    region_rows: int
-    max_depth: int
-    min_sse_share: float = 0.0
-    min_leaf: int = 1
-    preferred_leaf: int = 1
-
-
-@dataclass(frozen=True)
-class Trunk:
-    """``nodes`` were too large for a task; those without a ``feature`` are leaves.
-
-    ``regions`` lists the ``holdout``, ``node`` and ``size`` of the branches below them.
-    ``min_sse`` is, for each model, the squared error that a node must exceed to be split.
-    """
+# Rows times trees: what one task is given when whole trees fit in it, and what it grows at once.
+GROVE_WORK = 4_000_000
+BATCH_WORK = 150_000
 
-    min_sse: dict[int, float]
-    nodes: DataFrame
-    levels: int
-    regions: DataFrame
+NO_REGION = -1
+TRUNK_NODE = np.dtype(
+    [*NODE.descr, ("grower", "i4"), ("path", "u8"), ("depth", "i4"), ("region", "i8")]
+)
 
-    @property
-    def holdouts(self) -> list[int]:
-        """The folds whose model has any rows to learn from."""
-        return list(self.min_sse)
 
-    def training_rows(self, rows: DataFrame) -> DataFrame:
-        """Each model's training rows, with the ``node`` at which they leave its trunk."""
-        return route(training_copies(rows, self.holdouts), self.nodes, self.levels)
+class Grower(NamedTuple):
+    """How one tree is grown. With a ``seed``, it bootstraps the rows and draws ``mtry`` features."""
 
+    holdout: int
+    limits: Limits
+    mtry: int | None = None
+    seed: int | None = None
 
-def _descend(rows: DataFrame, level: DataFrame, features: str, how: str) -> DataFrame:
-    """Move the rows that stand at one of these splits to its child, and note the child's size."""
-    splits = level.where("feature IS NOT NULL").selectExpr(
-        f"{NODE_KEY} AS _key", "feature AS _j", "threshold AS _cut", "n_left AS _left", "n AS _n"
-    )
-    joined = lookup(rows.withColumn("_key", F.expr(NODE_KEY)), splits, ["_key"], how)
-    child = F.expr(f"coalesce(2 * node + int(get({features}, _j) > _cut), node)")
-    size = F.expr("if(node % 2 = 0, _left, _n - _left)")
-    return joined.withColumn("node", child).withColumn("_size", size).drop(*splits.columns)
+    def weights(self, rows: pa.RecordBatch | pa.Table) -> np.ndarray:
+        """How often the tree uses each row, given its ``fold`` and ``draw``, a hash of its id."""
+        trains = (rows["fold"].to_numpy() != self.holdout).astype(int)
+        if self.seed is None:
+            return trains
+        draws = rows["draw"].to_numpy().view(np.uint64)
+        return trains * times_drawn(scramble(draws ^ np.uint64(self.seed)))
 
 
-def route(rows: DataFrame, nodes: DataFrame, levels: int, features: str = "x") -> DataFrame:
-    """Add the ``node`` at which each row leaves the trunk of its ``holdout``."""
-    rows = rows.withColumn("node", F.lit(1).cast("long"))
-    for depth in range(levels):
-        rows = _descend(rows, nodes.where(f"depth = {depth}"), features, "left").drop("_size")
-    return rows
+# Which of some rows a tree has any use for.
+Concern = Callable[[Grower, pa.RecordBatch | pa.Table], np.ndarray]
 
 
-def _scales(holdout: int, extent: Extent, min_sse: float) -> tuple:
-    """A row of ``SCALE_COLUMNS``. A feature that is mostly one value is scaled by its range."""
-    spans = extent.quartile_range, extent.high - extent.low
-    spreads = np.select([span > 0 for span in spans], spans, default=1.0)
-    return holdout, min_sse, extent.median[-1], extent.median[:-1], spreads[:-1]
+def trains_on(grower: Grower, rows: pa.RecordBatch | pa.Table) -> np.ndarray:
+    """The ``Concern`` of growing."""
+    return grower.weights(rows) > 0
 
 
-def _histograms(copies: DataFrame, one_per_model: DataFrame) -> DataFrame:
-    """Sums per node, feature and cell.
+class Trunk:
+    """Breadth-first ``nodes``, with one root per grower.
 
-    Cells are narrow near the median and widen outwards, so outliers cannot flatten them.
-    """
-    return (
-        copies.join(F.broadcast(one_per_model), "holdout")
-        .selectExpr("*", "y - y_centre AS centred", "posexplode_outer(x) AS (feature, value)")
-        .withColumn("offset", F.expr("value - get(centres, feature)"))
-        .withColumn("squashed", F.expr("offset / (get(spreads, feature) + abs(offset))"))
-        .groupBy(*NODE, "feature", F.floor(CELLS_PER_SIDE * F.col("squashed")).alias("cell"))
-        .agg(
-            F.expr("count(*) AS rows"),
-            F.expr("sum(centred) AS total"),
-            F.expr("sum(centred * centred) AS squares"),
-            F.expr("min(value) AS lowest"),
-            F.expr("max(value) AS highest"),
-        )
-        .join(F.broadcast(one_per_model.select("holdout", "min_sse", "y_centre")), "holdout")
-    )
-
-
-def _best_splits(histograms: DataFrame, min_leaf: float, preferred_leaf: int) -> DataFrame:
-    """Each node's statistics and the cut between two cells that saves the most squared error."""
-    whole = "(PARTITION BY holdout, node, feature)"
-    so_far = "(PARTITION BY holdout, node, feature ORDER BY cell)"
-    cuts = histograms.repartition(*NODE).selectExpr(
-        "*",
-        f"sum(rows) OVER {whole} AS n",
-        f"sum(total) OVER {whole} AS sum",
-        f"sum(squares) OVER {whole} AS sum_squares",
-        f"sum(rows) OVER {so_far} AS n_left",
-        f"sum(total) OVER {so_far} AS sum_left",
-        f"lead(lowest) OVER {so_far} AS next",
-    )
-    gain = "pow(sum_left - n_left * sum / n, 2) * n / n_left / nullif(n - n_left, 0)"
-    helps = F.expr(f"{gain} > 1e-12 * sum_squares AND sum_squares - sum * sum / n > min_sse")
-    is_allowed = helps & (F.expr("least(n_left, n - n_left)") >= min_leaf)
-    # Gains are compared in single precision, so the order of summation does not break ties.
-    ranked = F.expr(f"""struct(
-        least(n_left, n - n_left) >= {preferred_leaf} AS is_balanced,
-        float({gain}) AS gain,
-        -feature AS earliness,
-        feature,
-        if((highest + next) / 2 < next, (highest + next) / 2, highest) AS threshold,
-        n_left)""")
-    nodes = cuts.groupBy(*NODE).agg(
-        F.max(F.when(is_allowed, ranked)).alias("best"),
-        F.expr("max(n) AS n"),
-        F.expr("max(y_centre + sum / n) AS mean"),
-        F.expr("greatest(max(sum_squares - sum * sum / n), 0) AS sse"),
-    )
-    return nodes.select(*NODE, "best.feature", "best.threshold", "n", "mean", "sse", "best.n_left")
-
-
-def _regroup(copies: DataFrame) -> DataFrame:
-    """Store the rows that are still in the trunk by node.
-
-    A partition then meets few nodes again, so its histograms stay much smaller than its rows.
+    A node without a feature is the root of a branch in some ``region``, or else a leaf that is too
+    large for a task, such as a mass of identical rows. Whole trees share regions.
     """
-    return materialize(gather_small_groups(copies, NODE), "branches")
-
-
-def _small_children(nodes: DataFrame, region_rows: int) -> DataFrame:
-    children = "stack(2, 2 * node, n_left, 2 * node + 1, n - n_left) AS (node, size)"
-    return nodes.selectExpr("holdout", children).where(F.col("size") <= region_rows)
 
-
-def _split_levels(copies: DataFrame, scales: DataFrame, limits: TrunkLimits) -> Iterator[DataFrame]:
-    """The stored nodes of each depth, for as long as some child is too large for a task."""
-    copies = copies.withColumn("node", F.lit(1).cast("long"))
-    for depth in range(limits.max_depth + 1):
-        min_leaf = limits.min_leaf if depth < limits.max_depth else float("inf")
-        level = _best_splits(_histograms(copies, scales), min_leaf, limits.preferred_leaf)
-        progress, largest_child = Observation(), F.expr("max(greatest(n_left, n - n_left)) AS size")
-        level = materialize(level.observe(progress, largest_child), "level")
-        yield level.withColumn("depth", F.lit(depth))
-        if (progress.get["size"] or 0) <= limits.region_rows:
-            return
-        copies = _descend(copies, level, "x", "inner").where(F.col("_size") > limits.region_rows)
-        if (depth + 1) % LEVELS_PER_REGROUPING == 0:
-            copies = _regroup(copies.drop("fold", "_size"))
-
-
-def grow_trunk(rows: DataFrame, holdouts: Sequence[int], limits: TrunkLimits) -> Trunk:
-    """Split every node that is too large for a task, in the tree of each held-out fold.
-
-    A large node that cannot split, such as a mass of identical rows, becomes a leaf here and is
-    never sent to a task.
-    """
-    if max(holdouts) >= MAX_FOLDS or limits.max_depth > MAX_LEVELS:
-        raise ValueError(f"trees allow at most {MAX_FOLDS} folds and {MAX_LEVELS} levels")
-    spark = rows.sparkSession
-    extents = training_extents(rows, holdouts)
-    min_sse = {fold: limits.min_sse_share * extent.sse for fold, extent in extents.items()}
-    large = [fold for fold, extent in extents.items() if extent.rows > limits.region_rows]
-
-    levels = []
-    if large:
-        scales = [_scales(fold, extents[fold], min_sse[fold]) for fold in large]
-        copies = training_copies(rows, large)
-        levels = list(_split_levels(copies, small_table(spark, scales, SCALE_COLUMNS), limits))
-    nodes = union_all(levels or [small_table(spark, [], f"{NODE_COLUMNS}, n_left long, depth int")])
-
-    roots = [(fold, 1, extent.rows) for fold, extent in extents.items() if fold not in large]
-    small_roots = small_table(spark, roots, "holdout int, node long, size long")
-    regions = small_roots.unionByName(_small_children(nodes, limits.region_rows))
-    return Trunk(min_sse, nodes, len(levels), regions)
+    def __init__(self, growers: Sequence[Grower], nodes: np.ndarray):
+        self.growers, self.nodes = growers, nodes
+        self.trees = Trees(nodes, len(growers))
+
+    def route(self, rows: pa.RecordBatch, concern: Concern) -> Iterator[tuple[np.ndarray, ...]]:
+        """For each tree that starts in the trunk: the rows that concern it, and their nodes."""
+        x = to_matrix(rows["x"])
+        for root in np.flatnonzero(self.nodes["region"][: len(self.growers)] == NO_REGION):
+            if len(at := np.flatnonzero(concern(self.growers[root], rows))):
+                yield at, self.trees.leaves(x[at], [root])[0]
+
+    def deal(self, rows: DataFrame, concern: Concern) -> DataFrame:
+        """Each row once for every ``region`` that it reaches."""
+        shared = rows.sparkSession.sparkContext.broadcast(self)
+
+        def copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            trunk, regions = shared.value, shared.value.nodes["region"]
+            for batch in batches:
+                for region in set(regions[: len(trunk.growers)].tolist()) - {NO_REGION}:
+                    yield batch.append_column("region", pa.array(np.full(len(batch), region)))
+                for at, nodes in trunk.route(batch, concern):
+                    dealt = batch.take(at).append_column("region", pa.array(regions[nodes]))
+                    yield dealt.filter(regions[nodes] != NO_REGION)
+
+        return rows.mapInArrow(copies, f"{rows.schema.toDDL()}, region long")
+
+    def finish(self, rows: pa.Table) -> Iterator[tuple[np.ndarray, Trees]]:
+        """Grow the branches of one region from its dealt rows: their trunk nodes, and the trees."""
+        features, y = Features(to_matrix(rows["x"])), rows["y"].to_numpy()
+        roots = np.flatnonzero(self.nodes["region"] == rows["region"][0].as_py())
+        owners, paths = self.nodes["grower"], self.nodes["path"]
+
+        def rules(root: int) -> tuple[int, Limits, int | None]:
+            holdout, limits, mtry, _ = self.growers[owners[root]]
+            return holdout, limits.below(self.nodes["depth"][root]), mtry
+
+        for (_, limits, mtry), alike in itertools.groupby(roots, rules):
+            for some in map(np.array, itertools.batched(alike, math.ceil(BATCH_WORK / len(y)))):
+                weights = np.array([self.growers[at].weights(rows) for at in owners[some]])
+                # On a table of a few rows, a bootstrap may draw none. That tree is left out.
+                drew = weights.any(axis=1)
+                if drew.any():
+                    nodes = grow(features, y, weights[drew], limits, mtry, paths[some[drew]])
+                    yield some[drew], Trees(nodes, drew.sum())
+
+
+def grow_trunk(
+    rows: DataFrame, growers: Sequence[Grower], extents: Mapping[int, Extent], region_rows: int
+) -> Trunk:
+    """Split every node of more than ``region_rows`` rows, in the tree of each grower."""
+    own_extents = [extents[grower.holdout] for grower in growers]
+    sizes = np.array([extent.rows for extent in own_extents])
+    nodes = _new_nodes(np.arange(len(growers)), [grower.seed or 0 for grower in growers], 0)
+    nodes["n"], nodes["mean"] = sizes, [extent.median[-1] for extent in own_extents]
+
+    small, large = np.flatnonzero(sizes <= region_rows), np.flatnonzero(sizes > region_rows)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    groves = min(len(small), cores * math.ceil(sizes[small].sum() / GROVE_WORK / cores))
+    nodes["region"][small] = np.resize(small[:groves], len(small))
+
+    while len(large):
+        ranges = [own_extents[grower] for grower in nodes["grower"][large]]
+        found = _exact_cuts(rows, Trunk(growers, nodes), _whole_ranges(growers, nodes, large, ranges))
+        for name in NODE.names:
+            nodes[name][large] = found[name].to_numpy()
+        children, is_large = _children(nodes[large], found, region_rows)
+        numbers = len(nodes) + np.arange(len(children))
+        children["region"] = np.where(is_large, NO_REGION, numbers)
+        nodes, large = np.concatenate([nodes, children]), numbers[is_large]
+        if len(nodes) > MAX_TRUNK_NODES:
+            raise ValueError(f"more than {MAX_TRUNK_NODES:,} nodes are large; raise region_rows")
+    return Trunk(growers, nodes)
+
+
+def _new_nodes(growers: np.ndarray, paths: Sequence[int], depth: int) -> np.ndarray:
+    nodes = np.zeros(len(growers), TRUNK_NODE)
+    nodes["grower"], nodes["path"], nodes["depth"] = growers, np.array(paths, np.uint64), depth
+    nodes["feature"], nodes["region"] = LEAF, NO_REGION
+    return nodes
+
+
+def _children(level: np.ndarray, found: pa.Table, region_rows: int) -> tuple[np.ndarray, ...]:
+    splits = level["feature"] != LEAF
+    paths = scramble((level["path"][splits, None] + np.arange(2, dtype=np.uint64)).ravel())
+    children = _new_nodes(level["grower"][splits].repeat(2), paths, level["depth"][0] + 1)
+    sizes = to_matrix(found["child_rows"])[splits].ravel()
+    children["n"], children["mean"] = sizes, to_matrix(found["child_means"])[splits].ravel()
+    return children, sizes > region_rows
+
+
+def _whole_ranges(
+    growers: Sequence[Grower], nodes: np.ndarray, large: np.ndarray, extents: Sequence[Extent]
+) -> Iterator[np.ndarray]:
+    """For each large node, one stretch over all values of every feature that it tries."""
+    for node, extent in zip(large, extents):
+        width, mtry = len(extent.low) - 1, growers[nodes["grower"][node]].mtry
+        tried = np.flatnonzero(feature_ranks(nodes["path"][[node]], width, mtry)[0] < width)
+        yield stretches_of(node, tried, extent.low[tried], extent.high[tried])
+
+
+def _exact_cuts(rows: DataFrame, trunk: Trunk, searches: Iterator[np.ndarray]) -> pa.Table:
+    """The rows of ``best_cuts`` by node, looking closer until no node has a doubt left."""
+    waiting, settled = list(searches), []
+    while waiting:
+        count = max(1, np.searchsorted(np.cumsum([len(s) for s in waiting]), STRETCHES_PER_PASS))
+        found = _search_pass(rows, trunk, np.sort(np.concatenate(waiting[:count])))
+        doubts = found["doubts"].drop_null().to_pylist()
+        waiting[:count] = [np.frombuffer(packed, STRETCH) for packed in doubts]
+        settled.append(found.filter(found["doubts"].is_null()))
+    return pa.concat_tables(settled).sort_by("node")
+
+
+def _search_pass(rows: DataFrame, trunk: Trunk, stretches: np.ndarray) -> pa.Table:
+    shared = rows.sparkSession.sparkContext.broadcast((trunk, stretches))
+
+    def histograms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        grown, searched = shared.value
+        for batch in batches:
+            x, y = to_matrix(batch["x"]), batch["y"].to_numpy()
+            for at, nodes in grown.route(batch, trains_on):
+                weights = grown.growers[grown.nodes["grower"][nodes[0]]].weights(batch)[at]
+                deviations = y[at] - grown.nodes["mean"][nodes]
+                yield from histogram(searched, nodes, x[at], deviations, weights)
+
+    def rules(number: int, width: int) -> tuple[float, Limits, np.ndarray]:
+        node = shared.value[0].nodes[number]
+        _, limits, mtry, _ = shared.value[0].growers[node["grower"]]
+        ranks = feature_ranks(node["path"][None], width, mtry)[0]
+        return node["mean"], limits.below(node["depth"]), ranks
+
+    try:
+        return best_cuts(rows.mapInArrow(histograms, CELL_COLUMNS), rules).toArrow()
+    finally:
+        shared.destroy()

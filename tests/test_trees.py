@@ -7,11 +7,12 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from spokecast.functions.folds import Folds
+from spokecast.operators.extents import training_extents
 from spokecast.operators.forest import STORED_NODE, RandomForest
 from spokecast.operators.regressor import NO_FOLD
-from spokecast.operators.subtrees import LEAF, Limits, Trees, grow
+from spokecast.operators.subtrees import LEAF, Features, Limits, Trees, grow
 from spokecast.operators.tree import RegressionTree
-from spokecast.operators.trunk import TrunkLimits, grow_trunk
+from spokecast.operators.trunk import NO_REGION, Grower, grow_trunk, trains_on
 from spokecast.operators.tuning import held_out_predictions, regular_grid
 from tests import brute_force as brute
 from tests.support import assert_same_rows, in_row_order
@@ -19,6 +20,12 @@ from tests.support import assert_same_rows, in_row_order
 NAMES = ["a", "b", "c"]
 
 
+def unrounded(steps: pd.DataFrame) -> pd.DataFrame:
+    """Every value of ``a`` made distinct, and one of them a far outlier."""
+    a = steps["a"] + np.random.default_rng(0).normal(0, 1e-3, len(steps))
+    return steps.assign(a=a.where(steps["row_id"] != 7, 1e12))
+
+
 def expected_nodes(rows: pd.DataFrame, depth: int, complexity: float, min_n: int) -> list[dict]:
     y = rows["y"].to_numpy()
     price, min_leaf = complexity * brute.sse(y), max(1, round(min_n / 3))
@@ -36,7 +43,7 @@ def test_weights_act_as_repeated_rows(seed, depth, min_split, min_leaf):
     rng = np.random.default_rng(seed)
     x = rng.integers(0, [2, 9, 500, 1], size=(60, 4)) / 4
     y, weights = rng.integers(0, 5, 60) / 3, rng.poisson(1, 60)
-    tree = Trees(grow(x, y, weights[None], Limits(depth, min_split, min_leaf)))
+    tree = Trees(grow(Features(x), y, weights[None], Limits(depth, min_split, min_leaf)))
     expected = brute.tree(x.repeat(weights, axis=0), y.repeat(weights), depth, min_split, min_leaf)
     assert sorted(expected) == tree.node_ids().tolist()
     for node, (feature, threshold, *statistics) in zip(tree.node_ids(), tree.nodes.tolist()):
@@ -55,13 +62,13 @@ def test_complexity_is_a_share_of_the_root_error(stored):
 
 @pytest.mark.parametrize(("region_rows", "depth"), [(5000, 6), (100, 9), (50, 2)])
 def test_the_tree_is_the_same_however_much_of_it_is_trunk(steps, stored, region_rows, depth):
-    rows = steps.assign(a=(steps["a"] * 4).round())
+    rows = unrounded(steps)
     tree = RegressionTree(tree_depth=depth, cost_complexity=1e-4, min_n=12, region_rows=region_rows)
     assert_same_rows(tree.fit(stored(rows)).nodes, expected_nodes(rows, depth, 1e-4, 12))
 
 
 def test_growth_stops_where_pruning_would_undo_it(steps, stored):
-    rows = steps.assign(a=(steps["a"] * 4).round())
+    rows = unrounded(steps)
     tree = RegressionTree(tree_depth=30, cost_complexity=0.02, min_n=12, region_rows=100)
     assert_same_rows(tree.fit(stored(rows)).nodes, expected_nodes(rows, 30, 0.02, 12))
 
@@ -69,19 +76,34 @@ def test_growth_stops_where_pruning_would_undo_it(steps, stored):
 def test_a_mass_of_identical_rows_never_reaches_a_task(stored):
     rows = pd.DataFrame({"row_id": range(900), "x": [*range(300), *[500] * 600]})
     frame = stored(rows.assign(y=(rows["x"] == 500) * 9 + rows["row_id"] % 2))
-    limits = TrunkLimits(region_rows=400, max_depth=9)
-    trunk = grow_trunk(RegressionTree().design(frame), [NO_FOLD], limits)
-    assert [row["size"] for row in trunk.regions.collect()] == [300]
-    assert [row["n"] for row in trunk.nodes.where("feature IS NULL").collect()] == [600]
-    forest = RandomForest(trees=4, bag_rows=200, max_bags=2).fit(frame)
-    assert in_row_order(forest.transform(frame))[300:] == pytest.approx(9.5)
+    design = RegressionTree().design(frame)
+    growers, extents = [Grower(NO_FOLD, Limits(9, 2, 1))], training_extents(design, [NO_FOLD])
+    trunk = grow_trunk(design, growers, extents, region_rows=400)
+    assert trunk.deal(design, trains_on).count() == 300
+    assert trunk.nodes["n"][trunk.nodes["region"] == NO_REGION].tolist() == [900, 600]
+    forest = RandomForest(trees=4, region_rows=300).fit(frame)
+    assert in_row_order(forest.transform(frame))[300:] == pytest.approx(9.5, abs=0.05)
+
+
+def test_a_step_inside_a_far_cluster_is_found_exactly(stored):
+    x = np.random.default_rng(0).random(600_000) + 1000 * (np.arange(600_000) % 5 == 0)
+    tree = RegressionTree(tree_depth=1).fit(stored(pd.DataFrame({"x": x, "y": (x > 1000.37) * 1.0})))
+    leaves = tree.nodes.where("node_id > 1").orderBy("node_id").collect()
+    assert leaves[1].n == (x > 1000.37).sum() and sum(leaf.sse for leaf in leaves) < 1e-9
+
+
+def test_a_rare_group_is_split_off_whatever_else_is_in_the_grid(stored):
+    rows = pd.DataFrame({"row_id": range(1500), "x": [1] * 8 + [0] * 1492})
+    tree, grid = RegressionTree(tree_depth=2, region_rows=200), regular_grid(min_n=[2, 40])
+    held = held_out_predictions(tree, stored(rows.assign(y=rows["x"] * 90)), Folds(3), grid)
+    assert [held.where(f"candidate = {at} AND prediction > 89").count() for at in (0, 1)] == [8, 0]
 
 
 @pytest.mark.parametrize(
     ("regressor", "grid"),
     [
         (
-            RegressionTree(),
+            RegressionTree(region_rows=300),
             regular_grid(tree_depth=[2, 7], cost_complexity=[0, 0.01], min_n=[2, 30]),
         ),
         (RandomForest(trees=6), regular_grid(mtry=[1, 2], min_n=[2, 40])),
@@ -102,10 +124,32 @@ def test_shared_growth_equals_fitting_each_candidate_alone(steps, stored, regres
         np.testing.assert_allclose(shared, in_row_order(expected), atol=1e-6)
 
 
-@pytest.mark.parametrize("bag_rows", [5000, 400, 20])
-def test_a_forest_has_all_its_trees_and_each_draws_a_full_size_bootstrap(steps, stored, bag_rows):
-    groves = RandomForest(trees=70, bag_rows=bag_rows).fit(stored(steps)).tables["groves"].collect()
-    roots = np.concatenate([np.frombuffer(g.nodes, STORED_NODE)[: g.trees] for g in groves])
-    assert len(roots) == len(set(roots["mean"])) == 70
-    assert roots["n"].mean() == pytest.approx(len(steps), rel=0.03)
-    assert roots["mean"].mean() == pytest.approx(steps["y"].mean(), rel=0.03)
+def stored_nodes(forest) -> list[np.ndarray]:
+    return [np.frombuffer(row.nodes, STORED_NODE) for row in forest.tables["branches"].collect()]
+
+
+def test_every_tree_bootstraps_all_rows_and_node_sizes_keep_their_meaning(stored):
+    rng = np.random.default_rng(0)
+    rows = pd.DataFrame({"row_id": range(50_000), "x": rng.random(50_000), "y": rng.random(50_000)})
+    full, stunted = RandomForest(trees=4).fit_each(stored(rows), regular_grid(min_n=[2, 40]))
+    nodes = np.concatenate(stored_nodes(full))
+    # Grown to the end, a tree has one leaf for each distinct row that it drew.
+    leaves = nodes[nodes["feature"] == LEAF]
+    assert len(leaves) / 4 / len(rows) == pytest.approx(0.632, abs=0.005)
+    assert leaves["n"].sum() / 4 == pytest.approx(len(rows), rel=0.01)
+    assert len(np.unique(leaves["mean"].round(12))) > 0.97 * len(rows)
+    assert len(nodes) > 5 * sum(map(len, stored_nodes(stunted)))
+
+
+def test_the_forest_is_the_same_however_much_of_it_is_trunk(steps, stored, monkeypatch):
+    frame, grid = stored(unrounded(steps)), regular_grid(min_n=[2, 30])
+
+    def predictions(region_rows: int) -> list[np.ndarray]:
+        forest = RandomForest(trees=5, mtry=2, region_rows=region_rows)
+        held = held_out_predictions(forest, frame, Folds(2), grid).orderBy("row_id", "candidate")
+        return [in_row_order(forest.fit(frame).transform(frame)), held.toPandas()["prediction"]]
+
+    whole = predictions(5000)
+    monkeypatch.setattr("spokecast.operators.forest.MAX_TRUNK_NODES", 200)
+    for expected, found in zip(whole, predictions(300)):
+        np.testing.assert_allclose(found, expected, atol=1e-9)

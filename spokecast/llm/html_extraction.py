@@ -50,7 +50,7 @@ def label_by_markup(pages: DataFrame) -> DataFrame:
 
 
 def best_region(scores: Sequence[float]) -> slice:
-    """The contiguous scores with the highest sum: the first of equals, and none if none is positive."""
+    """The first of the contiguous regions with the highest sum; empty if no score is positive."""
     best, highest, start, total = slice(0, 0), 0.0, 0, 0.0
     for at, score in enumerate(scores):
         if total <= 0:
@@ -95,7 +95,8 @@ class ContentModel:
                 yield batch.drop_columns("html").append_column("text", pa.array(texts, pa.string()))
 
         columns = f"{pages.select('page_id', 'url').schema.toDDL()}, text string"
-        return pages.select("page_id", "url", F.col("html").cast("string")).mapInArrow(read, columns)
+        rows = pages.select("page_id", "url", F.col("html").cast("string"))
+        return rows.mapInArrow(read, columns)
 
     def main_text(self, page: str) -> str:
         """The blocks of one page's best region, decoded and joined by single spaces."""

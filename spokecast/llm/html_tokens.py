@@ -13,13 +13,14 @@ MARKUP = re.compile(
 )
 ATTRIBUTE = re.compile(r"""([^\s="']++)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 NAME_PART = re.compile("[A-Z]?[a-z]+|[A-Z]+")
+MODIFIER = re.compile(r"(?<![a-z])(has|no|with|without)[-_]\S*")
 
 # Element names by how HTML treats them.
 UNRENDERED = set("iframe noscript script style textarea title".split())
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
 INLINE = set(
-    "a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark nobr q ruby s samp"
-    " small span strike strong sub sup time tt u var wbr".split()
+    "a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark nobr q ruby s"
+    " samp small span strike strong sub sup time tt u var wbr".split()
 )
 PARAGRAPHS = set("dd dt h1 h2 h3 h4 h5 h6 li p pre".split())
 GROUPINGS = set("blockquote dl figure ol table tbody thead tr ul".split())
@@ -31,9 +32,9 @@ SELF_ENDING = set("a dd dt li p td th tr".split())
 FURNITURE = set("aside button dialog footer form header menu nav select svg template".split())
 FURNITURE_WORDS = set(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments"
-    " complementary consent contentinfo cookie cookies dialog footer gdpr header masthead menu modal"
-    " nav navbar navigation newsletter notice pagination popup promo related replies reply share"
-    " sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
+    " complementary consent contentinfo cookie cookies dialog footer gdpr header masthead menu"
+    " modal nav navbar navigation newsletter notice pagination popup promo related replies reply"
+    " share sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
 
 
@@ -61,6 +62,7 @@ class _Element:
     in_article: bool = False
     headed: bool = False
     words: int = 0
+    linked_words: int = 0
     own_prose: int = 0
     nested_prose: int = 0
     zone: str = "rest"
@@ -128,12 +130,13 @@ def _read(page: str) -> tuple[list[_Element], list[tuple]]:
 
 def _opened(name: str, markup: str, parent: _Element) -> _Element:
     attributes = {key.lower(): "".join(values) for key, *values in ATTRIBUTE.findall(markup)}
-    names = " ".join(attributes.get(key, "") for key in ("class", "id", "role"))
+    names = MODIFIER.sub("", " ".join(attributes.get(key, "") for key in ("class", "id", "role")))
     signs = FURNITURE_WORDS.intersection(map(str.lower, NAME_PART.findall(names)))
     signs |= FURNITURE & {name}
     if parent.in_article:
         signs.discard("header")
-    hidden = "hidden" in attributes or "display:none" in attributes.get("style", "").replace(" ", "")
+    style = attributes.get("style", "").replace(" ", "")
+    hidden = "hidden" in attributes or "display:none" in style
     return _Element(
         name,
         parent,
@@ -148,6 +151,7 @@ def _mark_furniture(elements: list[_Element]) -> None:
     """An element that holds the heading and most of the words wraps the page, whatever its name."""
     for element in reversed(elements[1:]):
         element.parent.words += element.words
+        element.parent.linked_words += element.words if element.linked else element.linked_words
         element.parent.headed |= element.headed
     for element in elements[1:]:
         wraps_page = element.headed and 2 * element.words > elements[0].words
@@ -172,5 +176,14 @@ def _mark_core(elements: list[_Element], pieces: list[tuple]) -> None:
     (around if around.in_article else core).zone = "core"
     for element in elements[1:]:
         if element.zone == "rest":
-            inherited = element.parent.zone
+            inherited = "rest" if _stands_apart(element, core) else element.parent.zone
             element.zone = "title" if inherited == "rest" and element.name == "h1" else inherited
+
+
+def _stands_apart(element: _Element, core: _Element) -> bool:
+    """Whether, outside any ``article``, this is a list of links or a box beside the text."""
+    if element.in_article:
+        return False
+    if element.name in CONTAINERS and core.own_prose > core.nested_prose:
+        return True
+    return element.name in ("div", "ol", "ul") and 5 * element.linked_words > 4 * element.words

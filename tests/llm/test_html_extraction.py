@@ -18,18 +18,20 @@ BODY = f"<h1>Title</h1><p>{FIRST}</p><p>{SECOND}</p><p>End.</p>"
 REPLIES = f"<div><b>Reader</b><p>{NOISE}</p></div>" * 5
 
 LAYOUTS = {
-    "semantic": f"<header>{NOISE}</header><main><article>{BODY}</article><aside>{NOISE}</aside></main>",
-    "named": f"<div id=topNav>{LINKS}</div><div>{BODY}</div><div class='user-comments'>{REPLIES * 9}",
+    "semantic": f"<header>{NOISE}</header><main><article>{BODY}</article><aside>{NOISE}</aside>",
+    "named": f"<div id=topNav>{LINKS}</div><div>{BODY}</div><div class=user-comments>{REPLIES * 9}",
     "anonymous": f"<div>{LINKS}</div><div><p>{NOISE}</div><div>{BODY}</div><div>{REPLIES}</div>",
     "table": f"<table><tr><td>{LINKS}<td>{BODY}<td>{NOISE}</table><div>{NOISE}</div>",
     "wrapped": f"<form><div class='with-sidebar'><div>{BODY}</div><nav>{LINKS}</nav></div></form>",
+    "flat": f"<body>{LINKS}<div>{NOISE}</div>{BODY}<div><p>{NOISE}</div>{LINKS}</body>",
+    "flagged": f"<div class='post has-comments'>{BODY}</div><div id=comments>{REPLIES * 9}</div>",
     "interrupted": (
         f"<article><header><h1>Title</h1></header><section>{FIRST}</section><!-- <p>{NOISE} -->"
         f"<div class=ad>{NOISE}</div><section><p>{SECOND}<script>a = '</p>x'</script></section>"
         f"<aside>{LINKS * 5}</aside><form>{NOISE}</form><p hidden>{NOISE}</p>End.</article>"
     ),
     "replies as articles": f"<article>{BODY}</article>" + f"<article><p>{NOISE}</p></article>" * 3,
-    "unclosed": f"<title>{NOISE}</title><DIV><H1>Title</H1><P>{FIRST}<P><b>{SECOND}<br>End.<a href='",
+    "unclosed": f"<title>{NOISE}</title><H1>Title</H1><P>{FIRST}<P><b>{SECOND}<br>End.<a href='",
 }
 
 
@@ -64,11 +66,15 @@ def test_labels_change_the_region(spark):
 
 def test_odd_pages_and_empty_tables(spark):
     long = prose(5, 100_000)
-    expected = {None: "", "": "", "<nav>menu</nav>": "", "bare": "bare", "<div>" * 20_000 + long: long}
+    expected = {
+        None: "", "": "", "<nav>menu</nav>": "", "bare": "bare", "<div>" * 20_000 + long: long
+    }
     rows = [(None, None, page, "other") for page in expected] * 2
     pages = small_table(spark, rows, "page_id long, url string, html string, text string")
     untaught = ContentModel.fit(label_by_markup(pages))
-    assert sorted(values(untaught.extract(pages))) == sorted((None, None, expected[r[2]]) for r in rows)
+    assert sorted(values(untaught.extract(pages))) == sorted(
+        (None, None, expected[r[2]]) for r in rows
+    )
     assert untaught.extract(pages.limit(0)).count() == 0
 
 

@@ -29,8 +29,8 @@ FEATURES = {
     "sqrt(n_punctuation / word_chars)": 0.025,
     "sqrt(n_capitals / word_chars)": 0.04,
     "sqrt(n_digits / word_chars)": 0.1,
-    "sqrt(n_dup_lines / n_lines)": 0.1,
-    "sqrt(n_repeat_words / n_words)": 0.1,
+    "sqrt(n_dup_lines / n_lines)": 0.15,
+    "sqrt(n_repeat_words / n_words)": 0.15,
 }
 SIZE = len(FEATURES)
 
@@ -61,7 +61,9 @@ class QualityFilter:
         than ``min_peers`` distinct documents; then the fixed rules alone decide.
         """
         keys = [F.col(name).cast("string") for name in ("lang", "source")]
-        counted = text_statistics(docs.select("doc_id", "text", *keys), ["doc_id", "lang", "source"])
+        counted = text_statistics(
+            docs.select("doc_id", "text", *keys), ["doc_id", "lang", "source"]
+        )
         rows = materialize(self._with_features(counted), "text-statistics")
         norms = self._norms(rows.where("NOT base_failed"))
 
@@ -99,11 +101,14 @@ class QualityFilter:
                 .select("scope", "features", block.alias("block"))
                 .groupBy("scope", "block")
                 .applyInArrow(
-                    lambda block: _estimate(block, support), "scope string, n long, norm array<double>"
+                    lambda block: _estimate(block, support),
+                    "scope string, n long, norm array<double>",
                 )
             )
             pooled = (F.expr(f"sum(n * norm[{at}]) / sum(n)") for at in range(SIZE + SIZE**2))
-            norms = estimates.groupBy("scope").agg(F.array(*pooled).alias("norm"), F.sum("n").alias("n"))
+            norms = estimates.groupBy("scope").agg(
+                F.array(*pooled).alias("norm"), F.sum("n").alias("n")
+            )
             return materialize(norms.where(F.col("n") >= self.min_peers).drop("n"), "quality-norms")
 
 

@@ -52,7 +52,7 @@ def pack(
         placed = placed.join(as_build_side(moves), "sequence_id", "left").selectExpr(
             *keys, "coalesce(host, sequence_id) AS sequence_id", "offset + nvl(shift, 0) AS offset"
         )
-    return pieces.join(placed.select(*keys, "sequence_id", "offset"), keys)
+    return pieces.join(as_build_side(placed.select(*keys, "sequence_id", "offset")), keys)
 
 
 def sequences(packed: DataFrame) -> DataFrame:
@@ -65,7 +65,7 @@ def sequences(packed: DataFrame) -> DataFrame:
             "sequence_id",
             F.col("parts.doc_id").alias("doc_ids"),
             F.col("parts.length").alias("lengths"),
-            F.aggregate("parts.ids", F.lit(b""), lambda ids, more: F.concat(ids, more)).alias("ids"),
+            F.aggregate("parts.ids", F.lit(b""), lambda a, b: F.concat(a, b)).alias("ids"),
         )
     )
 

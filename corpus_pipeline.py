@@ -4,8 +4,12 @@ Every stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of P
 but the last return the rows that they keep, with the columns that they were given, whatever their
 names. In every stage, rows without a ``doc_id`` are left out, rows that share one are a single
 document, and an empty table gives an empty table.
+
+    spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py TABLES OUTPUT
 """
 
+import sys
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +19,7 @@ from spokecast.llm.language_id import LanguageModel
 from spokecast.llm.line_dedup import drop_shared_lines
 from spokecast.llm.packing import pack
 from spokecast.llm.queries import SEQUENCE_TOKENS, training_pieces
+from spokecast.session import cluster_session
 from spokecast.sources.storage import is_complete, scratch_folder
 from spokecast.sources.tables import read_table, write_table
 
@@ -72,3 +77,8 @@ def run(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFram
             write_table(stage(spark, docs, sf_dir), f"{folder}/{name}")
         docs = spark.read.parquet(f"{folder}/{name}")
     return docs
+
+
+if __name__ == "__main__":
+    tables, output = sys.argv[1:]
+    run(cluster_session(), tables, output)

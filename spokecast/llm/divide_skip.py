@@ -59,7 +59,7 @@ def merge_skip(
 def divide_skip(
     lists: Sequence[InvertedList], need: int, wanted: list[int]
 ) -> Iterator[tuple[int, int]]:
-    """What ``merge_skip`` gives, but the first lists, which must be the longest, are only probed."""
+    """What ``merge_skip`` gives, but the longest lists, which must come first, are only probed."""
     if not lists:
         return
     allowance = min(need - 1, need / (PROBE_COST * math.log2(len(lists[0].sets)) + 1))
@@ -84,7 +84,9 @@ def similar_sets(
     sizes, parities = np.diff(bounds), _parities(shingles, bounds)
     share = threshold / (1 + threshold)
     for query, lists in enumerate(_inverted_lists(shingles, bounds)):
-        others = np.arange(query) if groups is None else np.flatnonzero(groups[:query] != groups[query])
+        others = np.arange(query)
+        if groups is not None:
+            others = others[groups[:query] != groups[query]]
         total = sizes[others] + sizes[query]
         need = -(-total * share.numerator // share.denominator)
         apart = np.bitwise_count(parities[others] ^ parities[query]).sum(axis=1, dtype=np.int64)
@@ -116,7 +118,9 @@ def _inverted_lists(shingles: np.ndarray, bounds: np.ndarray) -> list[list[Inver
     contents = np.add.reduceat(mix(mix(owners.astype(np.uint64) + 1)), starts)
     shared = np.flatnonzero(lengths > 1)
     _, first, weights = np.unique(contents[shared], return_index=True, return_counts=True)
-    distinct = zip(lengths[shared[first]].tolist(), starts[shared[first]].tolist(), weights.tolist())
+    distinct = zip(
+        lengths[shared[first]].tolist(), starts[shared[first]].tolist(), weights.tolist()
+    )
 
     by_set: list[list[InvertedList]] = [[] for _ in bounds[1:]]
     for length, start, weight in sorted(distinct, reverse=True):

@@ -114,9 +114,13 @@ class JaccardJoin:
         with working_tables(docs.sparkSession, "jaccard-screen") as briefly:
             sketches = briefly(self._shingled(docs, PROOF_MARGIN * (1 - self.threshold)))
             filled = sketches.where("n_shingles > 0")
-            copies = filled.groupBy("digest").agg(F.min("doc_id").alias("first"), F.count("*").alias("n"))
+            copies = filled.groupBy("digest").agg(
+                F.min("doc_id").alias("first"), F.count("*").alias("n")
+            )
             classes = lookup(sketches, briefly(copies.where("n > 1").drop("n")), ["digest"])
-            classes = store(classes.selectExpr("doc_id", "n_shingles", "nvl(first, doc_id) class_id"))
+            classes = store(
+                classes.selectExpr("doc_id", "n_shingles", "nvl(first, doc_id) class_id")
+            )
             unique = (
                 filled.select("doc_id", F.explode("shingles").alias("shingle"))
                 .groupBy("shingle")
@@ -139,7 +143,9 @@ class JaccardJoin:
         ``rarity`` is the share of a document's shingles that are rarer than those of the block.
         """
         postings = sets.select("doc_id", "n_shingles", F.explode("shingles").alias("shingle"))
-        heads = postings.groupBy("shingle").agg(F.count("*").alias("n"), F.min("doc_id").alias("block"))
+        heads = postings.groupBy("shingle").agg(
+            F.count("*").alias("n"), F.min("doc_id").alias("block")
+        )
         commonest_first = Window.partitionBy("doc_id").orderBy(F.desc("n"), F.desc("block"))
         members = store(
             postings.join(store(heads.where("n > 1")), "shingle")
@@ -164,7 +170,8 @@ class JaccardJoin:
     def _tiles_of_part_pairs(self, members: DataFrame, store: Store) -> DataFrame:
         """Tiles in which any two members of a block meet, unless both are ``settled``."""
         layout = members.groupBy("block").agg(
-            self._parts(~F.col("settled")).alias("open"), self._parts(F.col("settled")).alias("shut")
+            self._parts(~F.col("settled")).alias("open"),
+            self._parts(F.col("settled")).alias("shut"),
         )
         own = "if(settled, open + pmod(xxhash64(doc_id), shut), pmod(xxhash64(doc_id), open))"
         return (
@@ -252,4 +259,6 @@ def _all_links(tile: pa.Table, threshold: Fraction) -> pa.Table:
     tile = tile.sort_by("doc_id")
     ids, sizes = tile["doc_id"].to_numpy(), tile["n_shingles"].to_numpy()
     a, b, overlap = np.fromiter(similar_sets(*_flat_sets(tile), threshold), (np.int64, 3)).T
-    return pa.table({"a": ids[a], "b": ids[b], "jaccard": overlap / (sizes[a] + sizes[b] - overlap)})
+    return pa.table(
+        {"a": ids[a], "b": ids[b], "jaccard": overlap / (sizes[a] + sizes[b] - overlap)}
+    )

@@ -22,7 +22,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokecast.llm.batches import BATCH_BYTES, bounded, bounds_of, count_within, flat_bytes, translate
+from spokecast.llm.batches import (
+    BATCH_BYTES,
+    bounded,
+    bounds_of,
+    count_within,
+    flat_bytes,
+    translate,
+)
 from spokecast.llm.corpus import one_row_per_id, without
 from spokecast.operators.skew import lookup
 from spokecast.sources.tables import materialize
@@ -162,7 +169,8 @@ def _fit_language(rows: pa.Table, sample_bytes: int) -> pa.Table:
         starts = range(0, len(text), LANE_BYTES)
         return sorted((text[at : at + LANE_BYTES] for at in starts), key=zlib.crc32)
 
-    turns = itertools.zip_longest(*map(shuffled_passages, _normalised(rows.sort_by("draw")["text"])))
+    texts = _normalised(rows.sort_by("draw")["text"])
+    turns = itertools.zip_longest(*map(shuffled_passages, texts))
     passages = dict.fromkeys(filter(None, itertools.chain.from_iterable(turns)))
     sample = b"".join(passages)[:sample_bytes]
     edges = suffix_automaton(sample).tobytes()

@@ -108,9 +108,9 @@ class LineIndex:
                 .applyInArrow(_probe, "doc_id long, key binary, lines array<int>")
             )
             shared = self.counts(store(suspects.select("key").distinct())).where("n_docs > 1")
-            lost = lookup(suspects, store(shared.drop("n_docs")), ["key"], "inner")
+            lost = lookup(suspects, store(shared.drop("n_docs")), ["key"]).where("doc_id != owner")
             dropped = F.sort_array(F.flatten(F.collect_list("lines"))).alias("dropped")
-            return materialize(lost.where("doc_id != owner").groupBy("doc_id").agg(dropped), "lines")
+            return materialize(lost.groupBy("doc_id").agg(dropped), "lines")
 
     def deduplicate(self, docs: DataFrame) -> DataFrame:
         """``(doc_id, text, n_lines, removed)`` for indexed documents; see ``restore``.
@@ -203,7 +203,7 @@ def deduplicate_lines(docs: DataFrame, min_chars: int = MIN_KEY_CHARS) -> DataFr
 
 
 def drop_shared_lines(docs: DataFrame, min_chars: int = MIN_KEY_CHARS) -> DataFrame:
-    """The documents with all their columns, and with ``text`` as ``deduplicate_lines`` leaves it."""
+    """The documents with all their columns, and ``text`` as ``deduplicate_lines`` leaves it."""
     docs = one_row_per_id(docs)
     with working_folder(docs.sparkSession, "line-index") as folder:
         lost = as_build_side(LineIndex.build(docs, folder, min_chars).dropped_lines(docs))

@@ -49,7 +49,7 @@ def tightest_subset(points: np.ndarray, size: int, floor: np.ndarray) -> np.ndar
 def robust_moments(
     points: np.ndarray, support: float, floor: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The reweighted centre and scatter, given the share of points that is trusted to be regular."""
+    """The reweighted centre and scatter, given the share of points trusted to be regular."""
     freedom = points.shape[1]
     subset = tightest_subset(points, int(np.ceil(support * len(points))), floor)
     centre, scatter = _moments(points[subset])

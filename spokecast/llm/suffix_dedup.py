@@ -61,7 +61,7 @@ class SuffixDedup:
             return materialize(merged_spans(within.union(self._across(shards))), "repeats")
 
     def deduplicate(self, docs: DataFrame) -> DataFrame:
-        """``(doc_id, n_bytes, spans, kept)``. ``kept`` is binary, as a cut may split a character."""
+        """``(doc_id, n_bytes, spans, kept)``. ``kept`` is binary: a cut may split a character."""
         docs = texts_by_id(docs)
         marked = docs.join(as_build_side(self.repeated_spans(docs)), "doc_id", "left")
         data, spans = F.coalesce("text", F.lit("")).cast("binary"), F.col("spans")
@@ -81,7 +81,9 @@ class SuffixDedup:
 
             wanted = F.collect_list(F.struct("shard", "start", "size")).alias("wanted")
             wanted = as_build_side(briefly(passages.groupBy("doc_id").agg(wanted)))
-            texts = docs.join(wanted, "doc_id").select("doc_id", F.inline(_cut_out("text", "wanted")))
+            texts = docs.join(wanted, "doc_id").select(
+                "doc_id", F.inline(_cut_out("text", "wanted"))
+            )
             both, length = texts.groupBy("shard").cogroup(crossing.groupBy("shard")), self.min_bytes
             return store(
                 both.applyInArrow(lambda rows, more: _sort_shard(rows, more, length), SHARD_COLUMNS)
@@ -97,11 +99,12 @@ class SuffixDedup:
             totals = runs.groupBy("anchor").agg(F.sum("uses").alias("uses"))
             repeated = briefly(totals.where("uses > 1").select("anchor"))
 
-            in_order, stop = Window.partitionBy("doc_id").orderBy("start"), F.expr("start + windows")
-            follows = (F.lag(stop).over(in_order) == F.col("start")) & (F.col("start") % longest > 0)
+            in_order, start = Window.partitionBy("doc_id").orderBy("start"), F.col("start")
+            follows = F.lag(start + F.col("windows")).over(in_order) == start
+            follows &= start % longest > 0
             return store(
                 runs.join(repeated, "anchor", "left_semi")
-                .withColumn("opening", F.when(follows, None).otherwise(F.col("start")))
+                .withColumn("opening", F.when(follows, None).otherwise(start))
                 .withColumn("first", F.max("opening").over(in_order))
                 .groupBy("doc_id", F.col("first").alias("start"))
                 .agg(

@@ -29,15 +29,17 @@ CHARACTER_CLASSES = {
     "n_capitals": byte_class(string.ascii_uppercase.encode()),
     "n_digits": byte_class(string.digits.encode()),
 }
-STATISTICS = ["n_words", "word_chars", "n_repeat_words", "n_lines", "n_dup_lines", *CHARACTER_CLASSES]
+STATISTICS = [
+    "n_words", "word_chars", "n_repeat_words", "n_lines", "n_dup_lines", *CHARACTER_CLASSES
+]
 
 
 def text_statistics(docs: DataFrame, carried: Sequence[str]) -> DataFrame:
     """The ``carried`` columns of every row, and the ``STATISTICS`` of its whole ``text``.
 
     Words are separated by ASCII white space, and ``word_chars`` counts their code points.
-    ``n_repeat_words`` lie in a 3-word window that occurs twice or more. ``n_lines`` counts the lines
-    that have a word, and ``n_dup_lines`` those equal to an earlier one. A null text has all zeros.
+    ``n_repeat_words`` lie in a 3-word window that occurs twice or more. ``n_lines`` counts the
+    lines with a word, and ``n_dup_lines`` those equal to an earlier one. A null text has all zeros.
     """
     columns = [docs.select(*carried).schema.toDDL(), *(f"{name} long" for name in STATISTICS)]
     return docs.select(*carried, F.col("text").cast("string")).mapInArrow(_count, ",".join(columns))
@@ -47,7 +49,9 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in bounded(batches):
         texts = batch["text"].fill_null("")
         data, bounds = flat_bytes(texts)
-        characters = [count_within(is_in(data, kind), bounds) for kind in CHARACTER_CLASSES.values()]
+        characters = [
+            count_within(is_in(data, kind), bounds) for kind in CHARACTER_CLASSES.values()
+        ]
         carried = batch.drop_columns("text")
         yield pa.record_batch(
             [*carried.columns, *_word_counts(texts), *_line_counts(texts), *characters],

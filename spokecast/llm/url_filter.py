@@ -68,7 +68,9 @@ class RuleMiner:
             needed = max(self.min_count, self.min_support * total)
 
             uses = urls.select("url", "unwanted", F.explode_outer("tokens").alias("token"))
-            counts = uses.groupBy("token").agg(F.count("*").alias("n"), F.count_if("unwanted").alias("bad"))
+            counts = uses.groupBy("token").agg(
+                F.count("*").alias("n"), F.count_if("unwanted").alias("bad")
+            )
             frequent = store(counts.where(F.col("bad") >= needed))
             ranked = F.when(F.col("n") > 0, F.struct(F.col("bad") / F.col("n"), "token"))
             strongest = F.slice(F.sort_array(F.collect_list(ranked), False), 1, self.tokens_per_url)
@@ -78,8 +80,12 @@ class RuleMiner:
 
             growth = FPGrowth(minSupport=min(needed / total, 1), minConfidence=self.min_confidence)
             found = growth.fit(baskets).associationRules.where(F.col("consequent")[0] == UNWANTED)
-            found = found.select(F.sort_array("antecedent").alias("tokens"), "confidence", "support")
-            listed = lookup(store(found).withColumn("token", F.explode("tokens")), frequent, ["token"])
+            found = found.select(
+                F.sort_array("antecedent").alias("tokens"), "confidence", "support"
+            )
+            listed = lookup(
+                store(found).withColumn("token", F.explode("tokens")), frequent, ["token"]
+            )
             rarest = F.min_by("token", F.struct("n", "token")).alias("token")
             rules = store(listed.groupBy(*found.columns).agg(rarest))
 

@@ -19,7 +19,9 @@ SYLLABLES = {
 # Names that the operators use for columns of their own.
 CLASHING = "count row key spans start shard block dropped score offset component_id".split()
 
-ODD_TEXTS = [None, "", " \t\r\n\v\f", "\n\n", "x", "12 34", "İSTANBUL ẞ Ǆ 😀 é\u00a0b\x00c", "a\r\nA"]
+ODD_TEXTS = [
+    None, "", " \t\r\n\v\f", "\n\n", "x", "12 34", "İSTANBUL ẞ Ǆ 😀 é\u00a0b\x00c", "a\r\nA"
+]
 
 
 def prose(seed: int, words: int, lang: str = "en") -> str:

@@ -28,7 +28,9 @@ def slow_matches(words, terms, slop):
 @pytest.mark.parametrize("slop", [0, 2])
 def test_phrase_and_proximity_search_equal_brute_force(spark, corpus, tmp_path, slop):
     rng = random.Random(slop)
-    texts = [" ".join(rng.choices("abcdé", [9, 5, 3, 1, 1], k=rng.randrange(60))) for _ in range(40)]
+    texts = [
+        " ".join(rng.choices("abcdé", [9, 5, 3, 1, 1], k=rng.randrange(60))) for _ in range(40)
+    ]
     texts = dict(enumerate([*ODD_TEXTS, *texts]))
     phrases = [(f"q{at}", rng.choices("aabbcdéz", k=at % 6)) for at in range(60)]
     PositionalIndex.build(corpus(texts), str(tmp_path / "index"), segment_bytes=300)
@@ -58,7 +60,9 @@ def test_quotations_are_found_word_for_word(spark, corpus):
         "a nameless item; rare pair",
         "la " * 5000 + prose(3, 60_000) + " rare, pair",
     ]
-    found = by_id(contamination(corpus(dict(enumerate(texts))), small_table(spark, items, ITEM_COLUMNS)))
+    found = by_id(
+        contamination(corpus(dict(enumerate(texts))), small_table(spark, items, ITEM_COLUMNS))
+    )
 
     assert set(found) == set(range(len(texts)))
     for doc, text in enumerate(texts):

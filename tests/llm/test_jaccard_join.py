@@ -26,7 +26,9 @@ def shingles(text, width):
 def slow_links(sets, threshold):
     pairs = ((a, b) for a, b in itertools.combinations(sorted(sets), 2) if sets[a] and sets[b])
     alike = {(a, b): Fraction(len(sets[a] & sets[b]), len(sets[a] | sets[b])) for a, b in pairs}
-    return {pair: float(share) for pair, share in alike.items() if share >= Fraction(str(threshold))}
+    return {
+        pair: float(share) for pair, share in alike.items() if share >= Fraction(str(threshold))
+    }
 
 
 def slow_components(ids, links):
@@ -40,7 +42,9 @@ def slow_components(ids, links):
 @pytest.fixture(scope="module")
 def texts():
     """Copies, a mass of near copies, a chain, a shared template and pairs right at a threshold."""
-    chain = itertools.accumulate(range(12), lambda text, at: edited(text, at, 1), initial=prose(1, 80))
+    chain = itertools.accumulate(
+        range(12), lambda text, at: edited(text, at, 1), initial=prose(1, 80)
+    )
     numbered = [f"n{at}" for at in range(23)]
     made = [
         *ODD_TEXTS * 2,
@@ -77,7 +81,9 @@ def test_components_equal_brute_force(corpus, texts, join):
 def test_every_link_between_classes_is_found(corpus, texts):
     links, classes = JaccardJoin(4, 0.85, tile_weight=3_000).links(corpus(texts))
     sets = {doc: shingles(text, 4) for doc, text in texts.items()}
-    firsts = {doc: min(d for d in sets if d == doc or sets[d] == sets[doc] != set()) for doc in sets}
+    firsts = {
+        doc: min(d for d in sets if d == doc or sets[d] == sets[doc] != set()) for doc in sets
+    }
     assert {doc: row["class_id"] for doc, row in by_id(classes).items()} == firsts
     expected = slow_links({doc: sets[doc] for doc in firsts.values()}, 0.85)
     assert sorted(values(links)) == sorted((*pair, share) for pair, share in expected.items())
@@ -88,9 +94,13 @@ def test_components_of_long_chains_and_stars(spark):
     path = random.Random(1).sample(range(60), 60)
     links = [*itertools.pairwise(path), *((500, leaf) for leaf in range(100, 200)), (900, 900)]
     with working_tables(spark, "test") as store:
-        found = dict(values(connected_components(small_table(spark, links, "a long, b long"), store)))
+        found = dict(
+            values(connected_components(small_table(spark, links, "a long, b long"), store))
+        )
     assert found == dict.fromkeys(range(1, 60), 0) | dict.fromkeys([*range(101, 200), 500], 100)
 
 
 def test_report_equals_its_sql(spark, plain, in_sql):
-    assert_same_rows(near_duplicate_components(spark, plain.path), in_sql(near_duplicate_components))
+    assert_same_rows(
+        near_duplicate_components(spark, plain.path), in_sql(near_duplicate_components)
+    )

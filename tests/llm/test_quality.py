@@ -33,7 +33,9 @@ def test_the_estimate_ignores_a_third_of_outliers():
 
 
 def test_statistics_equal_brute_force_and_a_tiny_corpus_has_no_outliers(corpus):
-    texts = [*ODD_TEXTS, "a b c", "a b c a b c A b", "x x x x", "l\n \nl\n \nl \n#<>", prose(1, 40_000)]
+    texts = [
+        *ODD_TEXTS, "a b c", "a b c a b c A b", "x x x x", "l\n \nl\n \nl \n#<>", prose(1, 40_000)
+    ]
     texts += [f"{prose(2, 15)} {prose(3, 30)} {prose(2, 15)}", prose(4, 49), prose(4, 50)]
     docs = corpus(dict(enumerate(texts)))
     rows = QualityFilter().judge(docs).collect()
@@ -48,7 +50,9 @@ def test_outliers_are_judged_among_their_own_source(corpus):
     def table(seed):
         return prose(seed, 100).replace(" ", " | ")
 
-    texts = {doc: prose(doc, 100) for doc in range(400)} | {doc: table(doc) for doc in range(400, 550)}
+    texts = {doc: prose(doc, 100) for doc in range(400)} | {
+        doc: table(doc) for doc in range(400, 550)
+    }
     sources = dict.fromkeys(range(400), "news") | dict.fromkeys(range(400, 550), "tables")
     junk = {1000: table(0), 1001: prose(1, 100).upper(), 1002: prose(2, 100).replace(" ", "!! ")}
     junk |= dict.fromkeys(range(2000, 2500), prose(3, 100).replace(" ", "### "))

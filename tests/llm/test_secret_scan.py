@@ -67,8 +67,12 @@ def test_fixed_patterns_equal_brute_force(corpus):
 
 def test_bare_keys_are_found_and_long_words_are_not(corpus):
     rng = random.Random(1)
-    keys = [random_token(rng, name, 40) for name in ("base62", "base64", "base32", "upper_hex") * 50]
-    words = [prose(at, 6).replace(".", "").replace(" ", glue) for at in range(200) for glue in ("", "_")]
+    keys = [
+        random_token(rng, name, 40) for name in ("base62", "base64", "base32", "upper_hex") * 50
+    ]
+    words = [
+        prose(at, 6).replace(".", "").replace(" ", glue) for at in range(200) for glue in ("", "_")
+    ]
     words += ["AbstractSingletonProxyFactoryBean", "/usr/local/share/documents", "-" * 40, "1" * 22]
     docs = corpus({doc: f"né {token} end" for doc, token in enumerate(keys + words)}, untidy=False)
     scanned = docs.select("doc_id", "text").join(SecretScanner().scan(docs), "doc_id")

@@ -19,7 +19,9 @@ def policy(spark):
 @pytest.fixture(scope="module")
 def mined(spark):
     """Rules from made-up labels: casinos are unwanted, and so are pills, but only free ones."""
-    parts = itertools.product(["casino", "free", "news", "shop"], ["pills", "maps", "tea"], range(30))
+    parts = itertools.product(
+        ["casino", "free", "news", "shop"], ["pills", "maps", "tea"], range(30)
+    )
     rows = [
         (f"http://{host}.test/{path}/{n}", host == "casino" or (host, path) == ("free", "pills"))
         for host, path, n in parts
@@ -42,7 +44,9 @@ def test_listed_rules_decide_first_and_mined_rules_judge_the_rest(spark, policy,
         "http://badexample.net/en/": ("badexample.net", "/en/", "net/", "block"),
         "http://example.net?a/b": ("example.net", "", None, "allow"),
         "http://planet/": ("planet", "/", None, "allow"),
-        "x://É.example.com/de/://net/": ("É.example.com", "/de/://net/", "example.com/de/", "block"),
+        "x://É.example.com/de/://net/": (
+            "É.example.com", "/de/://net/", "example.com/de/", "block"
+        ),
         "http://casino.org/fr/": ("casino.org", "/fr/", "org/fr/", "allow"),
         "http://new-Casino.org/es/": ("new-casino.org", "/es/", None, "block"),
         "http://free.io/a/pills": ("free.io", "/a/pills", None, "block"),
@@ -53,7 +57,9 @@ def test_listed_rules_decide_first_and_mined_rules_judge_the_rest(spark, policy,
         None: ("", "", None, "allow"),
     }
     rows = [(page, url, "other") for url in cases for page in (1, 1, None)]
-    judged = judge_urls(small_table(spark, rows, "page_id long, url string, host string"), policy, mined)
+    judged = judge_urls(
+        small_table(spark, rows, "page_id long, url string, host string"), policy, mined
+    )
     found = values(judged.select("url", "host", "path", "rule", "verdict"))
     assert len(found) == len(rows) and all(cases[row[0]] == row[1:] for row in found)
     assert not any(word in plan_of(judged) for word in ("Python", "InArrow", "NestedLoop"))
@@ -61,7 +67,8 @@ def test_listed_rules_decide_first_and_mined_rules_judge_the_rest(spark, policy,
 
 def test_long_shared_paths_do_not_explode(spark):
     path = "/".join(f"word{at}" for at in range(60))
-    rows = [(f"http://{host}.test/{path if host == 'a' else ''}/{n}", host == "a") for host in "ab" for n in range(20)]
+    rows = [(f"http://a.test/{path}/{n}", True) for n in range(20)]
+    rows += [(f"http://b.test/{n}", False) for n in range(20)]
     assert 0 < RuleMiner().mine(small_table(spark, rows, LABEL_COLUMNS)).count() <= 10
 
 

@@ -1,13 +1,14 @@
 """Upserts into plain Parquet, safe against a stop at any moment."""
 
+import bisect
 from collections.abc import Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from spokecast.sources.storage import children
+from spokecast.sources.storage import children, exists, read_note, write_note
 from spokecast.sources.tables import small_table
 
 
@@ -23,8 +24,9 @@ class KeyedTable:
 
     ``bucket`` is a coarse integer function of the keys, such as the month. An upsert reads only
     the buckets that its rows touch and writes their new content to a new folder,
-    ``<path>/<sequence>-<batch>/bucket=<b>``. That folder counts once its write is complete, and
-    nothing is changed in place, so readers never see half an upsert.
+    ``<path>/<sequence>-<batch>/bucket=<b>``. It counts once the next numbered manifest names it
+    among the current folders. Nothing is changed in place, so readers never see half an upsert,
+    and neither reading nor upserting lists the versions that came before.
     """
 
     spark: SparkSession
@@ -33,62 +35,82 @@ class KeyedTable:
     keys: Sequence[str]
     recency: Sequence[str]
     bucket: Column | None = None
-    _complete: dict[str, list[str]] = field(default_factory=dict, init=False, repr=False)
 
     def read(self) -> DataFrame:
         """The current rows."""
-        return self._read(list(self._current(self._versions()).values()))
+        return self._read(self._manifest()["buckets"])
 
     def batches(self) -> set[str]:
         """The names of the batches merged so far."""
-        return {self._batch_of(version) for version in self._versions()}
+        markers = children(self.spark, f"{self.path}/batches")
+        earlier = {name.removesuffix(".json") for name in markers if name.endswith(".json")}
+        return earlier | {self._manifest()["batch"]} - {None}
 
     def upsert(self, rows: DataFrame, batch: str, buckets: Sequence[int] | None = None) -> None:
         """Merge rows with non-null keys, unless a batch of this name was merged before.
 
         A caller that knows all the ``buckets`` of the rows saves the pass that finds them.
         """
-        versions = self._versions()
-        if batch in map(self._batch_of, versions):
+        last = self._manifest()
+        if batch == last["batch"] or exists(self.spark, self._marker(batch)):
             return
-        current = self._current(versions)
+        if last["batch"] and not exists(self.spark, self._marker(last["batch"])):
+            write_note(self.spark, self._marker(last["batch"]), last["sequence"])
+        current = last["buckets"]
         if self.bucket is not None and current:
             if buckets is None:
                 buckets = [row[0] for row in rows.select(self.bucket).distinct().collect()]
             touched = {f"bucket={bucket}" for bucket in buckets}
             current = {bucket: folder for bucket, folder in current.items() if bucket in touched}
-        both = self._read(list(current.values())).unionByName(rows.select(self.schema.names))
+        both = self._read(current).unionByName(rows.select(self.schema.names))
         merged = latest_per_key(both, self.keys, self.recency)
-        sequence = 1 + max((int(n.partition("-")[0]) for n in self._attempts()), default=0)
-        merged.withColumn("bucket", F.lit(0) if self.bucket is None else self.bucket).write.parquet(
-            f"{self.path}/{sequence:010d}-{batch}", partitionBy="bucket"
-        )
+        merged = merged.withColumn("bucket", F.lit(0) if self.bucket is None else self.bucket)
+
+        sequence = last["sequence"] + 1
+        version = f"{sequence:010d}-{batch}"
+        while exists(self.spark, f"{self.path}/{version}"):
+            version += "-again"
+        merged.write.parquet(f"{self.path}/{version}", partitionBy="bucket")
+        buckets = last["buckets"] | dict.fromkeys(self._buckets_of(version), version)
+        manifest = {"sequence": sequence, "batch": batch, "buckets": buckets}
+        write_note(self.spark, self._manifest_path(sequence), manifest)
 
     def superseded(self) -> list[str]:
         """Bucket folders that later upserts have replaced, for a retention job to clear."""
-        versions = self._versions()
-        folders = {f"{self.path}/{v}/{b}" for v, buckets in versions.items() for b in buckets}
-        return sorted(folders - set(self._current(versions).values()))
-
-    @staticmethod
-    def _batch_of(version: str) -> str:
-        return version.partition("-")[2]
-
-    def _attempts(self) -> list[str]:
-        return [name for name in children(self.spark, self.path) if name[0].isdigit()]
-
-    def _versions(self) -> dict[str, list[str]]:
-        """The buckets that each complete upsert wrote, oldest first."""
-        for version in set(self._attempts()) - set(self._complete):
-            names = children(self.spark, f"{self.path}/{version}")
-            if "_SUCCESS" in names:
-                self._complete[version] = [name for name in names if name.startswith("bucket=")]
-        return dict(sorted(self._complete.items()))
-
-    def _current(self, versions: dict[str, list[str]]) -> dict[str, str]:
-        return {b: f"{self.path}/{v}/{b}" for v, buckets in versions.items() for b in buckets}
-
-    def _read(self, folders: list[str]) -> DataFrame:
-        if not folders:
+        last = self._manifest()
+        paths = map(self._manifest_path, range(1, last["sequence"]))
+        earlier = (self._folders(read_note(self.spark, path)["buckets"]) for path in paths)
+        replaced = set().union(*earlier) - set(self._folders(last["buckets"]))
+        return sorted(folder for folder in replaced if exists(self.spark, folder))
+
+    def _marker(self, batch: str) -> str:
+        return f"{self.path}/batches/{batch}.json"
+
+    def _manifest_path(self, sequence: int) -> str:
+        return f"{self.path}/manifests/{sequence:010d}.json"
+
+    def _manifest(self) -> dict:
+        """The last upsert and the version of every bucket, found by bisecting on the sequence."""
+
+        def is_free(sequence: int) -> bool:
+            return not exists(self.spark, self._manifest_path(sequence))
+
+        beyond = 1
+        while not is_free(beyond):
+            beyond *= 2
+        if beyond == 1:
+            return {"sequence": 0, "batch": None, "buckets": {}}
+        last = bisect.bisect_left(range(beyond), True, beyond // 2, key=is_free) - 1
+        return read_note(self.spark, self._manifest_path(last))
+
+    def _buckets_of(self, version: str) -> list[str]:
+        names = children(self.spark, f"{self.path}/{version}")
+        return [name for name in names if name.startswith("bucket=")]
+
+    def _folders(self, versions: dict[str, str]) -> list[str]:
+        return [f"{self.path}/{version}/{bucket}" for bucket, version in versions.items()]
+
+    def _read(self, versions: dict[str, str]) -> DataFrame:
+        if not versions:
             return small_table(self.spark, [], self.schema.toDDL())
-        return self.spark.read.schema(self.schema).parquet(*folders)
+        return self.spark.read.schema(self.schema).parquet(*self._folders(versions))

@@ -2,9 +2,11 @@
 
 import contextlib
 import functools
+import json
 import tempfile
 import uuid
 from collections.abc import Iterator
+from typing import Any
 
 from pyspark.sql import SparkSession
 
@@ -50,6 +52,22 @@ def publish(spark: SparkSession, draft: str, target: str) -> None:
         raise OSError(f"could not publish {draft} as {target}")
 
 
+def write_note(spark: SparkSession, path: str, content: Any) -> None:
+    """Store a small JSON value under a free name. Readers see all of it or nothing."""
+    draft = f"{path}-draft-{uuid.uuid4().hex}"
+    files, location = _locate(spark, draft)
+    with contextlib.closing(files.create(location)) as stream:
+        stream.write(json.dumps(content).encode())
+    publish(spark, draft, path)
+
+
+def read_note(spark: SparkSession, path: str) -> Any:
+    """The value that ``write_note`` stored."""
+    files, location = _locate(spark, path)
+    with contextlib.closing(files.open(location)) as stream:
+        return json.loads(stream.readAllBytes())
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, named by ``spark.checkpoint.dir``."""
     context = spark.sparkContext

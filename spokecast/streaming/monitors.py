@@ -9,12 +9,14 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from spokecast.functions.statistics import mae, rmse, sample_sd
-from spokecast.operators.prediction_log import scored_entries
+from spokecast.operators.prediction_log import usable_entries
 from spokecast.operators.profile import long_form
-from spokecast.operators.regressor import design_rows
+from spokecast.operators.regressor import NoTrainingRows, design_rows
 from spokecast.plans import rentals
+from spokecast.sources import storage
 from spokecast.sources.keyed_table import KeyedTable
-from spokecast.streaming.job import StreamingJob, upsert_into
+from spokecast.sources.ranged_table import RangedTable
+from spokecast.streaming.job import StreamingJob, each_batch, upsert_into
 from spokecast.streaming.scoring import ScoringJob, frozen_log_model
 
 ERROR_COLUMNS = "n long, rmse double, mae double"
@@ -43,12 +45,20 @@ class ErrorMonitor(ScoringJob):
 
     @classmethod
     def from_history(cls, observed: DataFrame, output_dir: str) -> Self:
-        """Monitor the log-linear model of the earliest year that has training rows."""
-        training = rentals.with_features(rentals.with_outcome(observed))
-        usable = design_rows(training, rentals.FEATURES, "y", "datetime")
-        year = usable.agg(F.year(F.min("datetime"))).first()[0]
+        """Monitor the log-linear model of the earliest year that has training rows.
+
+        The year is frozen with the model, so a restart on a changed history keeps both.
+        """
+        spark, note = observed.sparkSession, f"{output_dir}/fitted_year.json"
+        if not storage.exists(spark, note):
+            training = rentals.with_features(rentals.with_outcome(observed))
+            usable = design_rows(training, rentals.FEATURES, "y", "datetime")
+            if (earliest := usable.agg(F.year(F.min("datetime"))).first()[0]) is None:
+                raise NoTrainingRows
+            storage.write_note(spark, note, earliest)
+        year = storage.read_note(spark, note)
         model = frozen_log_model(observed.where(F.year("datetime") == year), output_dir)
-        return cls(observed.sparkSession, output_dir, model, year)
+        return cls(spark, output_dir, model, year)
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         later = rentals.with_outcome(stream.where(F.year("datetime") > self.last_fitted_year))
@@ -90,26 +100,40 @@ class ColumnProfile(StreamingJob):
 
 
 class CandidateLeaderboard(StreamingJob):
-    """Each candidate's pooled error over a running search's log, in the table ``leaderboard``.
+    """Each candidate's pooled error over a running search's log, from the table ``error_sums``.
 
-    ``outcomes`` holds the ``row_id`` and ``y`` that were predicted. Every entry's key stays in the
-    state store to recognise its copies, so use the RocksDB store for a long search.
+    ``outcomes`` holds the ``row_id`` and ``y`` that were predicted; a batch reads only the ranges
+    of it that its entries touch. Every entry's key stays in the state store to recognise its
+    copies, so use the RocksDB store for a long search.
     """
 
-    def __init__(self, spark: SparkSession, output_dir: str, outcomes: DataFrame):
+    def __init__(self, spark: SparkSession, output_dir: str, outcomes: RangedTable):
         super().__init__(spark, output_dir)
         self.outcomes = outcomes
-        schema = StructType.fromDDL(f"candidate_id long, {ERROR_COLUMNS}")
-        self.table = KeyedTable(spark, f"{output_dir}/leaderboard", schema, ["candidate_id"], ["n"])
+        schema = StructType.fromDDL("candidate_id long, n long, squared double, absolute double")
+        self.table = KeyedTable(spark, f"{output_dir}/error_sums", schema, ["candidate_id"], ["n"])
 
     @classmethod
     def from_history(cls, observed: DataFrame, output_dir: str) -> Self:
+        """Score against the outcomes as they were when the job first started."""
         outcomes = rentals.with_outcome(observed).select("row_id", "y")
-        return cls(observed.sparkSession, output_dir, outcomes)
+        stored = RangedTable.stored_once(outcomes, "row_id", f"{output_dir}/outcomes")
+        return cls(observed.sparkSession, output_dir, stored)
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        pairs = scored_entries(stream, self.outcomes)
-        return upsert_into(self.table, pairs.groupBy("candidate_id").agg(*_errors()))
+        return each_batch(usable_entries(stream), self._add)
 
     def result(self) -> DataFrame:
-        return self.table.read()
+        errors = "sqrt(squared / n) AS rmse", "absolute / n AS mae"
+        return self.table.read().selectExpr("candidate_id", "n", *errors)
+
+    def _add(self, entries: DataFrame, batch_id: int) -> None:
+        errors = entries.join(self.outcomes.near(entries), "row_id").selectExpr(
+            "candidate_id",
+            "1L AS n",
+            "pow(prediction - y, 2) AS squared",
+            "abs(prediction - y) AS absolute",
+        )
+        sums = (F.sum(name).alias(name) for name in errors.columns[1:])
+        totals = errors.unionByName(self.table.read()).groupBy("candidate_id").agg(*sums)
+        self.table.upsert(totals, f"batch{batch_id}")

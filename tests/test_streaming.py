@@ -9,6 +9,8 @@ import pytest
 
 from spokecast import cli
 from spokecast.plans import rentals
+from spokecast.sources.ranged_table import RangedTable
+from spokecast.streaming.monitors import ErrorMonitor
 from spokecast.streaming.scoring import frozen_log_model
 from tests import brute_force as brute
 from tests.support import assert_same_rows
@@ -90,6 +92,22 @@ def test_error_monitor(run_with_a_stop, odd):
     assert_same_rows(run_with_a_stop("error_monitor"), errors(later, ["city_id", "day"]))
 
 
+def test_the_monitor_keeps_its_year_when_older_history_turns_up(spark, odd, tmp_path):
+    observed = rentals.observed(spark, odd.path)
+    ErrorMonitor.from_history(observed.where("year(datetime) = 2024"), str(tmp_path))
+    assert ErrorMonitor.from_history(observed, str(tmp_path)).last_fitted_year == 2024
+
+
+def test_a_batch_reads_only_the_ranges_that_it_touches(spark, tmp_path):
+    outcomes = spark.range(10_000).selectExpr("id AS row_id", "id / 2 AS y")
+    table = RangedTable.stored_once(outcomes, "row_id", str(tmp_path), rows_per_range=1000)
+    batch = outcomes.where("row_id IN (0, 7, 9999)")
+    near = table.near(batch)
+    assert len(near.inputFiles()) == 2 and near.count() < 3000
+    assert_same_rows(near.join(batch.select("row_id"), "row_id"), batch)
+    assert table.near(batch.limit(0)).isEmpty()
+
+
 def test_column_profile(run_with_a_stop, odd):
     cells = odd["rentals_train"].melt("city_id", brute.FIELDS[5:], "column_name")
     groups = cells.replace([np.inf, -np.inf], np.nan).groupby(["city_id", "column_name"])["value"]

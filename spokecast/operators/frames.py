@@ -5,7 +5,7 @@ import itertools
 from collections.abc import Iterable, Mapping, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokecast.functions.columns import quoted
@@ -77,25 +77,30 @@ def bind_columns(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     return left.join(right, key)
 
 
-def number_rows(frame: DataFrame, order: Sequence[str], name: str) -> DataFrame:
-    """Add each row's position, from 1, in a unique ``order``, without sorting in one task.
+def running_total(frame: DataFrame, order: Sequence[str], size: Column, name: str) -> DataFrame:
+    """Add the sum of a whole number up to each row in a unique ``order``, without one big sort.
 
-    Rows are stored in ranges of that order; a row's position is its place within its range plus
-    the sizes of the earlier ranges, of which there is one per shuffle partition.
+    Rows are stored in ranges of that order. A row's total is the one within its range plus the
+    sums of the earlier ranges, of which there is one per shuffle partition.
     """
     ranged = frame.repartitionByRange(*order).withColumn("_range", F.spark_partition_id())
     ranged = materialize(ranged, "ranges")
-    sizes = dict(sorted(ranged.groupBy("_range").count().collect()))
+    sizes = dict(sorted(ranged.groupBy("_range").agg(F.sum(size)).collect()))
     earlier = itertools.accumulate(sizes.values(), initial=0)
     offsets = small_table(frame.sparkSession, zip(sizes, earlier), "_range int, _earlier long")
-    place = F.row_number().over(Window.partitionBy("_range").orderBy(*order))
+    within = F.sum(size).over(Window.partitionBy("_range").orderBy(*order))
     return (
         ranged.join(F.broadcast(offsets), "_range")
-        .withColumn(name, F.col("_earlier") + place)
+        .withColumn(name, F.col("_earlier") + within)
         .drop("_range", "_earlier")
     )
 
 
+def number_rows(frame: DataFrame, order: Sequence[str], name: str) -> DataFrame:
+    """Add each row's position, from 1, in a unique ``order``."""
+    return running_total(frame, order, F.lit(1), name)
+
+
 def number_file_rows(scan: DataFrame, name: str) -> DataFrame:
     """Add each row's position, from 1, in a scan's files taken by name. No row is shuffled.
 
@@ -104,12 +109,8 @@ def number_file_rows(scan: DataFrame, name: str) -> DataFrame:
     block = F.struct("_metadata.file_path", "_metadata.file_block_start")
     placed = scan.withColumns({"_block": block, "_line": F.monotonically_increasing_id()})
     placed = materialize(placed, "lines")
-    blocks = sorted(placed.groupBy("_block").agg(F.min("_line"), F.count("*")).collect())
-    starts = itertools.accumulate((size for _, _, size in blocks), initial=1)
-    shifts = small_table(
-        scan.sparkSession,
-        [(tuple(key), start - first) for (key, first, _), start in zip(blocks, starts)],
-        "_block struct<file_path string, file_block_start long>, _shift long",
-    )
+    blocks = placed.groupBy("_block").agg(F.max("_line").alias("last"), F.count("*").alias("size"))
+    ends = running_total(blocks, ["_block"], F.col("size"), "end")
+    shifts = ends.selectExpr("_block", "end - last AS _shift")
     numbered = lookup(placed, shifts, ["_block"]).withColumn(name, F.expr("_line + _shift"))
     return numbered.drop("_block", "_line", "_shift")

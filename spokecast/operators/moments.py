@@ -21,7 +21,6 @@ from spokecast.operators.arrays import positions_by_label, sorted_groups, to_mat
 from spokecast.sources.tables import arrow_batches
 
 PARTIAL = "label int, moments binary"
-MERGE_TASKS = 8
 
 
 @dataclass(frozen=True)
@@ -145,10 +144,11 @@ def _reduce_within_partitions(
 def collect_moments(rows: DataFrame, summarise: Summarise = whole_batch) -> dict[int, Moments]:
     """The moments of a whole table under each of a bounded set of labels, such as folds.
 
-    At most ``MERGE_TASKS`` matrices per label are fetched, however many partitions there are.
+    The matrices of p partitions are merged in about √p groups, so a merging task and the caller
+    each meet about √p of them per label.
     """
     partials = _reduce_within_partitions(rows, [], summarise, _packed, PARTIAL)
-    salted = partials.withColumn("salt", F.spark_partition_id() % MERGE_TASKS)
+    salted = partials.withColumn("salt", F.floor(F.sqrt(F.spark_partition_id())))
     dealt = salted.repartition("label", "salt")
     merged = _reduce_within_partitions(dealt, [], _unpacked, _packed, PARTIAL)
     return _totals(merged.toArrow().to_batches(), _unpacked)

@@ -93,7 +93,8 @@ def bind_predictions(
     rows = rentals.observed(spark, data_dir).select(
         "row_id", "datetime", F.lit(True).alias("found")
     )
-    entries = heldout_log(spark, data_dir).dropDuplicates(["candidate_id", "row_id"])
+    by_row = heldout_log(spark, data_dir).repartition("row_id")
+    entries = by_row.dropDuplicates(["candidate_id", "row_id"])
     bound = entries.join(rows, "row_id", "left").select(
         "candidate_id",
         "row_id",

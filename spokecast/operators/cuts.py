@@ -1,9 +1,9 @@
 """The exact best split of a node that is too large for a task, by branch and bound.
 
-A feature's values are divided into *stretches*, and each stretch that is in doubt into narrow cells.
-The cells' sums give the gain of every cut between two cells, and a bound on any cut inside one. A
-cell whose bound reaches the best gain is a doubtful stretch of the next pass. When none is left, the
-best cut is the one that trying every threshold would find.
+A feature's values are divided into *stretches*, and each stretch that is in doubt into narrow
+cells. The cells' sums give the gain of every cut between two cells, and a bound on any cut inside
+one. A cell whose bound reaches the best gain is a doubtful stretch of the next pass. When none is
+left, the best cut is the one that trying every threshold would find.
 """
 
 from collections.abc import Callable, Iterator
@@ -35,7 +35,9 @@ CUT_COLUMNS = (
 Rules = Callable[[int, int], tuple[float, Limits, np.ndarray]]
 
 
-def stretches_of(node: int, features: np.ndarray, lows: np.ndarray, highs: np.ndarray) -> np.ndarray:
+def stretches_of(
+    node: int, features: np.ndarray, lows: np.ndarray, highs: np.ndarray
+) -> np.ndarray:
     """Stretches of one node, which are in doubt from each low to its high."""
     columns = np.full(len(features), node), features, lows, highs / 2 - lows / 2
     return np.asarray(np.rec.fromarrays(columns, dtype=STRETCH))
@@ -58,13 +60,15 @@ def histogram(
         ones = np.ones(len(at))
         sums = ones, n[at] * ones, total, np.maximum(total, 0), total * deviations[at]
         keys = nodes[at], np.full(len(at), feature), cell
-        rows = pa.table([*keys, *sums, values, values, half_span, ones * x.shape[1]], [*KEYS, *MERGES])
+        rows = pa.table(
+            [*keys, *sums, values, values, half_span, ones * x.shape[1]], [*KEYS, *MERGES]
+        )
         merged = rows.group_by(KEYS, use_threads=False).aggregate(list(MERGES.items()))
         yield from merged.rename_columns(rows.column_names).to_batches()
 
 
 def best_cuts(cells: DataFrame, rules: Rules) -> DataFrame:
-    """``CUT_COLUMNS`` for each node. The cut is final once ``doubts``, packed stretches, is null."""
+    """``CUT_COLUMNS`` per node. The cut is final once ``doubts``, packed stretches, is null."""
     merged = cells.groupBy(*KEYS).agg(*(F.expr(f"{how}({n}) AS {n}") for n, how in MERGES.items()))
     return merged.groupBy("node").applyInArrow(lambda own: _best_cut(own, rules), CUT_COLUMNS)
 

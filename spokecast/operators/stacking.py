@@ -5,7 +5,7 @@ the candidates' held-out predictions.
 """
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any, NamedTuple
 
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from spokecast.functions.columns import quoted
 from spokecast.functions.folds import Folds
-from spokecast.operators.arrays import scramble
+from spokecast.operators.arrays import scramble, times_drawn, to_matrix
 from spokecast.operators.concurrency import concurrently
 from spokecast.operators.frames import union_all
 from spokecast.operators.linear import LinearModel
@@ -29,9 +29,6 @@ from spokecast.sources.tables import materialize
 
 BLEND_PENALTIES = (1e-6, 1e-5, 1e-4, 1e-3, 1e-2, 1e-1)
 BOOTSTRAPS = 25
-
-# P(a row is drawn at most k times) in a bootstrap of many rows, which is Poisson with mean 1.
-DRAWN_AT_MOST = np.cumsum([math.exp(-1) / math.factorial(k) for k in range(16)])
 ALL_ROWS = -1
 
 
@@ -92,33 +89,50 @@ def shared_design(
 
 
 def data_stack(
-    rows: DataFrame, candidates: Sequence[Candidate], folds: Folds
+    rows: DataFrame,
+    candidates: Sequence[Candidate],
+    folds: Folds,
+    predicted: Mapping[Regressor, str],
 ) -> tuple[DataFrame, list[Candidate]]:
     """The data stack of a ``shared_design``, and the candidates left once duplicates are dropped.
 
     Linear and tree candidates add their predictions to each row in place, so nothing has to be
-    pivoted or joined.
+    pivoted or joined. ``predicted`` names the columns in which some families already have theirs.
     """
     families = _by_regressor(candidates)
-    parts = [f"part_{number}" for number in range(len(families))]
+    parts = [predicted.get(regressor, f"part_{at}") for at, regressor in enumerate(families)]
     for part, (regressor, members) in zip(parts, families.items()):
-        grid = [member.settings for member in members]
-        rows = regressor.with_held_out(rows, grid, range(folds.count), part)
+        if regressor not in predicted:
+            grid = [member.settings for member in members]
+            rows = regressor.with_held_out(rows, grid, range(folds.count), part)
     stack = materialize(rows.select("row_id", "y", F.concat(*parts).alias("x")), "stack")
+    distinct, kept = without_duplicates(stack)
+    ordered = [member for members in families.values() for member in members]
+    return distinct, [ordered[position] for position in kept]
+
+
+def without_duplicates(stack: DataFrame) -> tuple[DataFrame, list[int]]:
+    """A stored data stack with only the first of any equal candidates, and their positions."""
+
+    def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            cells = scramble((to_matrix(batch["x"]) + 0.0).view(np.uint64))
+            draws = batch["draw"].to_numpy().view(np.uint64)[:, None]
+            sums = np.bitwise_xor.reduce(scramble(cells ^ draws))
+            yield pa.record_batch({"position": np.arange(len(sums)), "digest": sums.view(np.int64)})
 
     firsts = (
-        stack.select("row_id", F.posexplode("x").alias("position", "prediction"))
+        stack.select(F.xxhash64("row_id").alias("draw"), "x")
+        .mapInArrow(digests, "position long, digest long")
         .groupBy("position")
-        .agg(prediction_digest(F.col("prediction")).alias("digest"))
+        .agg(F.bit_xor("digest").alias("digest"))
         .groupBy("digest")
         .agg(F.min("position").alias("position"))
     )
     kept = sorted(row["position"] for row in firsts.collect())
     if not kept:
         raise NoTrainingRows
-    ordered = [member for members in families.values() for member in members]
-    distinct = F.expr(f"array({', '.join(f'x[{position}]' for position in kept)})")
-    return stack.withColumn("x", distinct), [ordered[position] for position in kept]
+    return stack.withColumn("x", F.expr(f"array({', '.join(f'x[{at}]' for at in kept)})")), kept
 
 
 def named_columns(stack: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -148,7 +162,7 @@ def fit_blends(
         yield ALL_ROWS, Moments.of(values)
         for number in range(bootstraps):
             state = scramble(state)
-            times = np.searchsorted(DRAWN_AT_MOST, state / 2.0**64).astype(float)
+            times = times_drawn(state).astype(float)
             if times.any():
                 yield 2 * number, Moments.of(values[times > 0], times[times > 0])
             if not times.all():
@@ -216,10 +230,20 @@ class Stack:
     model: PipelineModel
 
 
-def fit_stack(frame: DataFrame, candidates: Sequence[Candidate], folds: Folds) -> Stack:
-    """Cross-validate the candidates, choose a blend by bootstrap and refit its members."""
-    rows = shared_design(frame, candidates, folds)
-    table, distinct = data_stack(rows, candidates, folds)
+def fit_stack(
+    frame: DataFrame,
+    candidates: Sequence[Candidate],
+    folds: Folds,
+    rows: DataFrame | None = None,
+    predicted: Mapping[Regressor, str] | None = None,
+) -> Stack:
+    """Cross-validate the candidates, choose a blend by bootstrap and refit its members.
+
+    A caller that has the design ``rows``, and perhaps some predictions, passes them as for
+    ``data_stack``.
+    """
+    rows = shared_design(frame, candidates, folds) if rows is None else rows
+    table, distinct = data_stack(rows, candidates, folds, predicted or {})
     blend = best_blend(fit_blends(table))
     # A blend of nothing keeps one member at weight 0, so incomplete rows still score null.
     used = np.flatnonzero(blend.fit.slopes).tolist() or [0]

@@ -45,15 +45,14 @@ def least_gain(n: np.ndarray, sse: np.ndarray) -> np.ndarray:
     return 1e-12 * sse / n
 
 
-def feature_ranks(paths: np.ndarray, width: int, mtry: int | None) -> np.ndarray:
-    """For each node, every feature's rank in a tie, or ``width`` if the node does not try it."""
-    if mtry is None:
-        return np.broadcast_to(np.arange(width), (len(paths), width))
-    return _feature_draws(width, mtry).take((paths % FEATURE_DRAWS).astype(int), axis=0)
-
+def feature_draws(width: int, mtry: int | None) -> np.ndarray:
+    """What a node draws, by its path modulo ``FEATURE_DRAWS``: every feature's rank in a tie, or
+    ``width`` if the node does not try it.
 
-def _feature_draws(width: int, mtry: int) -> np.ndarray:
-    """Random orders in all their rotations, so that every feature is equally likely at each rank."""
+    The rows are random orders in all their rotations, so no feature is favoured.
+    """
+    if mtry is None:
+        return np.tile(np.arange(width, dtype=np.int16), (FEATURE_DRAWS, 1))
     orders = np.random.default_rng(0).random((FEATURE_DRAWS // width + 1, width)).argsort(axis=1)
     ranks = ((orders[:, None] + np.arange(width)[:, None]) % width).reshape(-1, width)
     return np.where(ranks < mtry, ranks, width).astype(np.int16)
@@ -207,12 +206,12 @@ def grow(
     """
     width = len(features.ranks)
     paths = np.zeros(len(weights), np.uint64) if paths is None else paths
-    may_split = np.ones((width, len(weights)), bool)
+    draws, may_split = feature_draws(width, mtry).T.copy(), np.ones((width, len(weights)), bool)
     sample = *np.nonzero(weights), weights[weights > 0].astype(float)
 
     levels = []
     while len(paths):
-        level, ranks = _Level(*sample, y), feature_ranks(paths, width, mtry).T
+        level, ranks = _Level(*sample, y), draws.take((paths % FEATURE_DRAWS).astype(int), axis=1)
         is_open = limits.below(len(levels)).allow(level.n, level.mean, level.sse)
         tried = may_split & is_open & (ranks < width)
         gains, below, above = _search(level, features, tried, limits.min_leaf)

@@ -33,7 +33,9 @@ from spokecast.sources.tables import small_table
 MAX_NODES = 4_000_000
 MAX_LEVELS = 60
 
-NODE_COLUMNS = "grower long, node long, feature short, threshold double, n long, mean double, sse double"
+NODE_COLUMNS = (
+    "grower long, node long, feature short, threshold double, n long, mean double, sse double"
+)
 MODEL_COLUMNS = "node_id long, feature string, threshold double, n long, mean double, sse double"
 
 

@@ -1,10 +1,10 @@
 """The tops of regression trees, grown by aggregation until every branch fits in one task.
 
 All trees advance level by level in the same passes. Rows find their nodes through one table of
-splits and are reduced to histograms before anything is shuffled; ``cuts`` finds the exact best split
-from those. A branch that has become small enough is a *region*, which ``subtrees`` finishes in
-memory by the same rule. This is the two-phase scheme of PLANET (Panda et al., 2009), and where one
-phase ends has no effect on the tree.
+splits and are reduced to histograms before anything is shuffled; ``cuts`` finds the exact best
+split from those. A branch that has become small enough is a *region*, which ``subtrees`` finishes
+in memory by the same rule. This is the two-phase scheme of PLANET (Panda et al., 2009), and where
+one phase ends has no effect on the tree.
 """
 
 import itertools
@@ -16,10 +16,19 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from spokecast.operators.arrays import positions_by_label, scramble, times_drawn, to_matrix
+from spokecast.operators.arrays import scramble, times_drawn, to_matrix
 from spokecast.operators.cuts import CELL_COLUMNS, STRETCH, best_cuts, histogram, stretches_of
 from spokecast.operators.extents import Extent
-from spokecast.operators.subtrees import LEAF, NODE, Features, Limits, Trees, feature_ranks, grow
+from spokecast.operators.subtrees import (
+    FEATURE_DRAWS,
+    LEAF,
+    NODE,
+    Features,
+    Limits,
+    Trees,
+    feature_draws,
+    grow,
+)
 
 # Trunks travel to every task, so their size is bounded. A job fails beyond it and cuts nothing.
 MAX_TRUNK_NODES = 4_000_000
@@ -36,7 +45,7 @@ TRUNK_NODE = np.dtype(
 
 
 class Grower(NamedTuple):
-    """How one tree is grown. With a ``seed``, it bootstraps the rows and draws ``mtry`` features."""
+    """How one tree is grown. With a ``seed``, it bootstraps rows and draws ``mtry`` features."""
 
     holdout: int
     limits: Limits
@@ -71,6 +80,16 @@ class Trunk:
     def __init__(self, growers: Sequence[Grower], nodes: np.ndarray):
         self.growers, self.nodes = growers, nodes
         self.trees = Trees(nodes, len(growers))
+        self._draws: dict[int | None, np.ndarray] = {}
+
+    def rules(self, number: int, width: int) -> tuple[float, Limits, np.ndarray]:
+        """What ``cuts`` needs to know of a node: its rough mean, its limits and its features."""
+        node = self.nodes[number]
+        _, limits, mtry, _ = self.growers[node["grower"]]
+        if mtry not in self._draws:
+            self._draws[mtry] = feature_draws(width, mtry)
+        ranks = self._draws[mtry][node["path"] % FEATURE_DRAWS]
+        return node["mean"], limits.below(node["depth"]), ranks
 
     def route(self, rows: pa.RecordBatch, concern: Concern) -> Iterator[tuple[np.ndarray, ...]]:
         """For each tree that starts in the trunk: the rows that concern it, and their nodes."""
@@ -100,11 +119,11 @@ class Trunk:
         roots = np.flatnonzero(self.nodes["region"] == rows["region"][0].as_py())
         owners, paths = self.nodes["grower"], self.nodes["path"]
 
-        def rules(root: int) -> tuple[int, Limits, int | None]:
+        def kind(root: int) -> tuple[int, Limits, int | None]:
             holdout, limits, mtry, _ = self.growers[owners[root]]
             return holdout, limits.below(self.nodes["depth"][root]), mtry
 
-        for (_, limits, mtry), alike in itertools.groupby(roots, rules):
+        for (_, limits, mtry), alike in itertools.groupby(roots, kind):
             for some in map(np.array, itertools.batched(alike, math.ceil(BATCH_WORK / len(y)))):
                 weights = np.array([self.growers[at].weights(rows) for at in owners[some]])
                 # On a table of a few rows, a bootstrap may draw none. That tree is left out.
@@ -129,8 +148,9 @@ def grow_trunk(
     nodes["region"][small] = np.resize(small[:groves], len(small))
 
     while len(large):
-        ranges = [own_extents[grower] for grower in nodes["grower"][large]]
-        found = _exact_cuts(rows, Trunk(growers, nodes), _whole_ranges(growers, nodes, large, ranges))
+        trunk = Trunk(growers, nodes)
+        searches = [_whole_ranges(trunk, at, own_extents[nodes["grower"][at]]) for at in large]
+        found = _exact_cuts(rows, trunk, searches)
         for name in NODE.names:
             nodes[name][large] = found[name].to_numpy()
         children, is_large = _children(nodes[large], found, region_rows)
@@ -158,17 +178,14 @@ def _children(level: np.ndarray, found: pa.Table, region_rows: int) -> tuple[np.
     return children, sizes > region_rows
 
 
-def _whole_ranges(
-    growers: Sequence[Grower], nodes: np.ndarray, large: np.ndarray, extents: Sequence[Extent]
-) -> Iterator[np.ndarray]:
-    """For each large node, one stretch over all values of every feature that it tries."""
-    for node, extent in zip(large, extents):
-        width, mtry = len(extent.low) - 1, growers[nodes["grower"][node]].mtry
-        tried = np.flatnonzero(feature_ranks(nodes["path"][[node]], width, mtry)[0] < width)
-        yield stretches_of(node, tried, extent.low[tried], extent.high[tried])
+def _whole_ranges(trunk: Trunk, node: int, extent: Extent) -> np.ndarray:
+    """One stretch over all values of every feature that a node tries."""
+    width = len(extent.low) - 1
+    tried = np.flatnonzero(trunk.rules(node, width)[-1] < width)
+    return stretches_of(node, tried, extent.low[tried], extent.high[tried])
 
 
-def _exact_cuts(rows: DataFrame, trunk: Trunk, searches: Iterator[np.ndarray]) -> pa.Table:
+def _exact_cuts(rows: DataFrame, trunk: Trunk, searches: Sequence[np.ndarray]) -> pa.Table:
     """The rows of ``best_cuts`` by node, looking closer until no node has a doubt left."""
     waiting, settled = list(searches), []
     while waiting:
@@ -192,13 +209,8 @@ def _search_pass(rows: DataFrame, trunk: Trunk, stretches: np.ndarray) -> pa.Tab
                 deviations = y[at] - grown.nodes["mean"][nodes]
                 yield from histogram(searched, nodes, x[at], deviations, weights)
 
-    def rules(number: int, width: int) -> tuple[float, Limits, np.ndarray]:
-        node = shared.value[0].nodes[number]
-        _, limits, mtry, _ = shared.value[0].growers[node["grower"]]
-        ranks = feature_ranks(node["path"][None], width, mtry)[0]
-        return node["mean"], limits.below(node["depth"]), ranks
-
     try:
-        return best_cuts(rows.mapInArrow(histograms, CELL_COLUMNS), rules).toArrow()
+        cells = rows.mapInArrow(histograms, CELL_COLUMNS)
+        return best_cuts(cells, lambda node, width: shared.value[0].rules(node, width)).toArrow()
     finally:
         shared.destroy()

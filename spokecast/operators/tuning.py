@@ -213,20 +213,29 @@ def grid_search(
     folds: Folds,
     grid: Grid = ({},),
     store: str | None = None,
+    rows: DataFrame | None = None,
 ) -> Search:
     """Cross-validate every candidate of a grid; without one, the regressor as it is.
 
     With a ``store`` folder the search keeps its scores as it goes, and resumes after a stop.
+    A caller that already has the frame's design ``rows`` on these folds can pass them.
     """
-    rows = regressor.design(frame, folds)
+    rows = regressor.design(frame, folds) if rows is None else rows
     if store is None:
         scores = regressor.scorer(rows, range(folds.count))(grid)
     else:
         scores = _resumed_scores(regressor, rows, grid, folds, store)
-    if not scores:
-        raise NoTrainingRows
     unused = sorted(set(range(folds.count)) - {score[1] for score in scores})
-    if unused:
+    if scores and unused:
         log.warning("folds %s of %d have no rows and were not scored", unused, folds.count)
+    return finished_search(regressor, frame, rows, grid, scores)
+
+
+def finished_search(
+    regressor: Regressor, frame: DataFrame, rows: DataFrame, grid: Grid, scores: list[tuple]
+) -> Search:
+    """The search whose ``Scorer`` gave these scores on a frame's design rows."""
+    if not scores:
+        raise NoTrainingRows
     table = small_table(frame.sparkSession, scores, f"candidate int, {FOLD_SCORE}")
     return Search(grid, table, functools.partial(regressor.fit_design, frame, rows))

@@ -16,6 +16,7 @@ from spokecast.plans import (
     tree_models,
     tuning_runs,
     uploads,
+    workflow_searches,
 )
 
 MODULES = (
@@ -29,6 +30,7 @@ MODULES = (
     evaluation,
     tuning_runs,
     stacks,
+    workflow_searches,
 )
 
 # A report is a public function of one of those modules that takes a ``data_dir``.

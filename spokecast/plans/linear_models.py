@@ -8,7 +8,6 @@ from spokecast.operators import recipe
 from spokecast.operators.formula import fit_on_all_columns
 from spokecast.operators.linear import ElasticNet, LeastSquares, LinearFamily
 from spokecast.operators.poisson import PoissonRegression
-from spokecast.operators.skew import lookup
 from spokecast.operators.stacking import held_out_by_name
 from spokecast.operators.tuning import Search, grid_search
 from spokecast.plans import rentals
@@ -99,16 +98,10 @@ def saved_workflow_scoring(
 
 def forecast_with_station_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     """A log-linear forecast that adds the station's docks and surroundings and the climate."""
-    stations = read_table(spark, data_dir, "stations").select("station_id", "docks", "area_kind")
-    cities = read_table(spark, data_dir, "cities").select("city_id", "climate")
-
-    def widen(rows: DataFrame) -> DataFrame:
-        return lookup(lookup(rows, stations, ["station_id"]), cities, ["city_id"])
-
     predictors = [*rentals.FEATURES, "docks", "area_kind", "climate"]
-    training = widen(rentals.training_rows(spark, data_dir)).select(*predictors, "y")
-    model = fit_on_all_columns(training, "y")
-    scored = model.transform(widen(rentals.scoring_rows(spark, data_dir)))
+    training = rentals.with_places(rentals.training_rows(spark, data_dir), data_dir)
+    model = fit_on_all_columns(training.select(*predictors, "y"), "y")
+    scored = model.transform(rentals.with_places(rentals.scoring_rows(spark, data_dir), data_dir))
     return rentals.forecast_table(scored, log_scale=True)
 
 

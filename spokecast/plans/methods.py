@@ -1,29 +1,32 @@
 """The eight forecasting methods, with their grids and folds."""
 
-import itertools
+import threading
 from collections.abc import Callable
 from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.ml import Transformer
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from spokecast.functions.folds import Folds
 from spokecast.operators.bart import Bart
 from spokecast.operators.forest import RandomForest
 from spokecast.operators.linear import ElasticNet, LeastSquares, LinearFamily
 from spokecast.operators.poisson import PoissonRegression
-from spokecast.operators.regressor import Grid, Regressor
+from spokecast.operators.regressor import Grid, fold_scores, one_row_per_candidate
 from spokecast.operators.stacking import Candidate, fit_stack
 from spokecast.operators.tree import RegressionTree
 from spokecast.operators.tuning import (
+    Search,
     evenly_spaced,
+    finished_search,
     grid_search,
     log_spaced,
     regular_grid,
     whole_spaced,
 )
-from spokecast.sources.tables import small_table
+from spokecast.sources.tables import materialize, small_table
 
 NET_FOLDS, FOLDS, BART_FOLDS = Folds(20), Folds(5), Folds(2)
 NET_LEVELS, STACKED_NET_LEVELS = 10, 5
@@ -44,20 +47,51 @@ def net_grid(levels: int) -> Grid:
     return regular_grid(penalty=log_spaced(-10, 0, levels), mixture=evenly_spaced(0, 1, levels))
 
 
+# The 25 nets that are stacked, named ``net_<penalty level>_<mixture level>``.
+STACKED_NETS = {
+    "net_{}_{}".format(*divmod(at, STACKED_NET_LEVELS)): settings
+    for at, settings in enumerate(net_grid(STACKED_NET_LEVELS))
+}
+
+
 def linear_candidates() -> list[Candidate]:
-    """Least squares and 25 elastic nets, named ``net_<penalty level>_<mixture level>``."""
-    net, levels = ElasticNet(), itertools.product(range(STACKED_NET_LEVELS), repeat=2)
-    nets = zip(levels, net_grid(STACKED_NET_LEVELS))
-    return [
-        Candidate("least_squares", LeastSquares(), {}),
-        *(Candidate(f"net_{i}_{j}", net, settings) for (i, j), settings in nets),
-    ]
+    """Least squares and the ``STACKED_NETS``."""
+    net = ElasticNet()
+    nets = (Candidate(name, net, settings) for name, settings in STACKED_NETS.items())
+    return [Candidate("least_squares", LeastSquares(), {}), *nets]
 
 
-def tree_candidates() -> list[Candidate]:
-    """The 125 trees, named by their position in the grid."""
-    tree = RegressionTree()
-    return [Candidate(f"tree_{at}", tree, settings) for at, settings in enumerate(TREE_GRID)]
+class Training:
+    """Training rows, and what methods share of them. Each part is stored once, when first needed.
+
+    ``store`` is a folder in which a long search may keep its progress.
+    """
+
+    def __init__(self, rows: DataFrame, store: str | None = None):
+        self.rows, self.store = rows, store
+        self._parts: dict[str, DataFrame] = {}
+        self._locks = {"design": threading.Lock(), "trees": threading.Lock()}
+
+    def design(self, folds: Folds) -> DataFrame:
+        """The design rows on some folds."""
+        stored = self._once("design", lambda: RegressionTree().design(self.rows, FOLDS))
+        return stored if folds == FOLDS else stored.withColumn("fold", folds.of(F.col("row_id")))
+
+    def with_tree_grid(self) -> DataFrame:
+        """The design rows with the held-out predictions of the 125 trees, as ``trees``."""
+
+        def predict() -> DataFrame:
+            rows, holdouts = self.design(FOLDS), range(FOLDS.count)
+            wide = RegressionTree().with_held_out(rows, TREE_GRID, holdouts, "trees")
+            return materialize(wide, "tree-grid")
+
+        return self._once("trees", predict)
+
+    def _once(self, part: str, make: Callable[[], DataFrame]) -> DataFrame:
+        with self._locks[part]:
+            if part not in self._parts:
+                self._parts[part] = make()
+        return self._parts[part]
 
 
 class Fitted(NamedTuple):
@@ -67,73 +101,77 @@ class Fitted(NamedTuple):
     reports: Callable[[], dict[str, DataFrame]]
 
 
-# Takes the training rows, and a folder in which a long search may keep its progress.
-Fit = Callable[[DataFrame, str | None], Fitted]
+Fit = Callable[[Training], Fitted]
 
 
 @dataclass(frozen=True)
 class Method:
-    """How to fit one kind of forecast, and whether it models the logarithm of the count.
-
-    A method that ``rereads`` its input should be given a parsed copy of a CSV file.
-    """
+    """How to fit one kind of forecast, and whether it models the logarithm of the count."""
 
     fit: Fit
     log_scale: bool = True
-    rereads: bool = False
 
 
 def _linear(family: type[LinearFamily], **settings: float) -> Fit:
-    def fit(rows: DataFrame, store: str | None) -> Fitted:
-        model = family(**settings).fit(rows)
-        return Fitted(model, lambda: {"coefficients": model.coefficient_table(rows.sparkSession)})
+    def fit(training: Training) -> Fitted:
+        model, spark = family(**settings).fit(training.rows), training.rows.sparkSession
+        return Fitted(model, lambda: {"coefficients": model.coefficient_table(spark)})
 
     return fit
 
 
-def _tuned(regressor: Regressor, grid: Grid, folds: Folds, resumable: bool = False) -> Fit:
-    def fit(rows: DataFrame, store: str | None) -> Fitted:
-        search = grid_search(regressor, rows, folds, grid, store if resumable else None)
+def _winner(search: Search) -> Fitted:
+    return Fitted(search.refit_best(), lambda: {"candidates": search.leaderboard()})
 
-        def reports() -> dict[str, DataFrame]:
-            tables = {"candidates": search.leaderboard()}
-            if isinstance(regressor, ElasticNet):
-                curve = search.summary().where("metric = 'rmse'")
-                tables["tuning_curve"] = curve.select("mixture", "penalty", "mean", "std_err")
-            return tables
 
-        return Fitted(search.refit_best(), reports)
+def _tuned_net(training: Training) -> Fitted:
+    grid, rows = net_grid(NET_LEVELS), training.design(NET_FOLDS)
+    search = grid_search(ElasticNet(), training.rows, NET_FOLDS, grid, rows=rows)
+    curve = search.summary().where("metric = 'rmse'").select(
+        "mixture", "penalty", "mean", "std_err"
+    )
+    model, reports = _winner(search)
+    return Fitted(model, lambda: reports() | {"tuning_curve": curve})
+
+
+def _tuned_tree(training: Training) -> Fitted:
+    scores = fold_scores(one_row_per_candidate(training.with_tree_grid(), "trees"))
+    rows = training.design(FOLDS)
+    return _winner(finished_search(RegressionTree(), training.rows, rows, TREE_GRID, scores))
 
-    return fit
 
+def _tuned_forest(training: Training) -> Fitted:
+    forest, rows = RandomForest(trees=FOREST_TREES), training.design(FOLDS)
+    return _winner(grid_search(forest, training.rows, FOLDS, FOREST_GRID, training.store, rows))
 
-def _stacked(rows: DataFrame, store: str | None) -> Fitted:
-    stack = fit_stack(rows, [*linear_candidates(), *tree_candidates()], FOLDS)
+
+def _stacked(training: Training) -> Fitted:
+    tree = RegressionTree()
+    trees = (Candidate(f"tree_{at}", tree, settings) for at, settings in enumerate(TREE_GRID))
+    candidates = [*linear_candidates(), *trees]
+    stack = fit_stack(training.rows, candidates, FOLDS, training.with_tree_grid(), {tree: "trees"})
     members = [
         (stack.blend.penalty, stack.blend.fit.intercept, member.name, str(member.settings), weight)
         for member, weight in zip(stack.members, stack.weights)
     ]
     columns = "penalty double, intercept double, member string, settings string, weight double"
-    blend = small_table(rows.sparkSession, members, columns)
+    blend = small_table(training.rows.sparkSession, members, columns)
     return Fitted(stack.model, lambda: {"data_stack": stack.table, "blend": blend})
 
 
-def _bart(rows: DataFrame, store: str | None) -> Fitted:
-    bart = Bart(**BART_PRIOR)
-    return Fitted(bart.fit(rows), lambda: {"folds": grid_search(bart, rows, BART_FOLDS).scores})
+def _bart(training: Training) -> Fitted:
+    bart, frame, rows = Bart(**BART_PRIOR), training.rows, training.design(BART_FOLDS)
+    (model,) = bart.fit_design(frame, rows, [{}])
+    return Fitted(model, lambda: {"folds": grid_search(bart, frame, BART_FOLDS, rows=rows).scores})
 
 
 METHODS = {
     "least_squares": Method(_linear(LeastSquares), log_scale=False),
     "poisson": Method(_linear(PoissonRegression), log_scale=False),
     "ridge": Method(_linear(ElasticNet, penalty=RIDGE_PENALTY, mixture=0.0)),
-    "elastic_net_tuned": Method(
-        _tuned(ElasticNet(), net_grid(NET_LEVELS), NET_FOLDS), rereads=True
-    ),
-    "tree_tuned": Method(_tuned(RegressionTree(), TREE_GRID, FOLDS)),
-    "forest_tuned": Method(
-        _tuned(RandomForest(trees=FOREST_TREES), FOREST_GRID, FOLDS, resumable=True)
-    ),
+    "elastic_net_tuned": Method(_tuned_net),
+    "tree_tuned": Method(_tuned_tree),
+    "forest_tuned": Method(_tuned_forest),
     "stacked": Method(_stacked),
-    "bart": Method(_bart, rereads=True),
+    "bart": Method(_bart),
 }

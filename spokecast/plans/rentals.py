@@ -10,6 +10,7 @@ from pyspark.sql import types as T
 from spokecast.functions.columns import clamp_min, timestamp_text
 from spokecast.operators import recipe
 from spokecast.operators.frames import number_file_rows
+from spokecast.operators.skew import lookup
 from spokecast.sources.csv_files import read_csv
 from spokecast.sources.tables import read_table, write_table
 
@@ -76,6 +77,20 @@ def with_features(rows: DataFrame) -> DataFrame:
     return PipelineModel([*base_steps(), recipe.DummyEncode()]).transform(rows)
 
 
+def has_features(rows: DataFrame) -> DataFrame:
+    """The raw rows from which all twelve ``FEATURES`` can be made, as they are."""
+    featured = with_features(rows.withColumn("_raw", F.struct("*")))
+    return featured.where(recipe.has_all(featured, FEATURES)).select("_raw.*")
+
+
+def with_places(rows: DataFrame, data_dir: str) -> DataFrame:
+    """Add the ``docks`` and ``area_kind`` of each row's station, and its city's ``climate``."""
+    spark = rows.sparkSession
+    stations = read_table(spark, data_dir, "stations").select("station_id", "docks", "area_kind")
+    cities = read_table(spark, data_dir, "cities").select("city_id", "climate")
+    return lookup(lookup(rows, stations, ["station_id"]), cities, ["city_id"])
+
+
 def with_outcome(rows: DataFrame, log_scale: bool = True) -> DataFrame:
     """The rows that can be learned from, with ``y``: the count, or its natural logarithm."""
     count = F.col("count")

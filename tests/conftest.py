@@ -21,6 +21,8 @@ def spark():
 @pytest.fixture(scope="session")
 def plain() -> Tables:
     """The smallest sample tables as they are."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001", pytrace=False)
     return Tables(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"))
 
 

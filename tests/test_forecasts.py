@@ -1,11 +1,13 @@
 """The jobs that go from CSV files to CSV files."""
 
 import dataclasses
+from unittest import mock
 
 import pandas as pd
 import pytest
 
 from spokecast import cli
+from spokecast.operators import regressor, tree
 from spokecast.plans import exploration, forecasts
 from spokecast.plans.methods import METHODS
 from tests import brute_force as brute
@@ -102,6 +104,22 @@ def test_files_without_ids_keep_their_line_order_and_replace_earlier_output(
     pd.testing.assert_frame_equal(read_csv_folder(tmp_path / "out/forecast"), expected)
 
 
+def test_a_folder_refuses_another_method(spark, inputs, tmp_path):
+    forecasts.run_forecast(spark, "ridge", *inputs, str(tmp_path))
+    with pytest.raises(ValueError, match="another method"):
+        forecasts.run_forecast(spark, "least_squares", *inputs, str(tmp_path))
+
+
+def test_methods_share_one_design_and_one_tree_grid(spark, inputs, tmp_path):
+    design = mock.patch.object(regressor, "for_many_passes", wraps=regressor.for_many_passes)
+    growth = mock.patch.object(tree, "grow_trunk", wraps=tree.grow_trunk)
+    with design as stored, growth as grown:
+        names = ["elastic_net_tuned", "tree_tuned", "stacked"]
+        forecasts.run_all_forecasts(spark, *inputs, str(tmp_path), names)
+    assert stored.call_count == 1
+    assert [len(call.args[1]) for call in grown.call_args_list].count(25) == 1
+
+
 def test_a_missing_column_fails_before_anything_is_written(spark, inputs, tmp_path):
     with pytest.raises(ValueError, match="count"):
         forecasts.run_forecast(spark, "ridge", inputs[1], inputs[1], f"{tmp_path}/out")

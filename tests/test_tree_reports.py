@@ -69,6 +69,26 @@ def test_searches_mark_one_winner_that_beats_least_squares(spark, odd, rows, rep
     assert (board["mae"] <= board["rmse"]).all() and board["rsq"].between(0, 1).all()
     assert board.query("is_best")["rmse"].tolist() == [board["rmse"].min()]
     assert board["rmse"].min() < 0.8 * linear_rmse(rows)
+    if "min_n" in board:
+        assert board.groupby("min_n")["rmse"].mean().round(5).is_unique
+
+
+def test_the_forest_relies_most_on_the_hour(spark, odd, rows):
+    ranked = tree_models.forest_feature_importance(spark, odd.path).toPandas().sort_values("place")
+    first = ranked.iloc[0]
+    assert sorted(ranked["feature"]) == sorted(brute.FEATURES) and first["feature"] == "hour"
+    assert ranked["importance"].is_monotonic_decreasing and first["importance"] > first["oob_rmse"]
+    assert first["n"] == len(rows) and first["drawn_share"] == pytest.approx(0.632, abs=0.005)
+    assert 0.4 * linear_rmse(rows) < first["oob_rmse"] < 0.75 * linear_rmse(rows)
+
+
+def test_intervals_cover_most_observed_counts(spark, odd, rows):
+    scored = tree_models.bart_forecast_intervals(spark, odd.path).toPandas()
+    assert len(scored) == len(odd["rentals_train"]) + len(odd["rentals_test"])
+    assert scored.dropna(subset="forecast").eval("0 < low < forecast < high").all()
+    known = rows.merge(scored.query("source == 'train'"))
+    assert 0.9 < known["count"].between(known["low"], known["high"]).mean() < 0.99
+    assert known.groupby(brute.FEATURES)["high"].nunique().max() == 1
 
 
 def test_the_stored_posterior_scores_later(spark, odd, tmp_path):

@@ -87,7 +87,9 @@ def test_a_mass_of_identical_rows_never_reaches_a_task(stored):
 
 def test_a_step_inside_a_far_cluster_is_found_exactly(stored):
     x = np.random.default_rng(0).random(600_000) + 1000 * (np.arange(600_000) % 5 == 0)
-    tree = RegressionTree(tree_depth=1).fit(stored(pd.DataFrame({"x": x, "y": (x > 1000.37) * 1.0})))
+    tree = RegressionTree(tree_depth=1).fit(
+        stored(pd.DataFrame({"x": x, "y": (x > 1000.37) * 1.0}))
+    )
     leaves = tree.nodes.where("node_id > 1").orderBy("node_id").collect()
     assert leaves[1].n == (x > 1000.37).sum() and sum(leaf.sse for leaf in leaves) < 1e-9
 

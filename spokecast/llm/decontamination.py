@@ -48,7 +48,8 @@ def contamination(
     """The ``quotations`` of a corpus that has no index yet; the one built for it is not kept.
 
     Null and empty texts have no words and are clean. Copies of a text are judged alike. Rows
-    without an id are left out, and rows that share an id are one document.
+    without an id are left out, and rows that share an id are one document. Texts are indexed whole,
+    other columns are ignored, no documents give no rows, and no items leave all documents clean.
     """
     with working_folder(docs.sparkSession, "postings") as folder:
         index = PositionalIndex.build(docs, f"{folder}/index")

@@ -87,7 +87,11 @@ class ContentModel:
         )
 
     def extract(self, pages: DataFrame) -> DataFrame:
-        """``(page_id, url, text)`` for every row, repeated or not. Null ``html`` gives no text."""
+        """``(page_id, url, text)`` for every row, repeated or not.
+
+        Pages are read whole. Null or empty ``html`` gives an empty text, and a null id or URL is
+        passed on. Other columns are ignored, and no rows give no rows.
+        """
 
         def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in bounded(batches, column="html"):

@@ -47,6 +47,7 @@ class JaccardJoin:
 
     A text of fewer words is one shingle. A null or blank text has none and links with nothing, not
     even its copies. Rows without an id are left out, and rows that share an id are one document.
+    Texts are shingled whole, other columns are ignored, and no rows give no rows.
     ``tile_weight`` bounds the work of a task and has no effect on the result.
     """
 

@@ -58,14 +58,18 @@ class LanguageModel:
         """Learn from ``(text, lang)``, skipping rows without a label or a letter.
 
         About ``sample_rows`` distinct texts per language are chosen by their hash, so copies count
-        once. They take turns giving passages until ``sample_bytes`` are gathered.
+        once. They take turns giving passages until ``sample_bytes`` are gathered, so only a stretch
+        of that length is taken from a longer text.
         """
         rows = labelled.select(F.col("lang").cast("string"), F.col("text").cast("string"))
         rows = rows.where(F.col("lang").isNotNull() & F.col("text").rlike(LETTER))
         rows = rows.withColumn("draw", F.shiftrightunsigned(F.xxhash64("text"), 11) / 2**53)
         rate = F.greatest(sample_rows / F.approx_count_distinct("draw"), F.min("draw"))
         rates = materialize(rows.groupBy("lang").agg(rate.alias("rate")), "sampling-rates")
-        sample = lookup(rows, rates, ["lang"]).where("draw <= rate").distinct()
+        spare = F.greatest(F.length("text") - sample_bytes, F.lit(0))
+        excerpt = F.substring("text", F.pmod(F.hash("draw"), spare + 1) + 1, sample_bytes)
+        sample = lookup(rows, rates, ["lang"]).where("draw <= rate")
+        sample = sample.select("lang", "draw", excerpt.alias("text")).distinct()
         automata = sample.groupBy("lang").applyInArrow(
             lambda texts: _fit_language(texts, sample_bytes),
             "lang string, sample_bytes long, edges binary",
@@ -77,7 +81,8 @@ class LanguageModel:
 
         ``score`` is the winner's share, from 0 to 1, when each extra phrase makes a language e
         times less likely. Ties go to the first language by name. A text that is null or has no
-        letter is ``und`` with score 0, and so is every text if no language was learned.
+        letter is ``und`` with score 0, and so is every text if no language was learned. Texts
+        are parsed whole, other columns are ignored, and no rows give no rows.
         """
         size = self.automata.agg(F.sum(F.length("edges"))).first()[0] or 0
         if size > MAX_MODEL_BYTES:

@@ -42,7 +42,9 @@ class LineIndex:
     """One version of the line counts of a corpus. An update returns the next version.
 
     Null and empty texts are one empty line. Rows without an id are left out, and rows that share
-    an id are one document. A line that repeats within one document only is kept.
+    an id are one document. A line that repeats within one document only is kept. Of equal texts,
+    the one with the smallest id keeps its lines. Texts are read whole, other columns are ignored,
+    and no rows give no rows.
     """
 
     spark: SparkSession

@@ -32,7 +32,8 @@ def pack(
 
     Offsets in a sequence are gapless from 0. Equal lengths are ordered by ``(doc_id, piece)``,
     which must be unique, so the result does not depend on partitioning. Earlier columns named
-    ``sequence_id`` or ``offset`` are replaced. A length outside 1 to ``capacity`` is an error.
+    ``sequence_id`` or ``offset`` are replaced, and others are passed on. No rows give no rows. A
+    length outside 1 to ``capacity`` is an error.
     """
     pieces = materialize(pieces.drop("sequence_id", "offset"), "pieces")
     keys, groups = ["doc_id", "piece"], math.ceil(pieces.count() / items_per_group)

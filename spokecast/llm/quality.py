@@ -44,7 +44,8 @@ class QualityFilter:
 
     ``support`` is the share of a group that is trusted to be ordinary, and ``level`` the share of
     normally distributed vectors that would be kept. A null ``lang`` or ``source`` is a group of its
-    own. Null and empty texts fail the fixed rules. Every row gets a verdict, repeated or not.
+    own. Null and empty texts fail the fixed rules. Every row gets a verdict on its whole text,
+    repeated or not, with or without an id. Other columns are ignored; no rows give no rows.
     """
 
     min_words: int = 50
@@ -89,12 +90,9 @@ class QualityFilter:
         """``(scope, norm)`` for the large scopes: the centre, then the raw second moments."""
         with working_tables(rows.sparkSession, "quality-vectors") as store:
             scope = F.explode(F.array(*map(F.expr, SCOPES))).alias("scope")
-            vectors = store(rows.select("lang", "source", "features").distinct())
-            vectors = vectors.select(scope, "features")
-            peers = F.approx_count_distinct(F.xxhash64("features")).alias("peers")
-            sizes = vectors.groupBy("scope").agg(F.count("*").alias("rows"), peers)
-            sizes = store(sizes.where(F.col("rows") >= self.min_peers))
-            block = F.pmod(F.xxhash64("features"), F.ceil(F.col("peers") / self.block_rows))
+            vectors = store(rows.select(scope, "features").distinct())
+            sizes = store(vectors.groupBy("scope").count().where(F.col("count") >= self.min_peers))
+            block = F.pmod(F.xxhash64("features"), F.ceil(F.col("count") / self.block_rows))
             support = self.support
             estimates = (
                 lookup(vectors, sizes, ["scope"], "inner")
@@ -106,10 +104,8 @@ class QualityFilter:
                 )
             )
             pooled = (F.expr(f"sum(n * norm[{at}]) / sum(n)") for at in range(SIZE + SIZE**2))
-            norms = estimates.groupBy("scope").agg(
-                F.array(*pooled).alias("norm"), F.sum("n").alias("n")
-            )
-            return materialize(norms.where(F.col("n") >= self.min_peers).drop("n"), "quality-norms")
+            norms = estimates.groupBy("scope").agg(F.array(*pooled).alias("norm"))
+            return materialize(norms, "quality-norms")
 
 
 def _matrix(column: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:

@@ -48,7 +48,8 @@ class SecretScanner:
 
         Spans are ordered by start and then as in ``KINDS``. Those of one kind never overlap, and a
         random token that lies inside another span is not repeated. Null and empty texts have none.
-        Rows without an id are left out, and rows that share an id are one document.
+        Rows without an id are left out, and rows that share an id are one document. Other columns
+        are ignored, and no rows give no rows.
         """
         docs = texts_by_id(docs)
         matches = materialize(self._matches(docs), "secret-candidates")

@@ -42,8 +42,9 @@ class SuffixDedup:
 
     Every occurrence counts, the first and overlapping ones too, in the same document or another,
     but no string crosses from one document into the next. A null text is empty. Rows without an id
-    are left out, and rows that share an id are one document. ``shard_bytes`` bounds the memory of
-    a task, however long or common a text is, and has no effect on the result.
+    are left out, and rows that share an id are one document. Other columns are ignored, and no rows
+    give no rows. ``shard_bytes`` bounds a suffix array, however long or common a text is, and has
+    no effect on the result.
     """
 
     min_bytes: int = 200

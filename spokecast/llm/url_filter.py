@@ -2,6 +2,7 @@
 
 Each function that judges takes ``(page_id, url)`` and gives one row for every row, repeated or not.
 A null URL, or one without ``://``, has an empty host and path and no tokens, and fits no rule.
+URLs of any length are read whole, other columns are ignored, and no rows give no rows.
 """
 
 from dataclasses import dataclass

@@ -1,6 +1,7 @@
 """Documents as token ids, cut into pieces that fit a training sequence."""
 
 import itertools
+import os
 from collections.abc import Iterator
 
 import numpy as np
@@ -14,6 +15,11 @@ from spokecast.llm.corpus import texts_by_id
 
 REMEMBERED_WORDS = 1_000_000
 ENCODED_BYTES_AT_ONCE = 128 * 2**10
+WORDS_PER_LINE = 200
+
+# A word that texts hardly ever hold. It shows where other words end when many are encoded as one.
+DIVIDER = "\x01"
+
 PIECE_COLUMNS = "doc_id long, piece int, start long, length long, ids binary"
 
 
@@ -48,6 +54,7 @@ class _Encoder:
     """A tokenizer, and the ids of the words that it has met lately."""
 
     def __init__(self, definition: str):
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
@@ -66,14 +73,29 @@ class _Encoder:
     def by_word(self, texts: pa.Array) -> pa.Array:
         words = split_words(texts)
         self._words, self._ids = self._words[:REMEMBERED_WORDS], self._ids[:REMEMBERED_WORDS]
-        places = pc.index_in(words.vocabulary, self._words).fill_null(-1).to_numpy().copy()
+        codes = pc.index_in(self._words, words.vocabulary).fill_null(-1).to_numpy()
+        places = np.full(len(words.vocabulary), -1)
+        places[codes[codes >= 0]] = np.flatnonzero(codes >= 0)
         unseen = words.vocabulary.filter(places < 0)
         places[places < 0] = len(self._words) + np.arange(len(unseen))
         self._words = pa.concat_arrays([self._words, unseen])
-        self._ids = pa.concat_arrays([self._ids, self.whole(unseen)])
+        self._ids = pa.concat_arrays([self._ids, *self._each_word(unseen)])
         ids = self._ids.take(places[words.codes])
         return lists(ids.values, ids.offsets.to_numpy()[words.bounds])
 
+    def _each_word(self, words: pa.Array) -> Iterator[pa.Array]:
+        """``whole``, in parts, for far less: a call per word costs more than encoding the word."""
+        bounds = np.append(np.arange(0, len(words), WORDS_PER_LINE), len(words))
+        lines = self.whole(pc.binary_join(lists(words, bounds), f" {DIVIDER} "))
+        divider = self.whole(pa.array([DIVIDER])).values.to_numpy()
+        for line, (start, stop) in zip(lines, itertools.pairwise(bounds)):
+            ids = line.values.to_numpy()
+            ends = np.flatnonzero(np.append(np.isin(ids, divider), True))
+            if len(divider) == 1 and len(ends) == stop - start:
+                yield lists(np.delete(ids, ends[:-1]), np.append(0, ends - np.arange(len(ends))))
+            else:
+                yield self.whole(words[start:stop])
+
 
 def _pieces(doc_ids: pa.Array, ids: pa.Array, capacity: int, end_id: int) -> pa.RecordBatch:
     bounds = ids.offsets.to_numpy()

@@ -42,10 +42,14 @@ def test_an_item_takes_the_fullest_bin_with_room():
     assert bins.tolist() == [0, 1, 1, 0, 2, 0] and offsets.tolist() == [0, 0, 8, 6, 0, 9]
 
 
-@pytest.mark.parametrize(("name", "by_word"), [(TOKENIZER_FILE, True), ("byte_bpe_50k.json", False)])
+@pytest.mark.parametrize(
+    ("name", "by_word"), [(TOKENIZER_FILE, True), ("byte_bpe_50k.json", False)]
+)
 def test_sequences_hold_exactly_the_tokens_of_the_documents(corpus, name, by_word):
     awkward = "ΟΔΟΣ it's \u0301e e\u0301 <|endoftext|> a<|endoftext|>b\u2003c\x1cd 1,234"
-    texts = dict(enumerate([*ODD_TEXTS, awkward, "a " * 63, "a " * 64, prose(1, 5000, "de")]))
+    texts = dict(
+        enumerate([*ODD_TEXTS, awkward, "a \x01 b", "a " * 63, "a " * 64, prose(1, 5000, "de")])
+    )
     packed = pack(token_pieces(corpus(texts), tokenizer_file(name), 64, 0, by_word), 64)
     expected = list(slow_pieces(texts, name, 64))
     assert sorted(values(packed.select("doc_id", "piece", "start", "length", "ids"))) == expected

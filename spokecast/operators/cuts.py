@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spokecast.operators.arrays import positions_by_label
 from spokecast.operators.subtrees import LEAF, TIE, Limits, least_gain
 
 CELLS_PER_STRETCH = 256
@@ -34,6 +35,9 @@ CUT_COLUMNS = (
 # From a node and the number of features: its centre, its limits and the rank of each feature.
 Rules = Callable[[int, int], tuple[float, Limits, np.ndarray]]
 
+# For each feature, its stretches in order and their sort keys.
+Searches = dict[int, tuple[np.ndarray, np.ndarray]]
+
 
 def stretches_of(
     node: int, features: np.ndarray, lows: np.ndarray, highs: np.ndarray
@@ -43,17 +47,25 @@ def stretches_of(
     return np.asarray(np.rec.fromarrays(columns, dtype=STRETCH))
 
 
+def by_feature(stretches: np.ndarray) -> Searches:
+    """Stretches in the form that ``histogram`` searches.
+
+    Complex numbers sort by their real part first, so one of them can hold a node and a value.
+    """
+    stretches = np.sort(stretches)
+    groups = ((j, stretches[at]) for j, at in positions_by_label(stretches["feature"]))
+    return {feature: (own, own["node"] + 1j * own["low"]) for feature, own in groups}
+
+
 def histogram(
-    stretches: np.ndarray, nodes: np.ndarray, x: np.ndarray, deviations: np.ndarray, n: np.ndarray
+    searches: Searches, nodes: np.ndarray, x: np.ndarray, deviations: np.ndarray, n: np.ndarray
 ) -> Iterator[pa.RecordBatch]:
-    """``CELL_COLUMNS`` of some rows with the weights ``n``, for the sorted ``stretches``."""
-    for feature in range(x.shape[1]):
-        own = stretches[stretches["feature"] == feature]
-        if not len(at := np.flatnonzero(np.isin(nodes, own["node"]))):
+    """``CELL_COLUMNS`` of some rows with the weights ``n``."""
+    for feature, (own, starts) in searches.items():
+        place = np.searchsorted(starts, nodes + 1j * x[:, feature], "right") - 1
+        if not len(at := np.flatnonzero(own["node"][place] == nodes)):
             continue
-        # Complex numbers sort by their real part first, which makes this a search on two keys.
-        values, total = x[at, feature], n[at] * deviations[at]
-        place = np.searchsorted(own["node"] + 1j * own["low"], nodes[at] + 1j * values, "right") - 1
+        place, values, total = place[at], x[at, feature], n[at] * deviations[at]
         half_span = own["half_span"][place]
         share = (values / 2 - own["low"][place] / 2) / np.where(half_span > 0, half_span, np.inf)
         cell = place * (CELLS_PER_STRETCH + 1) + (share * CELLS_PER_STRETCH).astype(int)

@@ -183,6 +183,7 @@ class DummyEncode(Stage, Transformer):
     """
 
     in_place = Setting("whether indicators take their factor's place instead of going last", False)
+    keep_sole = Setting("whether a factor's only level gets one, to keep others missing", False)
 
     def _transform(self, frame: DataFrame) -> DataFrame:
         factors = {f.name: levels_of(f) for f in predictor_fields(frame)}
@@ -193,7 +194,7 @@ class DummyEncode(Stage, Transformer):
                 kept.append(quoted(name))
                 continue
             target = kept if self["in_place"] else appended
-            for level in factors[name][1:]:
+            for level in factors[name][1:] or (factors[name] if self["keep_sole"] else []):
                 term = unique = f"{name}_{level}"
                 while unique.lower() in taken:
                     unique += "_"

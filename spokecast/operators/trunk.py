@@ -17,7 +17,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from spokecast.operators.arrays import scramble, times_drawn, to_matrix
-from spokecast.operators.cuts import CELL_COLUMNS, STRETCH, best_cuts, histogram, stretches_of
+from spokecast.operators.cuts import (
+    CELL_COLUMNS,
+    STRETCH,
+    best_cuts,
+    by_feature,
+    histogram,
+    stretches_of,
+)
 from spokecast.operators.extents import Extent
 from spokecast.operators.subtrees import (
     FEATURE_DRAWS,
@@ -190,7 +197,7 @@ def _exact_cuts(rows: DataFrame, trunk: Trunk, searches: Sequence[np.ndarray]) -
     waiting, settled = list(searches), []
     while waiting:
         count = max(1, np.searchsorted(np.cumsum([len(s) for s in waiting]), STRETCHES_PER_PASS))
-        found = _search_pass(rows, trunk, np.sort(np.concatenate(waiting[:count])))
+        found = _search_pass(rows, trunk, np.concatenate(waiting[:count]))
         doubts = found["doubts"].drop_null().to_pylist()
         waiting[:count] = [np.frombuffer(packed, STRETCH) for packed in doubts]
         settled.append(found.filter(found["doubts"].is_null()))
@@ -198,7 +205,7 @@ def _exact_cuts(rows: DataFrame, trunk: Trunk, searches: Sequence[np.ndarray]) -
 
 
 def _search_pass(rows: DataFrame, trunk: Trunk, stretches: np.ndarray) -> pa.Table:
-    shared = rows.sparkSession.sparkContext.broadcast((trunk, stretches))
+    shared = rows.sparkSession.sparkContext.broadcast((trunk, by_feature(stretches)))
 
     def histograms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         grown, searched = shared.value

@@ -35,6 +35,16 @@ def test_levels_are_relearned_in_every_fold_of_every_repeat(spark, steps, stored
     assert not np.isnan(in_row_order(search.refit_best().transform(frame))).any()
 
 
+def test_a_fold_of_unlearned_levels_has_no_metrics(steps, stored):
+    frame = stored(steps.assign(b=brute.fold_of(steps["row_id"], 3) == 0))
+    learning = [recipe.InferFactors(), recipe.DummyEncode(keep_sole=True)]
+    search = search_workflow(recipe.workflow(learning, LeastSquares()), frame, [Folds(3)])
+    scores = search.scores.orderBy("fold").collect()
+    assert [(row.n == 0, row.rmse is None) for row in scores] == [
+        (True, True), *[(False, False)] * 2
+    ]
+
+
 def test_searches_on_different_folds_are_not_stacked(steps, stored, tmp_path):
     frame, workflow = stored(steps), recipe.workflow([], LeastSquares())
     searches = [
@@ -71,7 +81,7 @@ def test_the_stacked_forecast_is_the_blend_that_it_shows(spark, odd, tmp_path):
     members = stack[blend["members"]].to_numpy()
     mse = np.mean((stack["y"] - blend["intercept"] - members @ blend["weights"]) ** 2)
     price = blend["penalty"] * members.std(axis=0) @ blend["weights"]
-    assert (blend["weights"] > 0).all() and blend["objective"] == pytest.approx(mse / 2 + price)
+    assert min(blend["weights"]) > 0 and blend["objective"] == pytest.approx(mse / 2 + price)
 
 
 def test_a_stored_log_is_shuffled_once_on_its_way_to_its_outcomes(spark, odd, setting):

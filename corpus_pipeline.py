@@ -9,6 +9,7 @@ document, and an empty table gives an empty table.
 """
 
 import sys
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,8 +21,8 @@ from spokecast.llm.line_dedup import drop_shared_lines
 from spokecast.llm.packing import pack
 from spokecast.llm.queries import SEQUENCE_TOKENS, training_pieces
 from spokecast.session import cluster_session
-from spokecast.sources.storage import is_complete, scratch_folder
-from spokecast.sources.tables import read_table, write_table
+from spokecast.sources.storage import exists, publish, scratch_folder
+from spokecast.sources.tables import read_table
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -73,8 +74,10 @@ def run(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFram
     folder = folder or scratch_folder(spark, "corpus")
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        if not is_complete(spark, f"{folder}/{name}"):
-            write_table(stage(spark, docs, sf_dir), f"{folder}/{name}")
+        if not exists(spark, f"{folder}/{name}"):
+            draft = f"{folder}/draft-{uuid.uuid4().hex}"
+            stage(spark, docs, sf_dir).write.parquet(draft)
+            publish(spark, draft, f"{folder}/{name}")
         docs = spark.read.parquet(f"{folder}/{name}")
     return docs
 

@@ -9,12 +9,14 @@ Each version of a ``LineIndex`` adds three tables to its folder, in which keys a
 - ``counts``: the exact number of documents, and the owner, of every key that this touched;
 - ``filters``: one cuckoo filter per shard, holding the keys of two documents or more.
 
+A version gets its number only once it is complete, and is never changed afterwards.
 Most lines are unique, and the filters spare them the join with the exact counts.
 """
 
 import functools
 import hashlib
 import math
+import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
@@ -28,8 +30,8 @@ from spokecast.llm.batches import bounded, flat_bytes, owners_of
 from spokecast.llm.corpus import one_row_per_id, texts_by_id, using
 from spokecast.llm.cuckoo import CuckooFilter
 from spokecast.operators.skew import HotKeys, as_build_side, lookup
-from spokecast.sources.storage import children, is_complete, working_folder
-from spokecast.sources.tables import Store, materialize, small_table, working_tables, write_table
+from spokecast.sources import storage
+from spokecast.sources.tables import Store, materialize, working_tables, write_table
 
 MIN_KEY_CHARS = 10
 KEYS_PER_SHARD = 200_000
@@ -58,25 +60,24 @@ class LineIndex:
         cls, docs: DataFrame, folder: str, min_chars: int = MIN_KEY_CHARS, shards: int | None = None
     ) -> "LineIndex":
         """Start an index in an unused folder. Give ``shards`` if it will far outgrow ``docs``."""
-        spark = docs.sparkSession
-        if is_complete(spark, f"{folder}/0/filters"):
+        spark, draft = docs.sparkSession, _draft_in(folder)
+        if storage.exists(spark, f"{folder}/0"):
             raise FileExistsError(f"{folder} already holds an index")
-        references = _references(texts_by_id(docs), min_chars)
-        references = write_table(references, f"{folder}/0/references")
-        counts = write_table(_counted(references), f"{folder}/0/counts")
+        references = write_table(_references(texts_by_id(docs), min_chars), f"{draft}/references")
+        counts = write_table(_counted(references), f"{draft}/counts")
         shards = shards or max(MIN_SHARDS, math.ceil(counts.count() / KEYS_PER_SHARD))
-        settings = small_table(spark, [(shards, min_chars)], "shards int, min_chars int")
-        write_table(settings, f"{folder}/settings")
         index = cls(spark, folder, 0, shards, min_chars)
-        write_table(index._new_filters(counts), f"{folder}/0/filters")
+        write_table(index._new_filters(counts), f"{draft}/filters")
+        settings = {"shards": shards, "min_chars": min_chars}
+        storage.write_note(spark, f"{draft}/settings.json", settings)
+        storage.publish(spark, draft, f"{folder}/0")
         return index
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "LineIndex":
-        """The last version that was written to its end."""
-        last = max(int(name) for name in children(spark, folder) if name.isdigit())
-        version = last if is_complete(spark, f"{folder}/{last}/filters") else last - 1
-        return cls(spark, folder, version, *spark.read.parquet(f"{folder}/settings").first())
+        """The latest version in a folder."""
+        version = max(int(name) for name in storage.children(spark, folder) if name.isdigit())
+        return cls(spark, folder, version, **storage.read_note(spark, f"{folder}/0/settings.json"))
 
     def insert(self, docs: DataFrame) -> "LineIndex":
         """Add documents. One that is already indexed is replaced, so a replay changes nothing."""
@@ -147,18 +148,17 @@ class LineIndex:
         return shared.groupBy("shard").applyInArrow(_new_filter, FILTER_COLUMNS)
 
     def _updated(self, withdrawn: DataFrame, added: DataFrame) -> "LineIndex":
-        after = replace(self, version=self.version + 1)
-        target = f"{self.folder}/{after.version}"
-        if is_complete(self.spark, f"{target}/filters"):
+        after, draft = replace(self, version=self.version + 1), _draft_in(self.folder)
+        if storage.exists(self.spark, f"{self.folder}/{after.version}"):
             raise FileExistsError(f"version {after.version} exists; update the latest version")
         with working_tables(self.spark, "line-update") as store:
             ids = as_build_side(store(withdrawn.select("doc_id").distinct()))
             undone = self._log("references").join(ids, "doc_id", "left_semi")
             changed = _netted(undone.withColumn("sign", -F.col("sign")).unionByName(added))
-            changed = write_table(changed, f"{target}/references")
+            changed = write_table(changed, f"{draft}/references")
             counts = store(self._recounted(changed, store))
             current = counts.select("key", "n_docs", "owner", F.lit(after.version).alias("version"))
-            write_table(current, f"{target}/counts")
+            write_table(current, f"{draft}/counts")
 
             flips = counts.where("(n_docs > 1) != (n_before > 1)").select(
                 self._shard().alias("shard"), "key", (F.col("n_docs") > 1).alias("enters")
@@ -167,9 +167,12 @@ class LineIndex:
             filters = store(filters.applyInArrow(_edited_filter, FILTER_COLUMNS))
             full = filters.where("slots IS NULL").select("shard")
             if not full.isEmpty():
-                crowded = after.counts().join(full, self._shard() == full["shard"], "left_semi")
+                untouched = self.counts().join(current, "key", "left_anti")
+                everything = untouched.unionByName(current.drop("version"))
+                crowded = everything.join(full, self._shard() == full["shard"], "left_semi")
                 filters = filters.dropna().unionByName(self._new_filters(crowded))
-            write_table(filters, f"{target}/filters")
+            write_table(filters, f"{draft}/filters")
+        storage.publish(self.spark, draft, f"{self.folder}/{after.version}")
         return after
 
     def _recounted(self, changed: DataFrame, store: Store) -> DataFrame:
@@ -200,14 +203,14 @@ class LineIndex:
 
 def deduplicate_lines(docs: DataFrame, min_chars: int = MIN_KEY_CHARS) -> DataFrame:
     """``LineIndex.deduplicate`` for a whole corpus at once; the index is not kept."""
-    with working_folder(docs.sparkSession, "line-index") as folder:
+    with storage.working_folder(docs.sparkSession, "line-index") as folder:
         return LineIndex.build(docs, folder, min_chars).deduplicate(docs)
 
 
 def drop_shared_lines(docs: DataFrame, min_chars: int = MIN_KEY_CHARS) -> DataFrame:
     """The documents with all their columns, and ``text`` as ``deduplicate_lines`` leaves it."""
     docs = one_row_per_id(docs)
-    with working_folder(docs.sparkSession, "line-index") as folder:
+    with storage.working_folder(docs.sparkSession, "line-index") as folder:
         lost = as_build_side(LineIndex.build(docs, folder, min_chars).dropped_lines(docs))
     rows = docs.select("doc_id", F.struct("*").alias("row")).join(lost, "doc_id", "left")
     row = F.col("row").withField("text", _kept_text(F.col("row.text"), F.col("dropped")))
@@ -226,6 +229,10 @@ def restore(deduplicated: DataFrame) -> DataFrame:
     return deduplicated.select("doc_id", whole.alias("text"))
 
 
+def _draft_in(folder: str) -> str:
+    return f"{folder}/draft-{uuid.uuid4().hex}"
+
+
 def _numbered(lines: Column, numbers: Column) -> Column:
     return using(
         lines,

@@ -32,7 +32,7 @@ from spokecast.llm.batches import (
 )
 from spokecast.llm.corpus import lower_ascii, texts_by_id
 from spokecast.operators.skew import as_build_side
-from spokecast.sources.tables import materialize, write_table
+from spokecast.sources.tables import materialize
 
 TERM_PATTERN = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 TERM_BYTES = byte_class([*(string.digits + string.ascii_lowercase).encode(), *range(128, 256)])
@@ -70,14 +70,14 @@ class PositionalIndex:
     def build(
         cls, docs: DataFrame, path: str, segment_bytes: int = SEGMENT_BYTES
     ) -> "PositionalIndex":
-        """Index every word of every document, as a Parquet table at ``path``."""
+        """Index every word of every document, as a new Parquet table at ``path``."""
 
         def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in bounded(batches, segment_bytes):
                 yield from _segment_rows(batch)
 
-        rows = texts_by_id(docs).mapInArrow(index, from_arrow_schema(SCHEMA))
-        return cls(write_table(rows, path))
+        texts_by_id(docs).mapInArrow(index, from_arrow_schema(SCHEMA)).write.parquet(path)
+        return cls.load(docs.sparkSession, path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "PositionalIndex":

@@ -130,7 +130,7 @@ class SuffixDedup:
         windows = shards.select("shard", "text", "suffixes", "alone").mapInArrow(
             functools.partial(_hashed_windows, length=length), "hash long, asker long, position int"
         )
-        # Each holder of a hash asks the next one round, so a common window burdens no one shard.
+        # Each holder of a hash asks the next in a ring, so a common window burdens no one shard.
         holders = Window.partitionBy("hash").orderBy("asker")
         partner = F.coalesce(F.lead("asker").over(holders), F.first("asker").over(holders))
         questions = windows.select("asker", "position", partner.alias("partner"))

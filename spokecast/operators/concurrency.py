@@ -1,9 +1,10 @@
-"""Submitting independent Spark jobs side by side."""
+"""Submitting independent Spark jobs side by side, and sharing values with their tasks."""
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from typing import Any
 
-from pyspark import inheritable_thread_target
+from pyspark import Broadcast, cloudpickle, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 
@@ -15,3 +16,13 @@ def concurrently(spark: SparkSession, work: Callable, items: Iterable, threads:
             return [run.result() for run in runs]
         finally:
             pool.shutdown(cancel_futures=True)
+
+
+def broadcast_object(spark: SparkSession, value: Any) -> Broadcast:
+    """Broadcast a value together with its classes, since executors need not have this package."""
+
+    class WithClasses:
+        def __reduce__(self) -> tuple:
+            return cloudpickle.loads, (cloudpickle.dumps(value),)
+
+    return spark.sparkContext.broadcast(WithClasses())

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from spokecast.operators.arrays import from_matrix, positions_by_label, predict_present, to_matrix
 from spokecast.operators.blocks import heavy_groups
+from spokecast.operators.concurrency import broadcast_object
 from spokecast.operators.extents import training_extents
 from spokecast.operators.frames import collect_bounded
 from spokecast.operators.regressor import (
@@ -137,7 +138,7 @@ class RegressionTree(Regressor):
     ) -> DataFrame:
         prunings = self._prunings(grid)
         grown = self._grow(rows, prunings, holdouts)
-        shared = rows.sparkSession.sparkContext.broadcast(grown)
+        shared = broadcast_object(rows.sparkSession, grown)
         by_size = dict(positions_by_label(np.array([pruning.min_n for pruning in prunings])))
         prepared = {}
 
@@ -179,7 +180,7 @@ class RegressionTree(Regressor):
         if not growers:
             return {}
         trunk = grow_trunk(rows, growers, extents, self["region_rows"])
-        shared = rows.sparkSession.sparkContext.broadcast((trunk, trunk.trees.node_ids()))
+        shared = broadcast_object(rows.sparkSession, (trunk, trunk.trees.node_ids()))
 
         def finish(region: pa.Table) -> pa.Table:
             (top, ids), parts = shared.value, []

@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from spokecast.operators.arrays import scramble, times_drawn, to_matrix
+from spokecast.operators.concurrency import broadcast_object
 from spokecast.operators.cuts import (
     CELL_COLUMNS,
     STRETCH,
@@ -107,7 +108,7 @@ class Trunk:
 
     def deal(self, rows: DataFrame, concern: Concern) -> DataFrame:
         """Each row once for every ``region`` that it reaches."""
-        shared = rows.sparkSession.sparkContext.broadcast(self)
+        shared = broadcast_object(rows.sparkSession, self)
 
         def copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             trunk, regions = shared.value, shared.value.nodes["region"]
@@ -205,7 +206,7 @@ def _exact_cuts(rows: DataFrame, trunk: Trunk, searches: Sequence[np.ndarray]) -
 
 
 def _search_pass(rows: DataFrame, trunk: Trunk, stretches: np.ndarray) -> pa.Table:
-    shared = rows.sparkSession.sparkContext.broadcast((trunk, by_feature(stretches)))
+    shared = broadcast_object(rows.sparkSession, (trunk, by_feature(stretches)))
 
     def histograms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         grown, searched = shared.value

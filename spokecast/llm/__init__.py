@@ -1,7 +1,7 @@
 """Preparing text corpora for language-model training.
 
-Operators take documents as ``(doc_id, text)`` and pages as ``(page_id, url, html)``. They read only
-the columns that they name, so other columns may have any name.
+Operators take documents as ``(doc_id, text)``, with integer ids, and pages as ``(page_id, url,
+html)``. They read only the columns that they name, so other columns may have any name.
 
 Operators that relate documents to each other need to tell them apart. They leave out rows without
 a ``doc_id`` and treat rows that share one as a single document (see ``corpus.one_row_per_id``).

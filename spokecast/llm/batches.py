@@ -45,6 +45,8 @@ def bounded(
         sizes = pc.binary_length(batch[column]).fill_null(0).to_numpy()
         for rows in chunks(sizes, limit):
             yield batch[rows]
+            # Workers outlive their tasks, and Arrow would otherwise keep what it has freed.
+            pa.default_memory_pool().release_unused()
 
 
 def bounds_of(sizes: np.ndarray) -> np.ndarray:

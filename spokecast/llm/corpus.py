@@ -5,7 +5,9 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from spokecast.llm.batches import BATCH_BYTES
 from spokecast.operators.skew import as_build_side
 
 
@@ -26,6 +28,16 @@ def texts_by_id(docs: DataFrame) -> DataFrame:
     return one_row_per_id(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")))
 
 
+def map_texts(rows: DataFrame, work: Callable, columns: StructType | str) -> DataFrame:
+    """``mapInArrow`` for rows that hold whole texts.
+
+    Spark's default batch is 64 MB, of which the JVM and the worker each keep copies outside the
+    heap. This sets the session's limit to just under the size in which texts are worked on.
+    """
+    rows.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES * 15 // 16)
+    return rows.mapInArrow(work, columns)
+
+
 def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The documents whose id is not in the stored table ``unwanted``, with all their columns."""
     ids = as_build_side(unwanted.select("doc_id"))

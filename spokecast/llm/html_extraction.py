@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from spokecast.llm.batches import bounded
+from spokecast.llm.corpus import map_texts
 from spokecast.llm.html_tokens import Token, tokenize
 from spokecast.sources.tables import arrow_batches
 
@@ -75,7 +76,7 @@ class ContentModel:
         """
         rows = labelled.select("html", "content_start", "content_end").dropna()
         counts = (
-            rows.mapInArrow(_count_tokens, from_arrow_schema(COUNTS))
+            map_texts(rows, _count_tokens, from_arrow_schema(COUNTS))
             .groupBy("zone", "name", "is_tag")
             .agg(F.sum(F.col("n") * F.col("inside").cast("int")), F.sum("n"))
         )
@@ -100,7 +101,7 @@ class ContentModel:
 
         columns = f"{pages.select('page_id', 'url').schema.toDDL()}, text string"
         rows = pages.select("page_id", "url", F.col("html").cast("string"))
-        return rows.mapInArrow(read, columns)
+        return map_texts(rows, read, columns)
 
     def main_text(self, page: str) -> str:
         """The blocks of one page's best region, decoded and joined by single spaces."""

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from spokecast.llm.batches import bounded, bounds_of, changes, count_within, lists, mix, split_words
 from spokecast.llm.components import connected_components
-from spokecast.llm.corpus import one_row_per_id, texts_by_id, without
+from spokecast.llm.corpus import map_texts, one_row_per_id, texts_by_id, without
 from spokecast.llm.divide_skip import similar_sets
 from spokecast.operators.skew import as_build_side, lookup
 from spokecast.sources.tables import Store, materialize, working_tables
@@ -102,7 +102,8 @@ class JaccardJoin:
         return without(docs, self.components(docs).where("doc_id != component_id"))
 
     def _shingled(self, docs: DataFrame, share: float) -> DataFrame:
-        return docs.mapInArrow(
+        return map_texts(
+            docs,
             functools.partial(_shingle_sets, width=self.width, share=share),
             "doc_id long, n_shingles long, digest binary, shingles array<long>",
         )

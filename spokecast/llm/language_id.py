@@ -22,15 +22,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokecast.llm.batches import (
-    BATCH_BYTES,
-    bounded,
-    bounds_of,
-    count_within,
-    flat_bytes,
-    translate,
-)
-from spokecast.llm.corpus import one_row_per_id, without
+from spokecast.llm.batches import bounded, bounds_of, count_within, flat_bytes, translate
+from spokecast.llm.corpus import map_texts, one_row_per_id, without
 from spokecast.operators.skew import lookup
 from spokecast.sources.tables import materialize
 
@@ -91,11 +84,12 @@ class LanguageModel:
         automata = docs.sparkSession.sparkContext.broadcast(rows)
 
         def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in bounded(batches, 2 * BATCH_BYTES):
+            for batch in bounded(batches):
                 yield _judged(batch, automata.value)
 
-        return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
-            judge, "doc_id long, lang_pred string, score double, bits_per_byte double"
+        texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+        return map_texts(
+            texts, judge, "doc_id long, lang_pred string, score double, bits_per_byte double"
         )
 
     def drop_unidentified(self, docs: DataFrame, min_score: float = 0.5) -> DataFrame:

@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokecast.llm.batches import bounded, flat_bytes, owners_of
-from spokecast.llm.corpus import one_row_per_id, texts_by_id, using
+from spokecast.llm.corpus import map_texts, one_row_per_id, texts_by_id, using
 from spokecast.llm.cuckoo import CuckooFilter
 from spokecast.operators.skew import HotKeys, as_build_side, lookup
 from spokecast.sources import storage
@@ -252,7 +252,7 @@ def _kept_text(text: Column, dropped: Column) -> Column:
 
 def _keyed_lines(docs: DataFrame, min_chars: int) -> DataFrame:
     digests = functools.partial(_digest_lines, min_chars=min_chars)
-    return docs.mapInArrow(digests, "doc_id long, key binary, lines array<int>")
+    return map_texts(docs, digests, "doc_id long, key binary, lines array<int>")
 
 
 def _digest_lines(batches: Iterator[pa.RecordBatch], min_chars: int) -> Iterator[pa.RecordBatch]:

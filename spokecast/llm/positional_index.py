@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from spokecast.llm.batches import (
+    BATCH_BYTES,
     binaries,
     bounded,
     bounds_of,
@@ -30,14 +31,13 @@ from spokecast.llm.batches import (
     ranges,
     split_words,
 )
-from spokecast.llm.corpus import lower_ascii, texts_by_id
+from spokecast.llm.corpus import lower_ascii, map_texts, texts_by_id
 from spokecast.operators.skew import as_build_side
 from spokecast.sources.tables import materialize
 
 TERM_PATTERN = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 TERM_BYTES = byte_class([*(string.digits + string.ascii_lowercase).encode(), *range(128, 256)])
 
-SEGMENT_BYTES = 8 * 2**20
 PHRASES_PER_BLOCK = 250_000
 CANDIDATES_AT_ONCE = 500_000
 
@@ -68,7 +68,7 @@ class PositionalIndex:
 
     @classmethod
     def build(
-        cls, docs: DataFrame, path: str, segment_bytes: int = SEGMENT_BYTES
+        cls, docs: DataFrame, path: str, segment_bytes: int = BATCH_BYTES
     ) -> "PositionalIndex":
         """Index every word of every document, as a new Parquet table at ``path``."""
 
@@ -76,7 +76,7 @@ class PositionalIndex:
             for batch in bounded(batches, segment_bytes):
                 yield from _segment_rows(batch)
 
-        texts_by_id(docs).mapInArrow(index, from_arrow_schema(SCHEMA)).write.parquet(path)
+        map_texts(texts_by_id(docs), index, from_arrow_schema(SCHEMA)).write.parquet(path)
         return cls.load(docs.sparkSession, path)
 
     @classmethod

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from spokecast.llm.anchors import anchor_runs, window_anchors, window_hashes
 from spokecast.llm.batches import binaries, bounds_of, flat_bytes, lists, ranges
-from spokecast.llm.corpus import merged_spans, texts_by_id, using
+from spokecast.llm.corpus import map_texts, merged_spans, texts_by_id, using
 from spokecast.llm.suffix_array import common_prefixes, occurs, suffix_array
 from spokecast.operators.skew import as_build_side, lookup
 from spokecast.sources.tables import Store, materialize, working_tables
@@ -96,7 +96,7 @@ class SuffixDedup:
         with working_tables(docs.sparkSession, "anchors") as briefly:
             find = functools.partial(anchor_runs, length=self.min_bytes, longest=longest)
             columns = "doc_id long, start int, windows int, anchor long, uses long"
-            runs = briefly(docs.mapInArrow(find, columns))
+            runs = briefly(map_texts(docs, find, columns))
             totals = runs.groupBy("anchor").agg(F.sum("uses").alias("uses"))
             repeated = briefly(totals.where("uses > 1").select("anchor"))
 
@@ -127,8 +127,10 @@ class SuffixDedup:
     def _across(self, shards: DataFrame) -> DataFrame:
         """The spans of the windows that are alone in their shard but occur in another."""
         length = self.min_bytes
-        windows = shards.select("shard", "text", "suffixes", "alone").mapInArrow(
-            functools.partial(_hashed_windows, length=length), "hash long, asker long, position int"
+        windows = map_texts(
+            shards.select("shard", "text", "suffixes", "alone"),
+            functools.partial(_hashed_windows, length=length),
+            "hash long, asker long, position int",
         )
         # Each holder of a hash asks the next in a ring, so a common window burdens no one shard.
         holders = Window.partitionBy("hash").orderBy("asker")

@@ -21,6 +21,7 @@ from spokecast.llm.batches import (
     owners_of,
     split_words,
 )
+from spokecast.llm.corpus import map_texts
 
 REPEAT_WINDOW = 3
 CHARACTER_CLASSES = {
@@ -42,7 +43,7 @@ def text_statistics(docs: DataFrame, carried: Sequence[str]) -> DataFrame:
     lines with a word, and ``n_dup_lines`` those equal to an earlier one. A null text has all zeros.
     """
     columns = [docs.select(*carried).schema.toDDL(), *(f"{name} long" for name in STATISTICS)]
-    return docs.select(*carried, F.col("text").cast("string")).mapInArrow(_count, ",".join(columns))
+    return map_texts(docs.select(*carried, F.col("text").cast("string")), _count, ",".join(columns))
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

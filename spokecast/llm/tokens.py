@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from spokecast.llm.batches import binaries, bounded, bounds_of, chunks, lists, ranges, split_words
-from spokecast.llm.corpus import texts_by_id
+from spokecast.llm.corpus import map_texts, texts_by_id
 
 REMEMBERED_WORDS = 1_000_000
 ENCODED_BYTES_AT_ONCE = 128 * 2**10
@@ -47,7 +47,7 @@ def token_pieces(
             ids = encoder.by_word(texts) if by_word else encoder.whole(texts)
             yield _pieces(batch["doc_id"], ids, capacity, end_id)
 
-    return texts_by_id(docs).mapInArrow(cut, PIECE_COLUMNS)
+    return map_texts(texts_by_id(docs), cut, PIECE_COLUMNS)
 
 
 class _Encoder:

@@ -13,7 +13,7 @@ MARKUP = re.compile(
 )
 ATTRIBUTE = re.compile(r"""([^\s="']++)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 NAME_PART = re.compile("[A-Z]?[a-z]+|[A-Z]+")
-MODIFIER = re.compile(r"(?<![a-z])(has|no|with|without)[-_]\S*")
+MODIFIER = re.compile(r"(?<![a-z])(category|has|no|tag|with|without)[-_]\S*")
 
 # Element names by how HTML treats them.
 UNRENDERED = set("iframe noscript script style textarea title".split())
@@ -28,6 +28,10 @@ CONTAINERS = set("article body div header html main section td th".split())
 KNOWN = VOID | INLINE | PARAGRAPHS | GROUPINGS | CONTAINERS
 SELF_ENDING = set("a dd dt li p td th tr".split())
 
+# Elements that may be a box of links, and those that may be one reader's comment.
+BOXES = set("div ol section ul".split())
+REPLIES = set("article blockquote div li section".split())
+
 # Elements, and words in a class, id or role, that announce something other than the article.
 FURNITURE = set("aside button dialog footer form header menu nav select svg template".split())
 FURNITURE_WORDS = set(
@@ -36,6 +40,16 @@ FURNITURE_WORDS = set(
     " modal nav navbar navigation newsletter notice pagination popup promo related replies reply"
     " share sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
+# The same within names that are written as one word, such as "cookiebar" or "topnav".
+FURNITURE_COMPOUND = re.compile(
+    "^(adbox|adsby|advert|comment(?!ar)|cookie|footer|sidebar)|(banner|footer|menu|nav|sidebar)$"
+)
+# Words that announce the article itself, whose header is part of it.
+ENTRY_WORDS = set("article entry post story".split())
+
+# The most words in a reader's name and date, and in a link that was not merely left open.
+BYLINE_WORDS = 8
+LINK_WORDS = 60
 
 
 class Token(NamedTuple):
@@ -60,9 +74,17 @@ class _Element:
     announced: bool = False
     linked: bool = False
     in_article: bool = False
+    in_entry: bool = False
     headed: bool = False
+    lead: "_Element | None" = None
+    titled: bool = False
+    has_block: bool = False
+    signed: bool = False
+    in_thread: bool = False
     words: int = 0
     linked_words: int = 0
+    replies: int = 0
+    reply_words: int = 0
     own_prose: int = 0
     nested_prose: int = 0
     zone: str = "rest"
@@ -77,6 +99,7 @@ def tokenize(page: str) -> list[Token]:
     """The tokens of a page, however malformed. Comments, scripts and styles give none."""
     elements, pieces = _read(page)
     _mark_furniture(elements)
+    _mark_threads(elements)
     _mark_core(elements, pieces)
     return [
         Token(offset, owner.zone, owner.name if owner.name in KNOWN else "other", words, text)
@@ -129,39 +152,69 @@ def _read(page: str) -> tuple[list[_Element], list[tuple]]:
 
 
 def _opened(name: str, markup: str, parent: _Element) -> _Element:
+    element = _Element(name, parent, headed=name in ("h1", "main"))
+    element.in_article = parent.in_article or name in ("article", "main")
+    element.in_entry = parent.in_entry or element.in_article
+    if name in ("html", "body", "main") or not (markup or name in FURNITURE):
+        return element
+
     attributes = {key.lower(): "".join(values) for key, *values in ATTRIBUTE.findall(markup)}
     names = MODIFIER.sub("", " ".join(attributes.get(key, "") for key in ("class", "id", "role")))
-    signs = FURNITURE_WORDS.intersection(map(str.lower, NAME_PART.findall(names)))
+    parts = set(map(str.lower, NAME_PART.findall(names)))
+    signs = {part for part in parts if part in FURNITURE_WORDS or FURNITURE_COMPOUND.search(part)}
     signs |= FURNITURE & {name}
-    if parent.in_article:
+    element.in_entry |= bool(parts & ENTRY_WORDS)
+    if element.in_entry:
         signs.discard("header")
     style = attributes.get("style", "").replace(" ", "")
-    hidden = "hidden" in attributes or "display:none" in style
-    return _Element(
-        name,
-        parent,
-        announced=(hidden or bool(signs)) and name not in ("html", "body", "main"),
-        linked=parent.linked or name == "a",
-        in_article=parent.in_article or name in ("article", "main"),
-        headed=name in ("h1", "main"),
-    )
+    element.announced = bool(signs) or "hidden" in attributes or "display:none" in style
+    element.linked = name == "a" and "href" in attributes
+    return element
 
 
 def _mark_furniture(elements: list[_Element]) -> None:
-    """An element that holds the heading and most of the words wraps the page, whatever its name."""
+    """Mark what announces itself as furniture, and boxes that hold little but links.
+
+    An element that holds the heading and most of the words wraps the page, whatever its name.
+    """
     for element in reversed(elements[1:]):
+        element.linked &= element.words <= LINK_WORDS
         element.parent.words += element.words
         element.parent.linked_words += element.words if element.linked else element.linked_words
         element.parent.headed |= element.headed
     for element in elements[1:]:
-        wraps_page = element.headed and 2 * element.words > elements[0].words
-        if element.parent.zone == "furniture" or (element.announced and not wraps_page):
+        element.linked |= element.parent.linked
+        if element.headed:
+            unwanted = element.announced and 2 * element.words <= elements[0].words
+        else:
+            all_links = 5 * element.linked_words > 4 * element.words
+            unwanted = element.announced or (all_links and element.name in BOXES)
+        if unwanted or element.parent.zone == "furniture":
             element.zone = "furniture"
 
 
+def _mark_threads(elements: list[_Element]) -> None:
+    """Mark unnamed reader comments: sibling boxes that each open with a byline, not a heading."""
+    for element in reversed(elements[1:]):
+        parent, lead = element.parent, element.lead
+        if not element.words or element.zone == "furniture":
+            continue
+        if element.name in REPLIES and element.has_block and not (element.titled or element.headed):
+            element.signed = lead.name != "p" and lead.words <= min(BYLINE_WORDS, element.words / 2)
+        parent.lead, parent.titled = element, element.titled or element.name in ("h1", "h2", "h3")
+        parent.has_block |= element.name in ("blockquote", "div", "p")
+        parent.replies += element.signed
+        parent.reply_words += element.signed * element.words
+    for element in elements[1:]:
+        is_reply = element.signed and element.parent.replies > 1
+        has_text = element.headed or element.words - element.reply_words > BYLINE_WORDS
+        is_thread = element.replies > 1 and not has_text
+        element.in_thread = element.parent.in_thread or is_reply or is_thread
+
+
 def _mark_core(elements: list[_Element], pieces: list[tuple]) -> None:
     for _, owner, words, _ in pieces:
-        if words and owner.zone != "furniture" and not owner.linked:
+        if words and owner.zone != "furniture" and not (owner.linked or owner.in_thread):
             owner.own_prose += words
     for element in reversed(elements[1:]):
         if element.name in CONTAINERS:
@@ -181,9 +234,9 @@ def _mark_core(elements: list[_Element], pieces: list[tuple]) -> None:
 
 
 def _stands_apart(element: _Element, core: _Element) -> bool:
-    """Whether, outside any ``article``, this is a list of links or a box beside the text."""
-    if element.in_article:
+    """Whether this is a reply to the text or, outside any ``article``, a box beside it."""
+    if element.in_thread:
+        return core.richness > 0
+    if element.in_article or element.headed:
         return False
-    if element.name in CONTAINERS and core.own_prose > core.nested_prose:
-        return True
-    return element.name in ("div", "ol", "ul") and 5 * element.linked_words > 4 * element.words
+    return element.name in CONTAINERS and core.own_prose > core.nested_prose

@@ -30,6 +30,30 @@ LAYOUTS = {
         f"<div class=ad>{NOISE}</div><section><p>{SECOND}<script>a = '</p>x'</script></section>"
         f"<aside>{LINKS * 5}</aside><form>{NOISE}</form><p hidden>{NOISE}</p>End.</article>"
     ),
+    "unnamed advert": (
+        f"<div><h1>Title</h1><p>{FIRST}</p><div class=x7><a href=/buy>{NOISE}</a></div>"
+        f"<p>{SECOND}</p>{LINKS}<p>End.</p></div>"
+    ),
+    "links in the article": f"<article>{LINKS}{BODY}<div><h3>More</h3>{LINKS}</div></article>",
+    "replies in main": f"<main>{BODY}<div>{REPLIES}</div></main>",
+    "own header": (
+        f"<div class=site-header>{NOISE}</div><div><div class=entry-header><h1>Title</h1></div>"
+        f"<p>{FIRST}</p><p>{SECOND}</p><p>End.</p></div>"
+    ),
+    "tagged": f"<div class='post tag-social'>{BODY}</div><div id=comments>{REPLIES * 9}</div>",
+    "joined names": (
+        f"<article><div id=cookiebar>{NOISE}</div>{BODY}<ol class=commentlist>{REPLIES}</ol>"
+    ),
+    "commentary": f"<div class=commentary>{BODY}</div><div id=discussion>{REPLIES * 9}</div>",
+    "open anchor": f"<a name=top><div>{NOISE}</div><div>{BODY}</div>",
+    "replies as a list": (
+        f"<div>{BODY}</div><div><ol>{f'<li><cite>Reader</cite><p>{NOISE}</p></li>' * 12}</ol></div>"
+    ),
+    "many replies": f"<div>{BODY}</div><div>{REPLIES * 9}</div>",
+    "one block each": (
+        f"<div>{LINKS}</div><div><h1>Title</h1><div>{FIRST}</div><div>{SECOND}</div><div>End.</div>"
+        f"</div><div>{NOISE}</div>"
+    ),
     "replies as articles": f"<article>{BODY}</article>" + f"<article><p>{NOISE}</p></article>" * 3,
     "unclosed": f"<title>{NOISE}</title><H1>Title</H1><P>{FIRST}<P><b>{SECOND}<br>End.<a href='",
 }
@@ -56,6 +80,27 @@ def test_references_are_decoded_once_and_only_blocks_separate_words(model):
     assert model.main_text(page) == "unbroken &lt; é😀 1 < 2 <p> a b"
 
 
+def test_links_lists_and_tables_in_the_text_stay(model):
+    inner = "<p><a href=/a>a source</a></p><ul><li>one <a href=/b>two</a></ul><table><td>x</table>"
+    for around in ("article", "main", "div"):
+        page = f"<{around}><p>{FIRST}</p>{inner}<p>{SECOND}</p></{around}>"
+        assert model.main_text(page) == f"{FIRST} a source one two x {SECOND}"
+
+
+def test_sections_and_steps_are_not_taken_for_replies(model):
+    steps = f"<ol>{f'<li><b>Step</b><p>{NOISE}</p></li>' * 2}</ol>"
+    sections = f"<section><h2>Part</h2><p>{SECOND}</p></section>" * 2
+    found = model.main_text(f"<article><p>{FIRST}</p>{steps}{sections}</article>")
+    assert found == FIRST + f" Step {NOISE}" * 2 + f" Part {SECOND}" * 2
+    assert model.main_text(REPLIES) == " ".join([f"Reader {NOISE}"] * 5)
+
+
+@pytest.mark.xfail(strict=True, reason="without names or bylines, replies look like a list")
+def test_long_unsigned_replies(model):
+    page = f"<div>{BODY}</div><div><ol>{f'<li><p>{NOISE}</p></li>' * 12}</ol></div>"
+    assert model.main_text(page) == f"Title {FIRST} {SECOND} End."
+
+
 def test_labels_change_the_region(spark):
     page = f"<div><p>{FIRST}</p></div><div><blockquote>{prose(4, 10)}</blockquote></div>"
     columns = "html string, content_start int, content_end int"

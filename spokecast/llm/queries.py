@@ -20,7 +20,7 @@ from spokecast.llm.quality import QualityFilter
 from spokecast.llm.secret_scan import PATTERNS, SecretScanner
 from spokecast.llm.suffix_dedup import SuffixDedup
 from spokecast.llm.tokens import token_pieces
-from spokecast.llm.url_filter import RuleMiner, judge_urls
+from spokecast.llm.url_filter import RuleMiner, judge_urls, label_by_host
 from spokecast.sources.tables import read_table, small_table
 
 SEQUENCE_TOKENS = 2048
@@ -58,15 +58,13 @@ def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether to crawl each page, by ``URL_POLICY`` or else by rules mined from the labels.
+    """Whether to crawl each page, by ``URL_POLICY`` or else by rules mined from the crawl.
 
-    A page counts as unwanted if the label with its id says toxic or low quality.
+    Pages come without labels, so they are labelled by the words of their hosts.
     """
     pages = read_table(spark, data_dir, "pages").select("page_id", "url")
-    labels = read_table(spark, data_dir, "labels")
-    labels = labels.selectExpr("doc_id AS page_id", "toxic = 1 OR quality = 0 AS unwanted")
     policy = small_table(spark, URL_POLICY, "host string, path string, verdict string")
-    judged = judge_urls(pages, policy, RuleMiner().mine(pages.join(labels, "page_id")))
+    judged = judge_urls(pages, policy, RuleMiner().mine(label_by_host(pages)))
     return judged.drop("url").withColumn("mined_rule", F.array_join("mined_rule", " "))
 
 

@@ -5,6 +5,7 @@ A null URL, or one without ``://``, has an empty host and path and no tokens, an
 URLs of any length are read whole, other columns are ignored, and no rows give no rows.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.fpm import FPGrowth
@@ -18,6 +19,12 @@ from spokecast.sources.tables import materialize, working_tables
 PARTS = r"://([^/?#]*)([^?#]*)(?:\?([^#]*))?"
 UNWANTED = "=>unwanted"
 
+# Words by which gambling, adult, drug, piracy and advertising sites name themselves.
+SEED_WORDS = tuple(
+    "ads adserver adult bets betting casino escort gambling jackpot payday pills poker porn slots"
+    " spam viagra warez xxx".split()
+)
+
 
 def host_of(url: Column) -> Column:
     """What follows the first ``://`` up to ``/``, ``?`` or ``#``, with A-Z in lower case."""
@@ -39,6 +46,17 @@ def url_tokens(url: Column) -> Column:
     return F.array_distinct(F.concat(words("host", 1), words("path", 2), words("query", 3)))
 
 
+def label_by_host(pages: DataFrame, words: Sequence[str] = SEED_WORDS) -> DataFrame:
+    """``(url, unwanted)`` for a crawl that nobody has labelled, ready for ``RuleMiner.mine``.
+
+    A URL is labelled unwanted if one of ``words`` is a whole word of its host. Mining then finds
+    the other tokens that such sites use, which catch those that hide their trade.
+    """
+    url = F.col("url").cast("string")
+    seeds = F.lit([f"host:{word.lower()}" for word in words]).cast("array<string>")
+    return pages.select(url, F.arrays_overlap(url_tokens(url), seeds).alias("unwanted"))
+
+
 @dataclass(frozen=True)
 class RuleMiner:
     """Mines the token combinations that make a URL unwanted, by FP-growth.

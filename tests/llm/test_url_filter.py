@@ -1,11 +1,12 @@
 import itertools
 
+import pyarrow as pa
 import pytest
 
 from spokecast.llm.queries import URL_POLICY, url_verdicts
-from spokecast.llm.url_filter import RuleMiner, judge_urls
+from spokecast.llm.url_filter import RuleMiner, judge_urls, label_by_host
 from spokecast.sources.tables import small_table
-from tests.llm.corpora import by_id
+from tests.llm.corpora import by_id, write_parts
 from tests.support import plan_of, values
 
 LABEL_COLUMNS = "url string, unwanted boolean"
@@ -78,6 +79,30 @@ def test_empty_tables(spark, policy):
     assert nothing.count() == judge_urls(pages, policy, nothing).count() == 0
 
 
+def test_only_whole_words_of_the_host_label_a_url(spark):
+    cases = {
+        "http://Big-CASINO.test/": True,
+        "http://roads.test/": False,
+        "http://news.test/casino?q=poker": False,
+        "casino": False,
+        None: False,
+    }
+    pages = small_table(spark, [(url, "other") for url in cases], "url string, unwanted string")
+    assert dict(values(label_by_host(pages))) == cases
+    assert not any(dict(values(label_by_host(pages, []))).values())
+
+
+def test_report_blocks_a_site_that_only_resembles_labelled_ones(spark, tmp_path):
+    # Made-up sites. Neither "claim" nor "bonus" is suspect without the other.
+    urls = ["http://harmless.test/claim/bonus"]
+    for start in ("poker.test/claim/bonus", "bank.test/claim", "jobs.test/bonus"):
+        urls += [f"http://{start}/{n}" for n in range(20)]
+    write_parts(pa.table({"page_id": range(len(urls)), "url": urls}), tmp_path / "pages.parquet")
+    found = by_id(url_verdicts(spark, str(tmp_path)), "page_id")
+    assert {page for page, row in found.items() if row["verdict"] == "block"} == set(range(21))
+    assert found[0]["mined_rule"] == "path:bonus path:claim"
+
+
 def test_report_applies_the_policy_to_every_page(spark, plain):
     found = by_id(url_verdicts(spark, plain.path), "page_id")
     assert set(found) == set(plain["pages"].page_id)

@@ -12,7 +12,7 @@ from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -41,13 +41,20 @@ COUNTS = pa.schema(
 
 def label_by_markup(pages: DataFrame) -> DataFrame:
     """The pages that label themselves by having exactly one ``<article>``, ready for ``fit``."""
-    opening, closing = F.lit(r"(?i)<article[\s>]"), F.lit(r"(?i)</article\s*>")
+
+    def has_one_article(parts: Column) -> Column:
+        is_closed = F.get(parts, 2).startswith("/") & (F.size(parts) == 3)
+        return ~F.get(parts, 1).startswith("/") & (is_closed | (F.size(parts) == 2))
+
+    def bounds(parts: Column) -> Column:
+        start = F.length(parts[0])
+        end = start + F.length(parts[1]) + 2
+        return F.struct(start.alias("content_start"), end.alias("content_end"))
+
+    # A generator splits each page once, where a filter and a projection would each do it again.
     page = F.col("html").cast("string")
-    return pages.where(F.regexp_count(page, opening) == 1).select(
-        page,
-        (F.length(F.split(page, opening, 2)[0])).alias("content_start"),
-        (F.length(F.split(page, closing, 2)[0]) + 1).alias("content_end"),
-    )
+    cut = F.array(F.split(page, r"<(?=/?(?i:article)[\s>])", 4))
+    return pages.select(page, F.inline(F.transform(F.filter(cut, has_one_article), bounds)))
 
 
 def best_region(scores: Sequence[float]) -> slice:
@@ -74,7 +81,7 @@ class ContentModel:
 
         The two offsets, in code points, enclose the article. Without rows, the prior is the model.
         """
-        rows = labelled.select("html", "content_start", "content_end").dropna()
+        rows = labelled.select("html", "content_start", "content_end")
         counts = (
             map_texts(rows, _count_tokens, from_arrow_schema(COUNTS))
             .groupBy("zone", "name", "is_tag")
@@ -124,7 +131,7 @@ class ContentModel:
 def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts = Counter()
     for batch in bounded(batches, column="html"):
-        for page, start, end in zip(*batch.to_pydict().values()):
+        for page, start, end in zip(*batch.drop_null().to_pydict().values()):
             for offset, zone, name, words, _ in tokenize(page):
                 counts[zone, name, words is None, start <= offset < end] += words or words is None
     yield from arrow_batches(((*key, n) for key, n in counts.items()), COUNTS)

@@ -2,7 +2,7 @@
 
 import html
 import re
-from collections import Counter
+from collections import defaultdict
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -16,7 +16,10 @@ NAME_PART = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 MODIFIER = re.compile(r"(?<![a-z])(category|has|no|tag|with|without)[-_]\S*")
 
 # Element names by how HTML treats them.
-UNRENDERED = set("iframe noscript script style textarea title".split())
+UNRENDERED = {
+    name: re.compile(rf"</{name}\b[^>]*>?", re.IGNORECASE)
+    for name in "iframe noscript script style textarea title".split()
+}
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
 INLINE = set(
     "a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark nobr q ruby s"
@@ -25,7 +28,8 @@ INLINE = set(
 PARAGRAPHS = set("dd dt h1 h2 h3 h4 h5 h6 li p pre".split())
 GROUPINGS = set("blockquote dl figure ol table tbody thead tr ul".split())
 CONTAINERS = set("article body div header html main section td th".split())
-KNOWN = VOID | INLINE | PARAGRAPHS | GROUPINGS | CONTAINERS
+BLOCKS = PARAGRAPHS | GROUPINGS | CONTAINERS
+KNOWN = VOID | INLINE | BLOCKS
 SELF_ENDING = set("a dd dt li p td th tr".split())
 
 # Elements that may be a box of links, and those that may be one reader's comment.
@@ -76,13 +80,13 @@ class _Element:
     in_article: bool = False
     in_entry: bool = False
     headed: bool = False
-    lead: "_Element | None" = None
     titled: bool = False
     has_block: bool = False
     signed: bool = False
     in_thread: bool = False
     words: int = 0
     linked_words: int = 0
+    byline_words: int = 0
     replies: int = 0
     reply_words: int = 0
     own_prose: int = 0
@@ -110,7 +114,7 @@ def tokenize(page: str) -> list[Token]:
 def _read(page: str) -> tuple[list[_Element], list[tuple]]:
     """The elements in the order they open, and the pieces ``(offset, element, words, text)``."""
     current = _Element("html", None)
-    elements, pieces, still_open, at = [current], [], Counter(), 0
+    elements, pieces, still_open, at = [current], [], defaultdict(int), 0
 
     def close(name: str) -> _Element:
         nonlocal current
@@ -135,12 +139,12 @@ def _read(page: str) -> tuple[list[_Element], list[tuple]]:
             pieces.append((tag.start(), close(name) if still_open[name] else current, None, gap))
         elif name in UNRENDERED:
             if not tag[3].endswith("/"):
-                end = re.compile(rf"</{name}\b[^>]*>?", re.IGNORECASE).search(page, at)
+                end = UNRENDERED[name].search(page, at)
                 at = end.end() if end else len(page)
         else:
             if name in SELF_ENDING and current.name == name:
                 close(name)
-            elif still_open["p"] and name in PARAGRAPHS | GROUPINGS | CONTAINERS:
+            elif still_open["p"] and name in BLOCKS:
                 close("p")
             opened = _opened(name, tag[3], current)
             elements.append(opened)
@@ -196,12 +200,14 @@ def _mark_furniture(elements: list[_Element]) -> None:
 def _mark_threads(elements: list[_Element]) -> None:
     """Mark unnamed reader comments: sibling boxes that each open with a byline, not a heading."""
     for element in reversed(elements[1:]):
-        parent, lead = element.parent, element.lead
+        parent = element.parent
         if not element.words or element.zone == "furniture":
             continue
         if element.name in REPLIES and element.has_block and not (element.titled or element.headed):
-            element.signed = lead.name != "p" and lead.words <= min(BYLINE_WORDS, element.words / 2)
-        parent.lead, parent.titled = element, element.titled or element.name in ("h1", "h2", "h3")
+            element.signed = 0 < element.byline_words <= min(BYLINE_WORDS, element.words / 2)
+        # The first child is visited last, so these two describe how the parent opens.
+        parent.byline_words = 0 if element.name == "p" else element.words
+        parent.titled = element.titled or element.name in ("h1", "h2", "h3")
         parent.has_block |= element.name in ("blockquote", "div", "p")
         parent.replies += element.signed
         parent.reply_words += element.signed * element.words

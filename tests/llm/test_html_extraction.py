@@ -101,10 +101,19 @@ def test_long_unsigned_replies(model):
     assert model.main_text(page) == f"Title {FIRST} {SECOND} End."
 
 
+def test_only_pages_with_one_article_are_labelled(spark):
+    labelled = [("😀<ARTICLE id=a>b</article >c", 1, 17), ("<article>open", 0, 14)]
+    others = [None, "", "<articles>", "</article>", "<article>" * 2, "<article></article>" * 2]
+    pages = [page for page, *_ in labelled] + others
+    found = label_by_markup(small_table(spark, [(page,) for page in pages], "html string"))
+    assert sorted(values(found)) == sorted(labelled)
+
+
 def test_labels_change_the_region(spark):
     page = f"<div><p>{FIRST}</p></div><div><blockquote>{prose(4, 10)}</blockquote></div>"
     columns = "html string, content_start int, content_end int"
-    taught = ContentModel.fit(small_table(spark, [(page, 0, len(page))] * 500, columns))
+    rows = [(page, 0, len(page))] * 500 + [(None, 0, 1), (page, None, 1), (page, 0, None)]
+    taught = ContentModel.fit(small_table(spark, rows, columns))
     assert ContentModel().main_text(page) == FIRST
     assert taught.main_text(page) == f"{FIRST} {prose(4, 10)}"
 

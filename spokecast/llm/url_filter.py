@@ -5,6 +5,7 @@ A null URL, or one without ``://``, has an empty host and path and no tokens, an
 URLs of any length are read whole, other columns are ignored, and no rows give no rows.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -14,10 +15,9 @@ from pyspark.sql import functions as F
 
 from spokecast.llm.corpus import lower_ascii
 from spokecast.operators.skew import lookup
-from spokecast.sources.tables import materialize, working_tables
+from spokecast.sources.tables import Store, materialize, working_tables
 
 PARTS = r"://([^/?#]*)([^?#]*)(?:\?([^#]*))?"
-UNWANTED = "=>unwanted"
 
 # Words by which gambling, adult, drug, piracy and advertising sites name themselves.
 SEED_WORDS = tuple(
@@ -62,15 +62,16 @@ class RuleMiner:
     """Mines the token combinations that make a URL unwanted, by FP-growth.
 
     A rule must cover ``min_support`` of the labelled URLs and ``min_count`` of them at least, and
-    be right for ``min_confidence`` of those that it fits. A labelled URL is represented by its
-    ``tokens_per_url`` most incriminating frequent tokens, since a site whose URLs all share forty
-    tokens would otherwise make 2^40 combinations frequent. Matching uses every token.
+    be right for ``min_confidence`` of those that it fits. Every token of every URL is mined.
+
+    Two steps shorten the search and lose no rule. A token that is a rule by itself is part of no
+    other, and tokens that occur in exactly the same URLs are searched as one. The work still
+    doubles with each remaining token that enough unwanted URLs have in common.
     """
 
     min_support: float = 0.001
     min_count: int = 10
     min_confidence: float = 0.8
-    tokens_per_url: int = 10
 
     def mine(self, labelled: DataFrame) -> DataFrame:
         """The rules ``(token, tokens, confidence, support)`` of the rows ``(url, unwanted)``.
@@ -84,33 +85,57 @@ class RuleMiner:
             urls = votes.agg((F.avg("unwanted") > 0.5).alias("unwanted"))
             urls = store(urls.withColumn("tokens", url_tokens(F.col("url"))))
             total = max(urls.count(), 1)
-            needed = max(self.min_count, self.min_support * total)
+            needed = math.ceil(max(self.min_count, self.min_support * total, 1))
 
-            uses = urls.select("url", "unwanted", F.explode_outer("tokens").alias("token"))
+            uses = urls.select("url", "unwanted", F.explode("tokens").alias("token"))
+            digest = F.struct(*(F.bit_xor(F.xxhash64(F.lit(h), "url")).alias(h) for h in "ab"))
             counts = uses.groupBy("token").agg(
-                F.count("*").alias("n"), F.count_if("unwanted").alias("bad")
+                F.count("*").alias("n"), F.count_if("unwanted").alias("bad"), digest.alias("urls")
             )
+            counts = counts.withColumn("confidence", F.col("bad") / F.col("n"))
             frequent = store(counts.where(F.col("bad") >= needed))
-            ranked = F.when(F.col("n") > 0, F.struct(F.col("bad") / F.col("n"), "token"))
-            strongest = F.slice(F.sort_array(F.collect_list(ranked), False), 1, self.tokens_per_url)
-            label = F.when(F.col("unwanted"), F.array(F.lit(UNWANTED))).otherwise(F.array())
-            baskets = lookup(uses, frequent, ["token"]).groupBy("url", "unwanted")
-            baskets = store(baskets.agg(F.concat(strongest["token"], label).alias("items")))
-
-            growth = FPGrowth(minSupport=min(needed / total, 1), minConfidence=self.min_confidence)
-            found = growth.fit(baskets).associationRules.where(F.col("consequent")[0] == UNWANTED)
-            found = found.select(
-                F.sort_array("antecedent").alias("tokens"), "confidence", "support"
-            )
-            listed = lookup(
-                store(found).withColumn("token", F.explode("tokens")), frequent, ["token"]
+            is_rule = F.col("confidence") >= self.min_confidence
+            single = frequent.where(is_rule).withColumn("tokens", F.array("token"))
+            alike = frequent.where(~is_rule).groupBy("n", "urls")
+            alike = store(
+                alike.agg(F.min("token").alias("token"), F.collect_list("token").alias("members"))
             )
-            rarest = F.min_by("token", F.struct("n", "token")).alias("token")
-            rules = store(listed.groupBy(*found.columns).agg(rarest))
 
-            implied = _fitting(rules.select(F.col("tokens").alias("held")), rules)
-            implied = implied.where("tokens != held").select(F.col("held").alias("tokens"))
-            return materialize(rules.join(implied, "tokens", "left_anti"), "url-rules")
+            combined = _spelled_out(self._combinations(uses, alike, needed, store), alike)
+            rules = _indexed(combined.union(single.select(combined.columns)), frequent)
+            support = (F.col("bad") / total).alias("support")
+            return materialize(rules.select("tokens", "confidence", support, "token"), "url-rules")
+
+    def _combinations(
+        self, uses: DataFrame, items: DataFrame, needed: int, store: Store
+    ) -> DataFrame:
+        """The minimal rules ``(tokens, bad, confidence)`` made of several tokens of ``items``."""
+        baskets = lookup(uses, items.select("token"), ["token"], "inner").groupBy("url", "unwanted")
+        held = F.sort_array(F.collect_list("token")).alias("held")
+        baskets = store(baskets.agg(held).drop("url"))
+
+        # Only unwanted URLs give support, so what the others share among themselves is not grown.
+        unwanted = baskets.where("unwanted")
+        # Spark rounds the share up to a count; half a URL less keeps rounding errors out of it.
+        share = min((needed - 0.5) / max(unwanted.count(), 1), 1.0)
+        found = FPGrowth(itemsCol="held", minSupport=share).fit(unwanted).freqItemsets
+        found = found.where("size(items) > 1").selectExpr("sort_array(items) tokens", "freq bad")
+        found = store(_indexed(found, items))
+
+        wanted = baskets.where("NOT unwanted").groupBy("held").count()
+        wrong = _fitting(wanted, found).groupBy("tokens").agg(F.sum("count").alias("good"))
+        rules = found.join(wrong, "tokens", "left").withColumn(
+            "confidence", F.expr("bad / (bad + coalesce(good, 0))")
+        )
+        rules = store(rules.where(F.col("confidence") >= self.min_confidence))
+
+        # Most implied rules are one token longer than another, which an equality join finds.
+        shorter = F.transform("tokens", lambda token: F.array_remove("tokens", token))
+        parts = rules.select(F.col("tokens").alias("held"), F.explode(shorter).alias("tokens"))
+        rules = store(_without(rules, parts.join(rules, "tokens", "left_semi")))
+        implied = _fitting(rules.select(F.col("tokens").alias("held")), rules)
+        rules = _without(rules, implied.where("tokens != held"))
+        return rules.select("tokens", "bad", "confidence")
 
 
 def judge_urls(pages: DataFrame, listed: DataFrame, mined: DataFrame) -> DataFrame:
@@ -152,6 +177,35 @@ def _fitting(rows: DataFrame, rules: DataFrame) -> DataFrame:
     return candidates.where(F.size(F.array_except("tokens", "held")) == 0)
 
 
+def _without(rules: DataFrame, implied: DataFrame) -> DataFrame:
+    return rules.join(implied.select(F.col("held").alias("tokens")), "tokens", "left_anti")
+
+
+def _indexed(rules: DataFrame, counts: DataFrame) -> DataFrame:
+    """Each rule with its rarest ``token``, by the counts ``(token, n)``."""
+    listed = rules.withColumn("token", F.explode("tokens"))
+    listed = lookup(listed, counts.select("token", "n"), ["token"])
+    rarest = F.min_by("token", F.struct("n", "token")).alias("token")
+    return listed.groupBy(*rules.columns).agg(rarest)
+
+
+def _spelled_out(rules: DataFrame, alike: DataFrame) -> DataFrame:
+    """Each rule once for every choice among the ``members`` that its tokens stand for."""
+
+    def extend(starts: Column, members: Column) -> Column:
+        def with_each(start: Column) -> Column:
+            return F.transform(members, lambda member: F.array_append(start, member))
+
+        return F.flatten(F.transform(starts, with_each))
+
+    listed = rules.withColumn("token", F.explode("tokens"))
+    listed = lookup(listed, alike.select("token", "members"), ["token"])
+    choices = listed.groupBy(*rules.columns).agg(F.collect_list("members").alias("choices"))
+    every = F.aggregate("choices", F.array(F.array()).cast("array<array<string>>"), extend)
+    spelled = choices.withColumn("chosen", F.explode(every))
+    return spelled.withColumn("tokens", F.sort_array("chosen")).select(rules.columns)
+
+
 def _longest_listed(pages: DataFrame, listed: DataFrame) -> DataFrame:
     rules = listed.select(
         lower_ascii(F.col("host")).alias("domain"), F.col("path").alias("prefix"), "verdict"

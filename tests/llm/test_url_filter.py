@@ -1,4 +1,6 @@
 import itertools
+import random
+from collections import Counter
 
 import pyarrow as pa
 import pytest
@@ -70,7 +72,45 @@ def test_long_shared_paths_do_not_explode(spark):
     path = "/".join(f"word{at}" for at in range(60))
     rows = [(f"http://a.test/{path}/{n}", True) for n in range(20)]
     rows += [(f"http://b.test/{n}", False) for n in range(20)]
-    assert 0 < RuleMiner().mine(small_table(spark, rows, LABEL_COLUMNS)).count() <= 10
+    rules = RuleMiner().mine(small_table(spark, rows, LABEL_COLUMNS))
+    tokens = ["host:a", *(f"path:word{at}" for at in range(60))]
+    found = sorted(values(rules.select("tokens", "confidence")))
+    assert found == sorted(([token], 1.0) for token in tokens)
+
+
+def test_rules_of_long_urls_equal_brute_force(spark):
+    rng, rows, fits, bad = random.Random(0), [], Counter(), Counter()
+    for n in range(120):
+        words = set(rng.sample("abcdefghijkl", 9))
+        words |= {f"{word}twin" for word in words & set("ab")}
+        unwanted = words >= set("abc") or words >= set("defgh") or n < 12
+        words |= {"own"} if n < 12 else set()
+        rows.append((f"http://site.test/{'/'.join(sorted(words))}/{n}", unwanted))
+        tokens = ["host:site", "host:test", *sorted(f"path:{word}" for word in words)]
+        for size in range(1, len(tokens) + 1):
+            fits.update(itertools.combinations(tokens, size))
+            bad.update(itertools.combinations(tokens, size) if unwanted else ())
+    expected = []
+    for rule in sorted(bad, key=len):
+        confidence = bad[rule] / fits[rule]
+        is_rule = bad[rule] >= 10 and confidence >= 0.8
+        if is_rule and not any(set(part) <= set(rule) for part, *_ in expected):
+            expected.append((list(rule), confidence, bad[rule] / len(rows)))
+    rules = RuleMiner().mine(small_table(spark, rows, LABEL_COLUMNS))
+    assert sorted(values(rules.select("tokens", "confidence", "support"))) == sorted(expected)
+    assert {1, 3, 5} <= {len(rule) for rule, *_ in expected}
+
+
+def test_words_that_always_occur_together_each_get_their_rules(spark):
+    left, right = ([f"{side}{at}" for at in range(30)] for side in ("left", "right"))
+    rows = [
+        (f"http://a.test/{'/'.join(words)}/{n}", words == left + right)
+        for words in (left, right, left + right)
+        for n in range(20)
+    ]
+    rules = RuleMiner().mine(small_table(spark, rows, LABEL_COLUMNS))
+    pairs = [([f"path:{a}", f"path:{b}"], 1.0) for a in left for b in right]
+    assert sorted(values(rules.select("tokens", "confidence"))) == sorted(pairs)
 
 
 def test_empty_tables(spark, policy):

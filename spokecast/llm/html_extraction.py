@@ -4,6 +4,9 @@ Labelled pages give the chance p that a token of some name and zone lies in the
 then scores -log(1 - p), which is positive, and each tag log(p), which is negative. One linear scan
 finds the contiguous region with the highest sum. An advert or form in the middle of that region
 costs a single tag, so it does not cut the article in two, and its text is left out.
+
+No container is chosen beforehand: words score the same wherever they stand. A break in the layout
+costs as much as a blurb at most, so the scan crosses it whenever more text than that lies beyond.
 """
 
 import math
@@ -18,13 +21,16 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from spokecast.llm.batches import bounded
 from spokecast.llm.corpus import map_texts
-from spokecast.llm.html_tokens import Token, tokenize
+from spokecast.llm.html_tokens import BLURB_WORDS, Token, tokenize
 from spokecast.sources.tables import arrow_batches
 
 # The chance of being content before any label is seen, and how many tokens that belief is worth.
-PRIOR = {"core": 0.99, "title": 0.9, "rest": 0.02, "furniture": 0.3}
+PRIOR = {"text": 0.99, "break": 0.01, "thread": 0.02, "furniture": 0.3}
 PRIOR_TOKENS = 200
 
+# The least doubt about a word or a break, so that their scores do not grow with the corpus.
+MIN_DOUBT = 0.01
+
 # Labelled pages may have no furniture inside their articles, but others do.
 MAX_FURNITURE_COST = 3.0
 
@@ -119,19 +125,31 @@ class ContentModel:
 
     def _scores(self, tokens: Sequence[Token]) -> Iterator[float]:
         previous = None
+        blurb = BLURB_WORDS * _word_score(self.chances.get(("text", "p", False), PRIOR["text"]))
         for _, zone, name, words, _ in tokens:
             chance = self.chances.get((zone, name, words is None), PRIOR[zone])
             if zone == "furniture":
                 yield 0.0 if previous == zone else max(math.log(chance), -MAX_FURNITURE_COST)
+            elif zone == "break":
+                yield -blurb * min(math.log(chance, MIN_DOUBT), 1)
             else:
-                yield math.log(chance) if words is None else -words * math.log1p(-chance)
+                yield math.log(chance) if words is None else words * _word_score(chance)
             previous = previous if words == 0 else zone
 
 
+def _word_score(chance: float) -> float:
+    return -math.log(max(1 - chance, MIN_DOUBT))
+
+
 def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts = Counter()
     for batch in bounded(batches, column="html"):
         for page, start, end in zip(*batch.drop_null().to_pydict().values()):
+            was_inside = False
             for offset, zone, name, words, _ in tokenize(page):
-                counts[zone, name, words is None, start <= offset < end] += words or words is None
+                # A break lies in the article only if the text on both of its sides does.
+                inside = start <= offset < end and (was_inside or zone != "break")
+                counts[zone, name, words is None, inside] += words or words is None
+                if words and zone == "text":
+                    was_inside = inside
     yield from arrow_batches(((*key, n) for key, n in counts.items()), COUNTS)

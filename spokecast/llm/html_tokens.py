@@ -1,6 +1,7 @@
 """A web page as a sequence of tags and runs of text, each with the context that it stands in."""
 
 import html
+import itertools
 import re
 from collections import defaultdict
 from dataclasses import dataclass
@@ -32,6 +33,10 @@ BLOCKS = PARAGRAPHS | GROUPINGS | CONTAINERS
 KNOWN = VOID | INLINE | BLOCKS
 SELF_ENDING = set("a dd dt li p td th tr".split())
 
+# Containers that may part the article from other text. Sections and headers only subdivide a text.
+DIVIDERS = set("article div main td th".split())
+HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
+
 # Elements that may be a box of links, and those that may be one reader's comment.
 BOXES = set("div ol section ul".split())
 REPLIES = set("article blockquote div li section".split())
@@ -55,13 +60,17 @@ ENTRY_WORDS = set("article entry post story".split())
 BYLINE_WORDS = 8
 LINK_WORDS = 60
 
+# The most words in a blurb. A longer text outweighs the break between it and the article.
+BLURB_WORDS = 30
+
 
 class Token(NamedTuple):
     """A tag (``words`` is None) or a run of text, found at ``offset`` in the page.
 
-    ``zone`` is ``core`` within the element richest in prose, ``title`` in a main heading outside
-    it, ``furniture`` within menus, adverts and the like, and ``rest`` elsewhere. ``name`` is that
-    of the tag or of the element around the text. ``text`` is what the token adds to the output.
+    ``zone`` is ``furniture`` within menus, adverts and the like, ``thread`` within readers' replies
+    and ``text`` everywhere else. A ``break`` is an added tag before text that is laid out apart
+    from the text before it. ``name`` is that of the tag or of the element around the text.
+    ``text`` is what the token adds to the output.
     """
 
     offset: int
@@ -89,14 +98,14 @@ class _Element:
     byline_words: int = 0
     replies: int = 0
     reply_words: int = 0
-    own_prose: int = 0
-    nested_prose: int = 0
-    zone: str = "rest"
-
-    @property
-    def richness(self) -> float:
-        prose = self.own_prose + 0.6 * self.nested_prose
-        return prose * (1 + self.headed) * (1 + 2 * self.in_article)
+    prose: int = 0
+    leads: bool = False
+    is_entry: bool = False
+    entry: int = 0
+    box: int = 0
+    nesting: int = 0
+    paragraph: str = ""
+    zone: str = "text"
 
 
 def tokenize(page: str) -> list[Token]:
@@ -104,11 +113,15 @@ def tokenize(page: str) -> list[Token]:
     elements, pieces = _read(page)
     _mark_furniture(elements)
     _mark_threads(elements)
-    _mark_core(elements, pieces)
-    return [
-        Token(offset, owner.zone, owner.name if owner.name in KNOWN else "other", words, text)
-        for offset, owner, words, text in pieces
-    ]
+    runs = _runs_of_text(elements, pieces)
+    _mark_layout(elements)
+    breaks, tokens = _breaks(runs), []
+    for at, (offset, owner, words, text) in enumerate(pieces):
+        if at in breaks:
+            tokens.append(Token(offset, "break", "other", None, ""))
+        name = owner.name if owner.name in KNOWN else "other"
+        tokens.append(Token(offset, owner.zone, name, words, text))
+    return tokens
 
 
 def _read(page: str) -> tuple[list[_Element], list[tuple]]:
@@ -218,31 +231,68 @@ def _mark_threads(elements: list[_Element]) -> None:
         element.in_thread = element.parent.in_thread or is_reply or is_thread
 
 
-def _mark_core(elements: list[_Element], pieces: list[tuple]) -> None:
-    for _, owner, words, _ in pieces:
-        if words and owner.zone != "furniture" and not (owner.linked or owner.in_thread):
-            owner.own_prose += words
-    for element in reversed(elements[1:]):
-        if element.name in CONTAINERS:
-            element.parent.nested_prose += element.own_prose
+def _runs_of_text(elements: list[_Element], pieces: list[tuple]) -> list[tuple[int, _Element]]:
+    """The number and element of each piece of text. Replies are text if the page has no other."""
+    runs = [(at, owner) for at, (_, owner, words, _) in enumerate(pieces) if words]
+    if any(owner.zone == "text" and not (owner.in_thread or owner.linked) for _, owner in runs):
+        for element in elements:
+            if element.in_thread and element.zone == "text":
+                element.zone = "thread"
+    runs = [(at, owner) for at, owner in runs if owner.zone == "text"]
+    for at, owner in runs:
+        owner.prose += pieces[at][2]
+    return runs
+
+
+def _mark_layout(elements: list[_Element]) -> None:
+    """Give each element of the text the numbers of its entry, its divider and its way of nesting.
+
+    An entry is an ``article``, a ``main``, or the smallest divider that holds a main heading and
+    more than a blurb. Entries nest only where an article with that heading stands within ``main``.
+    """
+    texts = [each for each in elements[1:] if each.zone == "text"]
+    for element in reversed(texts):
+        if element.name == "h1":
+            element.leads, element.prose = element.prose > 0, 0
+        elif element.leads and element.name in DIVIDERS:
+            element.is_entry = element.prose > BLURB_WORDS
+        element.parent.prose += element.prose
+        element.parent.leads |= element.leads and not element.is_entry
+    has_lead_article = any(each.headed and each.name == "article" for each in texts)
+    nestings = {}
+    for number, element in enumerate(texts, 1):
+        name, parent = element.name, element.parent
+        element.entry, element.box, element.nesting = parent.entry, parent.box, parent.nesting
+        element.paragraph = name if name in PARAGRAPHS else parent.paragraph
+        if name not in DIVIDERS:
+            continue
+        element.box = number
+        element.nesting = nestings.setdefault((parent.nesting, name), len(nestings) + 1)
+        if not parent.in_article:
+            if element.in_article or element.is_entry:
+                element.entry = number
+        elif name == "article" and has_lead_article and texts[parent.entry - 1].name == "main":
+            element.entry = number
+
+
+def _breaks(runs: list[tuple[int, _Element]]) -> set[int]:
+    """The pieces of text that are laid out apart from the one before.
+
+    A text goes on within an entry, after a heading, and from one divider to another like it. What
+    stands between two paragraphs of one divider, such as a table, is part of their text too.
+    """
+    last_paragraph = {owner.box: at for at, owner in runs if owner.paragraph}
+    breaks, seen, enclosed_until = set(), set(), -1
+    for (_, before), (at, after) in itertools.pairwise(runs):
+        seen.add((before.box, bool(before.paragraph)))
+        if before.paragraph:
+            enclosed_until = max(enclosed_until, last_paragraph[before.box])
+        if before.entry != after.entry:
+            continues = before.paragraph == "h1"
         else:
-            element.parent.own_prose += element.own_prose
-            element.parent.nested_prose += element.nested_prose
-    core = max((each for each in elements if each.name in CONTAINERS), key=lambda e: e.richness)
-    around = core
-    while around.in_article and around.name != "article":
-        around = around.parent
-    (around if around.in_article else core).zone = "core"
-    for element in elements[1:]:
-        if element.zone == "rest":
-            inherited = "rest" if _stands_apart(element, core) else element.parent.zone
-            element.zone = "title" if inherited == "rest" and element.name == "h1" else inherited
-
-
-def _stands_apart(element: _Element, core: _Element) -> bool:
-    """Whether this is a reply to the text or, outside any ``article``, a box beside it."""
-    if element.in_thread:
-        return core.richness > 0
-    if element.in_article or element.headed:
-        return False
-    return element.name in CONTAINERS and core.own_prose > core.nested_prose
+            alike = before.nesting == after.nesting and (before.box, bool(after.paragraph)) in seen
+            together = before.box == after.box or at <= enclosed_until
+            continues = before.entry or alike or together or before.paragraph in HEADINGS
+        if not continues:
+            breaks.add(at)
+    return breaks

@@ -75,6 +75,25 @@ def test_layouts_that_the_model_never_saw(model, layout):
     assert model.main_text(LAYOUTS[layout]) == f"Title {FIRST} {SECOND} End."
 
 
+@pytest.mark.parametrize("around", ["main", "div", "body"])
+@pytest.mark.parametrize("part", ["section", "div"])
+def test_an_article_in_two_parts_is_kept_whole(model, around, part):
+    long, short = prose(6, 300), prose(7, 150)
+    parts = f"<{part}><h1>T</h1><p>{long}</p></{part}><{part}><h2>U</h2><p>{short}</p></{part}>"
+    page = f"<{around}>{parts}</{around}><div>{NOISE}</div>"
+    assert model.main_text(page) == f"T {long} U {short}"
+
+
+@pytest.mark.parametrize("around", ["main", "div", "body"])
+@pytest.mark.parametrize("title", ["", "Title"])
+@pytest.mark.parametrize("depth", [2, 5])
+def test_paragraphs_in_nested_divs_are_all_kept(model, around, title, depth):
+    texts = [prose(at, words) for at, words in enumerate([5, 80, 12, 60, 3])]
+    inner = "".join(f"{'<div>' * depth}<p>{text}</p>{'</div>' * depth}" for text in texts)
+    page = f"{LINKS}<{around}><h1>{title}</h1>{inner}</{around}><div>{NOISE}</div>"
+    assert model.main_text(page) == " ".join([title, *texts]).strip()
+
+
 def test_references_are_decoded_once_and_only_blocks_separate_words(model):
     page = "<p> un<b>bro</b>ken\n\t&amp;lt; &#233;&#x1F600; 1 < 2&nbsp;&lt;p&gt;</p><p>a<br>b</p>"
     assert model.main_text(page) == "unbroken &lt; é😀 1 < 2 <p> a b"

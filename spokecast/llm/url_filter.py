@@ -5,7 +5,6 @@ A null URL, or one without ``://``, has an empty host and path and no tokens, an
 URLs of any length are read whole, other columns are ignored, and no rows give no rows.
 """
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -61,15 +60,14 @@ def label_by_host(pages: DataFrame, words: Sequence[str] = SEED_WORDS) -> DataFr
 class RuleMiner:
     """Mines the token combinations that make a URL unwanted, by FP-growth.
 
-    A rule must cover ``min_support`` of the labelled URLs and ``min_count`` of them at least, and
-    be right for ``min_confidence`` of those that it fits. Every token of every URL is mined.
+    A rule must cover ``min_count`` distinct unwanted URLs, however large the crawl, and be right
+    for ``min_confidence`` of the URLs that it fits. Every token of every URL is mined.
 
     Two steps shorten the search and lose no rule. A token that is a rule by itself is part of no
     other, and tokens that occur in exactly the same URLs are searched as one. The work still
     doubles with each remaining token that enough unwanted URLs have in common.
     """
 
-    min_support: float = 0.001
     min_count: int = 10
     min_confidence: float = 0.8
 
@@ -85,7 +83,6 @@ class RuleMiner:
             urls = votes.agg((F.avg("unwanted") > 0.5).alias("unwanted"))
             urls = store(urls.withColumn("tokens", url_tokens(F.col("url"))))
             total = max(urls.count(), 1)
-            needed = math.ceil(max(self.min_count, self.min_support * total, 1))
 
             uses = urls.select("url", "unwanted", F.explode("tokens").alias("token"))
             digest = F.struct(*(F.bit_xor(F.xxhash64(F.lit(h), "url")).alias(h) for h in "ab"))
@@ -93,7 +90,7 @@ class RuleMiner:
                 F.count("*").alias("n"), F.count_if("unwanted").alias("bad"), digest.alias("urls")
             )
             counts = counts.withColumn("confidence", F.col("bad") / F.col("n"))
-            frequent = store(counts.where(F.col("bad") >= needed))
+            frequent = store(counts.where(F.col("bad") >= self.min_count))
             is_rule = F.col("confidence") >= self.min_confidence
             single = frequent.where(is_rule).withColumn("tokens", F.array("token"))
             alike = frequent.where(~is_rule).groupBy("n", "urls")
@@ -101,14 +98,12 @@ class RuleMiner:
                 alike.agg(F.min("token").alias("token"), F.collect_list("token").alias("members"))
             )
 
-            combined = _spelled_out(self._combinations(uses, alike, needed, store), alike)
+            combined = _spelled_out(self._combinations(uses, alike, store), alike)
             rules = _indexed(combined.union(single.select(combined.columns)), frequent)
             support = (F.col("bad") / total).alias("support")
             return materialize(rules.select("tokens", "confidence", support, "token"), "url-rules")
 
-    def _combinations(
-        self, uses: DataFrame, items: DataFrame, needed: int, store: Store
-    ) -> DataFrame:
+    def _combinations(self, uses: DataFrame, items: DataFrame, store: Store) -> DataFrame:
         """The minimal rules ``(tokens, bad, confidence)`` made of several tokens of ``items``."""
         baskets = lookup(uses, items.select("token"), ["token"], "inner").groupBy("url", "unwanted")
         held = F.sort_array(F.collect_list("token")).alias("held")
@@ -117,7 +112,7 @@ class RuleMiner:
         # Only unwanted URLs give support, so what the others share among themselves is not grown.
         unwanted = baskets.where("unwanted")
         # Spark rounds the share up to a count; half a URL less keeps rounding errors out of it.
-        share = min((needed - 0.5) / max(unwanted.count(), 1), 1.0)
+        share = min(max(self.min_count - 0.5, 0) / max(unwanted.count(), 1), 1.0)
         found = FPGrowth(itemsCol="held", minSupport=share).fit(unwanted).freqItemsets
         found = found.where("size(items) > 1").selectExpr("sort_array(items) tokens", "freq bad")
         found = store(_indexed(found, items))

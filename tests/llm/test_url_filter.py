@@ -113,6 +113,15 @@ def test_words_that_always_occur_together_each_get_their_rules(spark):
     assert sorted(values(rules.select("tokens", "confidence"))) == sorted(pairs)
 
 
+def test_a_small_site_keeps_its_rule_in_a_large_crawl(spark):
+    host = "CASE WHEN id < 10 THEN 'small' WHEN id < 15000 THEN 'large' ELSE 'news' END"
+    labelled = spark.range(30_000).selectExpr(
+        f"concat('http://', {host}, '.test/', id) AS url", "id < 15000 AS unwanted"
+    )
+    rules = RuleMiner().mine(labelled)
+    assert sorted(values(rules.select("tokens"))) == [(["host:large"],), (["host:small"],)]
+
+
 def test_empty_tables(spark, policy):
     nothing = RuleMiner().mine(small_table(spark, [], LABEL_COLUMNS))
     pages = small_table(spark, [], "page_id long, url string")

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spokecast.llm.corpus import texts_by_id, using
+from spokecast.llm.corpus import merged_spans, texts_by_id, using
 from spokecast.llm.randomness import with_randomness
 from spokecast.sources.tables import materialize
 
@@ -26,6 +26,14 @@ MIN_ASSIGNED_CHARS = 6
 RANDOM = "random"
 KINDS = [*PATTERNS, RANDOM]
 
+# A token is a longest run of one of these alphabets, so some encoding can always spell it, and a
+# key is also tested apart from the path or name that other signs join it to.
+ALPHABETS = ("A-Za-z0-9", "A-Za-z0-9+/", "A-Za-z0-9_-")
+
+# Shorter tokens are judged among themselves, so that long words cost no longer keys.
+SHORT_CHARS = 20
+WORD_OR_NUMBER = "^([A-Z]?[a-z]+|[0-9]+)$"
+
 # P-values are counted in bands of a tenth of a decade. Hardly any orderly token reaches the first
 # bands, so those show how many tokens are random.
 BANDS_PER_DECADE = 10
@@ -39,7 +47,7 @@ class SecretScanner:
     A token that the tests reject at ``min_p_value`` is never reported as random.
     """
 
-    min_chars: int = 20
+    min_chars: int = 16
     false_discovery_rate: float = 0.05
     min_p_value: float = 1e-4
 
@@ -55,8 +63,10 @@ class SecretScanner:
         matches = materialize(self._matches(docs), "secret-candidates")
         is_token = F.col("rank") == KINDS.index(RANDOM)
         limits = F.broadcast(self._tolerated_bands(matches.where(is_token)))
-        found = matches.join(limits, ["encoding", "octave"], "left")
-        found = found.where(~is_token | (F.col("band") <= F.col("last_band")))
+        tokens = matches.where(is_token).join(limits, ["encoding", "octave"])
+        fused = merged_spans(tokens.where(F.col("band") <= F.col("last_band")))
+        found = fused.select("doc_id", F.lit(KINDS.index(RANDOM)).alias("rank"), F.inline("spans"))
+        found = found.union(matches.where(~is_token).select(found.columns))
 
         earlier = Window.partitionBy("doc_id").orderBy("start", "rank")
         reached = F.max("end").over(earlier.rowsBetween(Window.unboundedPreceding, -1))
@@ -72,7 +82,8 @@ class SecretScanner:
 
     def _matches(self, docs: DataFrame) -> DataFrame:
         """Where each pattern matches, and how random the tokens are; their text is not kept."""
-        patterns = [*PATTERNS.values(), f"[A-Za-z0-9+/_-]{{{self.min_chars},}}={{0,2}}"]
+        runs = (f"[{alphabet}]{{{self.min_chars},}}={{0,2}}" for alphabet in ALPHABETS)
+        patterns = [*PATTERNS.values(), *runs]
         found = (_located(F.col("text"), pattern, rank) for rank, pattern in enumerate(patterns))
         so_far = Window.partitionBy("doc_id", "rank").orderBy("number")
         assigned = F.length(F.regexp_extract("match", PATTERNS["assign"], 2))
@@ -81,9 +92,12 @@ class SecretScanner:
             docs.select("doc_id", F.inline(F.concat(*found)))
             .withColumn("end", F.sum(F.col("gap") + F.length("match")).over(so_far))
             .where((F.col("rank") != KINDS.index("assign")) | (assigned >= MIN_ASSIGNED_CHARS))
+            .withColumn("rank", F.least("rank", F.lit(KINDS.index(RANDOM))))
+            .select("doc_id", "rank", "end", "match")
+            .distinct()
             .withColumn("token", token)
         )
-        p_value = F.col("p_value")
+        p_value, length = F.col("p_value"), F.length("token")
         band = F.floor(-BANDS_PER_DECADE * F.log10(F.least(p_value, F.lit(1))))
         return with_randomness(matches).select(
             "doc_id",
@@ -91,7 +105,8 @@ class SecretScanner:
             (F.col("end") - F.length("match")).alias("start"),
             "end",
             "encoding",
-            F.floor(F.log2(F.length("token"))).alias("octave"),
+            (F.floor(F.log2(length)) - (length < SHORT_CHARS).cast("int")).alias("octave"),
+            ((length < SHORT_CHARS) & F.col("token").rlike(WORD_OR_NUMBER)).alias("is_plain"),
             F.xxhash64("token").alias("token_hash"),
             F.when(p_value >= self.min_p_value, band).alias("band"),
         )
@@ -101,6 +116,8 @@ class SecretScanner:
 
         Random tokens have uniform p-values, so the sure bands tell how many of them any further
         band holds (Storey 2002). What exceeds that is false alarms. Copies of a token count once.
+        One key more than was seen is assumed, unless a band holds only short tokens spelled like
+        words or numbers: any prose has those, so they need the evidence of other keys.
         """
         stratum, band = Window.partitionBy("encoding", "octave"), F.col("band")
 
@@ -108,12 +125,13 @@ class SecretScanner:
             return 1 - F.pow(10, -bands / BANDS_PER_DECADE)
 
         sure = F.sum(F.when(band < SURE_BANDS, F.col("n")).otherwise(0)).over(stratum)
-        expected = (sure + 1) / share_within(F.lit(SURE_BANDS)) * share_within(band + 1)
+        assumed = F.when(F.col("all_plain"), 0).otherwise(1)
+        expected = (sure + assumed) / share_within(F.lit(SURE_BANDS)) * share_within(band + 1)
         reported = F.sum("n").over(stratum.orderBy("band"))
         return (
             tokens.where(band.isNotNull())
             .groupBy("encoding", "octave", "band")
-            .agg(F.count_distinct("token_hash").alias("n"))
+            .agg(F.count_distinct("token_hash").alias("n"), F.every("is_plain").alias("all_plain"))
             .withColumn("false_share", 1 - expected / reported)
             .where(F.col("false_share") <= self.false_discovery_rate)
             .groupBy("encoding", "octave")

@@ -1,6 +1,7 @@
 """Every credential in this file is made up for the tests."""
 
 import hashlib
+import itertools
 import random
 import re
 from statistics import NormalDist
@@ -81,6 +82,24 @@ def test_bare_keys_are_found_and_long_words_are_not(corpus):
     assert sum(flagged[: len(keys)]) >= 0.98 * len(keys) and sum(flagged[len(keys) :]) <= 2
 
 
+def test_short_keys_and_keys_joined_to_other_signs_are_found_whole(corpus):
+    rng = random.Random(2)
+    cases = [
+        ("https://x.test/my-app/", "base62", 40),
+        ("https://x.test/my-app/", "base64url", 40),
+        ("my_app-", "base64", 40),
+        *(("né ", "base62", length) for length in range(16, 20)),
+    ] * 50
+    texts = [start + random_token(rng, name, length) for start, name, length in cases]
+    found = by_id(SecretScanner().scan(corpus(dict(enumerate(texts)))))
+    hits = dict.fromkeys(cases, 0)
+    for doc, case in enumerate(cases):
+        spans = [(span["start"], span["end"]) for span in found[doc]["spans"]]
+        assert all(left[1] <= right[0] for left, right in itertools.pairwise(spans))
+        hits[case] += any(start <= len(case[0]) and end == len(texts[doc]) for start, end in spans)
+    assert min(hits.values()) >= 48, hits
+
+
 def test_an_empty_table_stays_empty(corpus):
     assert SecretScanner().scan(corpus({})).count() == 0
 

@@ -34,13 +34,18 @@ SAMPLE_BYTES = 64 * 2**10
 LANE_BYTES = 256
 MAX_MODEL_BYTES = 512 * 2**20
 
+# A text is foreign if a byte of it costs this many times what is usual in its language. The cost
+# of a short text varies more, so SHORT_ALLOWANCE over the root of its length is added.
+FOREIGN_COST = 1.5
+SHORT_ALLOWANCE = 10
+
 SPACE, PADDING = ord(" "), 0
 LETTERS_ONLY = bytes(b if b > 127 or chr(b).isalpha() else SPACE for b in range(256))
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A stored table ``(lang, sample_bytes, edges)`` with one automaton per language."""
+    """A stored table ``(lang, sample_bytes, edges, sample)`` with one automaton per language."""
 
     automata: DataFrame
 
@@ -65,7 +70,7 @@ class LanguageModel:
         sample = sample.select("lang", "draw", excerpt.alias("text")).distinct()
         automata = sample.groupBy("lang").applyInArrow(
             lambda texts: _fit_language(texts, sample_bytes),
-            "lang string, sample_bytes long, edges binary",
+            "lang string, sample_bytes long, edges binary, sample binary",
         )
         return cls(materialize(automata, "automata"))
 
@@ -77,10 +82,40 @@ class LanguageModel:
         letter is ``und`` with score 0, and so is every text if no language was learned. Texts
         are parsed whole, other columns are ignored, and no rows give no rows.
         """
+        return self._parse(docs).drop("n_bytes")
+
+    def drop_unidentified(self, docs: DataFrame, min_score: float = 0.5) -> DataFrame:
+        """The documents that have a language of at least ``min_score``, with all their columns.
+
+        Some language wins even for gibberish, so a text is also dropped if it costs far more bits
+        than is usual in the winner. A model that learned no language rejects only texts without a
+        letter. Rows without an id are left out, and rows that share an id are one document.
+        """
+        docs = one_row_per_id(docs).where(F.col("text").rlike(LETTER))
+        if self.automata.isEmpty():
+            return docs
+        parsed = materialize(self._parse(docs), "languages")
+        costs = lookup(parsed, materialize(self._usual_costs(parsed), "usual-costs"), ["lang_pred"])
+        most = F.col("usual") * (FOREIGN_COST + SHORT_ALLOWANCE / F.sqrt("n_bytes"))
+        doubtful = costs.where((F.col("score") < min_score) | (F.col("bits_per_byte") > most))
+        return without(docs, materialize(doubtful.select("doc_id"), "unidentified"))
+
+    def _usual_costs(self, parsed: DataFrame) -> DataFrame:
+        """``(lang_pred, usual)``: the median bits per byte of all documents of each language.
+
+        A small corpus is mostly its own sample and costs next to nothing, so the cost of text that
+        an automaton has not seen is the floor.
+        """
+        medians = parsed.groupBy("lang_pred").agg(F.percentile_approx("bits_per_byte", 0.5))
+        samples = self.automata.select("lang", "sample").groupBy("lang")
+        floors = samples.applyInArrow(_unseen_cost, "lang_pred string, usual double")
+        return floors.union(medians).groupBy("lang_pred").agg(F.max("usual").alias("usual"))
+
+    def _parse(self, docs: DataFrame) -> DataFrame:
         size = self.automata.agg(F.sum(F.length("edges"))).first()[0] or 0
         if size > MAX_MODEL_BYTES:
             raise ValueError(f"the automata take {size} bytes; fit with fewer sample_bytes")
-        rows = sorted(tuple(row) for row in self.automata.collect())
+        rows = sorted(tuple(row) for row in self.automata.drop("sample").collect())
         automata = docs.sparkSession.sparkContext.broadcast(rows)
 
         def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -88,21 +123,8 @@ class LanguageModel:
                 yield _judged(batch, automata.value)
 
         texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-        return map_texts(
-            texts, judge, "doc_id long, lang_pred string, score double, bits_per_byte double"
-        )
-
-    def drop_unidentified(self, docs: DataFrame, min_score: float = 0.5) -> DataFrame:
-        """The documents that have a language of at least ``min_score``, with all their columns.
-
-        A model that learned no language rejects only texts without a letter. Rows without an id
-        are left out, and rows that share an id are one document.
-        """
-        docs = one_row_per_id(docs).where(F.col("text").rlike(LETTER))
-        if self.automata.isEmpty():
-            return docs
-        doubtful = self.predict(docs).where(F.col("score") < min_score)
-        return without(docs, materialize(doubtful, "unidentified"))
+        columns = "doc_id long, lang_pred string, score double, bits_per_byte double, n_bytes long"
+        return map_texts(texts, judge, columns)
 
 
 def suffix_automaton(text: bytes) -> np.ndarray:
@@ -173,7 +195,17 @@ def _fit_language(rows: pa.Table, sample_bytes: int) -> pa.Table:
     passages = dict.fromkeys(filter(None, itertools.chain.from_iterable(turns)))
     sample = b"".join(passages)[:sample_bytes]
     edges = suffix_automaton(sample).tobytes()
-    return pa.table({"lang": rows["lang"][:1], "sample_bytes": [len(sample)], "edges": [edges]})
+    learned = {"sample_bytes": [len(sample)], "edges": [edges], "sample": [sample]}
+    return pa.table({"lang": rows["lang"][:1], **learned})
+
+
+def _unseen_cost(rows: pa.Table) -> pa.Table:
+    """The bits per byte of the second half of a language's sample, parsed against the first."""
+    sample = rows["sample"][0].as_py()
+    seen, unseen = sample[: (len(sample) + 1) // 2], sample[len(sample) // 2 :]
+    phrases = _phrases_by_language([unseen], (suffix_automaton(seen).tobytes(),)).item()
+    cost = phrases * math.log2(max(len(sample), 2)) / len(unseen)
+    return pa.table({"lang_pred": rows["lang"], "usual": [cost]})
 
 
 def _judged(docs: pa.RecordBatch, automata: list[tuple]) -> pa.RecordBatch:
@@ -181,6 +213,7 @@ def _judged(docs: pa.RecordBatch, automata: list[tuple]) -> pa.RecordBatch:
     known = known.to_numpy(zero_copy_only=False) & bool(automata)
     language = np.full(len(known), UNDETERMINED, object)
     score, entropy = np.zeros(len(known)), np.zeros(len(known))
+    lengths = np.zeros(len(known), np.int64)
     if known.any():
         names, sizes, edges = zip(*automata)
         texts = _normalised(docs["text"].filter(known))
@@ -189,13 +222,15 @@ def _judged(docs: pa.RecordBatch, automata: list[tuple]) -> pa.RecordBatch:
         extra_phrases = (bits - bits.min(axis=0)) / bits_per_phrase.mean()
         language[known] = np.array(names, object)[bits.argmin(axis=0)]
         score[known] = 1 / np.exp(-extra_phrases).sum(axis=0)
-        entropy[known] = bits.min(axis=0) / [len(text) for text in texts]
+        lengths[known] = [len(text) for text in texts]
+        entropy[known] = bits.min(axis=0) / lengths[known]
     return pa.record_batch(
         {
             "doc_id": docs["doc_id"],
             "lang_pred": pa.array(language, pa.string()),
             "score": score,
             "bits_per_byte": pa.array(entropy, mask=~known),
+            "n_bytes": pa.array(lengths, mask=~known),
         }
     )
 

@@ -1,3 +1,6 @@
+import random
+import string
+
 import pyarrow as pa
 import pytest
 
@@ -43,6 +46,16 @@ def test_each_stage_removes_what_was_planted_for_it(spark, corpus, tables):
     assert set(corpus_pipeline.run(spark, str(tables), f"{tables}/out").inputFiles()) == written
 
 
+def test_gibberish_and_unlearned_languages_are_dropped(spark, corpus, tables):
+    langs = dict(enumerate(["en", "de"] * 20))
+    clean = {doc: prose(doc, 200, lang) for doc, lang in langs.items()}
+    clean |= {100 + words: prose(100 + words, words) for words in (1, 2, 5, 20, 2000)}
+    # Gibberish made up for the test.
+    gibberish = "".join(random.Random(0).choices(string.ascii_lowercase + " " * 4, k=2000))
+    docs = corpus(clean | {90: gibberish, 91: prose(91, 200, "fr")}, lang=langs)
+    assert set(by_id(corpus_pipeline.identify_language(spark, docs, str(tables)))) == set(clean)
+
+
 def test_an_empty_table_passes_through_every_stage(spark, corpus, tables):
     corpus({}).write.parquet(f"{tables}/documents.parquet")
     assert corpus_pipeline.run(spark, str(tables)).count() == 0

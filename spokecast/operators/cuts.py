@@ -6,7 +6,7 @@ one. A cell whose bound reaches the best gain is a doubtful stretch of the next
 left, the best cut is the one that trying every threshold would find.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokecast.operators.arrays import positions_by_label
+from spokecast.operators.arrays import gather
 from spokecast.operators.subtrees import LEAF, TIE, Limits, least_gain
 
 CELLS_PER_STRETCH = 256
@@ -35,9 +35,6 @@ CUT_COLUMNS = (
 # From a node and the number of features: its centre, its limits and the rank of each feature.
 Rules = Callable[[int, int], tuple[float, Limits, np.ndarray]]
 
-# For each feature, its stretches in order and their sort keys.
-Searches = dict[int, tuple[np.ndarray, np.ndarray]]
-
 
 def stretches_of(
     node: int, features: np.ndarray, lows: np.ndarray, highs: np.ndarray
@@ -47,36 +44,73 @@ def stretches_of(
     return np.asarray(np.rec.fromarrays(columns, dtype=STRETCH))
 
 
-def by_feature(stretches: np.ndarray) -> Searches:
-    """Stretches in the form that ``histogram`` searches.
-
-    Complex numbers sort by their real part first, so one of them can hold a node and a value.
-    """
-    stretches = np.sort(stretches)
-    groups = ((j, stretches[at]) for j, at in positions_by_label(stretches["feature"]))
-    return {feature: (own, own["node"] + 1j * own["low"]) for feature, own in groups}
-
-
-def histogram(
-    searches: Searches, nodes: np.ndarray, x: np.ndarray, deviations: np.ndarray, n: np.ndarray
-) -> Iterator[pa.RecordBatch]:
-    """``CELL_COLUMNS`` of some rows with the weights ``n``."""
-    for feature, (own, starts) in searches.items():
-        place = np.searchsorted(starts, nodes + 1j * x[:, feature], "right") - 1
-        if not len(at := np.flatnonzero(own["node"][place] == nodes)):
-            continue
-        place, values, total = place[at], x[at, feature], n[at] * deviations[at]
-        half_span = own["half_span"][place]
-        share = (values / 2 - own["low"][place] / 2) / np.where(half_span > 0, half_span, np.inf)
-        cell = place * (CELLS_PER_STRETCH + 1) + (share * CELLS_PER_STRETCH).astype(int)
-        ones = np.ones(len(at))
-        sums = ones, n[at] * ones, total, np.maximum(total, 0), total * deviations[at]
-        keys = nodes[at], np.full(len(at), feature), cell
-        rows = pa.table(
-            [*keys, *sums, values, values, half_span, ones * x.shape[1]], [*KEYS, *MERGES]
-        )
-        merged = rows.group_by(KEYS, use_threads=False).aggregate(list(MERGES.items()))
-        yield from merged.rename_columns(rows.column_names).to_batches()
+def cell_counts(stretches: np.ndarray) -> np.ndarray:
+    """How many cells each stretch is divided into."""
+    return np.where(stretches["half_span"] > 0, CELLS_PER_STRETCH + 1, 1)
+
+
+class Histogram:
+    """The cells of some stretches, which a task fills with all its rows before it sends any."""
+
+    def __init__(self, stretches: np.ndarray, width: int):
+        order = np.lexsort([stretches[name] for name in ("low", "feature", "node")])
+        self.stretches, counts = stretches[order], cell_counts(stretches[order])
+        self.lows, self.starts = self.stretches["low"].copy(), counts.cumsum() - counts
+        self.half_spans = np.where(counts > 1, self.stretches["half_span"], np.inf)
+
+        # Searched nodes are numbered from 0 and all others -1, as are features without a stretch.
+        searched, owners = np.unique(self.stretches["node"], return_inverse=True)
+        self.numbers = np.full(searched[-1] + 2, -1)
+        self.numbers[searched] = np.arange(len(searched))
+        pairs = self.stretches["feature"] * len(searched) + owners
+        pairs, firsts, sizes = np.unique(pairs, return_index=True, return_counts=True)
+        self.first, self.last = np.full((2, width, len(searched)), -1)
+        self.first.flat[pairs], self.last.flat[pairs] = firsts, firsts + sizes - 1
+
+        # A complex number adds up two sums at the price of one: rows and n, total and rise.
+        self.sizes, self.totals = np.zeros((2, counts.sum()), complex)
+        self.squares = np.zeros(counts.sum())
+        self.low, self.high = self.squares + np.inf, self.squares - np.inf
+
+    def add(self, nodes: np.ndarray, x: np.ndarray, deviations: np.ndarray, n: np.ndarray) -> None:
+        """Count rows with the weights ``n`` in the cells of their nodes."""
+        numbers = self.numbers.take(nodes, mode="clip")
+        if not len(at := np.flatnonzero(numbers >= 0)):
+            return
+        numbers, n, deviations = (gather(values, at) for values in (numbers, n, deviations))
+        total, present = n * deviations, np.flatnonzero(np.bincount(numbers))
+        sums = 1 + 1j * n, total + 1j * np.maximum(total, 0), total * deviations
+        is_searched = self.first[:, present] >= 0
+        further = (self.last[:, present] - self.first[:, present]).max(axis=1)
+        for j in np.flatnonzero(is_searched.any(axis=1)):
+            own = at, numbers, *sums
+            if not is_searched[j].all():
+                some = np.flatnonzero(gather(self.first[j], numbers) >= 0)
+                own = [gather(values, some) for values in own]
+            values = gather(x, own[0] * x.shape[1] + j)
+            cells = self._cells(j, own[1], values, int(further[j]).bit_length())
+            for held, more in zip((self.sizes, self.totals, self.squares), own[2:]):
+                np.add.at(held, cells, more)
+            np.minimum.at(self.low, cells, values)
+            np.maximum.at(self.high, cells, values)
+
+    def _cells(self, j: int, numbers: np.ndarray, values: np.ndarray, halvings: int) -> np.ndarray:
+        place = gather(self.first[j], numbers)
+        for power in reversed(range(halvings)):
+            later = np.minimum(place + 2**power, gather(self.last[j], numbers))
+            place += (later - place) * (gather(self.lows, later) <= values)
+        share = (values * 0.5 - gather(self.lows, place) * 0.5) / gather(self.half_spans, place)
+        return gather(self.starts, place) + (share * CELLS_PER_STRETCH).astype(int)
+
+    def filled(self) -> pa.RecordBatch:
+        """``CELL_COLUMNS`` of the cells that have rows."""
+        cells = np.flatnonzero(self.sizes)
+        own = self.stretches[self.starts.searchsorted(cells, "right") - 1]
+        sums = self.sizes.real, self.sizes.imag, self.totals.real, self.totals.imag, self.squares
+        measures = (values[cells] for values in (*sums, self.low, self.high))
+        width = np.full(len(cells), float(len(self.first)))
+        columns = [own["node"], own["feature"], cells, *measures, own["half_span"], width]
+        return pa.record_batch(columns, [*KEYS, *MERGES])
 
 
 def best_cuts(cells: DataFrame, rules: Rules) -> DataFrame:

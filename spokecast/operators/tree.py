@@ -23,6 +23,8 @@ from spokecast.operators.regressor import (
     NoTrainingRows,
     Predictor,
     Regressor,
+    Scorer,
+    array_scores,
     one_row_per_candidate,
 )
 from spokecast.operators.stage import Setting, TableModel
@@ -133,6 +135,12 @@ class RegressionTree(Regressor):
     def held_out(self, rows: DataFrame, grid: Grid, holdouts: Sequence[int]) -> DataFrame:
         return one_row_per_candidate(self.with_held_out(rows, grid, holdouts, "all"), "all")
 
+    def scorer(self, rows: DataFrame, holdouts: Sequence[int]) -> Scorer:
+        def score(grid: Grid) -> list[tuple]:
+            return array_scores(self.with_held_out(rows, grid, holdouts, "all"), "all", len(grid))
+
+        return score
+
     def with_held_out(
         self, rows: DataFrame, grid: Grid, holdouts: Sequence[int], name: str
     ) -> DataFrame:

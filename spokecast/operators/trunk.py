@@ -5,11 +5,14 @@ splits and are reduced to histograms before anything is shuffled; ``cuts`` finds
 split from those. A branch that has become small enough is a *region*, which ``subtrees`` finishes
 in memory by the same rule. This is the two-phase scheme of PLANET (Panda et al., 2009), and where
 one phase ends has no effect on the tree.
+
+Trees that differ only in their smallest nodes mostly begin alike. Their nodes that hold the same
+rows are *twins*, which are searched once and share a region.
 """
 
 import itertools
 import math
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Hashable, Iterable, Iterator, Mapping, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -21,9 +24,9 @@ from spokecast.operators.concurrency import broadcast_object
 from spokecast.operators.cuts import (
     CELL_COLUMNS,
     STRETCH,
+    Histogram,
     best_cuts,
-    by_feature,
-    histogram,
+    cell_counts,
     stretches_of,
 )
 from spokecast.operators.extents import Extent
@@ -40,7 +43,7 @@ from spokecast.operators.subtrees import (
 
 # Trunks travel to every task, so their size is bounded. A job fails beyond it and cuts nothing.
 MAX_TRUNK_NODES = 4_000_000
-STRETCHES_PER_PASS = 1_000_000
+CELLS_PER_PASS = 4_000_000
 
 # Rows times trees: what one task is given when whole trees fit in it, and what it grows at once.
 GROVE_WORK = 4_000_000
@@ -99,25 +102,37 @@ class Trunk:
         ranks = self._draws[mtry][node["path"] % FEATURE_DRAWS]
         return node["mean"], limits.below(node["depth"]), ranks
 
-    def route(self, rows: pa.RecordBatch, concern: Concern) -> Iterator[tuple[np.ndarray, ...]]:
-        """For each tree that starts in the trunk: the rows that concern it, and their nodes."""
+    def route(
+        self, rows: pa.RecordBatch, concern: Concern, trees: np.ndarray | None = None
+    ) -> Iterator[tuple[np.ndarray, ...]]:
+        """For each tree that starts in the trunk: the rows that concern it, and their nodes.
+
+        With ``trees``, all other trees are left out.
+        """
         x = to_matrix(rows["x"])
-        for root in np.flatnonzero(self.nodes["region"][: len(self.growers)] == NO_REGION):
+        roots = np.flatnonzero(self.nodes["region"][: len(self.growers)] == NO_REGION)
+        for root in roots if trees is None else np.intersect1d(roots, trees):
             if len(at := np.flatnonzero(concern(self.growers[root], rows))):
-                yield at, self.trees.leaves(x[at], [root])[0]
+                yield at, self.trees.leaves(x.take(at, axis=0), [root])[0]
 
     def deal(self, rows: DataFrame, concern: Concern) -> DataFrame:
         """Each row once for every ``region`` that it reaches."""
         shared = broadcast_object(rows.sparkSession, self)
 
         def copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            trunk, regions = shared.value, shared.value.nodes["region"]
+            trunk = shared.value
+            # Of the nodes that share a region, only the first sends rows there.
+            labels, firsts = np.unique(trunk.nodes["region"], return_index=True)
+            regions = np.full(len(trunk.nodes), NO_REGION)
+            regions[firsts] = labels
+            senders = np.unique(trunk.nodes["grower"][regions != NO_REGION])
             for batch in batches:
                 for region in set(regions[: len(trunk.growers)].tolist()) - {NO_REGION}:
                     yield batch.append_column("region", pa.array(np.full(len(batch), region)))
-                for at, nodes in trunk.route(batch, concern):
-                    dealt = batch.take(at).append_column("region", pa.array(regions[nodes]))
-                    yield dealt.filter(regions[nodes] != NO_REGION)
+                for at, nodes in trunk.route(batch, concern, senders):
+                    sent = regions[nodes] != NO_REGION
+                    reached = pa.array(regions[nodes[sent]])
+                    yield batch.take(at[sent]).append_column("region", reached)
 
         return rows.mapInArrow(copies, f"{rows.schema.toDDL()}, region long")
 
@@ -155,21 +170,33 @@ def grow_trunk(
     groves = min(len(small), cores * math.ceil(sizes[small].sum() / GROVE_WORK / cores))
     nodes["region"][small] = np.resize(small[:groves], len(small))
 
+    depths = np.array([grower.limits.max_depth for grower in growers])
+    twins = _first_equals(map(_without_node_sizes, growers))[large]
     while len(large):
-        trunk = Trunk(growers, nodes)
-        searches = [_whole_ranges(trunk, at, own_extents[nodes["grower"][at]]) for at in large]
-        found = _exact_cuts(rows, trunk, searches)
+        found = _shared_cuts(rows, Trunk(growers, nodes), extents, large, twins)
         for name in NODE.names:
             nodes[name][large] = found[name].to_numpy()
-        children, is_large = _children(nodes[large], found, region_rows)
-        numbers = len(nodes) + np.arange(len(children))
-        children["region"] = np.where(is_large, NO_REGION, numbers)
-        nodes, large = np.concatenate([nodes, children]), numbers[is_large]
+        children, twins = _children(nodes[large], found, twins)
+        numbers, twins = len(nodes) + np.arange(len(children)), len(nodes) + twins
+        # A node at the last depth is only summarised, so its rows need not meet in a task.
+        stays = (children["n"] > region_rows) | (children["depth"] == depths[children["grower"]])
+        children["region"] = np.where(stays, NO_REGION, twins)
+        nodes, large, twins = np.concatenate([nodes, children]), numbers[stays], twins[stays]
         if len(nodes) > MAX_TRUNK_NODES:
             raise ValueError(f"more than {MAX_TRUNK_NODES:,} nodes are large; raise region_rows")
     return Trunk(growers, nodes)
 
 
+def _without_node_sizes(grower: Grower) -> Grower:
+    return grower._replace(limits=grower.limits._replace(min_split=0, min_leaf=0))
+
+
+def _first_equals(keys: Iterable[Hashable]) -> np.ndarray:
+    """For each key, the position at which it first occurs."""
+    firsts: dict[Hashable, int] = {}
+    return np.array([firsts.setdefault(key, at) for at, key in enumerate(keys)], int)
+
+
 def _new_nodes(growers: np.ndarray, paths: Sequence[int], depth: int) -> np.ndarray:
     nodes = np.zeros(len(growers), TRUNK_NODE)
     nodes["grower"], nodes["path"], nodes["depth"] = growers, np.array(paths, np.uint64), depth
@@ -177,27 +204,60 @@ def _new_nodes(growers: np.ndarray, paths: Sequence[int], depth: int) -> np.ndar
     return nodes
 
 
-def _children(level: np.ndarray, found: pa.Table, region_rows: int) -> tuple[np.ndarray, ...]:
+def _children(level: np.ndarray, found: pa.Table, twins: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The next level, and the position in it of each node's first twin."""
     splits = level["feature"] != LEAF
     paths = scramble((level["path"][splits, None] + np.arange(2, dtype=np.uint64)).ravel())
     children = _new_nodes(level["grower"][splits].repeat(2), paths, level["depth"][0] + 1)
     sizes = to_matrix(found["child_rows"])[splits].ravel()
     children["n"], children["mean"] = sizes, to_matrix(found["child_means"])[splits].ravel()
-    return children, sizes > region_rows
+    cuts = zip(twins[splits], level["feature"][splits], level["threshold"][splits])
+    return children, _first_equals(itertools.product(cuts, range(2)))
 
 
-def _whole_ranges(trunk: Trunk, node: int, extent: Extent) -> np.ndarray:
-    """One stretch over all values of every feature that a node tries."""
+def _whole_ranges(trunk: Trunk, node: int, extents: Mapping[int, Extent]) -> np.ndarray:
+    """One stretch over all values of every feature that a node tries, or else a single cell."""
+    extent = extents[trunk.growers[trunk.nodes["grower"][node]].holdout]
     width = len(extent.low) - 1
-    tried = np.flatnonzero(trunk.rules(node, width)[-1] < width)
+    _, limits, ranks = trunk.rules(node, width)
+    if not limits.max_depth:
+        return stretches_of(node, np.arange(1), extent.low[:1], extent.low[:1])
+    tried = np.flatnonzero(ranks < width)
     return stretches_of(node, tried, extent.low[tried], extent.high[tried])
 
 
+def _shared_cuts(
+    rows: DataFrame,
+    trunk: Trunk,
+    extents: Mapping[int, Extent],
+    nodes: np.ndarray,
+    twins: np.ndarray,
+) -> pa.Table:
+    """Each node's cut: that of its twin, if that had no fewer choices and took an allowed one."""
+
+    def search(some: np.ndarray) -> pa.Table:
+        return _exact_cuts(rows, trunk, [_whole_ranges(trunk, node, extents) for node in some])
+
+    firsts, places = np.unique(twins, return_inverse=True)
+    found = search(firsts).take(places)
+    least = np.array([(limits.min_split, limits.min_leaf) for _, limits, *_ in trunk.growers])
+    own, searched = least[trunk.nodes["grower"][nodes]], least[trunk.nodes["grower"][twins]]
+    sizes = np.column_stack([found["n"].to_numpy(), to_matrix(found["child_rows"]).min(axis=1)])
+    allowed = (sizes >= own).all(axis=1) | (found["feature"].to_numpy() == LEAF)
+    apart = np.flatnonzero((nodes != twins) & ~(allowed & (searched <= own).all(axis=1)))
+    if not len(apart):
+        return found
+    places = np.arange(len(nodes))
+    places[apart] = len(nodes) + np.arange(len(apart))
+    return pa.concat_tables([found, search(nodes[apart])]).take(places)
+
+
 def _exact_cuts(rows: DataFrame, trunk: Trunk, searches: Sequence[np.ndarray]) -> pa.Table:
     """The rows of ``best_cuts`` by node, looking closer until no node has a doubt left."""
     waiting, settled = list(searches), []
     while waiting:
-        count = max(1, np.searchsorted(np.cumsum([len(s) for s in waiting]), STRETCHES_PER_PASS))
+        cells = np.cumsum([cell_counts(stretches).sum() for stretches in waiting])
+        count = max(1, np.searchsorted(cells, CELLS_PER_PASS))
         found = _search_pass(rows, trunk, np.concatenate(waiting[:count]))
         doubts = found["doubts"].drop_null().to_pylist()
         waiting[:count] = [np.frombuffer(packed, STRETCH) for packed in doubts]
@@ -206,16 +266,19 @@ def _exact_cuts(rows: DataFrame, trunk: Trunk, searches: Sequence[np.ndarray]) -
 
 
 def _search_pass(rows: DataFrame, trunk: Trunk, stretches: np.ndarray) -> pa.Table:
-    shared = broadcast_object(rows.sparkSession, (trunk, by_feature(stretches)))
+    shared = broadcast_object(rows.sparkSession, (trunk, stretches))
 
     def histograms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        grown, searched = shared.value
+        (grown, searched), cells = shared.value, None
+        trees = np.unique(grown.nodes["grower"][searched["node"]])
         for batch in batches:
             x, y = to_matrix(batch["x"]), batch["y"].to_numpy()
-            for at, nodes in grown.route(batch, trains_on):
+            cells = cells or Histogram(searched, x.shape[1])
+            for at, nodes in grown.route(batch, trains_on, trees):
                 weights = grown.growers[grown.nodes["grower"][nodes[0]]].weights(batch)[at]
-                deviations = y[at] - grown.nodes["mean"][nodes]
-                yield from histogram(searched, nodes, x[at], deviations, weights)
+                cells.add(nodes, x.take(at, axis=0), y[at] - grown.nodes["mean"][nodes], weights)
+        if cells:
+            yield cells.filled()
 
     try:
         cells = rows.mapInArrow(histograms, CELL_COLUMNS)

@@ -7,9 +7,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from spokecast.functions.folds import Folds
+from spokecast.operators.cuts import Histogram, stretches_of
 from spokecast.operators.extents import training_extents
 from spokecast.operators.forest import STORED_NODE, RandomForest
-from spokecast.operators.regressor import NO_FOLD
+from spokecast.operators.regressor import NO_FOLD, array_scores, fold_scores, one_row_per_candidate
 from spokecast.operators.subtrees import LEAF, Features, Limits, Trees, grow
 from spokecast.operators.tree import RegressionTree
 from spokecast.operators.trunk import NO_REGION, Grower, grow_trunk, trains_on
@@ -155,3 +156,35 @@ def test_the_forest_is_the_same_however_much_of_it_is_trunk(steps, stored, monke
     monkeypatch.setattr("spokecast.operators.forest.MAX_TRUNK_NODES", 200)
     for expected, found in zip(whole, predictions(300)):
         np.testing.assert_allclose(found, expected, atol=1e-9)
+
+
+def test_trees_that_begin_alike_send_each_row_once(steps, stored):
+    design = RegressionTree().design(stored(steps))
+    growers = [Grower(NO_FOLD, Limits(9, 3 * leaf, leaf)) for leaf in (1, 2, 4)]
+    trunk = grow_trunk(design, growers, training_extents(design, [NO_FOLD]), region_rows=1000)
+    assert trunk.deal(design, trains_on).count() == len(steps)
+
+
+def test_trees_part_ways_where_a_shared_cut_is_too_small_for_one(steps, stored):
+    rows = unrounded(steps)
+    rows.loc[rows["a"].nsmallest(3).index, "y"] += 14
+    tree = RegressionTree(tree_depth=4, cost_complexity=0, region_rows=400)
+    sizes = [2, 6, 40]
+    for min_n, model in zip(sizes, tree.fit_each(stored(rows), regular_grid(min_n=sizes))):
+        assert_same_rows(model.nodes, expected_nodes(rows, 4, 0, min_n))
+
+
+def test_a_task_sends_each_cell_once_however_many_batches_it_reads():
+    cells = Histogram(stretches_of(0, np.arange(1), np.zeros(1), np.ones(1)), width=1)
+    for _ in range(50):
+        cells.add(np.array([0, 0, 7]), np.array([[0.0], [1], [1]]), np.arange(3.0), np.full(3, 2))
+    sent = cells.filled().select(["rows", "n", "total", "low"]).to_pydict()
+    assert sent == {"rows": [50, 50], "n": [100, 100], "total": [0, 100], "low": [0, 1]}
+
+
+def test_scores_from_arrays_equal_those_from_a_row_per_candidate(steps, stored):
+    tree, grid = RegressionTree(), regular_grid(tree_depth=range(6), min_n=[2, 9, 30])
+    wide = tree.with_held_out(tree.design(stored(steps), Folds(2)), grid, range(2), "all")
+    expected = sorted(fold_scores(one_row_per_candidate(wide, "all")))
+    assert expected[0].rsq is None
+    assert array_scores(wide, "all", len(grid)) == [pytest.approx(tuple(row)) for row in expected]

@@ -7,6 +7,7 @@ from pyspark.ml import PipelineModel
 
 from spokecast.functions.folds import Folds
 from spokecast.operators import recipe
+from spokecast.operators.frames import METHOD_LIMIT, allow_wide_rows
 from spokecast.operators.linear import ElasticNet, LeastSquares
 from spokecast.operators.prediction_log import scored_entries
 from spokecast.operators.workflows import StoredSearch, search_workflow, stack_searches
@@ -35,6 +36,33 @@ def test_levels_are_relearned_in_every_fold_of_every_repeat(spark, steps, stored
     assert not np.isnan(in_row_order(search.refit_best().transform(frame))).any()
 
 
+def test_folds_that_learn_the_same_levels_share_their_passes(steps, stored, monkeypatch):
+    rows = steps.assign(b=steps["b"].where(steps["row_id"] > 0, 50))
+    passes, scorer = [], LeastSquares.scorer
+
+    def counted(regressor, design, holdouts):
+        passes.append(set(holdouts))
+        return scorer(regressor, design, holdouts)
+
+    monkeypatch.setattr(LeastSquares, "scorer", counted)
+    workflow = recipe.workflow([recipe.InferFactors(columns=["b"])], LeastSquares())
+    search_workflow(workflow, stored(rows), [Folds(4)])
+    has_rare_level = {brute.fold_of(rows["row_id"], 4)[0]}
+    assert sorted(passes, key=len) == [has_rare_level, set(range(4)) - has_rare_level]
+
+
+def test_wide_rows_get_compiled_code_unless_the_session_has_its_own_limit(spark):
+    session = spark.newSession()
+    session.conf.set(METHOD_LIMIT, "9000")
+    allow_wide_rows(session, 60)
+    assert session.conf.get(METHOD_LIMIT) == "9000"
+    session.conf.unset(METHOD_LIMIT)
+    allow_wide_rows(session, 12)
+    assert session.conf.get(METHOD_LIMIT, None) is None
+    allow_wide_rows(session, 60)
+    assert session.conf.get(METHOD_LIMIT) == "8000"
+
+
 def test_a_fold_of_unlearned_levels_has_no_metrics(steps, stored):
     frame = stored(steps.assign(b=brute.fold_of(steps["row_id"], 3) == 0))
     learning = [recipe.InferFactors(), recipe.DummyEncode(keep_sole=True)]

@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 
 from spokecast.functions.folds import Folds
 from spokecast.operators.cuts import Histogram, stretches_of
-from spokecast.operators.extents import training_extents
+from spokecast.operators.extents import Extent, training_extents
 from spokecast.operators.forest import STORED_NODE, RandomForest
 from spokecast.operators.regressor import NO_FOLD, array_scores, fold_scores, one_row_per_candidate
 from spokecast.operators.subtrees import LEAF, Features, Limits, Trees, grow
@@ -188,3 +188,13 @@ def test_scores_from_arrays_equal_those_from_a_row_per_candidate(steps, stored):
     expected = sorted(fold_scores(one_row_per_candidate(wide, "all")))
     assert expected[0].rsq is None
     assert array_scores(wide, "all", len(grid)) == [pytest.approx(tuple(row)) for row in expected]
+
+
+def test_more_whole_trees_do_not_take_more_copies_of_the_rows(spark):
+    extents = {NO_FOLD: Extent(800_000, 1.0, *np.zeros((4, 2)))}
+
+    def copies(trees: int) -> int:
+        growers = [Grower(NO_FOLD, Limits(99, 2, 1), 1, seed) for seed in range(trees)]
+        return len(set(grow_trunk(spark.range(1), growers, extents, 10**6).nodes["region"]))
+
+    assert copies(2_500) == copies(10_000)

@@ -10,7 +10,7 @@ from spokecast.operators import recipe
 from spokecast.operators.frames import METHOD_LIMIT, allow_wide_rows
 from spokecast.operators.linear import ElasticNet, LeastSquares
 from spokecast.operators.prediction_log import scored_entries
-from spokecast.operators.workflows import StoredSearch, search_workflow, stack_searches
+from spokecast.operators.workflows import StoredSearch, _aligned, search_workflow, stack_searches
 from spokecast.plans import rentals, workflow_searches
 from tests import brute_force as brute
 from tests.support import assert_same_rows, in_row_order, plan_of, read_csv_folder
@@ -83,6 +83,18 @@ def test_searches_on_different_folds_are_not_stacked(steps, stored, tmp_path):
         stack_searches([(search, frame) for search in searches])
 
 
+def test_equal_candidates_are_dropped_before_searches_are_aligned(spark):
+    def search(names: str, ids: list[int], predictions: str) -> StoredSearch:
+        rows = spark.sql(f"SELECT explode(array{tuple(ids)}) AS row_id, 0 AS fold, 1D AS y")
+        held_out = rows.selectExpr("*", f"array({predictions}) AS x")
+        return StoredSearch(recipe.workflow([], LeastSquares()), dict.fromkeys(names, {}), held_out)
+
+    one, other = search("abc", [1, 2, 3, 4], "1D, 1D, row_id"), search("d", [1, 2, 3, 3], "5D")
+    table, names = _aligned([one, other])
+    assert names == ["a", "c", "d"]
+    assert dict(table.select("row_id", "x").collect()) == {1: [1, 1, 5], 2: [1, 2, 5]}
+
+
 def test_the_net_search_delivers_its_means_and_its_winner(spark, odd, tmp_path):
     scores = workflow_searches.workflow_grid_search(spark, odd.path, str(tmp_path)).toPandas()
     assert len(scores) == len(scores.drop_duplicates(["candidate", "repeat", "fold"])) == 375

@@ -14,7 +14,7 @@ from spokecast.operators.bart import Bart
 from spokecast.operators.forest import RandomForest
 from spokecast.operators.linear import ElasticNet, LeastSquares, LinearFamily
 from spokecast.operators.poisson import PoissonRegression
-from spokecast.operators.regressor import Grid, fold_scores, one_row_per_candidate
+from spokecast.operators.regressor import Grid, array_scores
 from spokecast.operators.stacking import Candidate, fit_stack
 from spokecast.operators.tree import RegressionTree
 from spokecast.operators.tuning import (
@@ -26,7 +26,7 @@ from spokecast.operators.tuning import (
     regular_grid,
     whole_spaced,
 )
-from spokecast.sources.tables import materialize, small_table
+from spokecast.sources.tables import small_table
 
 NET_FOLDS, FOLDS, BART_FOLDS = Folds(20), Folds(5), Folds(2)
 NET_LEVELS, STACKED_NET_LEVELS = 10, 5
@@ -62,7 +62,7 @@ def linear_candidates() -> list[Candidate]:
 
 
 class Training:
-    """Training rows, and what methods share of them. Each part is stored once, when first needed.
+    """Training rows, and what methods share of them. Each part is made once, when first needed.
 
     ``store`` is a folder in which a long search may keep its progress.
     """
@@ -78,12 +78,14 @@ class Training:
         return stored if folds == FOLDS else stored.withColumn("fold", folds.of(F.col("row_id")))
 
     def with_tree_grid(self) -> DataFrame:
-        """The design rows with the held-out predictions of the 125 trees, as ``trees``."""
+        """The design rows with the held-out predictions of the 125 trees, as ``trees``.
+
+        The trees are grown once. Their predictions are cheaper to compute again than to store.
+        """
 
         def predict() -> DataFrame:
             rows, holdouts = self.design(FOLDS), range(FOLDS.count)
-            wide = RegressionTree().with_held_out(rows, TREE_GRID, holdouts, "trees")
-            return materialize(wide, "tree-grid")
+            return RegressionTree().with_held_out(rows, TREE_GRID, holdouts, "trees")
 
         return self._once("trees", predict)
 
@@ -135,7 +137,7 @@ def _tuned_net(training: Training) -> Fitted:
 
 
 def _tuned_tree(training: Training) -> Fitted:
-    scores = fold_scores(one_row_per_candidate(training.with_tree_grid(), "trees"))
+    scores = array_scores(training.with_tree_grid(), "trees", len(TREE_GRID))
     rows = training.design(FOLDS)
     return _winner(finished_search(RegressionTree(), training.rows, rows, TREE_GRID, scores))
 

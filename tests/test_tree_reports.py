@@ -5,6 +5,7 @@ import pytest
 
 from spokecast.operators.bart import BartModel
 from spokecast.plans import evaluation, rentals, tree_models
+from spokecast.plans.methods import FOLDS, Training
 from tests import brute_force as brute
 from tests.support import assert_same_rows
 
@@ -109,3 +110,8 @@ def test_all_methods_are_ranked_on_the_later_days(spark, odd, rows):
             assert ranking.loc[method, name] == pytest.approx(expected[name])
     trees = ranking.loc[["tree_tuned", "forest_tuned", "stacked", "bart"], "log_rmse"]
     assert (trees < 0.8 * ranking.loc["ridge", "log_rmse"]).all()
+
+
+def test_the_predictions_of_the_tree_grid_are_not_stored(steps, stored):
+    training = Training(stored(steps))
+    assert set(training.with_tree_grid().inputFiles()) == set(training.design(FOLDS).inputFiles())

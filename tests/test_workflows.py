@@ -10,6 +10,7 @@ from spokecast.operators import recipe
 from spokecast.operators.frames import METHOD_LIMIT, allow_wide_rows
 from spokecast.operators.linear import ElasticNet, LeastSquares
 from spokecast.operators.prediction_log import scored_entries
+from spokecast.operators.stacking import without_duplicates
 from spokecast.operators.workflows import StoredSearch, _aligned, search_workflow, stack_searches
 from spokecast.plans import rentals, workflow_searches
 from tests import brute_force as brute
@@ -63,6 +64,14 @@ def test_wide_rows_get_compiled_code_unless_the_session_has_its_own_limit(spark)
     assert session.conf.get(METHOD_LIMIT) == "8000"
 
 
+def test_a_wide_stack_gets_compiled_code(spark):
+    session = spark.newSession()
+    session.conf.unset(METHOD_LIMIT)
+    predictions = "transform(sequence(1, 60), j -> double(j + id)) AS x"
+    _, kept = without_duplicates(session.range(3).selectExpr("id AS row_id", predictions))
+    assert len(kept) == 60 and session.conf.get(METHOD_LIMIT) == "8000"
+
+
 def test_a_fold_of_unlearned_levels_has_no_metrics(steps, stored):
     frame = stored(steps.assign(b=brute.fold_of(steps["row_id"], 3) == 0))
     learning = [recipe.InferFactors(), recipe.DummyEncode(keep_sole=True)]

@@ -198,3 +198,12 @@ def test_more_whole_trees_do_not_take_more_copies_of_the_rows(spark):
         return len(set(grow_trunk(spark.range(1), growers, extents, 10**6).nodes["region"]))
 
     assert copies(2_500) == copies(10_000)
+
+
+def test_large_trees_take_turns_without_changing_the_forest(steps, stored, monkeypatch):
+    frame, forest = stored(steps), RandomForest(trees=7, mtry=3)
+    monkeypatch.setattr("spokecast.operators.forest.TREES_PER_WAVE", 2)
+    whole, in_waves = forest.fit(frame), forest.with_settings(region_rows=700).fit(frame)
+    assert sorted(len(row.seeds) for row in in_waves.tables["trunks"].collect()) == [1, 2, 2, 2]
+    rows = forest.design(frame).select("row_id", "x")
+    assert_same_rows(in_waves.out_of_bag(rows), whole.out_of_bag(rows).toPandas())

@@ -2,14 +2,17 @@
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from spokecast.functions.folds import Folds
+from spokecast.operators.arrays import from_matrix
 from spokecast.operators.cuts import Histogram, stretches_of
 from spokecast.operators.extents import Extent, training_extents
 from spokecast.operators.forest import STORED_NODE, RandomForest
+from spokecast.operators.packs import Pack
 from spokecast.operators.regressor import NO_FOLD, array_scores, fold_scores, one_row_per_candidate
 from spokecast.operators.subtrees import LEAF, Features, Limits, Trees, grow
 from spokecast.operators.tree import RegressionTree
@@ -207,3 +210,25 @@ def test_large_trees_take_turns_without_changing_the_forest(steps, stored, monke
     assert sorted(len(row.seeds) for row in in_waves.tables["trunks"].collect()) == [1, 2, 2, 2]
     rows = forest.design(frame).select("row_id", "x")
     assert_same_rows(in_waves.out_of_bag(rows), whole.out_of_bag(rows).toPandas())
+
+
+def test_a_pack_gives_back_any_of_its_rows_exactly():
+    rng = np.random.default_rng(0)
+    x = np.column_stack([rng.random(70_000), *rng.integers(0, [[2], [300], [24]], (3, 70_000))])
+    rows, at = pa.table({"y": rng.random(70_000), "x": from_matrix(x)}), np.arange(5, 70_000, 99)
+    pack = Pack.from_bytes(pa.scalar(Pack.of(rows).to_bytes()))
+    assert [bundle.features for bundle in pack.bundles] == [[1, 3], [2], [0]]
+    assert pack.rows().equals(rows) and pack.take(at).rows().equals(rows.take(at))
+
+
+def test_the_levels_of_a_trunk_read_the_design_rows_once(spark, steps, stored):
+    design, read = RegressionTree().design(stored(steps)), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    rows, extents = design.mapInArrow(counted, design.schema), training_extents(design, [NO_FOLD])
+    trunk = grow_trunk(rows, [Grower(NO_FOLD, Limits(9, 2, 1))], extents, region_rows=500)
+    assert trunk.nodes["depth"].max() >= 2 and read.value == len(steps)

@@ -12,7 +12,7 @@ from spokecast.operators.arrays import from_matrix
 from spokecast.operators.cuts import Histogram, stretches_of
 from spokecast.operators.extents import Extent, training_extents
 from spokecast.operators.forest import STORED_NODE, RandomForest
-from spokecast.operators.packs import Pack
+from spokecast.operators.packs import Pack, stored_packs
 from spokecast.operators.regressor import NO_FOLD, array_scores, fold_scores, one_row_per_candidate
 from spokecast.operators.subtrees import LEAF, Features, Limits, Trees, grow
 from spokecast.operators.tree import RegressionTree
@@ -232,3 +232,24 @@ def test_the_levels_of_a_trunk_read_the_design_rows_once(spark, steps, stored):
     rows, extents = design.mapInArrow(counted, design.schema), training_extents(design, [NO_FOLD])
     trunk = grow_trunk(rows, [Grower(NO_FOLD, Limits(9, 2, 1))], extents, region_rows=500)
     assert trunk.nodes["depth"].max() >= 2 and read.value == len(steps)
+
+
+def test_a_forest_shuffles_a_record_per_pack_and_region_instead_of_per_row(steps, stored):
+    design = RandomForest().design(stored(steps)).withColumnRenamed("row_id", "draw").coalesce(1)
+    growers = [Grower(NO_FOLD, Limits(9, 2, 1), 3, seed) for seed in range(2)]
+    trunk = grow_trunk(design, growers, training_extents(design, [NO_FOLD]), region_rows=1000)
+    with stored_packs(design) as packs:
+        pieces = trunk.deal_packs(packs, trains_on).select("region", "rows").collect()
+    by_row = trunk.deal(design, trains_on).groupBy("region").count().collect()
+    assert len(pieces) == 4 and dict(pieces) == dict(by_row)
+
+
+def test_a_region_shared_among_tasks_predicts_the_same(steps, stored, monkeypatch):
+    forest, frame = RandomForest(trees=2), stored(steps)
+    whole = in_row_order(held_out_predictions(forest, frame, Folds(2)))
+    monkeypatch.setattr("spokecast.operators.forest.PREDICTED_PER_TASK", 400)
+    monkeypatch.setattr(
+        "spokecast.operators.forest.stored_packs", lambda rows: stored_packs(rows.repartition(6))
+    )
+    shared = in_row_order(held_out_predictions(forest, frame, Folds(2)))
+    np.testing.assert_allclose(shared, whole, atol=1e-9)

@@ -253,3 +253,15 @@ def test_a_region_shared_among_tasks_predicts_the_same(steps, stored, monkeypatc
     )
     shared = in_row_order(held_out_predictions(forest, frame, Folds(2)))
     np.testing.assert_allclose(shared, whole, atol=1e-9)
+
+
+def test_an_unstored_forest_predicts_as_a_stored_one(steps, stored, monkeypatch, tmp_path):
+    copies = steps.head(900).assign(row_id=range(-900, 0), a=9.0, b=11, c=0, y=30.0)
+    frame, forest = stored(pd.concat([copies, steps])), RandomForest(trees=3, mtry=3)
+    expected = in_row_order(forest.fit(frame).transform(frame))
+    monkeypatch.setattr("spokecast.operators.forest.TREES_PER_WAVE", 2)
+    monkeypatch.delattr("spokecast.operators.forest._grown_branches")
+    model = forest.with_settings(store_trees=False, region_rows=850).fit(frame)
+    model.save(str(tmp_path / "model"))
+    loaded = type(model).load(str(tmp_path / "model"))
+    np.testing.assert_allclose(in_row_order(loaded.transform(frame)), expected, atol=1e-9)

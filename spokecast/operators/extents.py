@@ -1,12 +1,22 @@
 """Where the values of each training set lie, for choosing bins without seeing the held-out fold."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
+
+from spokecast.operators.packs import Bundle, Pack, unpacked
+
+KEYS = ["fold", "position", "sign", "scale"]
+OCTAVES = pa.schema(
+    dict.fromkeys([*KEYS, "n"], pa.int64())
+    | dict.fromkeys(["low", "high", "mean", "sse"], pa.float64())
+)
 
 
 class Extent(NamedTuple):
@@ -45,7 +55,7 @@ def training_extents(rows: DataFrame, holdouts: Sequence[int]) -> dict[int, Exte
         rows.selectExpr("fold", "posexplode(array_append(x, y)) AS (position, value)")
         .withColumn("sign", F.expr("int(signum(value))"))
         .withColumn("scale", F.expr("coalesce(floor(4 * log2(abs(value))), 0)"))
-        .groupBy("fold", "position", "sign", "scale")
+        .groupBy(*KEYS)
         .agg(
             F.count("*").alias("n"),
             F.min("value").alias("low"),
@@ -53,10 +63,67 @@ def training_extents(rows: DataFrame, holdouts: Sequence[int]) -> dict[int, Exte
             F.avg("value").alias("mean"),
             F.var_pop("value").alias("variance"),
         )
-        .toArrow()
-        .to_pandas()
     )
-    extents = {}
+    return _extents(per_fold, holdouts)
+
+
+def packed_extents(packs: DataFrame, holdouts: Sequence[int]) -> dict[int, Extent]:
+    """``training_extents`` of stored packs, which weighs each distinct value of a pack once."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (_quarter_octaves(pack) for _, pack in unpacked(batches))
+
+    n, mean, alike = F.col("n"), F.col("mean"), Window.partitionBy(*KEYS)
+    per_fold = (
+        packs.mapInArrow(count, from_arrow_schema(OCTAVES))
+        .withColumn("gap", mean - F.sum(n * mean).over(alike) / F.sum(n).over(alike))
+        .groupBy(*KEYS)
+        .agg(
+            F.sum(n).alias("n"),
+            F.min("low").alias("low"),
+            F.max("high").alias("high"),
+            F.expr("sum(n * mean) / sum(n) AS mean"),
+            F.expr("sum(sse + n * gap * gap) / sum(n) AS variance"),
+        )
+    )
+    return _extents(per_fold, holdouts)
+
+
+def _value_counts(pack: Pack) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+    """Each column's position, and its pairs of a fold and a value with their numbers of rows."""
+    codes, outcomes = pd.factorize(pack.columns["y"].to_numpy())
+    outcome = Bundle([sum(len(bundle.features) for bundle in pack.bundles)], outcomes[None], codes)
+    numbers, folds = pd.factorize(pack.columns["fold"].to_numpy())
+    for features, values, codes in (*pack.bundles, outcome):
+        counts = np.bincount(numbers * values.shape[1] + codes)
+        pairs = np.flatnonzero(counts)
+        owners, kinds = np.divmod(pairs, values.shape[1])
+        for position, own in zip(features, values):
+            yield position, folds[owners].astype(int), own[kinds], counts[pairs]
+
+
+def _quarter_octaves(pack: Pack) -> pa.RecordBatch:
+    """The ``OCTAVES`` of one pack."""
+    parts = []
+    for position, fold, value, n in _value_counts(pack):
+        sign = np.sign(value).astype(int)
+        scale = np.floor(4 * np.log2(np.where(sign, abs(value), 1))).astype(int)
+        cell, keys = pd.factorize((3 * fold + sign) * 2**14 + scale)
+        member = np.empty(len(keys), int)
+        member[cell] = np.arange(len(cell))
+        low, high, rows = value[member], value[member], np.bincount(cell, n).astype(int)
+        np.minimum.at(low, cell, value)
+        np.maximum.at(high, cell, value)
+        with np.errstate(over="ignore"):
+            mean = np.bincount(cell, n * value) / rows
+            sse = np.bincount(cell, n * (value - mean[cell]) ** 2)
+        labels = fold[member], np.full(len(keys), position), sign[member], scale[member]
+        parts.append((*labels, rows, low, high, mean, sse))
+    return pa.record_batch(list(map(np.concatenate, zip(*parts))), OCTAVES)
+
+
+def _extents(cells: DataFrame, holdouts: Sequence[int]) -> dict[int, Extent]:
+    per_fold, extents = cells.toArrow().to_pandas(), {}
     for holdout in holdouts:
         others = per_fold[per_fold["fold"] != holdout]
         if others.empty:

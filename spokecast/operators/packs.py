@@ -7,7 +7,7 @@ Nothing is rounded. Packs are working data of one job and are never part of a sa
 
 import contextlib
 import pickle
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -114,11 +114,16 @@ def stored_values(frame: DataFrame) -> Iterator[DataFrame]:
         yield frame.sparkSession.read.schema(frame.schema).parquet(f"{folder}/table")
 
 
-def stored_packs(rows: DataFrame) -> contextlib.AbstractContextManager[DataFrame]:
-    """The rows as a table of each ``pack``'s number and ``content``, until the block ends."""
+def stored_packs(
+    rows: DataFrame, read: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]] = iter
+) -> contextlib.AbstractContextManager[DataFrame]:
+    """The rows as a table of each ``pack``'s number and ``content``, until the block ends.
+
+    With ``read``, the rows are those that it makes of the frame's batches.
+    """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for run in runs_of(batches, ROWS_PER_PACK):
+        for run in runs_of(read(batches), ROWS_PER_PACK):
             yield pa.record_batch({"content": [Pack.of(run).to_bytes()]})
 
     packs = rows.mapInArrow(pack, "content binary")

@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from spokecast.operators.arrays import from_matrix, positions_by_label, predict_present, to_matrix
 from spokecast.operators.blocks import heavy_groups
 from spokecast.operators.concurrency import broadcast_object
-from spokecast.operators.extents import training_extents
+from spokecast.operators.extents import packed_extents
 from spokecast.operators.frames import collect_bounded
+from spokecast.operators.packs import stored_packs
 from spokecast.operators.regressor import (
     NO_FOLD,
     Grid,
@@ -25,11 +26,12 @@ from spokecast.operators.regressor import (
     Regressor,
     Scorer,
     array_scores,
+    for_one_pass,
     one_row_per_candidate,
 )
 from spokecast.operators.stage import Setting, TableModel
 from spokecast.operators.subtrees import LEAF, NODE, Limits, Trees
-from spokecast.operators.trunk import NO_REGION, Grower, grow_trunk, trains_on
+from spokecast.operators.trunk import NO_REGION, Grower, grow_trunk, rows_of_runs
 from spokecast.sources.tables import small_table
 
 # A tree of depth d has fewer than 2^(d+1) nodes, so 60 trees of depth 15 always stay below this.
@@ -123,6 +125,10 @@ class RegressionTree(Regressor):
         self._require_range("cost_complexity", 0)
         self._require_range("min_n", 1, self["region_rows"])
 
+    def fit_each(self, frame: DataFrame, grid: Grid) -> list[RegressionTreeModel]:
+        """Growing reads the design rows only to pack them, so they are not stored first."""
+        return self.fit_design(frame, for_one_pass(self._unstored_design(frame)), grid)
+
     def fit_design(
         self, frame: DataFrame, rows: DataFrame, grid: Grid
     ) -> list[RegressionTreeModel]:
@@ -175,11 +181,17 @@ class RegressionTree(Regressor):
         self, rows: DataFrame, prunings: Sequence[Pruning], holdouts: Sequence[int]
     ) -> dict[int, dict[int, np.ndarray]]:
         """The unpruned nodes of the tree of each held-out fold and ``min_n``."""
+        with stored_packs(rows.select("fold", "y", "x")) as packs:
+            return self._grow_packed(packs, prunings, holdouts)
+
+    def _grow_packed(
+        self, packs: DataFrame, prunings: Sequence[Pruning], holdouts: Sequence[int]
+    ) -> dict[int, dict[int, np.ndarray]]:
         sizes = sorted({pruning.min_n for pruning in prunings})
         depth = max(pruning.tree_depth for pruning in prunings)
         # No subtree saves more than its root's error, so a node below a leaf's price stays a leaf.
         price = min(pruning.cost_complexity for pruning in prunings)
-        rows, extents = rows.select("fold", "y", "x"), training_extents(rows, holdouts)
+        extents = packed_extents(packs, holdouts)
         growers = [
             Grower(fold, Limits(depth, min_n, min_leaf(min_n), price * extent.sse))
             for fold, extent in extents.items()
@@ -187,18 +199,19 @@ class RegressionTree(Regressor):
         ]
         if not growers:
             return {}
-        trunk = grow_trunk(rows, growers, extents, self["region_rows"])
-        shared = broadcast_object(rows.sparkSession, (trunk, trunk.trees.node_ids()))
+        trunk = grow_trunk(packs, growers, extents, self["region_rows"], packed=True)
+        shared = broadcast_object(packs.sparkSession, (trunk, trunk.trees.node_ids()))
+        width = len(extents[growers[0].holdout].low) - 1
 
         def finish(region: pa.Table) -> pa.Table:
             (top, ids), parts = shared.value, []
-            for roots, trees in top.finish(region):
+            for roots, trees in top.finish(rows_of_runs(region, width)):
                 owners = np.resize(top.nodes["grower"][roots], len(trees.nodes))
                 owners = trees.cut_back(owners, np.ones((1, len(owners)), bool))[0]
                 parts.append(_node_table(trees.nodes, owners, trees.node_ids(ids[roots])))
             return pa.concat_tables(parts)
 
-        regions = heavy_groups(trunk.deal(rows, trains_on), ["region"])
+        regions = heavy_groups(trunk.deal_runs(packs), ["region"])
         lower = regions.applyInArrow(finish, NODE_COLUMNS)
         lower = collect_bounded(lower, MAX_NODES, "tree nodes; lower tree_depth")
         upper = _node_table(trunk.nodes, trunk.nodes["grower"], trunk.trees.node_ids())

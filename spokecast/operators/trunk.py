@@ -4,12 +4,14 @@ All trees advance level by level in the same passes. Rows find their nodes throu
 splits and are reduced to histograms before anything is shuffled; ``cuts`` finds the exact best
 split from those. A branch that has become small enough is a *region*, which ``subtrees`` finishes
 in memory by the same rule. This is the two-phase scheme of PLANET (Panda et al., 2009), and where
-one phase ends has no effect on the tree. The passes read the rows as ``packs``.
+one phase ends has no effect on the tree. The passes read the rows as ``packs``, and leave behind
+those that have reached their regions.
 
 Trees that differ only in their smallest nodes mostly begin alike. Their nodes that hold the same
 rows are *twins*, which are searched once and share a region.
 """
 
+import contextlib
 import functools
 import itertools
 import math
@@ -21,7 +23,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from spokecast.operators.arrays import gather, positions_by_label, scramble, times_drawn, to_matrix
+from spokecast.operators.arrays import (
+    from_matrix,
+    gather,
+    positions_by_label,
+    scramble,
+    times_drawn,
+    to_matrix,
+)
 from spokecast.operators.concurrency import broadcast_object
 from spokecast.operators.cuts import (
     CELL_COLUMNS,
@@ -47,6 +56,8 @@ from spokecast.operators.subtrees import (
 # Trunks travel to every task, so their size is bounded. A job fails beyond it and cuts nothing.
 MAX_TRUNK_NODES = 4_000_000
 CELLS_PER_PASS = 4_000_000
+# The rows of large nodes are packed anew if that spares a pass most of its rows, and this many.
+MIN_SPARED_ROWS = 500_000
 
 # Rows times trees: what one task is given when whole trees fit in it, and what it grows at once.
 GROVE_WORK = 4_000_000
@@ -59,6 +70,7 @@ TRUNK_NODE = np.dtype(
     [*NODE.descr, ("grower", "i4"), ("path", "u8"), ("depth", "i4"), ("region", "i8")]
 )
 PIECE = pa.schema(dict.fromkeys(["region", "pack", "rows"], pa.int64()) | {"content": pa.binary()})
+RUN = pa.schema({"region": pa.int64(), "pack": pa.int64(), "content": pa.binary()})
 
 
 class Grower(NamedTuple):
@@ -161,6 +173,29 @@ class Trunk:
 
         return packs.mapInArrow(pieces, from_arrow_schema(PIECE))
 
+    def deal_runs(self, packs: DataFrame) -> DataFrame:
+        """For each pack and ``region``, the training rows that reach it, for ``rows_of_runs``.
+
+        A run is a plain slice of numbers. Unlike a pack, it costs no more than its rows, however
+        many regions share those of one pack.
+        """
+        shared = broadcast_object(packs.sparkSession, self)
+
+        def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for number, pack in unpacked(batches):
+                x, rows = pack.x(), pack.columns
+                lines = np.empty((len(x), 2 + x.shape[1]))
+                lines[:, 0], lines[:, 1], lines[:, 2:] = rows["fold"], rows["y"], x
+                for at, regions in shared.value._reached(rows, x, trains_on):
+                    labels, sizes = np.unique(regions, return_counts=True)
+                    ordered = lines.take(at[np.argsort(regions, kind="stable")], axis=0)
+                    ends = pa.array(np.append(0, sizes.cumsum()) * lines[0].nbytes, pa.int32())
+                    buffers = [*ends.buffers(), pa.py_buffer(ordered)]
+                    content = pa.Array.from_buffers(pa.binary(), len(labels), buffers)
+                    yield pa.record_batch([labels, np.full(len(labels), number), content], RUN)
+
+        return packs.mapInArrow(runs, from_arrow_schema(RUN))
+
     @functools.cached_property
     def _senders(self) -> tuple[np.ndarray, np.ndarray]:
         """Where each node sends rows, and the trees that send any.
@@ -202,10 +237,25 @@ class Trunk:
                     yield some[drew], Trees(nodes, drew.sum())
 
 
+def rows_of_runs(runs: pa.Table, width: int) -> pa.Table:
+    """The rows with this many features that ``Trunk.deal_runs`` sent to one region, in order."""
+    content = b"".join(runs.sort_by("pack")["content"].to_pylist())
+    lines = np.frombuffer(content).reshape(-1, 2 + width)
+    columns = {"fold": lines[:, 0], "y": lines[:, 1], "x": from_matrix(lines[:, 2:])}
+    return pa.table(columns | {"region": pa.repeat(runs["region"][0], len(lines))})
+
+
 def grow_trunk(
-    rows: DataFrame, growers: Sequence[Grower], extents: Mapping[int, Extent], region_rows: int
+    rows: DataFrame,
+    growers: Sequence[Grower],
+    extents: Mapping[int, Extent],
+    region_rows: int,
+    packed: bool = False,
 ) -> Trunk:
-    """Split every node of more than ``region_rows`` rows, in the tree of each grower."""
+    """Split every node of more than ``region_rows`` rows, in the tree of each grower.
+
+    The rows are design rows, or their ``stored_packs`` if ``packed``.
+    """
     own_extents = [extents[grower.holdout] for grower in growers]
     sizes = np.array([extent.rows for extent in own_extents])
     nodes = _new_nodes(np.arange(len(growers)), [grower.seed or 0 for grower in growers], 0)
@@ -218,19 +268,28 @@ def grow_trunk(
     nodes["region"][small] = np.resize(small[:groves], len(small))
     if not len(large):
         return Trunk(growers, nodes)
-    with stored_packs(rows) as packs:
-        return _split_large(packs, Trunk(growers, nodes), extents, region_rows)
+    with contextlib.ExitStack() as stored:
+        packs = rows if packed else stored.enter_context(stored_packs(rows))
+        return _split_large(packs, Trunk(growers, nodes), extents, region_rows, stored)
 
 
 def _split_large(
-    packs: DataFrame, roots: Trunk, extents: Mapping[int, Extent], region_rows: int
+    packs: DataFrame,
+    roots: Trunk,
+    extents: Mapping[int, Extent],
+    region_rows: int,
+    stored: contextlib.ExitStack,
 ) -> Trunk:
     growers, nodes = roots.growers, roots.nodes
     large = np.flatnonzero(nodes["region"] == NO_REGION)
     depths = np.array([grower.limits.max_depth for grower in growers])
     twins = _first_equals(map(_without_node_sizes, growers))[large]
+    rows_read = nodes["n"].max()
     while len(large):
-        found = _shared_cuts(packs, Trunk(growers, nodes), extents, large, twins)
+        trunk, needed = Trunk(growers, nodes), nodes["n"][np.unique(twins)].sum()
+        if rows_read - needed >= max(needed, MIN_SPARED_ROWS):
+            packs, rows_read = stored.enter_context(_packs_at(packs, trunk, twins)), needed
+        found = _shared_cuts(packs, trunk, extents, large, twins)
         for name in NODE.names:
             nodes[name][large] = found[name].to_numpy()
         children, twins = _children(nodes[large], found, twins)
@@ -244,6 +303,25 @@ def _split_large(
     return Trunk(growers, nodes)
 
 
+def _packs_at(
+    packs: DataFrame, trunk: Trunk, nodes: np.ndarray
+) -> contextlib.AbstractContextManager[DataFrame]:
+    """``stored_packs`` of the rows that train any of these nodes, which have no children yet."""
+    shared = broadcast_object(packs.sparkSession, (trunk, nodes))
+
+    def remaining(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        grown, wanted = shared.value
+        trees = grown.nodes["grower"][wanted]
+        for _, pack in unpacked(batches):
+            stays = np.zeros(len(pack.columns), bool)
+            for at, reached in grown.route(pack.columns, pack.x(), trains_on, trees):
+                stays[at[np.isin(reached, wanted)]] = True
+            if stays.any():
+                yield from pack.take(np.flatnonzero(stays)).rows().to_batches()
+
+    return stored_packs(packs, remaining)
+
+
 def _without_node_sizes(grower: Grower) -> Grower:
     return grower._replace(limits=grower.limits._replace(min_split=0, min_leaf=0))
 

@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from spokecast.functions.folds import Folds
 from spokecast.operators.arrays import from_matrix
 from spokecast.operators.cuts import Histogram, stretches_of
-from spokecast.operators.extents import Extent, training_extents
+from spokecast.operators.extents import Extent, packed_extents, training_extents
 from spokecast.operators.forest import STORED_NODE, RandomForest
 from spokecast.operators.packs import Pack, stored_packs
 from spokecast.operators.regressor import NO_FOLD, array_scores, fold_scores, one_row_per_candidate
@@ -265,3 +265,40 @@ def test_an_unstored_forest_predicts_as_a_stored_one(steps, stored, monkeypatch,
     model.save(str(tmp_path / "model"))
     loaded = type(model).load(str(tmp_path / "model"))
     np.testing.assert_allclose(in_row_order(loaded.transform(frame)), expected, atol=1e-9)
+
+
+def test_a_tree_reads_its_source_once_and_stores_no_design(spark, steps, stored, monkeypatch):
+    frame, read = stored(steps), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    monkeypatch.delattr("spokecast.operators.regressor.materialize")
+    tree = RegressionTree(tree_depth=4, cost_complexity=0, min_n=12, region_rows=1000)
+    nodes = tree.fit(frame.mapInArrow(counted, frame.schema)).nodes
+    assert read.value == len(steps)
+    assert_same_rows(nodes, expected_nodes(steps, 4, 0, 12))
+
+
+def test_packs_have_the_extents_of_their_rows(steps, stored):
+    design = RegressionTree().design(stored(unrounded(steps).assign(y=steps["y"] + 1e6)), Folds(3))
+    with stored_packs(design) as packs:
+        found = packed_extents(packs, range(3))
+    for fold, extent in training_extents(design, range(3)).items():
+        np.testing.assert_allclose(np.hstack(found[fold]), np.hstack(extent), rtol=1e-9)
+
+
+def test_later_passes_leave_out_the_rows_of_small_branches(steps, stored, monkeypatch):
+    rows, kept = steps.assign(y=np.exp(steps["b"] / 2) + steps["a"]), []
+
+    def counted(packs, read):
+        kept.append(sum(map(len, read(packs.toArrow().to_batches()))))
+        return stored_packs(packs, read)
+
+    monkeypatch.setattr("spokecast.operators.trunk.MIN_SPARED_ROWS", 1)
+    monkeypatch.setattr("spokecast.operators.trunk.stored_packs", counted)
+    tree = RegressionTree(tree_depth=6, cost_complexity=0, min_n=12, region_rows=300)
+    assert_same_rows(tree.fit(stored(rows)).nodes, expected_nodes(rows, 6, 0, 12))
+    assert kept and max(kept) <= len(rows) / 2

@@ -1,5 +1,7 @@
 """The regression tree against one that tries every cut, and the forest against its definition."""
 
+import cProfile
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -302,3 +304,36 @@ def test_later_passes_leave_out_the_rows_of_small_branches(steps, stored, monkey
     tree = RegressionTree(tree_depth=6, cost_complexity=0, min_n=12, region_rows=300)
     assert_same_rows(tree.fit(stored(rows)).nodes, expected_nodes(rows, 6, 0, 12))
     assert kept and max(kept) <= len(rows) / 2
+
+
+def test_deeper_trees_take_no_more_sorts(steps):
+    features, weights = Features(steps[NAMES].to_numpy(float)), np.ones((1, len(steps)), int)
+
+    def sorts(depth: int) -> int:
+        with cProfile.Profile() as profile:
+            grow(features, steps["y"].to_numpy(), weights, Limits(depth, 2, 1))
+        return sum(call.callcount for call in profile.getstats() if "sort' of" in str(call.code))
+
+    assert 0 < sorts(2) == sorts(30)
+
+
+@pytest.mark.parametrize("min_leaf", [1, 7])
+def test_the_tree_is_the_same_however_much_of_it_is_counted(steps, monkeypatch, min_leaf):
+    x, y = steps[NAMES].round(1).to_numpy(float), steps["y"].to_numpy()
+    weights, limits = np.random.default_rng(0).poisson(1, (3, len(y))), Limits(7, 2, min_leaf)
+    all_sorted = grow(Features(x), y, weights, limits, mtry=2)
+    monkeypatch.setattr("spokecast.operators.subtrees.MIN_COUNTED_ROWS", 1)
+    monkeypatch.setattr("spokecast.operators.subtrees.ROWS_PER_PART", 300)
+    assert grow(Features(x), y, weights, limits, mtry=2).tolist() == all_sorted.tolist()
+
+
+def test_a_tree_is_the_same_whichever_trees_grow_beside_it():
+    rng = np.random.default_rng(0)
+    features, y = Features(rng.random((1000, 4))), np.log(rng.integers(3000, 3200, 1000))
+    weights = rng.poisson(1, (20, 1000))
+
+    def splits(some: np.ndarray) -> list[tuple]:
+        nodes = grow(features, y, some, Limits(99, 2, 1))
+        return nodes[nodes["feature"] != LEAF].tolist()
+
+    assert sorted(splits(weights)) == sorted(node for own in weights for node in splits(own[None]))

@@ -1,6 +1,7 @@
 """The regression tree against one that tries every cut, and the forest against its definition."""
 
 import cProfile
+import re
 
 import numpy as np
 import pandas as pd
@@ -337,3 +338,13 @@ def test_a_tree_is_the_same_whichever_trees_grow_beside_it():
         return nodes[nodes["feature"] != LEAF].tolist()
 
     assert sorted(splits(weights)) == sorted(node for own in weights for node in splits(own[None]))
+
+
+def test_predictions_are_joined_by_a_number_first_and_reach_every_row(spark, steps, stored):
+    rows = [(0, 0.0), (1, -0.0), (2, None), (3, 2.0), (3, 2.0)]
+    model = RandomForest(trees=2, predictors=["a"]).fit(stored(steps))
+    scored = model.transform(spark.createDataFrame(rows, "row_id long, a double"))
+    zero, signed_zero, missing, two, again = (row.prediction for row in sorted(scored.collect()))
+    assert missing is None and zero == signed_zero and two == again and abs(two - zero) > 0
+    assert scored.columns == ["row_id", "a", "prediction"]
+    assert re.search(r"Join \[\w+#\d+L, ", scored._jdf.queryExecution().executedPlan().toString())
